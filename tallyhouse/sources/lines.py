@@ -1,0 +1,48 @@
+"""Reading files whose row order matters, such as those in which the first of two equal lines is kept."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import LINE_NO, column
+from tallyhouse.operators.sequences import with_row_number
+from tallyhouse.sources.datasets import format_of, read_dataset, store, stored_schema
+from tallyhouse.sources.storage import new_run_folder
+from tallyhouse.sources.tables import ORDER_SOURCE_NAMES, SCHEMAS
+
+
+def with_line_numbers(scan: DataFrame) -> DataFrame:
+    """The rows of a file scan with their ``line_no``: the files' own, else their position in the files by name."""
+    if LINE_NO in scan.columns:
+        return scan.withColumn(LINE_NO, F.col(LINE_NO).cast("bigint"))
+    position = {
+        "_file": F.col("_metadata.file_path"),
+        "_offset": F.col("_metadata.file_block_start"),
+        "_read_order": F.monotonically_increasing_id(),
+    }
+    # The read order is only comparable within one scan, so it is stored before anything relies on it.
+    placed = store(scan.withColumns(position), f"{new_run_folder(scan.sparkSession, 'line-numbers')}/placed.parquet")
+    return with_row_number(placed, LINE_NO, [], list(position)).select(LINE_NO, *map(column, scan.columns))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Any data set, with a ``line_no`` on every row."""
+    return with_line_numbers(read_dataset(spark, path))
+
+
+def read_orders(spark: SparkSession, path: str, declared: bool = True) -> DataFrame:
+    """An order file with a ``line_no`` on every row, under the column names of the order table.
+
+    JSON from the trading system is read with the ``declared`` order schema. Without it, the types are those
+    found in the file, which is what a type check needs to see.
+    """
+    table_names = {source_name: name for name, source_name in ORDER_SOURCE_NAMES.items()}
+    if not declared or format_of(path) != "json" or stored_schema(spark, path):
+        return read_lines(spark, path).withColumnsRenamed(table_names)
+
+    either_spelling = SCHEMAS["trade_orders"] + "".join(f", {source_name} string" for source_name in table_names)
+    scan = read_dataset(spark, path, either_spelling)
+    first_order = scan.select(LINE_NO).first()
+    if first_order is not None and first_order[LINE_NO] is None:
+        scan = scan.drop(LINE_NO)
+    merged = {name: F.coalesce(name, source_name) for name, source_name in ORDER_SOURCE_NAMES.items()}
+    return with_line_numbers(scan).withColumns(merged).drop(*table_names)
