@@ -1,0 +1,89 @@
+"""The cell rules of this package once more, as DuckDB SQL. The ``expected`` modules are put together from these."""
+
+from collections.abc import Callable, Iterable, Mapping
+
+
+def each(names: Iterable[str], template: Callable[[str], str], separator: str = ", ") -> str:
+    return separator.join(map(template, names))
+
+
+def replacing(names: Iterable[str], template: Callable[[str], str]) -> str:
+    """A select list of all columns, with each of ``names`` replaced by its expression."""
+    return f"* REPLACE ({each(names, lambda name: f'{template(name)} AS {name}')})"
+
+
+def stacked(names: Iterable[str], template: Callable[[str], str]) -> str:
+    """The rows of one query per name."""
+    return each(names, lambda name: f"({template(name)})", " UNION ALL ")
+
+
+def named_counts(counts: Mapping[str, str]) -> str:
+    """``check_name`` and ``issue_count`` from one single-value query per check."""
+    return stacked(counts, lambda name: f"SELECT '{name}' check_name, coalesce(({counts[name]}), 0)::BIGINT issue_count")
+
+
+def finite(value: str) -> str:
+    return f"(CASE WHEN isfinite({value}::DOUBLE) THEN {value}::DOUBLE END)"
+
+
+def finite_sum(value: str) -> str:
+    return f"coalesce(fsum({finite(value)}), 0)"
+
+
+def numeral(text: str) -> str:
+    pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
+    number = finite(f"TRY_CAST(trim({text}, ' ') AS DOUBLE)")
+    return f"(CASE WHEN regexp_full_match({text}, '{pattern}') THEN {number} END)"
+
+
+def whole_numeral(text: str) -> str:
+    return f"TRY_CAST(trunc({numeral(text)}) AS BIGINT)"
+
+
+def _as_written(value: str) -> str:
+    """A double as the decimal that it prints as, so that 1.005 is a half."""
+    return f"TRY_CAST(({value})::VARCHAR AS DECIMAL(38, 20))"
+
+
+def rounded(value: str, digits: int) -> str:
+    return f"coalesce(round({_as_written(value)}, {digits})::DOUBLE, {value})"
+
+
+def paise(rupees: str) -> str:
+    return f"TRY_CAST(round({_as_written(finite(rupees))}, 2) * 100 AS BIGINT)"
+
+
+def clamped(value: str, lower: str, upper: str) -> str:
+    return f"(CASE WHEN {value} < {lower} THEN {lower} WHEN {value} > {upper} THEN {upper} ELSE {value} END)"
+
+
+def three_sigma_cap(name: str, rows: str) -> str:
+    """A column of ``rows`` moved to within three sample standard deviations of its mean."""
+    return clamped(name, *(f"(SELECT avg({name}) {sign} 3 * stddev_samp({name}) FROM {rows})" for sign in "-+"))
+
+
+def valid_date(text: str) -> str:
+    is_written_so = f"regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') AND {text} NOT LIKE '0000%'"
+    return f"(CASE WHEN {is_written_so} THEN TRY_CAST({text} AS DATE) END)"
+
+
+def valid_time(text: str) -> str:
+    moment = f"try_strptime({text}, '%Y-%m-%d %H:%M:%S')"
+    return f"(CASE WHEN length({text}) = 19 AND {moment}::VARCHAR = {text} THEN {moment} END)"
+
+
+def tidy_label(text: str) -> str:
+    return f"coalesce(nullif(trim({text}, ' '), ''), 'UNKNOWN')"
+
+
+def half_mask(text: str) -> str:
+    return f"substr({text}, 1, length({text}) // 2) || repeat('*', (length({text}) + 1) // 2)"
+
+
+def is_free_text(text: str) -> str:
+    return rf"(length({text}) > 20 AND regexp_matches({text}, '\p{{L}}'))"
+
+
+def is_personal_name(name: str, *further_keywords: str) -> str:
+    keywords = "|".join(["id|name|email|phone|address|ssn|account|trader|customer|user", *further_keywords])
+    return f"regexp_matches(lower({name}), '{keywords}')"

@@ -65,8 +65,9 @@ def _fit(train: DataFrame, numbers: Sequence[str], labels: Sequence[str], penalt
 def _train_and_score(
     rows: DataFrame, key: str, numbers: Sequence[str], labels: Sequence[str], penalty: float, folder: str
 ) -> Report:
-    model = _fit(rows.where(F.col(SPLIT) == TRAIN), numbers, labels, penalty)
-    model.write().overwrite().save(f"{folder}/{MODEL}")
+    _fit(rows.where(F.col(SPLIT) == TRAIN), numbers, labels, penalty).write().overwrite().save(f"{folder}/{MODEL}")
+    # A freshly fitted model holds on to its session, which cannot be sent to executors; the saved copy does not.
+    model = PipelineModel.load(f"{folder}/{MODEL}")
     probability = vector_to_array(F.col("class_probabilities"))[1]
     scores = model.transform(rows).select(
         key, "label", SPLIT, probability.alias("probability"), (probability >= 0.5).cast("int").alias("predicted")
