@@ -12,7 +12,7 @@ from tallyhouse.functions.columns import column
 INTEGER_TEXT = r"\A *+[+-]?+[0-9]++ *+\z"
 NUMERAL_TEXT = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
-BIGINT_LIMIT = 2.0**63
+LARGEST_BIGINT = 2**63 - 1
 
 
 def is_finite(value: Column) -> Column:
@@ -46,7 +46,9 @@ def holds(condition: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The double that a decimal numeral spells, spaces around it ignored; null for any other text."""
-    return finite(F.when(text.rlike(NUMERAL_TEXT), text.try_cast("double")))
+    number = F.when(text.rlike(NUMERAL_TEXT), text.try_cast("double"))
+    # Like ``finite``, but the text is parsed only once: modulo infinity, an infinite number is NaN and others stay.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def number_in(rows: DataFrame, name: str) -> Column:
@@ -61,7 +63,8 @@ def number_in(rows: DataFrame, name: str) -> Column:
 
 def truncate(value: Column) -> Column:
     """A double cut toward zero to a bigint; null if it does not fit."""
-    return F.when(value < BIGINT_LIMIT, value.try_cast("bigint"))
+    # No double equals the largest bigint, but the cast gives it for 2**63.
+    return F.nullif(value.try_cast("bigint"), F.lit(LARGEST_BIGINT))
 
 
 def _clear_of_half(scaled: Column) -> Column:

@@ -19,7 +19,8 @@ def stacked(names: Iterable[str], template: Callable[[str], str]) -> str:
 
 def named_counts(counts: Mapping[str, str]) -> str:
     """``check_name`` and ``issue_count`` from one single-value query per check."""
-    return stacked(counts, lambda name: f"SELECT '{name}' check_name, coalesce(({counts[name]}), 0)::BIGINT issue_count")
+    lines = each(counts, lambda name: f"('{name}', coalesce(({counts[name]}), 0)::BIGINT)")
+    return f"SELECT * FROM (VALUES {lines}) AS counts (check_name, issue_count)"
 
 
 def finite(value: str) -> str:

@@ -3,10 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The patterns check the spelling. Whether such a day or time exists is left to the cast that follows.
 YEAR = r"(?!0000)[0-9]{4}"
 TIME_OF_DAY = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 DATE_TEXT = rf"\A{YEAR}-[0-9][0-9]?-[0-9][0-9]?\z"
-TIME_TEXT = rf"\A{YEAR}-[0-9][0-9]-[0-9][0-9] {TIME_OF_DAY}\z"
+TIME_TEXT = rf"\A{YEAR}-[0-9][0-9]-[0-9][0-9] [0-9][0-9]:[0-9][0-9]:[0-9][0-9]\z"
 YEAR_FIRST_TEXT = rf"\A *{YEAR}([-/])[0-9][0-9]?\1[0-9][0-9]?(?: {TIME_OF_DAY})? *\z"
 
 # Epoch seconds of the start of year 1 and the end of year 9999.

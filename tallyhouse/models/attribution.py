@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import LINE_NO
 from tallyhouse.models import shapley
-from tallyhouse.models.errors import PREDICTED
+from tallyhouse.models.features import TEST, FeatureSet
 from tallyhouse.models.price import FOREST, TREE_MODELS, VALUES, PriceModel
+from tallyhouse.models.regressors import PREDICTED, members_of
 from tallyhouse.models.shapley import Condition, Leaf
 
 # The only Python that runs in tasks travels with them, so executors need not have this package installed.
@@ -35,13 +36,16 @@ def read_leaves(spark: SparkSession, model: PriceModel, model_folder: str) -> li
     """The leaves of a saved tree model, from its table of nodes. The model's settings bound their number."""
     if model.name not in TREE_MODELS:
         raise ValueError(f"Only tree models can be explained, not {model.name!r}")
-    weights = model.regressor.treeWeights
-    trees = [{} for _ in weights]
-    for row in spark.read.parquet(f"{PriceModel.path_in(model_folder, model.name)}/data").collect():
-        trees[row.treeID][row.nodeData.id] = row.nodeData
+    weighted_trees = []
+    for member in members_of(model.regressor):
+        trees = [{} for _ in member.treeWeights]
+        saved_nodes = spark.read.parquet(f"{PriceModel.path_in(model_folder, model.name)}/stages/*{member.uid}/data")
+        for row in saved_nodes.collect():
+            trees[row.treeID][row.nodeData.id] = row.nodeData
+        weighted_trees += zip(trees, member.treeWeights)
     # A forest averages its trees, and boosting adds them up.
-    scale = 1 / len(trees) if model.name == FOREST else 1
-    return [leaf for nodes, weight in zip(trees, weights) for leaf in _leaves_below(nodes, 0, {}, weight * scale)]
+    scale = 1 / len(weighted_trees) if model.name == FOREST else 1
+    return [leaf for nodes, weight in weighted_trees for leaf in _leaves_below(nodes, 0, {}, weight * scale)]
 
 
 def explain_predictions(model: PriceModel, model_folder: str, rows: DataFrame) -> DataFrame:
@@ -55,10 +59,11 @@ def explain_predictions(model: PriceModel, model_folder: str, rows: DataFrame) -
             yield batch.assign(contributions=list(shapley.contributions(leaves, inputs)))
 
     feature_values = F.array(*(F.col(name).cast("double") for name in names)).alias("feature_values")
+    schema = "line_no bigint, predicted double, feature_values array<double>, contributions array<double>"
     explained = (
         model.predict(rows)
         .select(LINE_NO, PREDICTED, feature_values, VALUES)
-        .mapInPandas(explain, "line_no bigint, predicted double, feature_values array<double>, contributions array<double>")
+        .mapInPandas(explain, schema)
         .select("*", F.posexplode("contributions").alias("position", "contribution"))
     )
     return explained.select(
@@ -72,6 +77,12 @@ def explain_predictions(model: PriceModel, model_folder: str, rows: DataFrame) -
     )
 
 
+def explain_saved_model(spark: SparkSession, model_folder: str, model_name: str | None = None) -> DataFrame:
+    """Explain the test predictions of a saved tree model; by default, of the folder's best."""
+    model = PriceModel.load(spark, model_folder, model_name)
+    return explain_predictions(model, model_folder, FeatureSet.load(spark, model_folder).split(TEST))
+
+
 def attribution_summary(attributions: DataFrame) -> DataFrame:
     """How much each feature moves the predictions on average, and the range of its contributions."""
     return attributions.groupBy("model", "feature").agg(

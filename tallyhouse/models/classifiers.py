@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import LINE_NO, data_columns
 from tallyhouse.models import SEED
 from tallyhouse.models.features import SPLIT, TEST, TRAIN
-from tallyhouse.operators.statistics import summarize_roughly
+from tallyhouse.operators.statistics import summarize
 from tallyhouse.plans.banking import loans
 from tallyhouse.sources.datasets import store, write_dataset
 from tallyhouse.sources.storage import Report, write_document
@@ -29,7 +29,6 @@ MODEL = "model"
 SCORES = "scores.parquet"
 MODEL_CARD = "model_card.json"
 
-LOAN_NUMBERS = ("applicant_income", "coapplicant_income", "loan_amount", "loan_amount_term", "credit_history")
 LOAN_LABELS = (*loans.APPLICANT_LABELS, "credit_history")
 # The raw findings only: the risk columns are computed from them and would give the rating away.
 AUDIT_NUMBERS = ("sector_score", "para_a", "para_b", "numbers", "money_value", "district_loss", "loss_history")
@@ -47,7 +46,7 @@ def _fit(train: DataFrame, numbers: Sequence[str], labels: Sequence[str], penalt
     if train.isEmpty():
         raise ValueError("There are no labelled rows to train on")
     inputs = {}
-    for name, summary in summarize_roughly(train, numbers).items():
+    for name, summary in summarize(train, numbers, quartiles=True).items():
         filled = f"if(abs(double({name})) < double('inf'), double({name}), double({summary.median or 0.0!r}))"
         inputs |= {f"{name}_filled": filled, f"{name}_log": f"signum({filled}) * log1p(abs({filled}))"}
     texts = {f"{name}_text": f"coalesce(upper(trim(string({name}))), '')" for name in labels}
@@ -86,7 +85,7 @@ def model_loan_approval(applications: DataFrame, model_folder: str) -> Report:
     approved = F.when(F.col("loan_status") == "Y", 1).when(F.col("loan_status") == "N", 0)
     rows = _with_split(distinct, approved, ["loan_id"])
     # The penalty keeps a rare, misspelled label from getting a weight of its own.
-    return _train_and_score(rows, "loan_id", LOAN_NUMBERS, LOAN_LABELS, 0.01, model_folder)
+    return _train_and_score(rows, "loan_id", loans.MEASURES, LOAN_LABELS, 0.01, model_folder)
 
 
 def model_audit_risk(findings: DataFrame, model_folder: str) -> Report:

@@ -1,7 +1,7 @@
 """The price models' input: distinct priced orders as numeric features, in a train, validation and test split."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tallyhouse.execution import side_by_side
 from tallyhouse.functions.columns import LINE_NO
 from tallyhouse.functions.numbers import exceeds
+from tallyhouse.functions.text import tidy_label
 from tallyhouse.functions.times import parse_time
 from tallyhouse.operators.cleaning import tidy_text
 from tallyhouse.operators.correlation import correlate
 from tallyhouse.operators.counting import value_counts
 from tallyhouse.operators.dedupe import drop_repeated_lines
-from tallyhouse.operators.joins import fits_broadcast, look_up
+from tallyhouse.operators.joins import Lookup
 from tallyhouse.operators.scaling import min_max
 from tallyhouse.operators.sequences import with_row_number
 from tallyhouse.operators.statistics import summarize
@@ -54,19 +55,22 @@ def has_price() -> Column:
     return exceeds(F.col(TARGET), 0)
 
 
-def labelled_orders(orders: DataFrame) -> DataFrame:
-    """The distinct orders with an execution price, split 70/15/15 by line number, so that a rerun splits alike."""
+def split_of_line() -> Column:
+    """A 70/15/15 split by line number, so that a rerun splits alike."""
     place = F.pmod(F.col(LINE_NO), 20)
-    split = F.when(place < 14, TRAIN).when(place < 17, VALIDATION).otherwise(TEST)
-    return drop_repeated_lines(orders.where(has_price())).withColumn(SPLIT, split)
+    return F.when(place < 14, TRAIN).when(place < 17, VALIDATION).otherwise(TEST)
+
+
+def labelled_orders(orders: DataFrame) -> DataFrame:
+    """The distinct orders with an execution price, each with its split."""
+    return drop_repeated_lines(orders.where(has_price())).withColumn(SPLIT, split_of_line())
 
 
 @dataclass(frozen=True)
 class FeatureEncoder:
     """The category codes and amount ranges that turn any order, seen or not, into features."""
 
-    codes: DataFrame
-    codes_are_small: bool
+    codes: Lookup
     ranges: dict[str, list[float | None]]
 
     @classmethod
@@ -86,20 +90,21 @@ class FeatureEncoder:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeatureEncoder":
-        codes = read_dataset(spark, f"{folder}/{CATEGORY_CODES}")
-        return cls(codes, fits_broadcast(codes), read_document(spark, f"{folder}/{AMOUNT_RANGES}"))
+        codes = Lookup.measured(read_dataset(spark, f"{folder}/{CATEGORY_CODES}"))
+        return cls(codes, read_document(spark, f"{folder}/{AMOUNT_RANGES}"))
+
+    def _codes_of(self, name: str) -> Lookup:
+        codes = self.codes.rows.where(F.col("column_name") == name)
+        return replace(self.codes, rows=codes.select("value", "code").toDF("_label", f"{name}_encoded"))
 
     def encode(self, orders: DataFrame, id_column: str = LINE_NO) -> DataFrame:
-        """Add the ``FEATURES``. Missing amounts, invalid times and unknown categories give nulls."""
+        """Parse the times and add the ``FEATURES``. Missing amounts, invalid times and unknown labels give nulls."""
+        orders = orders.withColumns({name: parse_time(F.col(name)) for name in TIMES})
         for name in CATEGORIES:
-            codes = self.codes.where(F.col("column_name") == name)
-            lookup = codes.select(F.col("value").alias("_label"), F.col("code").alias(f"{name}_encoded"))
-            labelled = tidy_text(orders.withColumn("_label", F.col(name)), ["_label"])
-            orders = look_up(labelled, lookup, ["_label"], id_column, self.codes_are_small).drop("_label")
+            labelled = orders.withColumn("_label", tidy_label(F.col(name)))
+            orders = self._codes_of(name).attach(labelled, ["_label"], spread_by=id_column).drop("_label")
         derived = {f"{name}_minmax": min_max(F.col(name), *self.ranges[name]) for name in AMOUNTS}
-        for name in TIMES:
-            moment = parse_time(F.col(name))
-            derived |= {f"{name}_{part}": extract(moment) for part, extract in TIME_PARTS.items()}
+        derived |= {f"{name}_{part}": extract(name) for name in TIMES for part, extract in TIME_PARTS.items()}
         return orders.withColumns(derived)
 
 
@@ -110,6 +115,11 @@ class FeatureSet:
     rows: DataFrame
     sizes: dict[str, int]
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "FeatureSet":
+        registry = read_document(spark, f"{folder}/{FEATURE_REGISTRY}")
+        return cls(read_dataset(spark, f"{folder}/{FEATURE_ROWS}"), registry["splitSizes"])
+
     def split(self, name: str) -> DataFrame:
         return self.rows.where(F.col(SPLIT) == name)
 
@@ -126,7 +136,7 @@ def prepare_features(orders: DataFrame, folder: str) -> FeatureSet:
     registry = [{"name": name, "type": dict(rows.dtypes)[name], "version": FEATURE_VERSION} for name in FEATURES]
     write_document(spark, f"{folder}/{FEATURE_REGISTRY}", {"features": registry, "splitSizes": sizes})
     log.info("Prepared features: %s", sizes)
-    return FeatureSet(read_dataset(spark, f"{folder}/{FEATURE_ROWS}"), sizes)
+    return FeatureSet.load(spark, folder)
 
 
 class Screened(NamedTuple):

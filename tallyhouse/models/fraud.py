@@ -58,10 +58,24 @@ def _days(movements: DataFrame) -> DataFrame:
     )
 
 
+def _scatter(count: Column, sizes: Column, squares: Column) -> Column:
+    """The sum of some log amounts' squared distances from their own mean."""
+    return or_zero(squares - F.try_divide(sizes * sizes, count))
+
+
 def _bank_average(days: DataFrame) -> Row:
-    mean = F.try_divide(F.sum("sizes"), F.sum("amounts"))
-    variance = F.try_divide(F.sum("squares"), F.sum("amounts")) - mean * mean
-    return days.agg(mean.alias("mean"), variance.alias("variance"), F.avg("lines").alias("lines_per_day")).first()
+    """The mean log amount, its variance over the whole bank and within an account, and the lines per active day."""
+    sums = ("amounts", "sizes", "squares")
+    accounts = days.groupBy("day.account_no").agg(
+        F.count("*").alias("days"), *(F.sum(name).alias(name) for name in ("lines", *sums))
+    )
+    degrees_of_freedom = F.sum("amounts") - F.count("sizes")
+    return accounts.agg(
+        F.try_divide(F.sum("sizes"), F.sum("amounts")).alias("mean"),
+        F.try_divide(_scatter(*map(F.sum, sums)), F.sum("amounts")).alias("variance"),
+        or_zero(F.try_divide(F.sum(_scatter(*map(F.col, sums))), degrees_of_freedom)).alias("account_variance"),
+        F.try_divide(F.sum("lines"), F.sum("days")).alias("lines_per_day"),
+    ).first()
 
 
 def _with_history(days: DataFrame) -> DataFrame:
@@ -82,8 +96,9 @@ def _size_surprise(size: Column, bank: Row) -> Column:
     """Half the squared standard score of one of the account's log amounts among its others; 0 below their mean."""
     others, sizes, squares = F.col("all_amounts") - 1, F.col("all_sizes") - size, F.col("all_squares") - size * size
     mean = (sizes + F.lit(bank.mean)) / (others + 1)
-    scatter = or_zero(squares - F.try_divide(sizes * sizes, others))
-    variance = (scatter + PRIOR_WEIGHT * F.lit(bank.variance)) / (others + PRIOR_WEIGHT)
+    spread = (_scatter(others, sizes, squares) + PRIOR_WEIGHT * bank.account_variance) / (others + PRIOR_WEIGHT)
+    # As far as the mean leans on the bank's, it is uncertain by how much accounts differ.
+    variance = spread + F.lit(bank.variance) / F.pow(others + 1, 2)
     return F.when(size > mean, F.pow(size - mean, 2) / F.greatest(variance, F.lit(LEAST_VARIANCE)) / 2)
 
 

@@ -1,13 +1,12 @@
 """The model jobs on a data folder. Each trains what it needs and keeps its files in a new run folder."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.execution import side_by_side, small_frame
-from tallyhouse.models import classifiers, features, segments, training
-from tallyhouse.models.attribution import explain_predictions
+from tallyhouse.execution import small_frame
+from tallyhouse.models import classifiers, features, segments, training, trials
+from tallyhouse.models.attribution import attribution_summary, explain_predictions
 from tallyhouse.models.errors import error_summary, symbol_mean_errors
 from tallyhouse.models.features import FEATURES, TEST, TRAIN, VALIDATION
 from tallyhouse.models.fraud import fraud_scores
@@ -71,25 +70,16 @@ def price_model_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_model_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the best price model worsens when its inputs carry 5% noise."""
     trained = training.train_models(load_table(spark, data_dir, ORDERS), new_run_folder(spark, "price-models"))
-    model, test = trained.best, trained.features.split(TEST)
-    variants = (test, training.with_noise(test, model.inputs))
-    clean, noisy = side_by_side(spark, *(partial(model.evaluate, rows) for rows in variants))
-    drop = (noisy.rmse - clean.rmse) / clean.rmse * 100 if clean.rmse else None
+    robustness = trials.measure_robustness(trained.best, trained.features.split(TEST))
     schema = "model string, test_rows bigint, clean_rmse double, noisy_rmse double, drop_pct double"
-    return small_frame(spark, [(model.name, clean.rows, clean.rmse, noisy.rmse, drop)], schema)
+    return small_frame(spark, [robustness], schema)
 
 
 def price_model_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear baseline (A) against the best price model (B) on the test orders."""
     trained = training.train_models(load_table(spark, data_dir, ORDERS), new_run_folder(spark, "price-models"))
-    models = (trained.models[LINEAR], trained.best)
-    results = side_by_side(spark, *(partial(model.evaluate, trained.features.split(TEST)) for model in models))
-    baseline = results[0].rmse
-    lines = [
-        (arm, model.name, errors.rows, errors.rmse, (baseline - errors.rmse) / baseline * 100 if baseline else None)
-        for arm, model, errors in zip("AB", models, results)
-    ]
-    return small_frame(spark, lines, "arm string, model string, test_rows bigint, rmse double, improvement_pct double")
+    arms = trials.compare_arms(trained.models[LINEAR], trained.best, trained.features.split(TEST))
+    return small_frame(spark, arms, "arm string, model string, test_rows bigint, rmse double, improvement_pct double")
 
 
 def price_model_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +94,7 @@ def price_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by their share in the forest's reduction of squared error."""
     folder = new_run_folder(spark, "price-forest")
     forest = training.train_models(load_table(spark, data_dir, ORDERS), folder, [FOREST]).best
-    shares = dict(zip(forest.inputs.fills, forest.regressor.featureImportances.toArray().tolist()))
+    shares = forest.feature_importances()
     ranked = sorted(FEATURES, key=lambda name: (-shares.get(name, 0.0), name))
     lines = [(name, shares.get(name, 0.0), rank) for rank, name in enumerate(ranked, start=1)]
     return small_frame(spark, lines, "feature string, importance double, rank int")
@@ -117,6 +107,11 @@ def price_prediction_attribution(spark: SparkSession, data_dir: str) -> DataFram
     return explain_predictions(trained.best, folder, trained.features.split(TEST))
 
 
+def price_attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature moves the best tree model's test predictions: on average, and at most either way."""
+    return attribution_summary(price_prediction_attribution(spark, data_dir))
+
+
 def price_error_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test errors of the plain predictor that gives each symbol its mean price."""
     errors = symbol_mean_errors(load_table(spark, data_dir, ORDERS), new_run_folder(spark, "price-baseline"))

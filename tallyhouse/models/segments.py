@@ -37,7 +37,8 @@ Centre = tuple[float, ...]
 def standard_points(customers: DataFrame, as_of: date) -> DataFrame:
     """Every customer's inputs as standard scores; a missing value scores 0, the mean."""
     aged = customers.withColumn("age_days", F.date_diff(F.lit(as_of), "date_of_birth"))
-    scores = (or_zero(standard_score(number_in(aged, name), s)).alias(name) for name, s in summarize(aged, INPUTS).items())
+    summaries = summarize(aged, INPUTS)
+    scores = (or_zero(standard_score(number_in(aged, name), summaries[name])).alias(name) for name in INPUTS)
     return aged.select("customer_id", *scores)
 
 
@@ -57,8 +58,14 @@ def _starting_centres(points: DataFrame, total: int) -> list[Centre]:
     share = min(1.0, RESTART_ROWS / total)
     vectors = points.sample(share, SEED).select(array_to_vector(F.array(*INPUTS)).alias("features"))
     with cached(vectors.repartition(RESTARTS)) as starters:
-        runs = (partial(KMeans(k=SEGMENT_COUNT, seed=SEED + no, tol=SETTLED_SHIFT).fit, starters) for no in range(RESTARTS))
-        best = min(side_by_side(points.sparkSession, *runs), key=lambda model: model.summary.trainingCost)
+        # Spark's k-means fails unless its start finds as many distinct points as there are segments.
+        distinct = starters.distinct().take(SEGMENT_COUNT + 1)
+        if len(distinct) <= SEGMENT_COUNT:
+            return [tuple(map(float, point.features)) for point in distinct]
+        k_means = partial(KMeans, k=SEGMENT_COUNT, initSteps=SEGMENT_COUNT, tol=SETTLED_SHIFT)
+        runs = (partial(k_means(seed=SEED + no).fit, starters) for no in range(RESTARTS))
+        models = side_by_side(points.sparkSession, *runs)
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return [tuple(map(float, centre)) for centre in best.clusterCenters()]
 
 

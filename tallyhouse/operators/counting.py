@@ -7,42 +7,42 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import side_by_side
-from tallyhouse.functions.columns import column, data_columns
 from tallyhouse.operators.cells import cells, per_column
+from tallyhouse.operators.dedupe import COPIES, distinct_lines
 
-COPIES = "_copies"
 DOMINANT_PERCENT = 80
+FLAGS_PER_WORD = 30
 
 
 @dataclass(frozen=True)
 class Tally:
+    """``duplicates`` is the number of rows that repeat another, or None if they were not counted."""
+
     rows: int
     duplicates: int | None
     counts: dict[Hashable, int]
 
 
-def _weigh(groups: DataFrame, conditions: Mapping[Hashable, Column]) -> Tally:
-    copies = F.col(COPIES)
-    matching = (F.sum(F.when(condition, copies)).alias(f"_{no}") for no, condition in enumerate(conditions.values()))
-    distinct, total, *counts = (count or 0 for count in groups.agg(F.count("*"), F.sum(copies), *matching).first())
-    return Tally(total, total - distinct, dict(zip(conditions, counts)))
+def tally(rows: DataFrame, conditions: Mapping[Hashable, Column]) -> Tally:
+    """Count the rows, and those that meet each condition, in one scan without a shuffle of rows."""
+    total, *counts = rows.agg(F.count("*"), *map(F.count_if, conditions.values())).first()
+    return Tally(total, None, dict(zip(conditions, counts)))
 
 
-def tally(rows: DataFrame, conditions: Mapping[Hashable, Column], distinct_by: Sequence[str] = ()) -> Tally:
-    """Count the rows, those that meet each condition, and those that repeat another in ``distinct_by``.
+def tally_with_duplicates(rows: DataFrame, conditions: Mapping[Hashable, Column]) -> Tally:
+    """Like ``tally``, and also count the rows that repeat another in all data columns.
 
-    Repeats over all data columns are found in the same scan as the conditions, which are then tested once per
-    distinct row. A narrower key gets a scan of its own, so that only the key is shuffled.
+    This is still one scan. For each distinct row, only its fingerprint and one bit per condition are shuffled.
     """
-    if not distinct_by:
-        counted = _weigh(rows.withColumn(COPIES, F.lit(1)), conditions)
-        return Tally(counted.rows, None, counted.counts)
-    groups = rows.groupBy(*map(column, distinct_by)).agg(F.count("*").alias(COPIES))
-    if not conditions or set(distinct_by) >= set(data_columns(rows)):
-        return _weigh(groups, conditions)
-    keys, counted = side_by_side(rows.sparkSession, lambda: _weigh(groups, {}), lambda: tally(rows, conditions))
-    return Tally(counted.rows, keys.duplicates, counted.counts)
+    words, is_met = {}, []
+    for no, condition in enumerate(conditions.values()):
+        word, bit = f"_flags_{no // FLAGS_PER_WORD}", 1 << no % FLAGS_PER_WORD
+        words[word] = F.when(condition, bit).otherwise(0).bitwiseOR(words.get(word, 0))
+        is_met.append(F.col(word).bitwiseAND(bit) != 0)
+    groups = distinct_lines(rows, *(flags.alias(word) for word, flags in words.items()))
+    measured = groups.agg(F.count("*"), F.sum(COPIES), *(F.sum(F.when(met, F.col(COPIES))) for met in is_met))
+    distinct, total, *counts = (count or 0 for count in measured.first())
+    return Tally(total, total - distinct, dict(zip(conditions, counts)))
 
 
 def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:

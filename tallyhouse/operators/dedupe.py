@@ -1,6 +1,6 @@
 """Keeping one row of each group. Every task reduces its own rows before the shuffle, so no group is too large."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import LINE_NO, column, data_columns, text_columns
 from tallyhouse.functions.text import empty_to_null
 
+COPIES = "_copies"
+
 
 def empty_text_as_null(rows: DataFrame) -> DataFrame:
     """Treat empty cells as null, the way a CSV file does."""
@@ -20,25 +22,50 @@ def drop_repeated_lines(rows: DataFrame) -> DataFrame:
     return firsts.select(*map(column, rows.columns))
 
 
-def _other_columns(rows: DataFrame, keys: Sequence[str]) -> Column:
-    return F.struct(*(column(name) for name in rows.columns if name not in keys))
+def row_hash(rows: DataFrame, seed: int = 0) -> Column:
+    """A 64-bit hash of the data columns. Spark's hash passes over null cells, so their places are hashed too."""
+    cells = [column(name) for name in data_columns(rows)]
+    return F.xxhash64(F.lit(seed), *cells, *(cell.isNull() for cell in cells))
+
 
+def distinct_lines(rows: DataFrame, *needed: str | Column) -> DataFrame:
+    """The ``needed`` columns of each distinct row, its number of ``_copies`` and, if numbered, its first ``line_no``.
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], choice: Column) -> DataFrame:
-    chosen = rows.groupBy(*map(column, keys)).agg(choice.alias("_row"))
-    return chosen.select(*map(column, keys), "_row.*").select(*map(column, rows.columns))
+    A 128-bit fingerprint is shuffled in place of all the other columns. Among a million million rows, the chance
+    that any two different ones share a fingerprint is about 1e-15.
+    """
+    narrow = rows.select(
+        *(F.col(name) for name in rows.columns if name == LINE_NO),
+        row_hash(rows, seed=1).alias("_first_half"),
+        row_hash(rows, seed=2).alias("_second_half"),
+        *needed,
+    )
+    first_line = [F.min(LINE_NO).alias(LINE_NO)] if LINE_NO in rows.columns else []
+    groups = narrow.groupBy(*map(column, data_columns(narrow))).agg(F.count("*").alias(COPIES), *first_line)
+    return groups.drop("_first_half", "_second_half")
+
+
+def _one_per_key(rows: DataFrame, keys: Sequence[str], choose: Callable[[Column], Column]) -> DataFrame:
+    others = [name for name in rows.columns if name not in keys]
+    groups = rows.groupBy(*map(column, keys))
+    if set(others).isdisjoint(text_columns(rows)):
+        # Chosen one by one, cells of fixed width are aggregated by hashing; a struct or text needs a sort.
+        chosen = groups.agg(*(choose(column(name)).alias(name) for name in others))
+    else:
+        chosen = groups.agg(choose(F.struct(*map(column, others))).alias("_row")).select(*map(column, keys), "_row.*")
+    return chosen.select(*map(column, rows.columns))
 
 
 def first_line_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row with the lowest ``line_no`` of each key; without key columns, the whole row is the key."""
     if not keys:
         return drop_repeated_lines(rows)
-    return _one_per_key(rows, keys, F.min_by(_other_columns(rows, keys), LINE_NO))
+    return _one_per_key(rows, keys, lambda cell: F.min_by(cell, LINE_NO))
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The row of each key that is highest in the ``order`` column."""
-    return _one_per_key(rows, keys, F.max_by(_other_columns(rows, keys), column(order)))
+    """The row of each key that is highest in the ``order`` column, which must tell a key's rows apart."""
+    return _one_per_key(rows, keys, lambda cell: F.max_by(cell, column(order)))
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], show: str) -> DataFrame:
@@ -47,11 +74,9 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], show: str) -> DataFrame:
     Gives their ``row_count``, their number of distinct rows (``version_count``), and the line number and
     ``show`` column of the first row (``kept_line_no``, ``kept_value``).
     """
-    versions = rows.groupBy(*map(column, data_columns(rows))).agg(
-        F.min(LINE_NO).alias(LINE_NO), F.count("*").alias("_copies")
-    )
+    versions = distinct_lines(rows, *map(column, [*keys, show]))
     per_key = versions.groupBy(*map(column, keys)).agg(
-        F.sum("_copies").alias("row_count"),
+        F.sum(COPIES).alias("row_count"),
         F.count("*").alias("version_count"),
         F.min(LINE_NO).alias("kept_line_no"),
         F.min_by(column(show), LINE_NO).alias("kept_value"),

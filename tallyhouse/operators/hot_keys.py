@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 # A table of this many rows fits one task whatever its keys, and is not sampled.
 SMALL_TABLE_ROWS = 100_000
 MIN_SLICE_ROWS = 1_000
-SLICES_PER_TASK = 4
+# Slices fall to tasks by hash, so each task needs many of them for the loads to even out.
+SLICES_PER_TASK = 16
 # Bounds the sample, and with it everything that is collected or broadcast about hot keys.
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 32

@@ -1,6 +1,7 @@
 """Joining a large table, in which one key may hold much of the rows, to a table with one row per key."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,19 +14,12 @@ BROADCAST_BYTES = 32 * 2**20
 BYTES_PER_CELL = 16
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether a table of flat columns is small enough to send to every executor."""
-    text_bytes = F.octet_length(F.concat_ws("", *map(column, text_columns(rows))))
-    size = rows.agg(F.sum(text_bytes + BYTES_PER_CELL * len(rows.columns))).first()[0]
-    return (size or 0) <= BROADCAST_BYTES
-
-
 def _slices_of_hot_keys(keys: DataFrame) -> list[tuple[int, int]]:
     sample = hot_keys.key_sample(keys)
     if sample is None:
         return []
     slices = F.ceil(F.count("*") / hot_keys.SAMPLES_PER_SLICE).alias("slices")
-    return sample.groupBy(F.xxhash64("*")).agg(slices).where(F.col("slices") > 1).collect()
+    return sample.groupBy(F.xxhash64(*map(column, keys.columns))).agg(slices).where(F.col("slices") > 1).collect()
 
 
 def salted_join(
@@ -63,8 +57,22 @@ def salted_join(
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def look_up(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, is_small: bool) -> DataFrame:
-    """A left join: by broadcast if ``fits_broadcast`` found that the lookup table ``is_small``, else salted."""
-    if is_small:
-        return facts.join(F.broadcast(lookup), list(keys), "left")
-    return salted_join(facts, lookup, keys, spread_by, keep_unmatched=True)
+@dataclass(frozen=True)
+class Lookup:
+    """A table with one row per key, and whether it is small enough to be sent to every executor."""
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def measured(cls, rows: DataFrame) -> "Lookup":
+        """Measure a table of flat columns once, for any number of joins."""
+        text_bytes = F.octet_length(F.concat_ws("", *map(column, text_columns(rows))))
+        size = rows.agg(F.sum(text_bytes + BYTES_PER_CELL * len(rows.columns))).first()[0]
+        return cls(rows, (size or 0) <= BROADCAST_BYTES)
+
+    def attach(self, facts: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+        """A left join of ``facts`` to the table: by broadcast if it is small, else salted."""
+        if self.is_small:
+            return facts.join(F.broadcast(self.rows), list(keys), "left")
+        return salted_join(facts, self.rows, keys, spread_by, keep_unmatched=True)

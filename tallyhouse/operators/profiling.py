@@ -12,8 +12,8 @@ from tallyhouse.execution import side_by_side, small_frame
 from tallyhouse.functions.columns import LINE_NO, column, data_columns, numeric_columns
 from tallyhouse.functions.numbers import INTEGER_TEXT, is_finite, number_in, parse_number
 from tallyhouse.operators.cells import cells
-from tallyhouse.operators.counting import tally
-from tallyhouse.operators.dedupe import empty_text_as_null
+from tallyhouse.operators.counting import tally, tally_with_duplicates
+from tallyhouse.operators.dedupe import empty_text_as_null, row_hash
 from tallyhouse.operators.outliers import outlier_conditions, sigma_bounds
 from tallyhouse.operators.pii import WIDE_PII_KEYWORDS, free_text_conditions, is_pii_name
 from tallyhouse.operators.statistics import Summary, estimated_quartiles, moments, summarize
@@ -160,11 +160,11 @@ def profile_text(rows: DataFrame, duplicates: bool = True) -> Profile:
     """Profile a table whose cells are all text, such as a CSV file; every cell counts.
 
     A column's type is the commonest kind of its cells; of tied kinds, the one on the lowest ``line_no``.
-    Counting ``duplicates`` is the only part that shuffles rows.
+    Counting ``duplicates`` is the only part whose shuffle grows with the table.
     """
-    distinct_by = data_columns(rows) if duplicates else ()
+    count = tally_with_duplicates if duplicates else tally
     counted, columns = side_by_side(
-        rows.sparkSession, lambda: tally(empty_text_as_null(rows), {}, distinct_by), lambda: _profile_text_columns(rows)
+        rows.sparkSession, lambda: count(empty_text_as_null(rows), {}), lambda: _profile_text_columns(rows)
     )
     return Profile(counted.rows, counted.duplicates, columns)
 
@@ -189,7 +189,7 @@ def profile_typed(rows: DataFrame, duplicates: bool = True, quartiles: bool = Tr
     """Profile a table whose columns have types; every cell counts.
 
     A column is personal by its name, or if any cell reads as free text. The three flags choose the parts that
-    cost extra: ``duplicates`` a shuffle of the rows, the others a pass over the numeric columns each.
+    cost extra: ``duplicates`` a shuffle of fingerprints, the others a pass over the numeric columns each.
     """
     names = data_columns(rows)
     conditions = {("free_text", name): condition for name, condition in free_text_conditions(rows).items()}
@@ -201,8 +201,9 @@ def profile_typed(rows: DataFrame, duplicates: bool = True, quartiles: bool = Tr
         probes = outlier_conditions(sigma_bounds(summaries, sample=False)) if outliers else {}
         return summaries, tally(rows, probes).counts if probes else {}
 
+    count = tally_with_duplicates if duplicates else tally
     counted, (summaries, outlier_counts) = side_by_side(
-        rows.sparkSession, lambda: tally(rows, conditions, names if duplicates else ()), measure_numbers
+        rows.sparkSession, lambda: count(rows, conditions), measure_numbers
     )
 
     def profile_of(name: str) -> ColumnProfile:
@@ -220,19 +221,24 @@ def profile_typed(rows: DataFrame, duplicates: bool = True, quartiles: bool = Tr
     return Profile(counted.rows, counted.duplicates, tuple(map(profile_of, names)))
 
 
+def _distinct_estimate(hashes: str, bits: int) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashes, bits))
+
+
 def profile_roughly(rows: DataFrame) -> DataFrame:
     """Value counts with estimated distinct counts and quartiles, from one scan that shuffles only sketches."""
     names, numeric = data_columns(rows), numeric_columns(rows)
-    # The hash passes over null cells, so the places of the nulls are hashed too.
-    row_hash = F.xxhash64(*(part for name in names for part in (column(name), column(name).isNull())))
-    measures = {"rows": F.hll_sketch_estimate(F.hll_sketch_agg(row_hash, ROW_SKETCH_BITS))}
-    for name in names:
-        present = ~is_missing(rows, name)
-        value_hash = F.when(present, F.xxhash64(column(name)))
-        measures["values", name] = F.count_if(present)
-        measures["distinct", name] = F.hll_sketch_estimate(F.hll_sketch_agg(value_hash, VALUE_SKETCH_BITS))
-    measures |= {("quartiles", name): estimated_quartiles(number_in(rows, name)) for name in numeric}
-    found = dict(zip(measures, rows.agg(*measures.values()).first()))
+    # Sketches would evaluate their inputs outside generated code, so these are computed in a step of their own.
+    inputs = [row_hash(rows).alias("row")]
+    measures = {"rows": _distinct_estimate("row", ROW_SKETCH_BITS)}
+    for no, name in enumerate(names):
+        inputs.append(F.when(~is_missing(rows, name), F.xxhash64(column(name))).alias(f"hash_{no}"))
+        measures["values", name] = F.count(f"hash_{no}")
+        measures["distinct", name] = _distinct_estimate(f"hash_{no}", VALUE_SKETCH_BITS)
+        if name in numeric:
+            inputs.append(number_in(rows, name).alias(f"number_{no}"))
+            measures["quartiles", name] = estimated_quartiles(F.col(f"number_{no}"))
+    found = dict(zip(measures, rows.select(*inputs).agg(*measures.values()).first()))
     lines = [
         (name, found["values", name], min(found["distinct", name], found["values", name]))
         + (*(found.get(("quartiles", name)) or (None, None, None)), found["rows"])

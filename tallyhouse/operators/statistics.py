@@ -17,8 +17,8 @@ from tallyhouse.operators.quantiles import exact_quantiles, extent, magnitude_bu
 QUARTILES = (0.25, 0.5, 0.75)
 OUTLIER_DEVIATIONS = 3
 FENCE_WIDTH = 1.5
-# An estimated quartile is off by at most one rank in this many values.
-SKETCH_ACCURACY = 4000
+# The size of a KLL quantile sketch whose estimates are off by about 0.02% in rank.
+QUANTILE_SKETCH_SIZE = 16_384
 
 Bounds = tuple[float, float]
 
@@ -80,8 +80,9 @@ def moments() -> list[Column]:
 
 
 def estimated_quartiles(value: Column) -> Column:
-    """Aggregate: three values close in rank to the quartiles, from a sketch of bounded size."""
-    return F.percentile_approx(value, list(QUARTILES), SKETCH_ACCURACY)
+    """Aggregate: three of the doubles that are close in rank to the quartiles, from a sketch of bounded size."""
+    sketch = F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE)
+    return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(list(QUARTILES))))
 
 
 def summarize(rows: DataFrame, names: Sequence[str], quartiles: bool = False) -> dict[str, Summary]:

@@ -7,15 +7,13 @@ from pyspark.sql.types import StructType
 from tallyhouse.execution import Totals
 from tallyhouse.functions.columns import LINE_NO
 from tallyhouse.functions.numbers import finite
+from tallyhouse.sources.deliveries import table_columns
 from tallyhouse.sources.storage import Report, exists
 from tallyhouse.sources.tables import SCHEMAS
 
 RISK_TOLERANCE = 0.001
 HIGH_RISK_SHARE = 0.5
 
-# The header names in the auditors' files that are more than another case of the column's name.
-SOURCE_NAMES = {"prob_district": "PROB", "prob_history": "Prob", "loss_history": "History"}
-
 
 def risk_summary(findings: DataFrame) -> DataFrame:
     """Compare the high-risk and the low-risk audits by their number and their mean risk measures."""
@@ -63,8 +61,7 @@ def read_audit_files(spark: SparkSession, path: str) -> DataFrame:
     archived line can never be corrected.
     """
     table = StructType.fromDDL(SCHEMAS["audit_findings"])
-    table_names = {source_name: name for name, source_name in SOURCE_NAMES.items()}
-    names = [table_names.get(name, name.lower()) for name in _header_of(spark, path)]
+    names = table_columns("audit_findings", _header_of(spark, path))
     if sorted(names) != sorted(table.names):
         raise ValueError(f"The header of {path} gives the columns {names}, but {table.names} are expected")
     in_file_order = StructType([table[name] for name in names])

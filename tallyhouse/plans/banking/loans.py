@@ -8,6 +8,7 @@ from tallyhouse.execution import cached
 from tallyhouse.operators.cleaning import as_doubles, fill_with_medians, tidy_text
 from tallyhouse.operators.statistics import summarize
 from tallyhouse.sources.datasets import read_dataset, write_dataset
+from tallyhouse.sources.deliveries import table_columns
 from tallyhouse.sources.storage import Report, checkpointed
 
 HIGH_MONTHLY_INCOME = 10_000
@@ -45,14 +46,13 @@ def high_income_applicants(applications: DataFrame, threshold: int = HIGH_MONTHL
 def read_applications(spark: SparkSession, path: str) -> DataFrame:
     """Read applications from CSV with inferred types, under the table's column names.
 
-    Headers match whatever their case and underscores, as in 'ApplicantIncome'. Ids and labels stay text even in
-    a file where they all look like numbers.
+    Ids and labels stay text even in a file where they all look like numbers.
     """
-    table_names = {name.replace("_", ""): name for name in ("loan_id", *LABELS, *MEASURES)}
-    fields = []
-    for inferred in read_dataset(spark, path, infer_types=True).schema:
-        name = table_names.get(inferred.name.lower().replace("_", ""), inferred.name)
-        fields.append(StructField(name, StringType() if name in ("loan_id", *LABELS) else inferred.dataType))
+    inferred = read_dataset(spark, path, infer_types=True).schema
+    fields = [
+        StructField(name, StringType() if name in ("loan_id", *LABELS) else field.dataType)
+        for name, field in zip(table_columns("loan_applications", inferred.names), inferred)
+    ]
     return read_dataset(spark, path, StructType(fields))
 
 

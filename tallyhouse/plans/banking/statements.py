@@ -13,8 +13,9 @@ from tallyhouse.functions.times import year_month
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.sequences import with_previous
 from tallyhouse.sources.datasets import read_dataset, write_dataset
+from tallyhouse.sources.deliveries import read_lines
 from tallyhouse.sources.storage import Report
-from tallyhouse.sources.tables import SCHEMAS
+from tallyhouse.sources.tables import SCHEMAS, SOURCE_NAMES
 
 log = logging.getLogger(__name__)
 
@@ -24,18 +25,6 @@ AML_THRESHOLD = 1_000_000
 BALANCE_JUMP = 100_000
 VELOCITY_DAYS = 7
 
-# The field names in the bank's own files.
-SOURCE_NAMES = {
-    "account_no": "Account No",
-    "txn_date": "DATE",
-    "transaction_details": "TRANSACTION DETAILS",
-    "chq_no": "CHQ.NO.",
-    "value_date": "VALUE DATE",
-    "withdrawal_amt": "WITHDRAWAL AMT",
-    "deposit_amt": "DEPOSIT AMT",
-    "balance_amt": "BALANCE AMT",
-}
-
 
 class ControlTotalError(RuntimeError):
     """A converted table does not add up to its source."""
@@ -115,9 +104,9 @@ def rapid_balance_changes(lines: DataFrame, threshold: float = BALANCE_JUMP) ->
 
 def read_bank_files(spark: SparkSession, path: str) -> DataFrame:
     """The bank's JSON lines under the column names and types of the statement table."""
-    table = StructType.fromDDL(SCHEMAS["bank_transactions"])
-    source = StructType([StructField(SOURCE_NAMES.get(field.name, field.name), field.dataType) for field in table])
-    return read_dataset(spark, path, source).toDF(*table.names)
+    table, source_names = StructType.fromDDL(SCHEMAS["bank_transactions"]), SOURCE_NAMES["bank_transactions"]
+    source = StructType([StructField(source_names.get(field.name, field.name), field.dataType) for field in table])
+    return read_lines(spark, path, source).toDF(*table.names)
 
 
 def _control_totals(lines: DataFrame) -> Report:

@@ -13,15 +13,15 @@ from tallyhouse.execution import side_by_side, small_frame
 from tallyhouse.operators import checks
 from tallyhouse.operators.checks import QualityReport
 from tallyhouse.operators.counting import Tally
-from tallyhouse.operators.dedupe import empty_text_as_null
+from tallyhouse.operators.dedupe import drop_repeated_lines, empty_text_as_null
 from tallyhouse.operators.profiling import profile_text
 from tallyhouse.plans import stages
 from tallyhouse.plans.market.quality import CLOSE_OUTSIDE_RANGE, HIGH_BELOW_LOW, check_bars
 from tallyhouse.plans.market.repair import UNDATED, BarRepair, numbers_held_as_text
 from tallyhouse.plans.market.transform import transform_bars
 from tallyhouse.plans.recommendations import steps_for_prices
-from tallyhouse.sources.datasets import parsed_once, read_dataset, write_copies, write_dataset
-from tallyhouse.sources.lines import read_lines
+from tallyhouse.sources.datasets import parsed_once, read_dataset, store, write_copies, write_dataset
+from tallyhouse.sources.deliveries import read_lines
 from tallyhouse.sources.storage import Report, read_document, write_document
 
 log = logging.getLogger(__name__)
@@ -59,6 +59,13 @@ def etl_stage(spark: SparkSession, report_path: str, input_path: str, output_pat
     return report
 
 
+def write_transformed_bars(raw_bars: DataFrame, folder: str) -> str:
+    """Deduplicate and transform bars whose columns are known and need no profile; return the result's path."""
+    distinct = store(drop_repeated_lines(empty_text_as_null(raw_bars)), f"{folder}/distinct.parquet")
+    write_dataset(transform_bars(distinct), f"{folder}/typed.parquet")
+    return f"{folder}/typed.parquet"
+
+
 def check_stage(spark: SparkSession, input_path: str, report_path: str, zero_is_missing: bool = True) -> Report:
     """Run the seven quality checks on transformed bars and write the scored report."""
     with parsed_once(read_lines(spark, input_path), input_path) as bars:

@@ -11,7 +11,7 @@ from tallyhouse.functions.columns import LINE_NO, column, data_columns, names_co
 from tallyhouse.functions.numbers import number_in
 from tallyhouse.operators import checks
 from tallyhouse.operators.checks import Check, QualityReport
-from tallyhouse.operators.counting import Tally, commonest_values, tally
+from tallyhouse.operators.counting import Tally, commonest_values, tally, tally_with_duplicates
 from tallyhouse.operators.outliers import outlier_conditions, sigma_bounds
 from tallyhouse.operators.statistics import summarize
 from tallyhouse.plans.market.roles import Roles, day_in
@@ -74,7 +74,7 @@ def check_bars(bars: DataFrame, zero_is_missing: bool = True) -> QualityReport:
     counted, keys, commonest, examples = side_by_side(
         bars.sparkSession,
         lambda: _count_issues(bars, rules),
-        lambda: tally(bars, {}, key),
+        lambda: tally_with_duplicates(bars.select(*map(column, key)), {}),
         lambda: commonest_values(bars, names_containing(data_columns(bars), CATEGORY_KEYWORDS)),
         lambda: _first_violations(bars, rules),
     )

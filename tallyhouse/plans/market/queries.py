@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.execution import small_frame
-from tallyhouse.operators.dedupe import drop_repeated_lines, empty_text_as_null
 from tallyhouse.plans import stages
 from tallyhouse.plans.market import corrections, history, job, quotes
-from tallyhouse.plans.market.transform import transform_bars
-from tallyhouse.sources.datasets import read_dataset, store, write_dataset
+from tallyhouse.sources.datasets import read_dataset
 from tallyhouse.sources.storage import new_run_folder
 from tallyhouse.sources.tables import load_table, table_path
 
@@ -66,26 +64,19 @@ def market_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, typed)
 
 
-def write_transformed_bars(spark: SparkSession, data_dir: str, folder: str) -> str:
-    """Deduplicate and transform the price table for the later stages, and return the path of the result."""
-    raw = empty_text_as_null(load_table(spark, data_dir, BARS))
-    distinct = store(drop_repeated_lines(raw), f"{folder}/distinct.parquet")
-    write_dataset(transform_bars(distinct), f"{folder}/typed.parquet")
-    return f"{folder}/typed.parquet"
-
-
 def market_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven quality checks on the transformed bars, and their score."""
     folder = new_run_folder(spark, "market-check")
     report = f"{folder}/{stages.QUALITY_REPORT}"
-    job.check_stage(spark, write_transformed_bars(spark, data_dir, folder), report)
+    job.check_stage(spark, job.write_transformed_bars(load_table(spark, data_dir, BARS), folder), report)
     return stages.load_quality(spark, report).to_frame(spark)
 
 
 def market_final_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final bars: the transformed ones after the repairs that their quality report calls for."""
     folder = new_run_folder(spark, "market-repair")
-    report, transformed = f"{folder}/{stages.QUALITY_REPORT}", write_transformed_bars(spark, data_dir, folder)
+    report = f"{folder}/{stages.QUALITY_REPORT}"
+    transformed = job.write_transformed_bars(load_table(spark, data_dir, BARS), folder)
     job.check_stage(spark, transformed, report)
     job.repair_stage(spark, report, transformed, folder)
     return read_dataset(spark, f"{folder}/{job.FINAL_BARS}")

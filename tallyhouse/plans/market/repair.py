@@ -60,32 +60,36 @@ def split_by_sign(rows: DataFrame, names: list[str]) -> DataFrame:
     return rows.withColumns(parts).drop(*names)
 
 
+def one_dated_bar_per_key(bars: DataFrame) -> DataFrame:
+    """The bars with a valid date, which becomes a date; of those with the same key, the first line."""
+    roles = Roles.of(bars)
+    if roles.date:
+        bars = bars.withColumn(roles.date, day_in(bars, roles.date)).where(column(roles.date).isNotNull())
+    return first_line_per_key(bars, roles.key)
+
+
 @dataclass(frozen=True)
 class BarRepair:
-    """A repair whose statistics have been measured: ``split`` bars that still await their caps at ``bounds``."""
+    """A repair whose statistics have been measured: bars that await the split of ``signed`` and caps at ``bounds``."""
 
-    split: DataFrame
+    bars: DataFrame
     signed: list[str]
     bounds: dict[str, Bounds]
 
     @classmethod
     def plan(cls, bars: DataFrame, cap_outliers: bool) -> "BarRepair":
-        straight = straighten_ranges(convert_text_numbers(bars))
+        straight = as_doubles(straighten_ranges(convert_text_numbers(bars)), Roles.of(bars).measures)
         signed = signed_columns(straight)
-        split = as_doubles(split_by_sign(straight, signed), Roles.of(bars).measures)
+        split = split_by_sign(straight, signed)
         amounts = [name for name in numeric_columns(split) if name not in DATE_PARTS and not name.startswith(SIGN_FLAG)]
-        return cls(split, signed, sigma_bounds(summarize(split, amounts), sample=True) if cap_outliers else {})
+        return cls(straight, signed, sigma_bounds(summarize(split, amounts), sample=True) if cap_outliers else {})
 
     def final_bars(self) -> DataFrame:
-        """The capped bars that have a valid date, the first line of each key only."""
-        roles = Roles.of(self.split)
-        bars = cap_columns(self.split, self.bounds)
-        if roles.date:
-            bars = bars.withColumn(roles.date, day_in(bars, roles.date)).where(column(roles.date).isNotNull())
-        return first_line_per_key(bars, roles.key)
+        """The repaired bars. The bounds rest on all bars, but only those that stay need to be split and capped."""
+        return cap_columns(split_by_sign(one_dated_bar_per_key(self.bars), self.signed), self.bounds)
 
     def count_changes(self) -> Tally:
         """The values capped in each column, and under ``UNDATED`` the bars dropped for their date."""
-        date = Roles.of(self.split).date
-        undated = day_in(self.split, date).isNull() if date else F.lit(False)
-        return tally(self.split, {UNDATED: undated, **outlier_conditions(self.bounds)})
+        date = Roles.of(self.bars).date
+        undated = day_in(self.bars, date).isNull() if date else F.lit(False)
+        return tally(split_by_sign(self.bars, self.signed), {UNDATED: undated, **outlier_conditions(self.bounds)})

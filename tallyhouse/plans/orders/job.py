@@ -18,7 +18,7 @@ from tallyhouse.plans.orders.quality import check_orders
 from tallyhouse.plans.orders.repair import repair_orders
 from tallyhouse.plans.orders.transform import clean_orders, enrich_orders
 from tallyhouse.sources.datasets import format_of, parsed_once, read_dataset, write_dataset
-from tallyhouse.sources.lines import read_orders
+from tallyhouse.sources.deliveries import read_orders
 from tallyhouse.sources.storage import Report
 
 ETL_STEPS = {recommendations.CLEAN: clean_orders, recommendations.TRANSFORM: enrich_orders}
@@ -89,7 +89,9 @@ def repair_stage(
         repaired, fixes = repair_orders(orders, quality)
         if by_month:
             repaired = repaired.withColumn(ORDER_MONTH, year_month(parse_time(F.col("order_timestamp"))))
-        written = write_dataset(repaired, f"{output_folder}/{FINAL_ORDERS}", [ORDER_MONTH] if by_month else [])
+        # Numbering left the orders in ranges of lines, and each range spans few months.
+        partition_by = [ORDER_MONTH] if by_month else []
+        written = write_dataset(repaired, f"{output_folder}/{FINAL_ORDERS}", partition_by, rebalance=False)
     return stages.save_fixes(spark, output_folder, quality, fixes, written["rows"])
 
 

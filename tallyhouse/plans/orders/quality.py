@@ -7,11 +7,10 @@ from tallyhouse.functions.columns import column, data_columns, numeric_columns
 from tallyhouse.functions.numbers import number_in
 from tallyhouse.operators import checks
 from tallyhouse.operators.checks import Check, QualityReport
-from tallyhouse.operators.counting import Tally, commonest_values, tally
+from tallyhouse.operators.counting import Tally, commonest_values, tally_with_duplicates
 from tallyhouse.operators.outliers import outlier_conditions, sigma_bounds
 from tallyhouse.operators.statistics import summarize
 from tallyhouse.plans.orders import rules
-from tallyhouse.plans.orders.transform import ROW_ID
 
 
 def _count_issues(orders: DataFrame) -> Tally:
@@ -27,8 +26,7 @@ def _count_issues(orders: DataFrame) -> Tally:
         checks.INTEGRITY: rules.contradictions(orders),
     }
     conditions = {(check, subject): test for check, tests in conditions_of.items() for subject, test in tests.items()}
-    # Once orders are numbered, only copies of a row share its id, and the id alone needs to be shuffled.
-    return tally(orders, conditions, distinct_by=[ROW_ID] if ROW_ID in names else names)
+    return tally_with_duplicates(orders, conditions)
 
 
 def check_orders(orders: DataFrame) -> QualityReport:

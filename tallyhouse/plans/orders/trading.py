@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.execution import Totals
-from tallyhouse.functions.columns import LINE_NO
 from tallyhouse.functions.numbers import exceeds, or_zero
 from tallyhouse.functions.times import parse_time
+from tallyhouse.operators.dedupe import distinct_lines
 from tallyhouse.sources.datasets import write_dataset
 from tallyhouse.sources.storage import Report
 
@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 def volume_by_symbol(orders: DataFrame) -> DataFrame:
     """The number of orders and their total volume for every symbol."""
-    distinct = orders.where(F.col("symbol").isNotNull()).drop(LINE_NO).distinct()
+    distinct = distinct_lines(orders.where(F.col("symbol").isNotNull()), "symbol", "volume")
     return distinct.groupBy("symbol").agg(
         F.count("*").alias("order_count"), or_zero(F.sum("volume")).alias("total_volume")
     )
@@ -31,12 +31,9 @@ def measure_execution(orders: DataFrame, output_path: str) -> Report:
     """Write fill rate, slippage and delay per exchange and order type; return the three over all orders."""
     asked, paid = F.col("order_price"), F.col("execution_price")
     placed, executed = parse_time(F.col("order_time")), parse_time(F.col("execution_time"))
-    measured = orders.drop(LINE_NO).distinct().withColumns(
-        {
-            "slippage": F.when(exceeds(asked, 0) & exceeds(paid, 0), paid - asked),
-            "delay": F.timestamp_diff("SECOND", placed, executed),
-        }
-    )
+    slippage = F.when(exceeds(asked, 0) & exceeds(paid, 0), paid - asked).alias("slippage")
+    delay = (executed - placed).cast("bigint").alias("delay")
+    measured = distinct_lines(orders, "exchange_code", "order_type", "order_status", slippage, delay)
     filled = F.count_if(F.col("order_status") == "FILLED")
     venues = measured.groupBy("exchange_code", "order_type").agg(
         F.count("*").alias("order_count"),

@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans.market.job import write_transformed_bars
 from tallyhouse.plans.market.quality import has_outliers
-from tallyhouse.plans.market.queries import write_transformed_bars
 from tallyhouse.plans.market.repair import BarRepair
 from tallyhouse.plans.warehouse import inventory, policies, sharing
 from tallyhouse.plans.warehouse.sharing import SharePolicy
@@ -50,7 +50,8 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def share_ml_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent final bars, published for a modelling team. Their returns and caps rest on all years."""
-    bars = read_dataset(spark, write_transformed_bars(spark, data_dir, new_run_folder(spark, "training-bars")))
+    raw_bars = load_table(spark, data_dir, "market_bars")
+    bars = read_dataset(spark, write_transformed_bars(raw_bars, new_run_folder(spark, "training-bars")))
     final_bars = BarRepair.plan(bars, cap_outliers=has_outliers(bars)).final_bars()
     published = _publish(final_bars, "ml_training_data", policies.MODELLING_TEAM)
     sharing.describe_share(published, "trading_date")

@@ -1,7 +1,6 @@
 """Schemas and tables in the session's catalog."""
 
 import re
-from collections.abc import Mapping
 from pathlib import PurePosixPath
 from typing import Any
 
@@ -9,15 +8,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField
 
 from tallyhouse.functions.columns import quoted
-from tallyhouse.sources.datasets import READ_OPTIONS, format_of, stored_schema
-from tallyhouse.sources.storage import absolute
+from tallyhouse.sources.datasets import FORMATS, format_of, read_options, stored_schema
+from tallyhouse.sources.storage import absolute, list_names
 
 # Delta tables need their connector on the cluster.
-TABLE_OPTIONS: Mapping[str, Mapping[str, str]] = {
-    **READ_OPTIONS,
-    "csv": {**READ_OPTIONS["csv"], "inferSchema": "true"},
-    "delta": {},
-}
+TABLE_FORMATS = (*FORMATS, "delta")
 
 
 def identifier(name: str) -> str:
@@ -55,6 +50,16 @@ def drop_table(spark: SparkSession, table: str) -> None:
     spark.sql(f"DROP TABLE {identifier(table)}")
 
 
+def _create_external_table(spark: SparkSession, table: str, path: str, file_format: str) -> None:
+    is_partitioned = file_format in FORMATS and any("=" in entry for entry in list_names(spark, path))
+    # A stored schema spares JSON a pass to infer one, but the catalog finds partition columns only by inference.
+    columns = stored_schema(spark, path) if file_format == "json" and not is_partitioned else None
+    options = read_options(spark, path, file_format) | ({"inferSchema": "true"} if file_format == "csv" else {})
+    spark.catalog.createTable(identifier(table), absolute(spark, path), file_format, columns, **options)
+    if is_partitioned:
+        spark.catalog.recoverPartitions(identifier(table))
+
+
 def register_table(
     spark: SparkSession,
     path: str,
@@ -69,19 +74,14 @@ def register_table(
     unless ``replace`` is set.
     """
     file_format = (file_format or format_of(path)).lower()
-    if file_format not in TABLE_OPTIONS:
-        raise ValueError(f"Unsupported table format {file_format!r}: expected one of {', '.join(TABLE_OPTIONS)}")
+    if file_format not in TABLE_FORMATS:
+        raise ValueError(f"Unsupported table format {file_format!r}: expected one of {', '.join(TABLE_FORMATS)}")
     table = f"{schema}.{name or default_table_name(path)}"
     create_schema(spark, schema)
     if replace:
         drop_table(spark, table)
     if not spark.catalog.tableExists(identifier(table)):
-        # CSV tables infer their types and columnar files carry theirs.
-        columns = stored_schema(spark, path) if file_format == "json" else None
-        options = TABLE_OPTIONS[file_format]
-        spark.catalog.createTable(identifier(table), absolute(spark, path), file_format, columns, **options)
-        if any(listed.isPartition for listed in spark.catalog.listColumns(identifier(table))):
-            spark.catalog.recoverPartitions(identifier(table))
+        _create_external_table(spark, table, path, file_format)
     return table
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.execution import Totals, cached, side_by_side
 from tallyhouse.functions.columns import quoted
-from tallyhouse.sources.storage import Report, find_document, write_document
+from tallyhouse.sources.storage import Report, find_document, list_names, write_document
 
 FORMAT_OF_SUFFIX = {".csv": "csv", ".json": "json", ".jsonl": "json", ".parquet": "parquet", ".orc": "orc"}
 COMPRESSION_SUFFIXES = (".gz", ".bz2")
@@ -73,6 +73,24 @@ def _is_json_array(spark: SparkSession, path: str) -> bool:
     return opening is not None and opening.sign == "["
 
 
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether some CSV record spans lines, which leaves one of them with an odd number of quotes."""
+    quoting = spark.read.text(path).where(F.col("value").contains('"'))
+    return not quoting.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
+def read_options(spark: SparkSession, path: str, file_format: str) -> dict[str, str]:
+    """The reader's options for the files at ``path``.
+
+    A text file in which a record may span lines has to be read by a single task. That suits our own output,
+    whose files are a task's size. A delivery may be one huge file, so it is split unless its content forbids that.
+    """
+    spans_lines = {"csv": _has_quoted_line_breaks, "json": _is_json_array}.get(file_format)
+    if spans_lines is None or stored_schema(spark, path):
+        return READ_OPTIONS.get(file_format, {})
+    return READ_OPTIONS[file_format] | {"multiLine": str(spans_lines(spark, path)).lower()}
+
+
 def read_dataset(
     spark: SparkSession, path: str, schema: StructType | str | None = None, infer_types: bool = False
 ) -> DataFrame:
@@ -82,13 +100,10 @@ def read_dataset(
     schema are text, and ``infer_types`` has Spark work out their types. JSON may be lines or one array per file.
     """
     file_format = format_of(path)
-    reader = spark.read.format(file_format).options(**READ_OPTIONS[file_format])
-    stored = stored_schema(spark, path)
-    if file_format == "json" and stored is None and _is_json_array(spark, path):
-        reader = reader.option("multiLine", "true")
+    reader = spark.read.format(file_format).options(**read_options(spark, path, file_format))
     if file_format == "csv" and infer_types:
         return reader.option("inferSchema", "true").load(path)
-    return reader.load(path, schema=schema or stored)
+    return reader.load(path, schema=schema or stored_schema(spark, path))
 
 
 def parsed_once(rows: DataFrame, path: str) -> AbstractContextManager[DataFrame]:
@@ -96,16 +111,28 @@ def parsed_once(rows: DataFrame, path: str) -> AbstractContextManager[DataFrame]
     return nullcontext(rows) if format_of(path) in COLUMNAR_FORMATS else cached(rows)
 
 
+def _refuse_foreign_files(spark: SparkSession, path: str) -> None:
+    """Only earlier output may be replaced, so that a mistaken path cannot cost anyone's files."""
+    foreign = [name for name in list_names(spark, path) if not (name.startswith(("part-", "_", ".")) or "=" in name)]
+    if foreign:
+        raise FileExistsError(f"{path} is not replaced, since {foreign[0]!r} is not the output of a Spark job")
+
+
 def write_dataset(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), totals: Mapping[str, Column] | None = None
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    totals: Mapping[str, Column] | None = None,
+    rebalance: bool = True,
 ) -> Report:
     """Write ``rows`` in place of earlier output; return their number as ``rows``, and any further ``totals``.
 
     Partitioned output is rebalanced first: a small partition becomes one file, and a hot one is shared by
-    many tasks.
+    many tasks. Where each task holds only a few partitions anyway, that shuffle can be left out.
     """
     file_format = format_of(path)
-    if partition_by:
+    _refuse_foreign_files(rows.sparkSession, path)
+    if partition_by and rebalance:
         rows = rows.hint("rebalance", *map(quoted, partition_by))
     written = Totals(rows, {"rows": F.count("*"), **(totals or {})})
     writer = written.rows.write.format(file_format).options(**WRITE_OPTIONS[file_format])

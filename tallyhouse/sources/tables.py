@@ -7,8 +7,29 @@ ORDER_FIELDS = """
     order_price double, execution_price double, executed_quantity int, order_status string,
     exchange_code string, order_time string, execution_time string, trader_id string, volume bigint"""
 
-# The order fields that files and messages from the trading system spell differently.
-ORDER_SOURCE_NAMES = {"order_timestamp": "timestamp", "exchange_code": "exchange"}
+# The columns that a feed's source spells differently from its table, other than in case and underscores.
+SOURCE_NAMES = {
+    "trade_orders": {"order_timestamp": "timestamp", "exchange_code": "exchange"},
+    "market_bars": {
+        "trading_date": "date",
+        "open_price": "open",
+        "high_price": "high",
+        "low_price": "low",
+        "close_price": "close",
+    },
+    "kyc_customers": {"national_id": "aadhaar", "tax_id": "pan", "home_state": "state"},
+    "bank_transactions": {
+        "account_no": "Account No",
+        "txn_date": "DATE",
+        "transaction_details": "TRANSACTION DETAILS",
+        "chq_no": "CHQ.NO.",
+        "value_date": "VALUE DATE",
+        "withdrawal_amt": "WITHDRAWAL AMT",
+        "deposit_amt": "DEPOSIT AMT",
+        "balance_amt": "BALANCE AMT",
+    },
+    "audit_findings": {"prob_district": "PROB", "loss_history": "History", "prob_history": "Prob"},
+}
 
 SCHEMAS = {
     "trade_orders": f"line_no bigint, {ORDER_FIELDS}",

@@ -8,7 +8,12 @@ from tallyhouse.streaming.files import paced, watch_folder
 
 
 def ingest_new_files(
-    spark: SparkSession, landing_folder: str, columns: str, table: str, checkpoint_folder: str, file_format: str = "parquet"
+    spark: SparkSession,
+    landing_folder: str,
+    columns: str,
+    table: str,
+    checkpoint_folder: str,
+    file_format: str = "parquet",
 ) -> Report:
     """Load the files that no earlier run has loaded, each row exactly once, and end. Run it on any schedule.
 

@@ -10,9 +10,10 @@ from tallyhouse.execution import cached
 from tallyhouse.functions.numbers import finite, holds
 from tallyhouse.sources.batches import BatchLog
 from tallyhouse.sources.storage import Report
-from tallyhouse.sources.tables import ORDER_FIELDS, ORDER_SOURCE_NAMES
+from tallyhouse.sources.tables import ORDER_FIELDS, SOURCE_NAMES
 
 MESSAGE_NO = "message_no"
+PAYLOAD_NAMES = SOURCE_NAMES["trade_orders"]
 KEY_FIELDS = ("order_id", "symbol")
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 SEAL = "_seal"
@@ -25,7 +26,7 @@ def _parse_payload(fields: StructType) -> Column:
     as the first of two array elements, and the second, a hash of the payload, has to arrive intact.
     """
     declared = [
-        StructField(ORDER_SOURCE_NAMES.get(f.name, f.name), VariantType() if f.name in KEY_FIELDS else f.dataType)
+        StructField(PAYLOAD_NAMES.get(f.name, f.name), VariantType() if f.name in KEY_FIELDS else f.dataType)
         for f in fields
     ]
     seal = F.xxhash64("payload")
@@ -39,7 +40,7 @@ def _parse_payload(fields: StructType) -> Column:
 
 
 def _field_value(field: StructField) -> Column:
-    value = F.col("_order")[ORDER_SOURCE_NAMES.get(field.name, field.name)]
+    value = F.col("_order")[PAYLOAD_NAMES.get(field.name, field.name)]
     if field.name in KEY_FIELDS:
         # Read as text, a number or an object would pass for a key too.
         return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -32,7 +32,7 @@ STATE_FIELDS = "order_status string, quantity int, executed_quantity int, execut
 MINUTE_COUNTS = ("message_count", "filled_count", "total_volume")
 
 
-def _each_batch(messages: DataFrame, folder: str, every: str | None, handle: Callable[[DataFrame, int], object]) -> None:
+def _each_batch(messages: DataFrame, folder: str, every: str | None, handle: Callable[[DataFrame, int], None]) -> None:
     run_stream(messages.writeStream.foreachBatch(handle), folder, every)
 
 
@@ -85,7 +85,8 @@ def check_live_orders(messages: DataFrame, output_folder: str, every: str | None
 
     def check(batch: DataFrame, batch_no: int) -> None:
         counts = {name: F.count_if(name) for name in VIOLATIONS}
-        log.info("Checked: %s", log_first_deliveries(checked, batch_no, mask_and_check(accepted_orders(batch)), **counts))
+        receipt = log_first_deliveries(checked, batch_no, mask_and_check(accepted_orders(batch)), **counts)
+        log.info("Checked: %s", receipt)
 
     _each_batch(messages, output_folder, every, check)
 
