@@ -17,7 +17,7 @@ from tallyhouse.operators.correlation import correlate
 from tallyhouse.operators.counting import value_counts
 from tallyhouse.operators.dedupe import drop_repeated_lines
 from tallyhouse.operators.joins import Lookup
-from tallyhouse.operators.scaling import min_max
+from tallyhouse.operators.scaling import min_max, round_scales
 from tallyhouse.operators.sequences import with_row_number
 from tallyhouse.operators.statistics import summarize
 from tallyhouse.sources.datasets import read_dataset, write_dataset
@@ -103,9 +103,9 @@ class FeatureEncoder:
         for name in CATEGORIES:
             labelled = orders.withColumn("_label", tidy_label(F.col(name)))
             orders = self._codes_of(name).attach(labelled, ["_label"], spread_by=id_column).drop("_label")
-        derived = {f"{name}_minmax": min_max(F.col(name), *self.ranges[name]) for name in AMOUNTS}
-        derived |= {f"{name}_{part}": extract(name) for name in TIMES for part, extract in TIME_PARTS.items()}
-        return orders.withColumns(derived)
+        scaled = {f"{name}_minmax": min_max(F.col(name), *self.ranges[name]) for name in AMOUNTS}
+        time_parts = {f"{name}_{part}": extract(name) for name in TIMES for part, extract in TIME_PARTS.items()}
+        return round_scales(orders.withColumns(scaled | time_parts), scaled)
 
 
 @dataclass(frozen=True)

@@ -25,7 +25,7 @@ def drop_repeated_lines(rows: DataFrame) -> DataFrame:
 def row_hash(rows: DataFrame, seed: int = 0) -> Column:
     """A 64-bit hash of the data columns. Spark's hash passes over null cells, so their places are hashed too."""
     cells = [column(name) for name in data_columns(rows)]
-    return F.xxhash64(F.lit(seed), *cells, *(cell.isNull() for cell in cells))
+    return F.xxhash64(F.lit(seed), *cells, F.xxhash64(*(cell.isNull() for cell in cells)))
 
 
 def distinct_lines(rows: DataFrame, *needed: str | Column) -> DataFrame:

@@ -1,10 +1,11 @@
 """Putting numeric columns on a common scale, by statistics that were measured beforehand."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import column
 from tallyhouse.functions.numbers import number_in, round_half_up, size_class
 from tallyhouse.operators.statistics import Summary
 
@@ -19,10 +20,13 @@ def standard_score(value: Column, summary: Summary) -> Column:
 
 
 def min_max(value: Column, minimum: float | None, maximum: float | None) -> Column:
-    """The value's place from 0 at ``minimum`` to 1 at ``maximum``; null if these are the same."""
-    if minimum == maximum:
-        return F.lit(None).cast("double")
-    return round_half_up((value - minimum) / (maximum - minimum), DIGITS)
+    """The value's place from 0 at ``minimum`` to 1 at ``maximum``, unrounded; null if these are the same."""
+    return F.lit(None).cast("double") if minimum == maximum else (value - minimum) / (maximum - minimum)
+
+
+def round_scales(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Round scaled columns. In one step with the scaling, the generated code would be too long to be compiled."""
+    return rows.withColumns({name: round_half_up(column(name), DIGITS) for name in names})
 
 
 def size_against_mean(value: Column, summary: Summary) -> Column:
@@ -36,7 +40,7 @@ def with_scaled_columns(rows: DataFrame, summaries: Mapping[str, Summary]) -> Da
     added = {}
     for name, summary in summaries.items():
         value = number_in(rows, name)
-        added[f"{name}_zscore"] = round_half_up(standard_score(value, summary), DIGITS)
+        added[f"{name}_zscore"] = standard_score(value, summary)
         added[f"{name}_minmax"] = min_max(value, summary.minimum, summary.maximum)
         added[f"{name}_category"] = size_against_mean(value, summary)
-    return rows.withColumns(added)
+    return round_scales(rows.withColumns(added), [name for name in added if not name.endswith("_category")])

@@ -85,7 +85,7 @@ def _scaled_columns(name: str) -> str:
         {sql.rounded(f"({x} - {mean}) / nullif({name}_raw.deviation, 0)", 4)} AS {name}_zscore,
         {sql.rounded(f"({x} - {low}) / nullif({name}_raw.high - {low}, 0)", 4)} AS {name}_minmax,
         CASE WHEN {x} < 0.5 * {mean} THEN 'LOW' WHEN {x} < 1.5 * {mean} THEN 'MEDIUM'
-             WHEN {x} IS NOT NULL THEN 'HIGH' END AS {name}_category"""
+             WHEN {x} + {mean} IS NOT NULL THEN 'HIGH' END AS {name}_category"""
 
 
 def enriched(orders: str) -> str:
@@ -152,6 +152,14 @@ SCALED_ORDERS = f"SELECT * EXCLUDE ({', '.join(NUMBERS + TEXTS)}) FROM ({enriche
 ORDER_QUALITY = issue_counts(RAW_ORDERS)
 REPAIRED_ORDERS = repaired(RAW_ORDERS)
 
+HAS_GAPS = f"(SELECT bool_or(null_count > 0) FROM ({ORDER_PROFILE}))"
+
+ORDERS_TO_ENRICH = f"""
+    SELECT * FROM ({cleaned(masked(DISTINCT_ORDERS))}) WHERE {HAS_GAPS}
+    UNION ALL SELECT * FROM ({masked(DISTINCT_ORDERS)}) WHERE NOT {HAS_GAPS}"""
+
+ORDERS_AFTER_ALL_STAGES = repaired(enriched(ORDERS_TO_ENRICH))
+
 QUALITY_BEFORE_AND_AFTER = f"""
     SELECT check_name, old.issue_count AS issues_before, new.issue_count AS issues_after, old.status AS status_before,
            new.status AS status_after, old.quality_score AS score_before, new.quality_score AS score_after,

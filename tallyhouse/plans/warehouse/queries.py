@@ -1,5 +1,6 @@
 """The warehouse jobs on a data folder. The schemas that they create keep their files in the shared folder."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +53,9 @@ def share_ml_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent final bars, published for a modelling team. Their returns and caps rest on all years."""
     raw_bars = load_table(spark, data_dir, "market_bars")
     bars = read_dataset(spark, write_transformed_bars(raw_bars, new_run_folder(spark, "training-bars")))
-    final_bars = BarRepair.plan(bars, cap_outliers=has_outliers(bars)).final_bars()
+    repair = BarRepair.plan(bars, cap_outliers=has_outliers(bars))
+    # All bars of a key have the same year, so the other years can be left out before the repair shuffles them.
+    final_bars = replace(repair, bars=repair.bars.where(policies.MODELLING_TEAM.row_filter)).final_bars()
     published = _publish(final_bars, "ml_training_data", policies.MODELLING_TEAM)
     sharing.describe_share(published, "trading_date")
     return published

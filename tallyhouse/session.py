@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM would only interpret a longer method, which the code for a very wide table can be.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Stream state grows with the number of accounts, so it is kept on disk and off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

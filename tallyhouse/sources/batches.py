@@ -1,11 +1,11 @@
 """Parquet folders that grow by numbered batches and stay right when a batch is written twice.
 
 Batch n lies in ``batch=n``. It counts once its receipt is there, which is written last, and from then on it is
-never touched. A writer that was stopped halfway simply writes the batch again. One writer at a time.
+never touched. A writer that was stopped halfway simply writes the batch again. There is one writer,
+which takes the batches in order.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import takewhile
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +31,11 @@ class BatchLog:
     def receipt(self, batch_no: int) -> Report | None:
         return find_document(self.spark, f"{self._path(batch_no)}/{RECEIPT}")
 
-    def receipts(self) -> Iterator[Report]:
-        """The receipts of the finished batches, newest first; each is read only when it is asked for."""
+    def finished(self) -> list[int]:
+        """The numbers of the finished batches, oldest first. Only the newest batch can lack its receipt."""
         names = list_names(self.spark, self.folder)
-        numbers = [int(name.partition("=")[2]) for name in names if name.startswith(f"{BATCH}=")]
-        return filter(None, map(self.receipt, sorted(numbers, reverse=True)))
+        numbers = sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{BATCH}="))
+        return numbers if numbers and self.receipt(numbers[-1]) else numbers[:-1]
 
     def append(self, batch_no: int, rows: DataFrame, **totals: Column) -> Report:
         """Write a batch unless it is already finished; return its receipt, which holds the rows' ``totals``."""
@@ -47,17 +47,16 @@ class BatchLog:
             write_document(self.spark, f"{self._path(batch_no)}/{RECEIPT}", receipt)
         return receipt
 
-    def read_batches(self, receipts: Iterable[Report]) -> DataFrame:
+    def read_batches(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of some batches, each with its ``batch`` number."""
         schema = f"{self.schema}, {BATCH} bigint"
-        paths = [self._path(receipt[BATCH]) for receipt in receipts]
-        if not paths:
+        if not numbers:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*map(self._path, numbers))
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        return self.read_batches(self.receipts()).drop(BATCH)
+        return self.read_batches(self.finished()).drop(BATCH)
 
 
 class KeyedTable:
@@ -82,25 +81,20 @@ class KeyedTable:
         self._log = BatchLog(spark, folder, schema)
         self._snapshot_every = snapshot_every
 
-    def _current_receipts(self) -> list[Report]:
-        """The receipts from the newest back to the last snapshot."""
-        receipts = self._log.receipts()
-        newest = next(receipts, None)
-        if newest is None:
-            return []
-        return [newest, *takewhile(lambda receipt: receipt[BATCH] >= newest["snapshot"], receipts)]
+    def _current_batches(self) -> list[int]:
+        """The last snapshot and the batches since."""
+        finished = self._log.finished()
+        return finished and finished[finished.index(self._log.receipt(finished[-1])["snapshot"]) :]
 
     def next_batch_no(self) -> int:
         """The number for a new upsert; 0 as long as the table has none."""
-        return next((receipt[BATCH] + 1 for receipt in self._log.receipts()), 0)
+        return max(self._log.finished(), default=-1) + 1
 
     def upsert(self, batch_no: int, changes: DataFrame) -> None:
         """Merge in ``changes``, which have one row per key. Repeating a batch number changes nothing."""
-        current = self._current_receipts()
-        if not current:
-            self._log.append(batch_no, changes, snapshot=F.lit(batch_no))
-        elif len(current) < self._snapshot_every:
-            self._log.append(batch_no, changes, snapshot=F.lit(current[0]["snapshot"]))
+        current = self._current_batches()
+        if len(current) < self._snapshot_every:
+            self._log.append(batch_no, changes, snapshot=F.lit(min(current, default=batch_no)))
         else:
             stored = self._log.read_batches(current)
             merged = self.merge(changes.withColumn(BATCH, F.lit(batch_no)).unionByName(stored))
@@ -108,6 +102,6 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        current = self._current_receipts()
+        current = self._current_batches()
         stored = self._log.read_batches(current)
         return (self.merge(stored) if len(current) > 1 else stored).drop(BATCH)

@@ -1,6 +1,6 @@
 """Decoding the order topic's JSON messages, and letting each message through only once."""
 
-from itertools import takewhile
+from bisect import bisect_left
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from tallyhouse.sources.storage import Report
 from tallyhouse.sources.tables import ORDER_FIELDS, SOURCE_NAMES
 
 MESSAGE_NO = "message_no"
+BELOW_ALL_NUMBERS = -(2**63)
 PAYLOAD_NAMES = SOURCE_NAMES["trade_orders"]
 KEY_FIELDS = ("order_id", "symbol")
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -70,17 +71,17 @@ def log_first_deliveries(log: BatchLog, batch_no: int, rows: DataFrame, **totals
     would grow for ever. The log itself is the memory instead. Each receipt notes the highest number so far, so
     only the batches that a late message can be in are read.
     """
-    finished = log.receipt(batch_no)
-    if finished:
-        return finished
+    earlier = log.finished()
+    if batch_no in earlier:
+        return log.receipt(batch_no)
     distinct = rows.select(*StructType.fromDDL(log.schema).names).distinct()
-    highest = next(log.receipts(), {}).get("highest")
+    highest = log.receipt(earlier[-1])["highest"] if earlier else BELOW_ALL_NUMBERS
     totals["highest"] = F.greatest(F.max(MESSAGE_NO), F.lit(highest))
-    if highest is None:
+    if not earlier:
         return log.append(batch_no, distinct, **totals)
 
     with cached(distinct):
         lowest = distinct.agg(F.coalesce(F.min(MESSAGE_NO), F.lit(highest))).first()[0]
-        overlapping = takewhile(lambda r: r["highest"] is not None and r["highest"] >= lowest, log.receipts())
+        overlapping = earlier[bisect_left(earlier, lowest, key=lambda no: log.receipt(no)["highest"]) :]
         seen = log.read_batches(overlapping).where(F.col(MESSAGE_NO) >= lowest).select(MESSAGE_NO)
         return log.append(batch_no, distinct.join(seen, MESSAGE_NO, "left_anti"), **totals)

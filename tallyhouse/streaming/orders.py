@@ -7,7 +7,7 @@ With ``every`` it keeps running at that interval; without, it works off what has
 
 import logging
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,19 +91,17 @@ def check_live_orders(messages: DataFrame, output_folder: str, every: str | None
     _each_batch(messages, output_folder, every, check)
 
 
-def _upsert_new_messages(
-    journal: BatchLog, table: KeyedTable, to_changes: Callable[[DataFrame], DataFrame], batch: DataFrame, batch_no: int
-) -> None:
-    """Journal the change that each new message makes, then merge the batch's changes into the table."""
-    receipt = log_first_deliveries(journal, batch_no, to_changes(accepted_orders(batch)))
-    table.upsert(batch_no, table.merge(journal.read_batches([receipt])))
-
-
 def _maintain(
     messages: DataFrame, folder: str, every: str | None, table: KeyedTable, to_changes: Callable[[DataFrame], DataFrame]
 ) -> None:
+    """Journal the change that each new message makes, then merge each batch's changes into the table."""
     journal = BatchLog(messages.sparkSession, f"{folder}/journal", f"{MESSAGE_NO} bigint, {table.schema}")
-    _each_batch(messages, folder, every, partial(_upsert_new_messages, journal, table, to_changes))
+
+    def upsert(batch: DataFrame, batch_no: int) -> None:
+        log_first_deliveries(journal, batch_no, to_changes(accepted_orders(batch)))
+        table.upsert(batch_no, table.merge(journal.read_batches([batch_no])))
+
+    _each_batch(messages, folder, every, upsert)
 
 
 def _merge_states(states: DataFrame) -> DataFrame:

@@ -52,8 +52,7 @@ def test_a_job_that_is_stopped_after_every_stage_gives_the_final_orders(spark, a
     load_table(spark, awkward_dir, "trade_orders").write.json(source)
     for stage in ("land", "profile", "dedupe", "mask", "etl", "check", "repair"):
         assert list(job.run_order_job(spark, source, output, stop_after=stage))[-1] == stage
-    all_stages = expected.repaired(expected.enriched(expected.cleaned(expected.masked(expected.DISTINCT_ORDERS))))
-    assert_matches_sql(job.final_orders(spark, output), all_stages, awkward_dir)
+    assert_matches_sql(job.final_orders(spark, output), expected.ORDERS_AFTER_ALL_STAGES, awkward_dir)
     assert (tmp_path / "out" / job.FINAL_FOLDER / job.FINAL_ORDERS / "order_month=2026-01").is_dir()
 
 

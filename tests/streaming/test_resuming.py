@@ -51,8 +51,9 @@ def test_every_message_is_either_landed_or_set_aside_once(spark, awkward_dir, ru
 def test_the_batches_violation_counts_add_up(spark, awkward_dir, run_with_two_crashes):
     checked = orders.checked_orders(spark, run_with_two_crashes(orders.check_live_orders, "order_messages"))
     assert_matches_sql(checked.read(), expected.CHECKED_ORDERS, awkward_dir)
+    receipts = list(map(checked.receipt, checked.finished()))
     for violation in orders.VIOLATIONS:
-        assert sum(receipt[violation] for receipt in checked.receipts()) == checked.read().where(violation).count()
+        assert sum(receipt[violation] for receipt in receipts) == checked.read().where(violation).count()
 
 
 def test_the_highest_message_of_an_order_wins_whenever_it_comes(spark, awkward_dir, run_with_two_crashes):
