@@ -13,8 +13,9 @@ from tallyhouse.models.fraud import fraud_scores
 from tallyhouse.models.price import FOREST, LINEAR, TREE_MODELS
 from tallyhouse.operators.histograms import histograms
 from tallyhouse.sources.datasets import read_dataset
-from tallyhouse.sources.storage import new_run_folder
-from tallyhouse.sources.tables import load_table
+from tallyhouse.sources.deliveries import read_feed
+from tallyhouse.sources.storage import exists, new_run_folder
+from tallyhouse.sources.tables import load_table, table_path
 
 ORDERS = "trade_orders"
 RESIDUAL_BINS = 30
@@ -51,9 +52,10 @@ def price_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_model_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best price model's delivered predictions for the test orders."""
-    folder = new_run_folder(spark, "price-models")
-    training.deliver_best_model(load_table(spark, data_dir, ORDERS), folder)
+    """The best price model's predictions for the test orders, from the order table or else its CSV extract."""
+    folder, table = new_run_folder(spark, "price-models"), table_path(data_dir, ORDERS)
+    orders = read_feed(spark, ORDERS, table if exists(spark, table) else f"{data_dir}/{ORDERS}.csv")
+    training.deliver_best_model(orders, folder)
     return read_dataset(spark, f"{folder}/{training.TEST_PREDICTIONS}")
 
 

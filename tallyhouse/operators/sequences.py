@@ -85,6 +85,7 @@ def _along(
         .agg(carry(Window.partitionBy(*key_columns).orderBy(SEGMENT)).alias(CARRIED))
         .select(address.alias("_address"), CARRIED)
     )
+    # The inheritance has one row per segment of a hot key, and the size of the sample bounds their number.
     within_segment = Window.partitionBy(*key_columns, SEGMENT).orderBy(*order_columns)
     return (
         rows.withColumn(SEGMENT, segment)

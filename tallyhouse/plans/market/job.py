@@ -20,7 +20,7 @@ from tallyhouse.plans.market.quality import CLOSE_OUTSIDE_RANGE, HIGH_BELOW_LOW,
 from tallyhouse.plans.market.repair import UNDATED, BarRepair, numbers_held_as_text
 from tallyhouse.plans.market.transform import transform_bars
 from tallyhouse.plans.recommendations import steps_for_prices
-from tallyhouse.sources.datasets import parsed_once, read_dataset, store, write_copies, write_dataset
+from tallyhouse.sources.datasets import parsed_once, read_dataset, write_copies, write_dataset
 from tallyhouse.sources.deliveries import read_lines
 from tallyhouse.sources.storage import Report, read_document, write_document
 
@@ -61,9 +61,9 @@ def etl_stage(spark: SparkSession, report_path: str, input_path: str, output_pat
 
 def write_transformed_bars(raw_bars: DataFrame, folder: str) -> str:
     """Deduplicate and transform bars whose columns are known and need no profile; return the result's path."""
-    distinct = store(drop_repeated_lines(empty_text_as_null(raw_bars)), f"{folder}/distinct.parquet")
-    write_dataset(transform_bars(distinct), f"{folder}/typed.parquet")
-    return f"{folder}/typed.parquet"
+    bars, path = empty_text_as_null(raw_bars), f"{folder}/typed.parquet"
+    write_dataset(transform_bars(drop_repeated_lines(bars), guide=bars), path)
+    return path
 
 
 def check_stage(spark: SparkSession, input_path: str, report_path: str, zero_is_missing: bool = True) -> Report:

@@ -14,7 +14,7 @@ from tallyhouse.operators.checks import Check, QualityReport
 from tallyhouse.operators.counting import Tally, commonest_values, tally, tally_with_duplicates
 from tallyhouse.operators.outliers import outlier_conditions, sigma_bounds
 from tallyhouse.operators.statistics import summarize
-from tallyhouse.plans.market.roles import Roles, day_in
+from tallyhouse.plans.market.roles import Roles, day_in, key_columns
 
 # Name parts of the columns that no single value should dominate.
 CATEGORY_KEYWORDS = ("symbol", "ticker", "status", "type", "category")
@@ -70,7 +70,7 @@ def check_bars(bars: DataFrame, zero_is_missing: bool = True) -> QualityReport:
     bars, zeros are the unused side of a split column and should not count.
     """
     roles, rules = Roles.of(bars), price_rules(bars)
-    key = roles.key or data_columns(bars)
+    key = key_columns(bars) or data_columns(bars)
     counted, keys, commonest, examples = side_by_side(
         bars.sparkSession,
         lambda: _count_issues(bars, rules),

@@ -12,7 +12,7 @@ from tallyhouse.operators.counting import Tally, tally
 from tallyhouse.operators.dedupe import first_line_per_key
 from tallyhouse.operators.outliers import cap_columns, outlier_conditions, sigma_bounds
 from tallyhouse.operators.statistics import Bounds, summarize
-from tallyhouse.plans.market.roles import Roles, day_in
+from tallyhouse.plans.market.roles import Roles, day_in, key_columns
 from tallyhouse.plans.market.transform import DATE_PARTS, DERIVED_MEASURES, SIGNED_MEASURES
 
 SIGN_FLAG = "is_positive_"
@@ -62,10 +62,9 @@ def split_by_sign(rows: DataFrame, names: list[str]) -> DataFrame:
 
 def one_dated_bar_per_key(bars: DataFrame) -> DataFrame:
     """The bars with a valid date, which becomes a date; of those with the same key, the first line."""
-    roles = Roles.of(bars)
-    if roles.date:
-        bars = bars.withColumn(roles.date, day_in(bars, roles.date)).where(column(roles.date).isNotNull())
-    return first_line_per_key(bars, roles.key)
+    if date := Roles.of(bars).date:
+        bars = bars.withColumn(date, day_in(bars, date)).where(column(date).isNotNull())
+    return first_line_per_key(bars, key_columns(bars))
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.market import corrections, expected, history, job, quotes
+from tallyhouse.plans.market.repair import one_dated_bar_per_key
 from tallyhouse.plans.market.transform import transform_bars
 from tallyhouse.sources.datasets import read_dataset, write_dataset
 from tallyhouse.sources.tables import load_table, table_path
@@ -83,6 +84,12 @@ def test_every_layout_gets_the_measures_that_its_columns_allow(frame, header, me
     assert list(transform_bars(bars).first().asDict()) == ["line_no", *names, *added]
 
 
+def test_bars_of_one_day_stay_apart_if_the_file_gives_their_times(frame):
+    lines = [(1, "A", "2024-01-02", "09:15"), (2, "A", "2024-01-02", "09:16"), (3, "A", "2024-1-2", "09:16")]
+    bars = frame("line_no bigint, Symbol string, Date string, Time string", lines)
+    assert tuples(one_dated_bar_per_key(bars).select("line_no")) == [(1,), (2,)]
+
+
 def test_refreshes_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     stored = history.PriceHistory(spark, str(tmp_path))
     responses = load_table(spark, awkward_dir, "chart_responses")
