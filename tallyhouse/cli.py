@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.commands import FEED_OF_PARAMETER, JOBS, QUERIES, STREAMS
+from tallyhouse.commands import FEED_OF_PARAMETER, GROUP_SUMMARIES, JOBS, QUERIES, STREAMS
 from tallyhouse.session import build_session
 from tallyhouse.sources.datasets import write_dataset
 from tallyhouse.sources.deliveries import read_feed
@@ -57,7 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     groups = parser.add_subparsers(dest="group", required=True)
     for name, jobs in {**JOBS, "query": QUERIES}.items():
-        _add_commands(groups.add_parser(name), jobs)
+        _add_commands(groups.add_parser(name, help=GROUP_SUMMARIES[name]), jobs)
     return parser
 
 

@@ -24,6 +24,17 @@ from tallyhouse.streaming import queries as stream_queries
 
 STREAMS = "stream"
 
+GROUP_SUMMARIES = {
+    "files": "land deliveries and convert between formats",
+    "market": "daily bars and quotes",
+    "orders": "order files",
+    "bank": "ledger, statements, customers, loans and audits",
+    "warehouse": "catalog tables and shares",
+    "model": "train, try and apply models",
+    STREAMS: "follow a folder of Parquet files as they arrive",
+    "query": "reports and jobs on a data folder",
+}
+
 JOBS: dict[str, dict[str, Callable]] = {
     "files": {"land": deliveries.land_feed, "convert": datasets.convert_dataset},
     "market": {

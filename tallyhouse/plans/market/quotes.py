@@ -19,39 +19,41 @@ BARS, BAR_COUNTS = "bars.csv", "bars_per_symbol.csv"
 TICKS, TICKS_COPY = "ticks.parquet", "ticks.jsonl"
 
 
-def _priced_quotes() -> Column:
-    """The quotes of a response's first result that have a time and a close, each with its list position."""
+def _with_quotes(responses: DataFrame, interval: str, *names: str) -> DataFrame:
+    """The responses of one interval with their ``quotes``: the first result's times, zipped with the named lists."""
     result = F.get("chart.result", 0)
-    lists = F.get(result["indicators"]["quote"], 0)
+    first_quote = F.get(result["indicators"]["quote"], 0)
+    lists = {"seconds": result["timestamp"]} | {name: F.coalesce(first_quote[name], F.array()) for name in names}
+    chosen = responses.where(F.col("bar_interval") == interval)
+    return chosen.withColumns(lists).withColumn("quotes", F.arrays_zip(*lists))
 
-    def quote_at(seconds: Column, position: Column) -> Column:
-        values = (F.get(lists[name], position).alias(name) for name in ("open", "high", "low", "close", "volume"))
-        return F.struct(position.alias("position"), seconds.alias("seconds"), *values)
 
-    quotes = F.transform(result["timestamp"], quote_at)
-    return F.filter(quotes, lambda quote: quote["seconds"].isNotNull() & quote["close"].isNotNull())
+def _is_priced(quote: Column) -> Column:
+    return quote["seconds"].isNotNull() & quote["close"].isNotNull()
 
 
 def daily_bars(responses: DataFrame) -> DataFrame:
     """One bar per priced position of every daily response. Overlapping responses all give their bars."""
-    quotes = responses.where(F.col("bar_interval") == DAILY).select(
-        "response_id", "fetched_at", "symbol", F.inline(_priced_quotes())
+    prices = ("open", "high", "low", "close")
+    # Before a plain explode, Spark would zip the lists twice more just to filter out empty ones.
+    quotes = _with_quotes(responses, DAILY, *prices, "volume").select(
+        "response_id", "fetched_at", "symbol", F.posexplode_outer("quotes").alias("position", "quote")
     )
-    return quotes.select(
+    return quotes.where(_is_priced(F.col("quote"))).select(
         "response_id",
         "fetched_at",
         "position",
         "symbol",
-        from_epoch(F.col("seconds")).cast("date").alias("trading_date"),
-        *(F.col(name).alias(f"{name}_price") for name in ("open", "high", "low", "close")),
-        "volume",
+        from_epoch(F.col("quote.seconds")).cast("date").alias("trading_date"),
+        *(F.col("quote")[name].alias(f"{name}_price") for name in prices),
+        "quote.volume",
     )
 
 
 def minute_ticks(responses: DataFrame) -> DataFrame:
     """One tick per priced position of every one-minute response, numbered from 1 within the response."""
-    quotes = responses.where(F.col("bar_interval") == BY_MINUTE).select(
-        "response_id", "symbol", F.posexplode(_priced_quotes()).alias("kept_before", "quote")
+    quotes = _with_quotes(responses, BY_MINUTE, "close", "volume").select(
+        "response_id", "symbol", F.posexplode(F.filter("quotes", _is_priced)).alias("kept_before", "quote")
     )
     return quotes.select(
         "response_id",

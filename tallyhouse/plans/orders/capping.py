@@ -1,9 +1,9 @@
 """Two further ways to cap the orders' outliers: at estimated quartile fences, and repeatedly until none is left."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import Totals, small_frame
+from tallyhouse.execution import side_by_side, small_frame
 from tallyhouse.functions.numbers import clamp
 from tallyhouse.operators.cleaning import as_doubles
 from tallyhouse.operators.outliers import cap_columns, cap_until_settled, combined_bounds, quartile_fences
@@ -11,25 +11,26 @@ from tallyhouse.operators.statistics import summarize_roughly
 from tallyhouse.plans.orders.rules import MEASURES
 from tallyhouse.sources.datasets import write_dataset
 
+NO_FENCES = (None, None)
+
+
+def _effect_of_cap(value: Column, lower: float | None, upper: float | None) -> Column:
+    """Aggregate: how many values a cap raises and lowers, and their mean afterwards."""
+    return F.struct(F.count_if(value < lower), F.count_if(value > upper), F.avg(clamp(value, lower, upper)))
+
 
 def cap_at_estimated_fences(orders: DataFrame, output_path: str) -> DataFrame:
-    """Write the orders with their measures capped, in two passes and no shuffle; return what that did to each."""
+    """Write the orders with their measures capped, without a shuffle of rows; return what that did to each."""
     orders = as_doubles(orders, MEASURES)
     summaries = summarize_roughly(orders, MEASURES)
     fences = quartile_fences(summaries)
-    effects = {"rows": F.count("*")}
-    for name, (lower, upper) in fences.items():
-        effects[f"{name}_raised"] = F.count_if(F.col(name) < lower)
-        effects[f"{name}_lowered"] = F.count_if(F.col(name) > upper)
-        effects[f"{name}_mean"] = F.avg(clamp(F.col(name), lower, upper))
-    watched = Totals(orders, effects)
-    write_dataset(cap_columns(watched.rows, fences), output_path)
-
-    effect = watched.values()
+    measured = orders.agg(*(_effect_of_cap(F.col(name), *fences.get(name, NO_FENCES)) for name in MEASURES))
+    effects, _ = side_by_side(
+        orders.sparkSession, measured.first, lambda: write_dataset(cap_columns(orders, fences), output_path)
+    )
     lines = [
-        (name, summary.count, summary.q1, summary.q3, *fences.get(name, (None, None)))
-        + (effect.get(f"{name}_raised", 0), effect.get(f"{name}_lowered", 0), effect.get(f"{name}_mean"))
-        for name, summary in summaries.items()
+        (name, summary.count, summary.q1, summary.q3, *fences.get(name, NO_FENCES), *effect)
+        for (name, summary), effect in zip(summaries.items(), effects)
     ]
     schema = """
         column_name string, value_count bigint, q1 double, q3 double, lower_bound double, upper_bound double,
