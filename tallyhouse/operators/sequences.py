@@ -9,7 +9,8 @@ a frame with the same key and order columns that is cheaper to read than ``rows`
 join; it is only used to place the cuts.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -49,6 +50,7 @@ def _segments(guide: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tu
         F.sort_array(F.collect_list("position")), lambda _, index: (index + 1) % hot_keys.SAMPLES_PER_SLICE == 0
     )
     cuts = points.groupBy("key_hash").agg(F.explode(every_slice).alias("cut"))
+    # As JSON, cuts of any column types come back into the plan as one literal, sorted the way Spark sorts rows.
     found = cuts.select("key_hash", F.to_json("cut").alias("cut")).collect()
     if not found:
         return None
@@ -58,39 +60,46 @@ def _segments(guide: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tu
     return is_hot, F.when(is_hot, _cuts_passed(position, all_cuts, len(found)))
 
 
+class _Measure(NamedTuple):
+    """How a column is computed segment by segment.
+
+    ``carry`` gets a window over a key's segments, and states what each inherits in terms of their aggregates.
+    ``result`` gets a window over a segment's rows and that inheritance, which is null for a key's first segment.
+    """
+
+    carry: Callable[[WindowSpec], Column]
+    result: Callable[[WindowSpec, Column], Column]
+
+
 def _along(
     rows: DataFrame,
-    name: str,
+    measures: Mapping[str, _Measure],
     keys: Sequence[str],
     order: Sequence[str],
     guide: DataFrame | None,
-    carry: Callable[[WindowSpec], Column],
-    result: Callable[[WindowSpec, Column], Column],
 ) -> DataFrame:
-    """Add ``result(a window over the segment's rows, what the segment inherits)`` as the column ``name``.
-
-    ``carry(a window over the key's segments)`` states the inheritance in terms of aggregates of segments.
-    """
     key_columns, order_columns = [column(key) for key in keys], [column(part) for part in order]
     segments = _segments(rows if guide is None else guide, keys, order)
     if segments is None:
-        return rows.withColumn(name, result(Window.partitionBy(*key_columns).orderBy(*order_columns), F.lit(None)))
+        whole_key = Window.partitionBy(*key_columns).orderBy(*order_columns)
+        return rows.withColumns({name: measure.result(whole_key, F.lit(None)) for name, measure in measures.items()})
 
     is_hot, segment = segments
     address = F.struct(*key_columns, SEGMENT)
+    across = Window.partitionBy(*key_columns).orderBy(SEGMENT)
+    within = Window.partitionBy(*key_columns, SEGMENT).orderBy(*order_columns)
+    # This has one row per segment of a hot key, and the size of the sample bounds their number.
     inheritance = (
         rows.where(is_hot)
         .withColumn(SEGMENT, segment)
         .groupBy(*key_columns, SEGMENT)
-        .agg(carry(Window.partitionBy(*key_columns).orderBy(SEGMENT)).alias(CARRIED))
+        .agg(F.struct(*(measure.carry(across).alias(name) for name, measure in measures.items())).alias(CARRIED))
         .select(address.alias("_address"), CARRIED)
     )
-    # The inheritance has one row per segment of a hot key, and the size of the sample bounds their number.
-    within_segment = Window.partitionBy(*key_columns, SEGMENT).orderBy(*order_columns)
     return (
         rows.withColumn(SEGMENT, segment)
         .join(F.broadcast(inheritance), address == F.col("_address"), "left")
-        .withColumn(name, result(within_segment, F.col(CARRIED)))
+        .withColumns({name: measure.result(within, F.col(CARRIED)[name]) for name, measure in measures.items()})
         .drop(SEGMENT, CARRIED, "_address")
     )
 
@@ -109,28 +118,30 @@ def with_previous(
     def previous(window: WindowSpec, carried: Column) -> Column:
         return F.when(F.row_number().over(window) == 1, carried).otherwise(F.lag(value).over(window))
 
-    return _along(rows, name, keys, order, guide, F.lag(last_value).over, previous)
+    return _along(rows, {name: _Measure(F.lag(last_value).over, previous)}, keys, order, guide)
 
 
 def _earlier_total(per_segment: Column) -> Callable[[WindowSpec], Column]:
     return lambda window: F.sum(per_segment).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def with_running_total(
+def _running_total(value: Column) -> _Measure:
+    def total(window: WindowSpec, carried: Column) -> Column:
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return or_zero(carried) + or_zero(F.sum(value).over(so_far))
+
+    return _Measure(_earlier_total(F.sum(value)), total)
+
+
+def with_running_totals(
     rows: DataFrame,
-    name: str,
-    value: Column,
+    values: Mapping[str, Column],
     keys: Sequence[str],
     order: Sequence[str],
     guide: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the sum of ``value`` over the key's rows up to and including this one; nulls count as 0."""
-
-    def running_total(window: WindowSpec, carried: Column) -> Column:
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return or_zero(carried) + or_zero(F.sum(value).over(so_far))
-
-    return _along(rows, name, keys, order, guide, _earlier_total(F.sum(value)), running_total)
+    """Add, under its name, each value's sum over the key's rows up to and including this one; nulls count as 0."""
+    return _along(rows, {name: _running_total(value) for name, value in values.items()}, keys, order, guide)
 
 
 def with_row_number(
@@ -141,7 +152,7 @@ def with_row_number(
     def row_number(window: WindowSpec, carried: Column) -> Column:
         return or_zero(carried) + F.row_number().over(window).cast("bigint")
 
-    return _along(rows, name, keys, order, guide, _earlier_total(F.count("*")), row_number)
+    return _along(rows, {name: _Measure(_earlier_total(F.count("*")), row_number)}, keys, order, guide)
 
 
 def with_line_rank(rows: DataFrame, name: str) -> DataFrame:

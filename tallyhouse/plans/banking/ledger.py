@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.execution import Totals, side_by_side
 from tallyhouse.functions.numbers import exceeds, finite, finite_sum, is_finite, or_zero, to_paise
 from tallyhouse.operators.joins import salted_join
-from tallyhouse.operators.sequences import with_running_total
+from tallyhouse.operators.sequences import with_running_totals
 from tallyhouse.sources.datasets import write_copies, write_dataset
 from tallyhouse.sources.storage import Report, write_document
 
@@ -84,13 +84,14 @@ def balance_mismatches(entries: DataFrame, accounts: DataFrame) -> DataFrame:
         (_paise("credit_amount") - _paise("debit_amount")).alias("movement"),
         to_paise(F.col("balance")).alias("stored_paise"),
     )
-    running = with_running_total(movements, "moved", F.col("movement"), ["account_id"], ["entry_id"], guide=entries)
-    openings = accounts.select("account_id", to_paise(F.col("current_balance")).alias("opening"))
-    expected = F.col("opening") + F.col("moved")
+    # Having no entry id, the opening balance sorts first among its account's steps, and no join is needed.
+    openings = accounts.select("account_id", to_paise(F.col("current_balance")).alias("movement")).dropna()
+    steps = movements.unionByName(openings, allowMissingColumns=True)
+    totals = {"expected_paise": F.col("movement"), "openings": F.col("entry_id").isNull().cast("int")}
     return (
-        salted_join(running, openings, ["account_id"], spread_by="entry_id", guide=entries)
-        .withColumns({"expected_paise": expected, "difference_paise": F.col("stored_paise") - expected})
-        .where(F.col("difference_paise") != 0)
+        with_running_totals(steps, totals, ["account_id"], ["entry_id"], guide=entries)
+        .withColumn("difference_paise", F.col("stored_paise") - F.col("expected_paise"))
+        .where((F.col("openings") > 0) & (F.col("difference_paise") != 0))
         .select("entry_id", "account_id", "stored_paise", "expected_paise", "difference_paise")
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import LINE_NO, column
 from tallyhouse.operators.joins import Lookup
-from tallyhouse.operators.sequences import with_running_total
+from tallyhouse.operators.sequences import with_running_totals
 from tallyhouse.sources.datasets import format_of, read_dataset, store, stored_schema, write_dataset
 from tallyhouse.sources.storage import Report, checkpointed, new_run_folder
 from tallyhouse.sources.tables import SCHEMAS, SOURCE_NAMES, table_path
@@ -27,7 +27,7 @@ def with_line_numbers(scan: DataFrame) -> DataFrame:
     placed = store(scan.withColumns(position), f"{new_run_folder(scan.sparkSession, 'line-numbers')}/placed.parquet")
     block = ["_file", "_offset"]
     sizes = placed.groupBy(*block).agg(F.count("*").alias("_lines"), F.max("_read_order").alias("_last_read"))
-    ends = with_running_total(checkpointed(sizes), "_last_line", F.col("_lines"), [], block)
+    ends = with_running_totals(checkpointed(sizes), {"_last_line": F.col("_lines")}, [], block)
     line_no = F.col("_last_line") - (F.col("_last_read") - F.col("_read_order"))
     numbered = Lookup.measured(ends).attach(placed, block, spread_by="_read_order")
     return numbered.select(line_no.alias(LINE_NO), *map(column, scan.columns))

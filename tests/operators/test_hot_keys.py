@@ -38,10 +38,10 @@ def walk(rows):
 @pytest.mark.parametrize("hot_key", ['the "hot" \U0001d518 key', None])
 def test_sequences_carry_on_across_the_segments_of_a_hot_key(frame, eight_tasks, hot_key):
     rows = skewed_rows(hot_key)
-    table, key_and_order = frame(SCHEMA, rows), (["key"], ["day", "line_no"])
+    table, key_and_order = frame(SCHEMA, rows).repartition(4), (["key"], ["day", "line_no"])
     results = (
         sequences.with_previous(table, "result", F.col("value"), *key_and_order),
-        sequences.with_running_total(table, "result", F.col("value"), *key_and_order),
+        sequences.with_running_totals(table, {"result": F.col("value")}, *key_and_order),
         sequences.with_row_number(table, "result", *key_and_order),
     )
     for place, result in enumerate(results, start=1):
@@ -51,8 +51,8 @@ def test_sequences_carry_on_across_the_segments_of_a_hot_key(frame, eight_tasks,
 
 def test_a_misleading_guide_changes_no_result(frame, eight_tasks):
     rows = skewed_rows("hot")
-    guide = frame(SCHEMA, skewed_rows("key 7"))
-    numbered = sequences.with_row_number(frame(SCHEMA, rows), "result", ["key"], ["day", "line_no"], guide)
+    table, guide = frame(SCHEMA, rows).repartition(4), frame(SCHEMA, skewed_rows("key 7"))
+    numbered = sequences.with_row_number(table, "result", ["key"], ["day", "line_no"], guide)
     assert tuples(numbered.select("line_no", "result")) == sorted((line[0], line[3]) for line in walk(rows))
 
 
