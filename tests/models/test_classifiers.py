@@ -2,16 +2,19 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from tallyhouse.models import classifiers
+from tallyhouse.models import classifiers, queries
 from tallyhouse.sources.datasets import read_dataset
 from tallyhouse.sources.tables import load_table
 
 
+def beside(rows, scores):
+    return rows.distinct().join(scores, rows.columns[0], "full").toPandas()
+
+
 def scored(job, rows, folder):
     """The job's report, and the distinct rows with their scores."""
     report = job(rows, str(folder))
-    scores = read_dataset(rows.sparkSession, f"{folder}/{classifiers.SCORES}")
-    return report, rows.distinct().join(scores, rows.columns[0], "full").toPandas()
+    return report, beside(rows, read_dataset(rows.sparkSession, f"{folder}/{classifiers.SCORES}"))
 
 
 def test_loan_approval_is_learned_as_well_as_credit_history_tells_it(spark, sample_dir, tmp_path):
@@ -48,12 +51,11 @@ def test_audit_risk_is_learned_as_well_as_by_a_plain_logistic_regression(spark,
 
 
 @pytest.mark.parametrize(
-    "job, feed",
-    [(classifiers.model_loan_approval, "loan_applications"), (classifiers.model_audit_risk, "audit_findings")],
+    "query, feed", [(queries.loan_approval_model, "loan_applications"), (queries.audit_risk_model, "audit_findings")]
 )
-def test_every_awkward_row_is_scored_once(spark, awkward_dir, tmp_path, job, feed):
+def test_every_awkward_row_is_scored_once(spark, awkward_dir, query, feed):
     table = load_table(spark, awkward_dir, feed)
-    _, rows = scored(job, table, tmp_path)
+    rows = beside(table, query(spark, awkward_dir))
     assert rows[table.columns[0]].is_unique and rows.probability.between(0, 1).all()
     assert (rows.predicted == (rows.probability >= 0.5)).all()
     assert ((rows.split == "unlabelled") == rows.label.isna()).all()

@@ -1,18 +1,21 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from tallyhouse.models import attribution, regressors, training, trials
+from tallyhouse.models import attribution, queries, regressors, training, trials
 from tallyhouse.models.features import FEATURES, SYMBOL_CODE, TARGET, TEST, TRAIN, VALIDATION, FeatureSet
-from tallyhouse.models.price import FOREST, LINEAR, MODEL_CARD, MODELS, TREE_MODELS, PriceModel, PriceScorer
+from tallyhouse.models.price import LINEAR, MODEL_CARD, MODELS, TREE_MODELS, PriceModel, PriceScorer
 from tallyhouse.sources.datasets import read_dataset, write_dataset
 from tallyhouse.sources.storage import read_document
 from tallyhouse.sources.tables import SCHEMAS, load_table, table_path
 from tallyhouse.streaming import orders as live_orders
 from tallyhouse.streaming.files import watch_folder
 from tallyhouse.streaming.messages import accepted_orders
+from tallyhouse.streaming.queries import order_stream_price_scoring
 from tests.support.frames import same_rows, tuples
 
 
@@ -38,9 +41,33 @@ def models(spark, folder):
     return {name: PriceModel.load(spark, folder, name) for name in MODELS}
 
 
-def test_the_delivered_predictions_are_the_best_models_and_explain_unseen_prices(spark, folder, features):
+@pytest.fixture
+def ask(spark, sample_dir, folder, features, models, monkeypatch):
+    """Runs a model query, which finds the folder's models in place of training the same ones again."""
+    validation = read_document(spark, f"{folder}/{MODEL_CARD}")["validation"]
+
+    def trained_already(orders, model_folder, names=MODELS):
+        errors = {name: Row(**measures) for name, measures in validation.items() if name in names}
+        return training.Training(features, {name: models[name] for name in errors}, errors)
+
+    monkeypatch.setattr(training, "train_models", trained_already)
+    monkeypatch.setattr(queries, "new_run_folder", lambda session, job: folder)
+    return lambda query: query(spark, sample_dir).collect()
+
+
+def test_the_comparison_ranks_by_validation_error(ask, features):
+    ranking = ask(queries.price_model_comparison)
+    variance = features.split(VALIDATION).toPandas()[TARGET].var(ddof=0)
+    assert [(line.rank, line.is_best) for line in ranking] == [(1, True), (2, False), (3, False)]
+    assert ranking == sorted(ranking, key=lambda line: line.val_rmse)
+    for line in ranking:
+        assert (line.train_rows, line.validation_rows) == (features.sizes[TRAIN], features.sizes[VALIDATION])
+        assert line.val_mae <= line.val_rmse and line.val_r2 == pytest.approx(1 - line.val_rmse**2 / variance)
+
+
+def test_the_delivered_predictions_are_the_best_models_and_explain_unseen_prices(spark, ask, folder, features):
+    delivered = pd.DataFrame(map(Row.asDict, ask(queries.price_model_end_to_end)))
     card, report = (read_document(spark, f"{folder}/{name}") for name in (MODEL_CARD, training.TEST_REPORT))
-    delivered = read_dataset(spark, f"{folder}/{training.TEST_PREDICTIONS}").toPandas()
     assert set(delivered.model) == {min(MODELS, key=lambda name: card["validation"][name]["rmse"])}
     assert len(delivered) == features.sizes[TEST] and (delivered.line_no % 20 >= 17).all()
     misses = delivered.actual - delivered.predicted
@@ -79,10 +106,13 @@ def test_every_train_row_is_in_exactly_one_share(spark, tmp_path):
     assert list(map(len, labels)) == pytest.approx([25_000] * 4, rel=0.05)
 
 
-def test_the_forest_relies_on_the_symbol(models):
-    importances = models[FOREST].feature_importances()
-    assert sum(importances.values()) == pytest.approx(1)
-    assert importances[SYMBOL_CODE] > 0.9
+def test_the_trees_rely_on_the_symbol(ask):
+    ranking = ask(queries.price_feature_importance)
+    assert {line.feature for line in ranking} == set(FEATURES)
+    assert sum(line.importance for line in ranking) == pytest.approx(1)
+    assert (ranking[0].feature, ranking[0].rank) == (SYMBOL_CODE, 1) and ranking[0].importance > 0.9
+    strongest = max(ask(queries.price_attribution_summary), key=lambda line: line.mean_abs_contribution)
+    assert strongest.feature == SYMBOL_CODE
 
 
 @pytest.mark.parametrize("name", TREE_MODELS)
@@ -106,11 +136,13 @@ def test_noise_is_normal_independent_and_repeatable(spark, models):
     assert draws.equals(again)
 
 
-def test_saved_models_are_tried_without_training(spark, folder, features):
+def test_the_best_model_is_tried_against_noise_and_the_baseline(spark, ask, folder, features):
     report = trials.try_saved_models(spark, folder)
     robustness = report["robustness"]
     assert robustness["test_rows"] == features.sizes[TEST]
     assert robustness["noisy_rmse"] > robustness["clean_rmse"] == pytest.approx(report["arms"][1]["rmse"])
+    assert [line.asDict() for line in ask(queries.price_model_robustness)] == [pytest.approx(robustness)]
+    assert [line.asDict() for line in ask(queries.price_model_ab_test)] == list(map(pytest.approx, report["arms"]))
 
 
 def test_awkward_orders_get_finite_prices_that_ignore_the_order_price(spark, folder, awkward_dir, tmp_path):
@@ -136,6 +168,15 @@ def test_the_stream_predicts_what_a_batch_does(spark, folder, awkward_dir, tmp_p
     assert same_rows(live_orders.live_predictions(spark, str(tmp_path)).read(), in_a_batch.drop("known_symbol"))
 
 
+@pytest.mark.parametrize("query", [queries.price_model_batch_scoring, order_stream_price_scoring])
+def test_orders_without_a_price_get_one_near_their_symbols_usual_price(spark, sample_dir, query):
+    orders = load_table(spark, sample_dir, "trade_orders").toPandas()
+    scores = query(spark, sample_dir).toPandas()
+    usual = scores.symbol.map(orders.groupby("symbol").execution_price.median())
+    assert np.isfinite(scores.predicted_price).all()
+    assert (scores.predicted_price / usual - 1).abs().median() < 0.05
+
+
 def test_a_feature_that_gives_the_price_away_is_left_out(spark, tiny_dir, tmp_path):
     orders = load_table(spark, tiny_dir, "trade_orders")
     leaky = orders.withColumn("volume", F.col("execution_price").try_cast("bigint"))
@@ -143,9 +184,11 @@ def test_a_feature_that_gives_the_price_away_is_left_out(spark, tiny_dir, tmp_pa
     assert set(FEATURES) - set(model.inputs.fills) == {"volume", "volume_minmax"}
 
 
-def test_tuning_saves_the_setting_with_the_lowest_held_out_error(spark, tiny_dir, tmp_path):
-    grid = training.tune_forest(load_table(spark, tiny_dir, "trade_orders"), str(tmp_path))["grid"]
-    assert {(point["num_trees"], point["max_depth"]) for point in grid} == {(50, 5), (50, 10), (100, 5), (100, 10)}
-    best = min(grid, key=lambda point: point["cv_mse"])
+def test_tuning_saves_the_setting_with_the_lowest_held_out_error(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "new_run_folder", lambda session, job: str(tmp_path))
+    grid = queries.price_model_grid_search(spark, tiny_dir).collect()
+    assert {(point.num_trees, point.max_depth) for point in grid} == {(50, 5), (50, 10), (100, 5), (100, 10)}
+    (best,) = (point for point in grid if point.is_best)
+    assert best.cv_mse == min(point.cv_mse for point in grid)
     (saved,) = regressors.members_of(PriceModel.load(spark, str(tmp_path)).regressor)
-    assert (saved.getNumTrees, saved.getMaxDepth()) == (best["num_trees"], best["max_depth"])
+    assert (saved.getNumTrees, saved.getMaxDepth()) == (best.num_trees, best.max_depth)

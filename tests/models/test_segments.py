@@ -3,7 +3,7 @@ from datetime import date
 import numpy as np
 import pytest
 
-from tallyhouse.models import segments
+from tallyhouse.models import queries, segments
 from tallyhouse.sources.datasets import read_dataset
 from tallyhouse.sources.tables import load_table
 from tests.support.frames import tuples
@@ -42,6 +42,10 @@ def test_segments_are_a_good_k_means_solution(spark, request, tmp_path, tables):
     assert (rows.distance**2).sum() <= 1.1 * min(plain_k_means_cost(points, seed) for seed in range(10))
 
 
+def test_no_customers_give_no_members(spark, empty_dir):
+    assert queries.kyc_customer_segments(spark, empty_dir).isEmpty()
+
+
 def test_no_segment_is_empty_even_if_nearly_all_customers_are_alike(spark, frame, tmp_path):
     customers = frame(CUSTOMERS, [(str(no), max(no - 496, 0), None, 700, None) for no in range(500)])
     report = segments.segment_customers(customers, str(tmp_path), AS_OF)
