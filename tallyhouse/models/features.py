@@ -1,7 +1,7 @@
 """The price models' input: distinct priced orders as numeric features, in a train, validation and test split."""
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,8 +94,9 @@ class FeatureEncoder:
         return cls(codes, read_document(spark, f"{folder}/{AMOUNT_RANGES}"))
 
     def _codes_of(self, name: str) -> Lookup:
-        codes = self.codes.rows.where(F.col("column_name") == name)
-        return replace(self.codes, rows=codes.select("value", "code").toDF("_label", f"{name}_encoded"))
+        codes = self.codes.rows.where(F.col("column_name") == name).select("value", "code")
+        codes = codes.toDF("_label", f"{name}_encoded")
+        return Lookup(codes, is_small=True) if self.codes.is_small else Lookup.measured(codes)
 
     def encode(self, orders: DataFrame, id_column: str = LINE_NO) -> DataFrame:
         """Parse the times and add the ``FEATURES``. Missing amounts, invalid times and unknown labels give nulls."""

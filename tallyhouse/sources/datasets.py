@@ -8,6 +8,7 @@ from collections.abc import Collection, Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 from pathlib import PurePosixPath
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.execution import Totals, cached, side_by_side
 from tallyhouse.functions.columns import quoted
-from tallyhouse.sources.storage import Report, find_document, list_names, write_document
+from tallyhouse.sources.storage import Report, absolute, find_document, list_names, write_document
 
 FORMAT_OF_SUFFIX = {".csv": "csv", ".json": "json", ".jsonl": "json", ".parquet": "parquet", ".orc": "orc"}
 COMPRESSION_SUFFIXES = (".gz", ".bz2")
@@ -111,11 +112,16 @@ def parsed_once(rows: DataFrame, path: str) -> AbstractContextManager[DataFrame]
     return nullcontext(rows) if format_of(path) in COLUMNAR_FORMATS else cached(rows)
 
 
-def _refuse_foreign_files(spark: SparkSession, path: str) -> None:
-    """Only earlier output may be replaced, so that a mistaken path cannot cost anyone's files."""
-    foreign = [name for name in list_names(spark, path) if not (name.startswith(("part-", "_", ".")) or "=" in name)]
-    if foreign:
+def _check_replaceable(rows: DataFrame, path: str) -> None:
+    """Only earlier output may be replaced, and not by rows read from it, so that a mistaken path costs no data."""
+    names = list_names(rows.sparkSession, path)
+    if not names:
+        return
+    if foreign := [name for name in names if not (name.startswith(("part-", "_", ".")) or "=" in name)]:
         raise FileExistsError(f"{path} is not replaced, since {foreign[0]!r} is not the output of a Spark job")
+    folder = absolute(rows.sparkSession, path)
+    if any(PurePosixPath(unquote(source)).is_relative_to(folder) for source in rows.inputFiles()):
+        raise FileExistsError(f"{path} is not replaced, since it is also the input")
 
 
 def write_dataset(
@@ -131,7 +137,7 @@ def write_dataset(
     many tasks. Where each task holds only a few partitions anyway, that shuffle can be left out.
     """
     file_format = format_of(path)
-    _refuse_foreign_files(rows.sparkSession, path)
+    _check_replaceable(rows, path)
     if partition_by and rebalance:
         rows = rows.hint("rebalance", *map(quoted, partition_by))
     written = Totals(rows, {"rows": F.count("*"), **(totals or {})})

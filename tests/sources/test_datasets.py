@@ -50,6 +50,14 @@ def test_files_that_are_no_earlier_output_are_never_replaced(spark, tmp_path):
     assert delivery.read_text() == "close\n1\n"
 
 
+def test_a_data_set_is_not_replaced_by_rows_that_are_read_from_it(spark, tmp_path):
+    path = f"{tmp_path}/old prices.parquet"
+    datasets.write_dataset(spark.range(3), path)
+    with pytest.raises(FileExistsError, match="also the input"):
+        datasets.convert_dataset(spark, path, path)
+    assert datasets.read_dataset(spark, path).count() == 3
+
+
 def test_a_half_written_document_counts_as_absent(spark, tmp_path):
     storage.write_document(spark, f"{tmp_path}/whole.json", {"name": "é"})
     (tmp_path / "half.json").write_text('{"name"')
