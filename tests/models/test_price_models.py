@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models import attribution, queries, regressors, training, trials
 from tallyhouse.models.features import FEATURES, SYMBOL_CODE, TARGET, TEST, TRAIN, VALIDATION, FeatureSet
-from tallyhouse.models.price import LINEAR, MODEL_CARD, MODELS, TREE_MODELS, PriceModel, PriceScorer
+from tallyhouse.models.price import BOOSTED, LINEAR, MODEL_CARD, MODELS, TREE_MODELS, PriceModel, PriceScorer, TrainSet
 from tallyhouse.sources.datasets import read_dataset, write_dataset
 from tallyhouse.sources.storage import read_document
 from tallyhouse.sources.tables import SCHEMAS, load_table, table_path
@@ -98,6 +98,17 @@ def test_the_shares_grow_a_hundred_trees_that_beat_the_linear_model(features, mo
     assert challenger.improvement_pct > 80
 
 
+@pytest.mark.parametrize("symbol_count", [40, 400])
+def test_a_rare_and_very_expensive_symbol_gets_its_own_price(spark, tmp_path, symbol_count):
+    rows = spark.range(20_000).selectExpr(
+        "id AS line_no",
+        f"int(if(id < 30, -1, id % {symbol_count})) AS {SYMBOL_CODE}",
+        f"if({SYMBOL_CODE} < 0, 130000D, 100 + 3000D * {SYMBOL_CODE} / {symbol_count}) AS {TARGET}",
+    )
+    model = TrainSet.prepare(rows.where("line_no % 3 > 0"), [SYMBOL_CODE], str(tmp_path)).fit(BOOSTED, trees=5)
+    assert model.evaluate(rows.where("line_no % 3 = 0")).r2 > 0.99
+
+
 def test_every_train_row_is_in_exactly_one_share(spark, tmp_path):
     train = spark.range(100_000).selectExpr("id AS line_no", "id AS features", "id AS label")
     shares = regressors.deal_into_shares(train, 100_000, f"{tmp_path}/shares.parquet")
