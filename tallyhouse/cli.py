@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.commands import FEED_OF_PARAMETER, GROUP_SUMMARIES, JOBS, QUERIES, STREAMS
+from tallyhouse.commands import FEED_OF_PARAMETER, GROUP_SUMMARIES, JOBS, PARAMETER_HELP, QUERIES, STREAMS
 from tallyhouse.session import build_session
 from tallyhouse.sources.datasets import write_dataset
 from tallyhouse.sources.deliveries import read_feed
@@ -32,7 +32,7 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
 
 def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
     for parameter in _parameters(job):
-        parsing = PARSING.get(parameter.annotation, {})
+        parsing = {"help": PARAMETER_HELP.get(parameter.name)} | PARSING.get(parameter.annotation, {})
         if parameter.annotation is DataFrame:
             command.add_argument(parameter.name, help=f"path of the {FEED_OF_PARAMETER[parameter.name]} files")
         elif parameter.default is not parameter.empty:

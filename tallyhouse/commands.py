@@ -104,6 +104,20 @@ JOBS: dict[str, dict[str, Callable]] = {
     },
 }
 
+PARAMETER_HELP = {
+    "data_dir": "folder that holds each feed as <feed>.parquet",
+    "input_path": "file or folder to read; its suffix names the format",
+    "output_path": "folder to write; its suffix names the format",
+    "output_folder": "folder for everything that the job writes",
+    "report_path": "the JSON profile report or, from the check stage on, the quality report",
+    "model_folder": "folder for the models and all that they need",
+    "stop_after": "the last stage to run: land, profile, dedupe, mask, etl, check or repair",
+    "every": "keep running, with a batch at this interval, such as '10 seconds'",
+    "row_filter": "an SQL condition, which may use columns that are not published",
+    "column_numbers": "columns by their position from 1, such as '1,4,5', or 'all'",
+    "hidden": "columns that are never published",
+}
+
 # A job's DataFrame parameter is given as a path, and its name tells which feed to expect there.
 FEED_OF_PARAMETER = {
     "orders": "trade_orders",

@@ -1,6 +1,6 @@
 """What the model queries that fit nothing must return, as DuckDB SQL. It shares no code with the Spark jobs."""
 
-from tallyhouse.functions import sql_text as sql
+from tallyhouse import sql_text as sql
 from tallyhouse.plans.orders.expected import DISTINCT_ORDERS, histograms
 
 AMOUNTS = ("quantity", "executed_quantity", "volume")

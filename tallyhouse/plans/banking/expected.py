@@ -1,6 +1,6 @@
 """What the banking queries must return, as DuckDB SQL over the tables. It shares no code with the Spark jobs."""
 
-from tallyhouse.functions import sql_text as sql
+from tallyhouse import sql_text as sql
 
 ENTRIES = "(SELECT DISTINCT * FROM ledger_entries)"
 APPLICATIONS = "(SELECT DISTINCT * FROM loan_applications)"

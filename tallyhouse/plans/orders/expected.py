@@ -1,6 +1,6 @@
 """What the order queries must return, as DuckDB SQL over the tables. It shares no code with the Spark jobs."""
 
-from tallyhouse.functions import sql_text as sql
+from tallyhouse import sql_text as sql
 
 NUMBERS = ("quantity", "order_price", "execution_price", "executed_quantity", "volume")
 CATEGORIES = ("symbol", "order_type", "side", "order_status", "exchange_code")

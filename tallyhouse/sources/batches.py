@@ -84,7 +84,8 @@ class KeyedTable:
     def _current_batches(self) -> list[int]:
         """The last snapshot and the batches since."""
         finished = self._log.finished()
-        return finished and finished[finished.index(self._log.receipt(finished[-1])["snapshot"]) :]
+        snapshot = self._log.receipt(finished[-1])["snapshot"] if finished else 0
+        return [batch_no for batch_no in finished if batch_no >= snapshot]
 
     def next_batch_no(self) -> int:
         """The number for a new upsert; 0 as long as the table has none."""

@@ -1,4 +1,4 @@
-"""The cell rules of this package once more, as DuckDB SQL. The ``expected`` modules are put together from these."""
+"""The rules for single cells once more, as DuckDB SQL. The ``expected`` modules are put together from these."""
 
 from collections.abc import Callable, Iterable, Mapping
 

@@ -1,6 +1,6 @@
 """What the streams must have written at their end, as DuckDB SQL. It shares no code with the Spark jobs."""
 
-from tallyhouse.functions import sql_text as sql
+from tallyhouse import sql_text as sql
 from tallyhouse.plans.banking.expected import LINE_AMOUNT
 from tallyhouse.plans.orders.expected import OFF_MARKET, OVER_EXECUTED
 

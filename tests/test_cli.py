@@ -1,4 +1,6 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -29,6 +31,11 @@ def test_every_command_explains_itself(capsys):
             assert capsys.readouterr().out.startswith(f"usage: tallyhouse {group}")
 
 
+def test_the_documentation_lists_every_query():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == set(QUERIES)
+
+
 def test_a_stage_takes_paths_and_flags_and_prints_its_report(run, tmp_path):
     (tmp_path / "prices.csv").write_text("close\n1.5\n1.5\n")
     printed = run("market", "profile", tmp_path / "prices.csv", tmp_path / "report.json", "--no-duplicates")
