@@ -142,7 +142,7 @@ def write_dataset(
         rows = rows.hint("rebalance", *map(quoted, partition_by))
     written = Totals(rows, {"rows": F.count("*"), **(totals or {})})
     writer = written.rows.write.format(file_format).options(**WRITE_OPTIONS[file_format])
-    writer.save(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer.save(path, mode="overwrite", partitionBy=list(partition_by) or None, partitionOverwriteMode="static")
     write_document(rows.sparkSession, f"{path}/{SCHEMA_FILE}", rows.schema.jsonValue())
     return written.values()
 

@@ -45,11 +45,13 @@ def read_orders(spark: SparkSession, path: str, declared: bool = True) -> DataFr
     """An order file with a ``line_no`` on every row, under the column names of the order table.
 
     JSON from the trading system is read with the ``declared`` order schema. Without it, the types are those
-    found in the file, which is what a type check needs to see.
+    found in the file, which is what a type check needs to see. A field that no order has is null.
     """
     table_names = {source_name: name for name, source_name in SOURCE_NAMES["trade_orders"].items()}
     if not declared or format_of(path) != "json" or stored_schema(spark, path):
-        return read_lines(spark, path).withColumnsRenamed(table_names)
+        orders = read_lines(spark, path).withColumnsRenamed(table_names)
+        lacking = (field for field in StructType.fromDDL(SCHEMAS["trade_orders"]) if field.name not in orders.columns)
+        return orders.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
     either_spelling = SCHEMAS["trade_orders"] + "".join(f", {source_name} string" for source_name in table_names)
     merged = {name: F.coalesce(name, source_name) for source_name, name in table_names.items()}
     return read_lines(spark, path, either_spelling).withColumns(merged).drop(*table_names)

@@ -80,6 +80,13 @@ def test_a_column_that_fails_the_type_check_is_converted(spark, order_file, tmp_
     assert fixes == ["Converted 'executed_quantity' to numbers"]
 
 
+def test_a_field_that_no_order_has_counts_as_missing(spark, tmp_path):
+    pending = {name: value for name, value in ORDER.items() if name != "execution_price"}
+    (tmp_path / "orders.jsonl").write_text(json.dumps(pending))
+    quality = job.check_stage(spark, f"{tmp_path}/orders.jsonl", f"{tmp_path}/quality.json")
+    assert quality["checks"]["Completeness"]["findings"] == {"execution_price": 1}
+
+
 def test_the_check_refuses_a_format_without_types(spark, tmp_path):
     with pytest.raises(ValueError, match="must end in one of .json, .jsonl, .parquet"):
         job.check_stage(spark, "orders.csv", f"{tmp_path}/quality.json")

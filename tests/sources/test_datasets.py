@@ -35,7 +35,8 @@ def test_one_csv_file_is_shared_by_tasks_unless_a_record_spans_lines(spark, set_
     assert (rows.rdd.getNumPartitions() > 1) == is_split
 
 
-def test_a_rerun_replaces_all_earlier_partitions(spark, frame, tmp_path):
+def test_a_rerun_replaces_all_earlier_partitions(spark, frame, set_conf, tmp_path):
+    set_conf("spark.sql.sources.partitionOverwriteMode", "dynamic")
     path = f"{tmp_path}/rows.parquet"
     datasets.write_dataset(frame("x int, part string", [(1, "old")]), path, ["part"])
     datasets.write_dataset(frame("x int, part string", [(2, "007"), (3, None)]), path, ["part"])
