@@ -24,6 +24,8 @@ TRAIN_PERCENT = 70
 UNLABELLED = "unlabelled"
 # Labels are hashed into this many slots, so that unseen ones are no problem and no list of them is needed.
 LABEL_SLOTS = 1024
+# Every step of the optimizer is a pass over the train rows, and those beyond this tolerance gain no accuracy.
+TOLERANCE = 1e-4
 
 MODEL = "model"
 SCORES = "scores.parquet"
@@ -56,7 +58,7 @@ def _fit(train: DataFrame, numbers: Sequence[str], labels: Sequence[str], penalt
         SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
         *hashing,
         VectorAssembler(inputCols=[*inputs, *(step.getOutputCol() for step in hashing)], outputCol="features"),
-        LogisticRegression(family="binomial", regParam=penalty, probabilityCol="class_probabilities"),
+        LogisticRegression(family="binomial", regParam=penalty, tol=TOLERANCE, probabilityCol="class_probabilities"),
     ]
     return Pipeline(stages=steps).fit(train)
 
