@@ -10,54 +10,56 @@ join; it is only used to place the cuts.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from tallyhouse.functions.columns import LINE_NO, column
-from tallyhouse.functions.numbers import or_zero
+from tallyhouse.functions.numbers import holds, or_zero
 from tallyhouse.operators import hot_keys
 
 SEGMENT = "_segment"
 CARRIED = "_carried"
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *map(column, keys))
-
-
-def _cuts_passed(position: Column, cuts: Column, cut_count: int) -> Column:
-    """How many of the sorted ``cuts`` are at or before ``position``, by binary search."""
-    steps = F.lit([2**power for power in reversed(range(cut_count.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed),
-    )
-
-
-def _segments(guide: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Column, Column] | None:
-    """Whether a row's key is hot, and the number of its segment; None if no key needs cutting."""
-    names = [*keys, *order]
-    sample = hot_keys.key_sample(guide.select(*map(column, names)), however_small=not keys)
-    if sample is None:
-        return None
-    position = F.struct(*(column(name).alias(f"_{no}") for no, name in enumerate(names)))
-    points = sample.select(position.alias("position"), _key_hash(keys).alias("key_hash"))
-    every_slice = F.filter(
-        F.sort_array(F.collect_list("position")), lambda _, index: (index + 1) % hot_keys.SAMPLES_PER_SLICE == 0
-    )
-    cuts = points.groupBy("key_hash").agg(F.explode(every_slice).alias("cut"))
-    # As JSON, cuts of any column types come back into the plan as one literal, sorted the way Spark sorts rows.
-    found = cuts.select("key_hash", F.to_json("cut").alias("cut")).collect()
-    if not found:
-        return None
-    as_json = "[" + ",".join(row.cut for row in found) + "]"
-    all_cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(points.schema["position"].dataType)))
-    is_hot = _key_hash(keys).isin(sorted({row.key_hash for row in found}))
-    return is_hot, F.when(is_hot, _cuts_passed(position, all_cuts, len(found)))
+@dataclass(frozen=True)
+class _Cuts:
+    """The sorted positions at which hot keys are cut. They are held as JSON, which serves any column types."""
+
+    is_hot: Column
+    position: Column
+    position_type: DataType
+    places: list[str]
+
+    @classmethod
+    def find(cls, guide: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "_Cuts | None":
+        """None if no key needs cutting."""
+        names = [*keys, *order]
+        sample = hot_keys.key_sample(guide.select(*map(column, names)), however_small=not keys)
+        if sample is None:
+            return None
+        key_hash = F.xxhash64(F.lit(0), *map(column, keys))
+        position = F.struct(*(column(name).alias(f"_{no}") for no, name in enumerate(names)))
+        every_slice = F.filter(
+            F.sort_array(F.collect_list(position)), lambda _, index: (index + 1) % hot_keys.SAMPLES_PER_SLICE == 0
+        )
+        cuts = sample.groupBy(key_hash.alias("key_hash")).agg(F.explode(every_slice).alias("cut"))
+        in_order = F.transform(F.sort_array(F.collect_list("cut")), lambda cut: F.to_json(cut))
+        hot_hashes, places = cuts.agg(F.collect_set("key_hash"), in_order).first()
+        return cls(key_hash.isin(hot_hashes), position, cuts.schema["cut"].dataType, places) if places else None
+
+    def with_segment(self, rows: DataFrame) -> DataFrame:
+        """Give the rows of hot keys the number of cuts at or before them, by a binary search, one step per bit."""
+        segment = F.col(SEGMENT)
+        rows = rows.withColumns({"_position": self.position, SEGMENT: F.when(self.is_hot, 0)})
+        for bit in reversed(range(len(self.places).bit_length())):
+            midpoints = ",".join(self.places[2**bit - 1 :: 2 ** (bit + 1)])
+            midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), ArrayType(self.position_type)), segment)
+            rows = rows.withColumn(SEGMENT, 2 * segment + holds(midpoint <= F.col("_position")).cast("int"))
+        return rows.drop("_position")
 
 
 class _Measure(NamedTuple):
@@ -79,25 +81,23 @@ def _along(
     guide: DataFrame | None,
 ) -> DataFrame:
     key_columns, order_columns = [column(key) for key in keys], [column(part) for part in order]
-    segments = _segments(rows if guide is None else guide, keys, order)
-    if segments is None:
+    cuts = _Cuts.find(rows if guide is None else guide, keys, order)
+    if cuts is None:
         whole_key = Window.partitionBy(*key_columns).orderBy(*order_columns)
         return rows.withColumns({name: measure.result(whole_key, F.lit(None)) for name, measure in measures.items()})
 
-    is_hot, segment = segments
     address = F.struct(*key_columns, SEGMENT)
     across = Window.partitionBy(*key_columns).orderBy(SEGMENT)
     within = Window.partitionBy(*key_columns, SEGMENT).orderBy(*order_columns)
     # This has one row per segment of a hot key, and the size of the sample bounds their number.
     inheritance = (
-        rows.where(is_hot)
-        .withColumn(SEGMENT, segment)
+        cuts.with_segment(rows.where(cuts.is_hot))
         .groupBy(*key_columns, SEGMENT)
         .agg(F.struct(*(measure.carry(across).alias(name) for name, measure in measures.items())).alias(CARRIED))
         .select(address.alias("_address"), CARRIED)
     )
     return (
-        rows.withColumn(SEGMENT, segment)
+        cuts.with_segment(rows)
         .join(F.broadcast(inheritance), address == F.col("_address"), "left")
         .withColumns({name: measure.result(within, F.col(CARRIED)[name]) for name, measure in measures.items()})
         .drop(SEGMENT, CARRIED, "_address")
