@@ -7,11 +7,12 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import LINE_NO, data_columns
+from tallyhouse.functions.columns import LINE_NO, column, data_columns
 from tallyhouse.functions.numbers import parse_number
 from tallyhouse.functions.times import parse_date, parse_year_first_date
 from tallyhouse.operators.profiling import is_missing
 from tallyhouse.plans.market.history import PRICES, VALUES
+from tallyhouse.plans.market.roles import Roles
 from tallyhouse.sources.datasets import read_dataset, write_dataset
 from tallyhouse.sources.storage import Report
 
@@ -45,9 +46,11 @@ def standardize_dates(bars: DataFrame) -> DataFrame:
 
     Dates that end in the year are not read, since their day and month cannot be told apart.
     """
-    standard = parse_year_first_date(F.col("trading_date")).cast("string")
-    mended = bars.withColumns({"trading_date": standard, "was_changed": standard != F.col("trading_date")})
-    return mended.where(F.col("trading_date").isNotNull())
+    date = Roles.of(bars).date
+    if date is None:
+        raise ValueError("The price file has no date column to mend")
+    standard = parse_year_first_date(column(date)).cast("string")
+    return bars.withColumns({date: standard, "was_changed": standard != column(date)}).where(column(date).isNotNull())
 
 
 def repair_dates(spark: SparkSession, input_path: str, output_path: str) -> Report:

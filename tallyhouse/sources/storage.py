@@ -6,6 +6,7 @@ import uuid
 from contextlib import closing
 from typing import Any
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
 # What a job tells about its run: a small document that can be written as JSON.
@@ -44,6 +45,14 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _locate_document(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """People may edit a report, so it gets none of the checksum files that Hadoop keeps on a local disk."""
+    files, location = _locate(spark, path)
+    if is_instance_of(spark.sparkContext._gateway, files, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        files = files.getRawFileSystem()
+    return files, location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
     return files.exists(location)
@@ -84,13 +93,13 @@ def fingerprint(spark: SparkSession, path: str) -> dict[str, Any]:
 
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
     """Write ``document`` as one JSON file, replacing an earlier one."""
-    files, location = _locate(spark, path)
+    files, location = _locate_document(spark, path)
     with closing(files.create(location, True)) as stream:
         stream.write(json.dumps(document, indent=2, ensure_ascii=False, default=str).encode())
 
 
 def read_document(spark: SparkSession, path: str) -> Any:
-    files, location = _locate(spark, path)
+    files, location = _locate_document(spark, path)
     if not files.exists(location):
         raise FileNotFoundError(path)
     with closing(files.open(location)) as stream:

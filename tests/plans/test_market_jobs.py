@@ -99,6 +99,14 @@ def test_refreshes_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path)
     assert_matches_sql(stored.read(), expected.REFRESHED_HISTORY, awkward_dir)
 
 
+def test_a_file_under_its_sources_names_can_be_mended_and_start_a_history(spark, empty_dir, tmp_path):
+    (tmp_path / "raw.csv").write_text("symbol,date,open,high,low,close,volume\nA,2024/1/2,10,12,9,11,500\n")
+    mended, folder = f"{tmp_path}/mended.csv", f"{tmp_path}/history"
+    corrections.repair_dates(spark, f"{tmp_path}/raw.csv", mended)
+    history.refresh_history(spark, folder, table_path(empty_dir, "chart_responses"), mended)
+    assert tuples(history.PriceHistory(spark, folder).read()) == [("A", date(2024, 1, 2), 10, 12, 9, 11, 500, "kept")]
+
+
 def test_a_date_range_opens_only_its_months(spark, tmp_path):
     lines = ["symbol,date", "A,2023-12-31", "A,2024-1-5", "B,2024-1-5", "A,2024-01-20", "A,2024-03-01"]
     (tmp_path / "bars.csv").write_text("\n".join(lines))

@@ -66,6 +66,12 @@ def test_a_half_written_document_counts_as_absent(spark, tmp_path):
     assert found == [{"name": "é"}, None, None]
 
 
+def test_a_document_may_be_edited_by_hand(spark, tmp_path):
+    storage.write_document(spark, f"{tmp_path}/report.json", {"piiColumns": ["side"]})
+    (tmp_path / "report.json").write_text('{"piiColumns": []}')
+    assert storage.read_document(spark, f"{tmp_path}/report.json") == {"piiColumns": []}
+
+
 def test_run_folders_lie_in_the_folder_that_the_session_names(spark):
     first, second = (storage.new_run_folder(spark, "job") for _ in range(2))
     assert first != second
