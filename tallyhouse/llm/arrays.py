@@ -1,6 +1,6 @@
 """Views of Arrow batches for the NumPy code that runs inside tasks."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -58,12 +58,10 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
     @classmethod
-    def cut(cls, texts: pa.Array, may_cut: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> "Words":
-        """``may_cut`` gets the bytes before and after every gap, and says which gaps separate words."""
-        data, offsets = joined_bytes(texts)
+    def cut(cls, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> "Words":
+        """Cut the texts of ``joined_bytes`` before the positions ``cuts``."""
         is_start = np.zeros(len(data) + 1, bool)
-        is_start[1:-1] = may_cut(data[:-1], data[1:])
-        is_start[offsets] = True
+        is_start[cuts] = is_start[offsets] = True
         starts = np.flatnonzero(is_start)
         words = split_bytes(data, starts).dictionary_encode()
         return cls(words.dictionary, words.indices.to_numpy(), np.searchsorted(starts, offsets))

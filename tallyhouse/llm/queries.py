@@ -1,17 +1,24 @@
 """The corpus operators with their production settings, each applied to a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.embedding_dedup import embedding_near_duplicates
 from tallyhouse.llm.frames import load_corpus_table
+from tallyhouse.llm.license_rules import CORE_PHRASE
+from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.line_dedup import remove_repeated_lines
 from tallyhouse.llm.mixing import damped_quotas, mix_sources
+from tallyhouse.llm.segmentation import sample_segmentations
 from tallyhouse.llm.simhash import simhash_near_duplicates
+from tallyhouse.llm.token_files import read_token_files, write_token_files
 from tallyhouse.llm.top_k import top_k_search
+from tallyhouse.llm.toxicity import score_toxicity
 from tallyhouse.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, labels_from_words
+from tallyhouse.sources.storage import new_run_folder
 
 QUERY_ID_STEP = 100
+LABEL_FOLDS = 5
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
     Rule(BLOCK, "example.org", "/es/"),
@@ -29,6 +36,21 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def is_held_out() -> Column:
+    """Whether a document's label is kept from the classifier, so that it can be judged on it."""
+    return F.crc32(F.col("doc_id").cast("string")) % LABEL_FOLDS == 0
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score and evidence, learned from four fifths of the labels."""
+    scores = score_toxicity(load_corpus_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "vote", "evidence")
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest inner products of every hundredth vector with all the others."""
     vectors = load_corpus_table(spark, data_dir, "embeddings")
@@ -47,11 +69,38 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(documents, quotas, slots=sum(quotas.values()))
 
 
+def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files, and give each one's place, length and checksum as read back from them."""
+    folder = new_run_folder(spark, "token-files")
+    write_token_files(load_corpus_table(spark, data_dir, "documents"), folder, end_id=0)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's license labels, and how often and where the core phrases occur in it."""
+    core = F.filter("detections", lambda detection: detection.kind == CORE_PHRASE)
+    return scan_licenses(load_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(core).cast("bigint").alias("n_base"),
+        F.array_min(core.first_word).alias("first_word"),
+        F.array_max(core.first_word).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(core.label)), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's number of near duplicates, at a cosine of 0.95 or more, and its group."""
     return embedding_near_duplicates(load_corpus_table(spark, data_dir, "embeddings"), threshold=0.95)
 
 
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two different SentencePiece encodings of every document, with their scores, each checked by decoding it."""
+    return sample_segmentations(load_corpus_table(spark, data_dir, "documents"), samples=2)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by the rules or by templates learned from them and from spam words."""
     pages = load_corpus_table(spark, data_dir, "pages")
