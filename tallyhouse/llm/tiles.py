@@ -57,9 +57,9 @@ def compare_in_tiles(
 ) -> DataFrame:
     """Run ``compare`` on ``members``, which hold ``bucket``, its number of ``slices``, ``node`` and any payload.
 
-    ``compare`` gets a batch of members and pairs of row ranges in it. Over all calls, every ordered pair of a
-    bucket's members, a member with itself included, lies in exactly one pair of ranges. Rows come in a fixed order,
-    so a repeated task gives the same output.
+    ``compare`` gets a batch of members and pairs of row ranges in it. Over all calls, every ordered pair of two of a
+    bucket's members lies in exactly one pair of ranges; a member may also meet itself. Rows come in a fixed order, so
+    a repeated task gives the same output.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -54,10 +54,10 @@ class Layout:
         return np.ascontiguousarray(planes)
 
     def from_planes(self, planes: np.ndarray) -> np.ndarray:
-        """The ids again; bit planes fill them up with zeros to a multiple of eight."""
+        """The ids again. Bit planes may leave up to seven zeros behind those of a file's last block."""
         if self.plane_bits == 1:
             planes = np.packbits(np.unpackbits(planes, axis=1, bitorder="little"), axis=0, bitorder="little")
-        return np.column_stack(planes).view(self.id_type).ravel()
+        return np.column_stack(planes).view(self.id_type).ravel()[: self.block_ids]
 
 
 class TokenWriter:
