@@ -51,6 +51,13 @@ def parse_number(text: Column) -> Column:
     return F.nanvl(number % math.inf, F.lit(None))
 
 
+def parse_whole_number(text: Column) -> Column:
+    """The bigint that a numeral spells, be it as 12, 12.0 or 1.2e1; null for fractions and any other text."""
+    number = parse_number(text)
+    is_exact = (number == F.rint(number)) & (F.abs(number) < 2**53)
+    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint")).when(is_exact, number.try_cast("bigint"))
+
+
 def number_in(rows: DataFrame, name: str) -> Column:
     """A column of ``rows`` as finite doubles, whether it is stored as numbers or as text."""
     stored_as = rows.schema[name].dataType

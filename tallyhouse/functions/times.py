@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import INTEGER_TEXT
+
 # The patterns check the spelling. Whether such a day or time exists is left to the cast that follows.
 YEAR = r"(?!0000)[0-9]{4}"
 TIME_OF_DAY = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -13,6 +15,7 @@ YEAR_FIRST_TEXT = rf"\A *{YEAR}([-/])[0-9][0-9]?\1[0-9][0-9]?(?: {TIME_OF_DAY})?
 # Epoch seconds of the start of year 1 and the end of year 9999.
 FIRST_SECOND = -62_135_596_800
 LAST_SECOND = 253_402_300_799
+MILLIS_PER_DAY = 86_400_000
 
 
 def parse_date(text: Column) -> Column:
@@ -25,6 +28,17 @@ def parse_year_first_date(text: Column) -> Column:
     return F.when(text.rlike(YEAR_FIRST_TEXT), F.replace(text, F.lit("/"), F.lit("-")).try_cast("date"))
 
 
+def parse_delivered_date(text: Column) -> Column:
+    """An ISO date with any time after it, or the UTC day of epoch milliseconds, as JSON writers give it; else null.
+
+    A short number such as 20240105 is no plausible moment, and counts only if it is a midnight.
+    """
+    millis = F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
+    is_moment = (millis % MILLIS_PER_DAY == 0) | ~millis.between(-(10**8), 10**8)
+    day = F.when(is_moment, from_epoch(F.floor(millis / 1000)).cast("date"))
+    return F.when(millis.isNotNull(), day).otherwise(text.try_cast("date"))
+
+
 def parse_time(text: Column) -> Column:
     """The real time written exactly yyyy-MM-dd HH:mm:ss; else null."""
     return F.when(text.rlike(TIME_TEXT), text.try_cast("timestamp_ntz"))

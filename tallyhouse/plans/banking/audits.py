@@ -2,17 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.execution import Totals
 from tallyhouse.functions.columns import LINE_NO
 from tallyhouse.functions.numbers import finite
-from tallyhouse.sources.deliveries import table_columns
-from tallyhouse.sources.storage import Report, exists
+from tallyhouse.operators.dedupe import row_hash
+from tallyhouse.sources.deliveries import Delivery
+from tallyhouse.sources.storage import Report, exists, find_document, write_document
 from tallyhouse.sources.tables import SCHEMAS
 
 RISK_TOLERANCE = 0.001
 HIGH_RISK_SHARE = 0.5
+# The folder of an archive that notes which line numbers it gave out. Spark's readers skip it.
+NUMBERING = "_numbering"
 
 
 def risk_summary(findings: DataFrame) -> DataFrame:
@@ -45,40 +47,45 @@ def risk_identity_breaks(findings: DataFrame) -> DataFrame:
     ).where(F.col("finding").isNotNull())
 
 
-def _header_of(spark: SparkSession, path: str) -> list[str]:
-    """The header that all files of a delivery share. Their other lines hold only numbers."""
-    headers = spark.read.text(path).where(F.col("value").contains(LINE_NO)).distinct().take(2)
-    if len(headers) != 1:
-        raise ValueError(f"The files of {path} must share one header that includes {LINE_NO}")
-    return [name.strip(' "') for name in headers[0].value.split(",")]
-
-
-def read_audit_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read a delivery of audit CSV files under the table's column names and types.
-
-    Spark matches names without regard to case and would confuse PROB with Prob. So the header is matched here,
-    and Spark gets the declared columns in the files' order. A cell of the wrong type stops the load, since an
-    archived line can never be corrected.
-    """
-    table = StructType.fromDDL(SCHEMAS["audit_findings"])
-    names = table_columns("audit_findings", _header_of(spark, path))
-    if sorted(names) != sorted(table.names):
-        raise ValueError(f"The header of {path} gives the columns {names}, but {table.names} are expected")
-    in_file_order = StructType([table[name] for name in names])
-    return spark.read.csv(path, in_file_order, header=True, mode="FAILFAST").select(*table.names)
+def _sound_delivery(spark: SparkSession, path: str) -> Delivery:
+    """A delivery of audit CSV files. Any fault stops the load, since an archived line can never be corrected."""
+    delivery = Delivery.of_feed(spark, "audit_findings", path, file_format="csv")
+    # The other lines hold only numbers, and Spark would apply the first file's header to all files.
+    headers = spark.read.text(path).where(F.lower("value").contains("audit_risk")).distinct().take(2)
+    if len(headers) > 1:
+        raise ValueError(f"The files of {path} must share one header")
+    if any((faults := delivery.inspect()).values()):
+        raise ValueError(f"{path} is not archived, since it has faults: {faults}")
+    return delivery
 
 
 def read_archive(spark: SparkSession, archive_folder: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["audit_findings"]).parquet(archive_folder)
 
 
+def _numbered_for_archive(lines: DataFrame, archive_folder: str) -> DataFrame:
+    """Move lines that were numbered from 1 to a range of their own, which the same content gets again later."""
+    spark, numbering = lines.sparkSession, f"{archive_folder}/{NUMBERING}"
+    halves = (F.bit_xor(F.xxhash64(LINE_NO, row_hash(lines, seed))) for seed in (1, 2))
+    count, digest = lines.agg(F.count("*"), F.concat_ws("-", F.count("*"), *map(F.hex, halves))).first()
+    reserved = find_document(spark, f"{numbering}/{digest}.json")
+    if reserved is None:
+        highest = exists(spark, archive_folder) and read_archive(spark, archive_folder).agg(F.max(LINE_NO)).first()[0]
+        reserved = {"after": max(highest or 0, find_document(spark, f"{numbering}/highest.json") or 0)}
+        write_document(spark, f"{numbering}/highest.json", reserved["after"] + count)
+        write_document(spark, f"{numbering}/{digest}.json", reserved)
+    return lines.withColumn(LINE_NO, F.col(LINE_NO) + reserved["after"])
+
+
 def archive_findings(spark: SparkSession, input_path: str, archive_folder: str) -> Report:
     """Append the lines of an audit CSV delivery that the write-once archive does not hold yet.
 
-    Loading a delivery again adds nothing, and loading it after an interruption adds just the rest. Only archived
-    lines in the delivery's range of line numbers are read.
+    Loading a delivery again adds nothing, and loading it after an interruption adds just the rest. A delivery without
+    line numbers is known by its content, and numbered on from the archive's highest line. Only archived lines in the
+    delivery's range of line numbers are compared.
     """
-    lines = read_audit_files(spark, input_path)
+    delivery = _sound_delivery(spark, input_path)
+    lines = delivery.rows() if delivery.sources[LINE_NO] else _numbered_for_archive(delivery.rows(), archive_folder)
     if exists(spark, archive_folder):
         first, last = lines.agg(F.min(LINE_NO), F.max(LINE_NO)).first()
         archived = read_archive(spark, archive_folder).where(F.col(LINE_NO).between(first, last))

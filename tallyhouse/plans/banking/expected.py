@@ -144,3 +144,22 @@ RISK_IDENTITY_BREAKS = f"""
                  {sql.each(("inherent_risk", "control_risk", "detection_risk"), sql.finite, " * ")} AS computed_risk
           FROM audit_findings)
     WHERE finding IS NOT NULL"""
+
+MONTHLY_CASH_FLOW = f"""
+    WITH lines AS (
+        SELECT line_no, account_no, date_trunc('month', txn_date)::DATE AS month, {sql.paise("deposit_amt")} AS paid_in,
+               {sql.paise("withdrawal_amt")} AS paid_out, {sql.paise("balance_amt")} AS balance
+        FROM bank_transactions WHERE account_no IS NOT NULL AND txn_date IS NOT NULL),
+    months AS (
+        SELECT account_no, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month_start
+        FROM lines GROUP BY account_no),
+    totals AS (
+        SELECT months.account_no, month_start, count(line_no) AS line_count,
+               coalesce(sum(paid_in), 0)::BIGINT AS inflow_paise, coalesce(sum(paid_out), 0)::BIGINT AS outflow_paise,
+               inflow_paise - outflow_paise AS net_paise,
+               max(max(line_no) FILTER (balance IS NOT NULL))
+                   OVER (PARTITION BY months.account_no ORDER BY month_start) AS closing_line
+        FROM months LEFT JOIN lines ON lines.account_no = months.account_no AND month = month_start
+        GROUP BY months.account_no, month_start)
+    SELECT totals.* EXCLUDE (closing_line), balance AS closing_paise
+    FROM totals LEFT JOIN lines ON line_no = closing_line"""

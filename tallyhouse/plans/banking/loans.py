@@ -7,8 +7,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tallyhouse.execution import cached
 from tallyhouse.operators.cleaning import as_doubles, fill_with_medians, tidy_text
 from tallyhouse.operators.statistics import summarize
-from tallyhouse.sources.datasets import read_dataset, write_dataset
-from tallyhouse.sources.deliveries import table_columns
+from tallyhouse.sources.datasets import BROKEN_LINE, read_dataset, write_dataset
+from tallyhouse.sources.deliveries import REJECTED_LINES, is_record, table_columns
 from tallyhouse.sources.storage import Report, checkpointed
 
 HIGH_MONTHLY_INCOME = 10_000
@@ -43,21 +43,27 @@ def high_income_applicants(applications: DataFrame, threshold: int = HIGH_MONTHL
     return applications.where(total_income > threshold).distinct().withColumn("total_income", total_income)
 
 
-def read_applications(spark: SparkSession, path: str) -> DataFrame:
+def read_applications(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read applications from CSV with inferred types, under the table's column names.
 
-    Ids and labels stay text even in a file where they all look like numbers.
+    Ids and labels stay text even in a file where they all look like numbers. A line that is no record has its raw text
+    in ``BROKEN_LINE``.
     """
-    inferred = read_dataset(spark, path, infer_types=True).schema
+    inferred = read_dataset(spark, path, infer_types=True, multi_line=multi_line).schema
     fields = [
         StructField(name, StringType() if name in ("loan_id", *LABELS) else field.dataType)
         for name, field in zip(table_columns("loan_applications", inferred.names), inferred)
     ]
-    return read_dataset(spark, path, StructType(fields))
+    return read_dataset(spark, path, StructType(fields).add(BROKEN_LINE, "string"), multi_line=multi_line)
 
 
-def load_applications(spark: SparkSession, input_path: str, output_path: str) -> Report:
-    """Load loan applications from CSV, fill their gaps with UNKNOWN and medians, and store them."""
-    with cached(as_doubles(read_applications(spark, input_path), MEASURES).distinct()) as applications:
-        filled = fill_with_medians(applications, summarize(applications, MEASURES, quartiles=True))
-        return write_dataset(tidy_text(filled, LABELS), output_path)
+def load_applications(spark: SparkSession, input_path: str, output_path: str, multi_line: bool = False) -> Report:
+    """Load loan applications from CSV, fill their gaps with UNKNOWN and medians, and store them.
+
+    Broken lines are counted and left out, since filling them would invent applications.
+    """
+    with cached(read_applications(spark, input_path, multi_line)) as lines:
+        with cached(as_doubles(lines.where(is_record()).drop(BROKEN_LINE), MEASURES).distinct()) as applications:
+            filled = fill_with_medians(applications, summarize(applications, MEASURES, quartiles=True))
+            written = write_dataset(tidy_text(filled, LABELS), output_path)
+        return written | {REJECTED_LINES: lines.where(~is_record()).count()}

@@ -71,6 +71,11 @@ def bank_transaction_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.transaction_velocity(load_table(spark, data_dir, STATEMENTS))
 
 
+def bank_monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bank account's money in, money out and closing balance for each month, quiet ones included."""
+    return statements.monthly_cash_flow(load_table(spark, data_dir, STATEMENTS))
+
+
 def bank_rapid_balance_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement lines at which a balance jumps by more than 100,000."""
     return statements.rapid_balance_changes(load_table(spark, data_dir, STATEMENTS))

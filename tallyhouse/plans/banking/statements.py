@@ -4,18 +4,15 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from tallyhouse.execution import side_by_side
 from tallyhouse.functions.columns import LINE_NO
 from tallyhouse.functions.numbers import exceeds, finite_sum, holds, is_finite, or_zero, to_paise
 from tallyhouse.functions.times import year_month
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.sequences import with_previous
 from tallyhouse.sources.datasets import read_dataset, write_dataset
-from tallyhouse.sources.deliveries import read_lines
+from tallyhouse.sources.deliveries import MISFIT_CELLS, REJECTED_LINES, ControlTotalError, Delivery, is_record
 from tallyhouse.sources.storage import Report
-from tallyhouse.sources.tables import SCHEMAS, SOURCE_NAMES
 
 log = logging.getLogger(__name__)
 
@@ -26,10 +23,6 @@ BALANCE_JUMP = 100_000
 VELOCITY_DAYS = 7
 
 
-class ControlTotalError(RuntimeError):
-    """A converted table does not add up to its source."""
-
-
 def account_summary(lines: DataFrame) -> DataFrame:
     """Total each account's deposits and withdrawals, with its last balance and the deposits of all lines."""
     balance, deposits = F.col("balance_amt"), finite_sum(F.col("deposit_amt"))
@@ -95,33 +88,73 @@ def rapid_balance_changes(lines: DataFrame, threshold: float = BALANCE_JUMP) ->
         LINE_NO, "account_no", "txn_date", to_paise(F.col("balance_amt")).alias("balance_paise")
     )
     return (
-        with_previous(balances, "previous_paise", F.col("balance_paise"), ["account_no"], [LINE_NO], guide=lines)
+        with_previous(balances, "previous_paise", F.col("balance_paise"), ["account_no"], [LINE_NO])
         .withColumn("change_paise", F.col("balance_paise") - F.col("previous_paise"))
         .where(F.abs("change_paise") > round(threshold * 100))
         .select(LINE_NO, "account_no", "txn_date", "previous_paise", "balance_paise", "change_paise")
     )
 
 
-def read_bank_files(spark: SparkSession, path: str) -> DataFrame:
-    """The bank's JSON lines under the column names and types of the statement table."""
-    table, source_names = StructType.fromDDL(SCHEMAS["bank_transactions"]), SOURCE_NAMES["bank_transactions"]
-    source = StructType([StructField(source_names.get(field.name, field.name), field.dataType) for field in table])
-    return read_lines(spark, path, source).toDF(*table.names)
+def monthly_cash_flow(lines: DataFrame) -> DataFrame:
+    """Each account's money in, money out and closing balance, in paise, for every month from its first to its last.
+
+    A back-dated line counts in the month of its date. The closing balance is the last one that the file states for
+    any line up to that month.
+    """
+    balance, month = F.col("balance_amt"), F.col("month_start")
+    numbered_balance = F.when(is_finite(balance), F.col(LINE_NO))
+    active = (
+        lines.where(F.col("account_no").isNotNull() & F.col("txn_date").isNotNull())
+        .groupBy("account_no", F.trunc("txn_date", "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("line_count"),
+            or_zero(F.sum(to_paise(F.col("deposit_amt")))).alias("inflow_paise"),
+            or_zero(F.sum(to_paise(F.col("withdrawal_amt")))).alias("outflow_paise"),
+            F.struct(F.max(numbered_balance), F.max_by(balance, numbered_balance).alias("balance")).alias("last"),
+        )
+    )
+    # With one row per month, the calendar bounds the size of an account's window.
+    by_month = Window.partitionBy("account_no").orderBy(month)
+    months_to_next = F.coalesce(F.months_between(F.lead(month).over(by_month), month).cast("int"), F.lit(1))
+    spans = active.withColumns({"last": F.max("last").over(by_month), "months": months_to_next})
+    filled = spans.withColumn("later", F.explode(F.sequence(F.lit(0), F.col("months") - 1)))
+    flows = {name: F.col(name) for name in ("line_count", "inflow_paise", "outflow_paise")}
+    flows["net_paise"] = F.col("inflow_paise") - F.col("outflow_paise")
+    return filled.select(
+        "account_no",
+        F.add_months(month, "later").alias("month_start"),
+        *(F.when(F.col("later") == 0, flow).otherwise(0).alias(name) for name, flow in flows.items()),
+        to_paise(F.col("last.balance")).alias("closing_paise"),
+    )
 
 
-def _control_totals(lines: DataFrame) -> Report:
+def delivered_totals(delivery: Delivery) -> Report:
+    """A delivery's faults, and the ``control_totals`` of its raw fields. A deposit that is no number is an error."""
+    rupees = F.when(is_record(), delivery.raw("deposit_amt").try_cast("decimal(20,2)"))
+    totals = delivery.inspect(rows=F.count("*"), deposit_paise=or_zero(F.sum(rupees)) * 100)
+    if unreadable := totals[MISFIT_CELLS].get("deposit_amt"):
+        raise ControlTotalError(f"{delivery.path} holds {unreadable} deposits that are no number")
+    return totals | {"deposit_paise": int(totals["deposit_paise"])}
+
+
+def control_totals(lines: DataFrame) -> Report:
     deposits = or_zero(F.sum(to_paise(F.col("deposit_amt")).cast("decimal(28,0)")))
     rows, deposit_paise = lines.agg(F.count("*"), deposits).first()
     return {"rows": rows, "deposit_paise": int(deposit_paise)}
 
 
 def convert_statements(spark: SparkSession, input_path: str, output_path: str) -> Report:
-    """Convert the bank's JSON lines to a table partitioned by month, and verify its row count and deposits."""
-    lines = read_bank_files(spark, input_path)
-    write_dataset(lines.withColumn("txn_month", year_month(F.col("txn_date"))), output_path, ["txn_month"])
-    before, after = side_by_side(
-        spark, lambda: _control_totals(lines), lambda: _control_totals(read_dataset(spark, output_path))
-    )
+    """Convert the bank's JSON lines to a table partitioned by month, and verify its row count and deposits.
+
+    Dates may be ISO text or epoch milliseconds. A broken line or an unreadable cell stops the job before it writes.
+    """
+    delivery = Delivery.of_feed(spark, "bank_transactions", input_path)
+    before = delivered_totals(delivery)
+    faults = {name: before.pop(name) for name in (REJECTED_LINES, MISFIT_CELLS)}
+    if any(faults.values()):
+        raise ControlTotalError(f"{input_path} cannot be converted without loss: {faults}")
+    write_dataset(delivery.rows().withColumn("txn_month", year_month(F.col("txn_date"))), output_path, ["txn_month"])
+    after = control_totals(read_dataset(spark, output_path))
     if before != after:
         raise ControlTotalError(f"{input_path} holds {before}, but {output_path} holds {after}")
     log.info("Converted statement lines: %s", after)

@@ -18,7 +18,7 @@ from tallyhouse.plans.orders.quality import check_orders
 from tallyhouse.plans.orders.repair import repair_orders
 from tallyhouse.plans.orders.transform import clean_orders, enrich_orders
 from tallyhouse.sources.datasets import format_of, parsed_once, read_dataset, write_dataset
-from tallyhouse.sources.deliveries import read_orders
+from tallyhouse.sources.deliveries import REJECTED, order_delivery, read_orders
 from tallyhouse.sources.storage import Report
 
 ETL_STEPS = {recommendations.CLEAN: clean_orders, recommendations.TRANSFORM: enrich_orders}
@@ -100,17 +100,19 @@ def run_order_job(
 ) -> dict[str, Report]:
     """Take a raw order file through all stages, resuming after the last one that an earlier run finished.
 
-    The file is parsed once, into Parquet, which is also what the stages hand to each other. Repeats are removed
-    before masking, which makes different orders look alike. The folders before ``3_mask`` hold unmasked data.
+    The file is parsed once, into Parquet, which is also what the stages hand to each other. Lines that are no
+    record are counted and set aside. Repeats are removed before masking, which makes different orders look alike.
+    Only the folders before ``3_mask`` hold unmasked data.
     """
     landed = f"{output_folder}/0_landed/orders.parquet"
+    rejected = f"{output_folder}/0_landed/{REJECTED}"
     profile = f"{output_folder}/1_profile/{stages.PROFILE_REPORT}"
     distinct = f"{output_folder}/2_dedupe/orders.parquet"
     masked = f"{output_folder}/3_mask/orders.parquet"
     transformed = f"{output_folder}/4_etl/orders.parquet"
     quality = f"{output_folder}/5_check/{stages.QUALITY_REPORT}"
     in_order = {
-        "land": lambda: write_dataset(read_orders(spark, input_path), landed),
+        "land": lambda: order_delivery(spark, input_path).land(landed, rejected),
         "profile": partial(profile_stage, spark, landed, profile),
         "dedupe": partial(dedupe_stage, spark, profile, landed, distinct),
         "mask": partial(mask_stage, spark, profile, distinct, masked),

@@ -25,13 +25,15 @@ def default_table_name(path: str) -> str:
     return re.sub(r"[^a-z0-9_]", "_", PurePosixPath(path).name.lower())
 
 
+def _location_clause(spark: SparkSession, path: str) -> str:
+    escaped = absolute(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"
+
+
 def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
     """Create ``schema`` unless it exists. Its managed tables go to ``location``, else to the warehouse folder."""
-    statement = f"CREATE SCHEMA IF NOT EXISTS {identifier(schema)}"
-    if location:
-        escaped = absolute(spark, location).replace("\\", "\\\\").replace("'", "\\'")
-        statement += f" LOCATION '{escaped}'"
-    spark.sql(statement)
+    place = _location_clause(spark, location) if location else ""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(schema)} {place}")
 
 
 def create_schema_of(spark: SparkSession, table: str, location: str | None = None) -> None:
@@ -41,6 +43,18 @@ def create_schema_of(spark: SparkSession, table: str, location: str | None = Non
         create_schema(spark, schema, location)
 
 
+def create_partitioned_table(spark: SparkSession, table: str, columns: str, partition_by: str, path: str) -> None:
+    """Create an external Parquet table at ``path`` unless it exists. Partitions that lie there already join it."""
+    create_schema_of(spark, table)
+    if spark.catalog.tableExists(identifier(table)):
+        return
+    spark.sql(f"""
+        CREATE TABLE {identifier(table)} ({columns}) USING parquet OPTIONS (compression 'snappy')
+        PARTITIONED BY ({quoted(partition_by)}) {_location_clause(spark, path)}""")
+    if list_names(spark, path):
+        spark.catalog.recoverPartitions(identifier(table))
+
+
 def drop_table(spark: SparkSession, table: str) -> None:
     """Remove an external table's registration; its files stay. A managed table is refused, as its files would go."""
     if not spark.catalog.tableExists(identifier(table)):

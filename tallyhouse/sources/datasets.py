@@ -24,9 +24,12 @@ FORMATS = ("csv", "json", "parquet", "orc")
 COLUMNAR_FORMATS = ("parquet", "orc")
 SCHEMA_FILE = "_schema.json"
 
+# A schema that names this column gets in it the raw text of every line that is no record.
+BROKEN_LINE = "_broken_line"
 READ_OPTIONS = {
-    "csv": {"header": "true", "escape": '"', "multiLine": "true"},
-    "json": {},
+    # With pruning, whether a line has the right number of cells would depend on the columns that a query uses.
+    "csv": {"header": "true", "escape": '"', "columnNameOfCorruptRecord": BROKEN_LINE, "columnPruning": "false"},
+    "json": {"columnNameOfCorruptRecord": BROKEN_LINE},
     "parquet": {},
     "orc": {},
 }
@@ -69,39 +72,43 @@ def stored_schema(spark: SparkSession, path: str) -> StructType | None:
 
 
 def _is_json_array(spark: SparkSession, path: str) -> bool:
-    first_sign = F.regexp_extract("value", r"[^\s\uFEFF]", 0).alias("sign")
-    opening = spark.read.text(path).select(first_sign).where(F.col("sign") != "").first()
-    return opening is not None and opening.sign == "["
+    lines = spark.read.text(path).where(F.col("value").rlike(r"[^\s\uFEFF]"))
+    return lines.select(F.col("value").rlike(r"^[\s\uFEFF]*\[\s*([{\]]|$)")).take(1) == [(True,)]
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether some CSV record spans lines, which leaves one of them with an odd number of quotes."""
-    quoting = spark.read.text(path).where(F.col("value").contains('"'))
-    return not quoting.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+def spans_lines(spark: SparkSession, path: str, file_format: str, multi_line: bool = False) -> bool:
+    """Whether a record of the files may take several lines, so that each file has to be read by a single task.
 
+    That suits our own CSV output, whose quotes are sound and whose files are a task's size. In a delivery, one stray
+    quote would swallow the rest of its file, so its lines are records unless the caller says ``multi_line``.
+    """
+    if stored_schema(spark, path):
+        return file_format == "csv"
+    return _is_json_array(spark, path) if file_format == "json" else multi_line
 
-def read_options(spark: SparkSession, path: str, file_format: str) -> dict[str, str]:
-    """The reader's options for the files at ``path``.
 
-    A text file in which a record may span lines has to be read by a single task. That suits our own output,
-    whose files are a task's size. A delivery may be one huge file, so it is split unless its content forbids that.
-    """
-    spans_lines = {"csv": _has_quoted_line_breaks, "json": _is_json_array}.get(file_format)
-    if spans_lines is None or stored_schema(spark, path):
-        return READ_OPTIONS.get(file_format, {})
-    return READ_OPTIONS[file_format] | {"multiLine": str(spans_lines(spark, path)).lower()}
+def read_options(spark: SparkSession, path: str, file_format: str, multi_line: bool = False) -> dict[str, str]:
+    """The reader's options for the files at ``path``."""
+    if file_format not in ("csv", "json"):
+        return {}
+    return READ_OPTIONS[file_format] | {"multiLine": str(spans_lines(spark, path, file_format, multi_line)).lower()}
 
 
 def read_dataset(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, infer_types: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    infer_types: bool = False,
+    multi_line: bool = False,
+    file_format: str | None = None,
 ) -> DataFrame:
     """Read a file or a folder of files.
 
     The columns are those of ``schema``, else of the stored schema, else of the files. CSV cells without a
     schema are text, and ``infer_types`` has Spark work out their types. JSON may be lines or one array per file.
     """
-    file_format = format_of(path)
-    reader = spark.read.format(file_format).options(**read_options(spark, path, file_format))
+    file_format = file_format or format_of(path)
+    reader = spark.read.format(file_format).options(**read_options(spark, path, file_format, multi_line))
     if file_format == "csv" and infer_types:
         return reader.option("inferSchema", "true").load(path)
     return reader.load(path, schema=schema or stored_schema(spark, path))
@@ -163,7 +170,13 @@ def write_copies(rows: DataFrame, paths: Sequence[str], totals: Mapping[str, Col
 
 
 def convert_dataset(
-    spark: SparkSession, input_path: str, output_path: str, partition_by: Sequence[str] = (), infer_types: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    partition_by: Sequence[str] = (),
+    infer_types: bool = False,
+    multi_line: bool = False,
 ) -> Report:
     """Copy a data set into the format that the output path's suffix names."""
-    return write_dataset(read_dataset(spark, input_path, infer_types=infer_types), output_path, partition_by)
+    rows = read_dataset(spark, input_path, infer_types=infer_types, multi_line=multi_line)
+    return write_dataset(rows, output_path, partition_by)

@@ -1,60 +1,68 @@
-"""Reading files as their sources deliver them: under other column names, and with an order but no line numbers."""
+"""Reading files as their sources deliver them: with other names, loose types, broken lines and no line numbers.
 
+Nothing is lost or invented in silence. Cells are read as text and converted here, so ``12.0`` and ``"14"`` are fine
+integers, and a cell that does not fit its type is null and counted. A line that is no record never becomes a row.
+"""
+
+import logging
 import string
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DoubleType,
+    IntegralType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from tallyhouse.execution import Totals
 from tallyhouse.functions.columns import LINE_NO, column
-from tallyhouse.operators.joins import Lookup
-from tallyhouse.operators.sequences import with_running_totals
-from tallyhouse.sources.datasets import format_of, read_dataset, store, stored_schema, write_dataset
-from tallyhouse.sources.storage import Report, checkpointed, new_run_folder
+from tallyhouse.functions.numbers import parse_number, parse_whole_number
+from tallyhouse.functions.times import parse_delivered_date
+from tallyhouse.sources.datasets import (
+    BROKEN_LINE,
+    COLUMNAR_FORMATS,
+    format_of,
+    read_dataset,
+    spans_lines,
+    stored_schema,
+    write_dataset,
+)
+from tallyhouse.sources.line_numbers import READ_ORDER, position_in_files, with_line_numbers
+from tallyhouse.sources.storage import Report
 from tallyhouse.sources.tables import SCHEMAS, SOURCE_NAMES, table_path
 
+log = logging.getLogger(__name__)
 
-def with_line_numbers(scan: DataFrame) -> DataFrame:
-    """The rows of a file scan with their ``line_no``: the files' own, else their position in the files by name."""
-    if LINE_NO in scan.columns:
-        return scan.withColumn(LINE_NO, F.col(LINE_NO).cast("bigint"))
-    position = {
-        "_file": F.col("_metadata.file_path"),
-        "_offset": F.col("_metadata.file_block_start"),
-        "_read_order": F.monotonically_increasing_id(),
-    }
-    # The read order is only comparable within one scan, so it is stored before anything relies on it.
-    placed = store(scan.withColumns(position), f"{new_run_folder(scan.sparkSession, 'line-numbers')}/placed.parquet")
-    block = ["_file", "_offset"]
-    sizes = placed.groupBy(*block).agg(F.count("*").alias("_lines"), F.max("_read_order").alias("_last_read"))
-    ends = with_running_totals(checkpointed(sizes), {"_last_line": F.col("_lines")}, [], block)
-    line_no = F.col("_last_line") - (F.col("_last_read") - F.col("_read_order"))
-    numbered = Lookup.measured(ends).attach(placed, block, spread_by="_read_order")
-    return numbered.select(line_no.alias(LINE_NO), *map(column, scan.columns))
-
-
-def read_lines(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Any data set, with a ``line_no`` on every row. A declared ``schema`` may name one that the files lack."""
-    scan = read_dataset(spark, path, schema)
-    if schema is not None and scan.select(LINE_NO).take(1) == [(None,)]:
-        scan = scan.drop(LINE_NO)
-    return with_line_numbers(scan)
+# How Spark and other JVM programs write the doubles that no numeral spells.
+NON_FINITE = ("NaN", "Infinity", "-Infinity")
+REJECTED = "rejected.parquet"
+REJECTED_LINES, MISFIT_CELLS = "rejectedLines", "misfitCells"
 
 
-def read_orders(spark: SparkSession, path: str, declared: bool = True) -> DataFrame:
-    """An order file with a ``line_no`` on every row, under the column names of the order table.
+class ControlTotalError(RuntimeError):
+    """A loaded table does not add up to its delivery."""
 
-    JSON from the trading system is read with the ``declared`` order schema. Without it, the types are those
-    found in the file, which is what a type check needs to see. A field that no order has is null.
-    """
-    table_names = {source_name: name for name, source_name in SOURCE_NAMES["trade_orders"].items()}
-    if not declared or format_of(path) != "json" or stored_schema(spark, path):
-        orders = read_lines(spark, path).withColumnsRenamed(table_names)
-        lacking = (field for field in StructType.fromDDL(SCHEMAS["trade_orders"]) if field.name not in orders.columns)
-        return orders.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
-    either_spelling = SCHEMAS["trade_orders"] + "".join(f", {source_name} string" for source_name in table_names)
-    merged = {name: F.coalesce(name, source_name) for source_name, name in table_names.items()}
-    return read_lines(spark, path, either_spelling).withColumns(merged).drop(*table_names)
+
+def is_record() -> Column:
+    """Whether a row of a delivery's scan could be read."""
+    return F.col(BROKEN_LINE).isNull()
+
+
+def _from_text(text: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, IntegralType):
+        return parse_whole_number(text).try_cast(data_type)
+    if isinstance(data_type, DoubleType):
+        return F.when(text.isin(*NON_FINITE), text.cast(data_type)).otherwise(parse_number(text))
+    return parse_delivered_date(text) if isinstance(data_type, DateType) else text.try_cast(data_type)
 
 
 def table_columns(feed: str, header: list[str]) -> list[str]:
@@ -68,20 +76,177 @@ def table_columns(feed: str, header: list[str]) -> list[str]:
     ]
 
 
+def _scan(spark: SparkSession, path: str, file_format: str, fields: StructType | None, multi_line: bool) -> DataFrame:
+    """All records of the files. Those that cannot be read have their raw text in ``BROKEN_LINE``."""
+    read = partial(read_dataset, spark, path, multi_line=multi_line, file_format=file_format)
+    if file_format in COLUMNAR_FORMATS or stored_schema(spark, path):
+        return read().withColumn(BROKEN_LINE, F.lit(None).cast("string"))
+    fields = fields or read().drop(BROKEN_LINE).schema or StructType().add(LINE_NO, "string")
+    # Spark refuses a query that needs nothing but the broken lines, as a count does, so they are tied to a cell.
+    nothing = F.left(F.concat_ws("", column(fields[0].name).cast("string")), F.lit(0))
+    scan = read(StructType([*fields, StructField(BROKEN_LINE, StringType())]))
+    return scan.withColumn(BROKEN_LINE, F.concat(BROKEN_LINE, nothing))
+
+
+def _json_fields(feed: str, table: StructType) -> StructType:
+    """The feed's fields under the table's and the source's names, all but the nested ones as text."""
+    types = {field.name: field.dataType if isinstance(field.dataType, StructType) else StringType() for field in table}
+    for name, source_name in SOURCE_NAMES.get(feed, {}).items():
+        types[source_name] = types[name]
+    return StructType([StructField(*field) for field in types.items()])
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """A scan of delivered files, the ``columns`` to be made of it, and the scanned ``sources`` of each.
+
+    Quoted CSV cells may hold line breaks only with ``multi_line``.
+    """
+
+    path: str
+    file_format: str
+    multi_line: bool
+    scan: DataFrame
+    columns: StructType
+    sources: dict[str, list[str]]
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, multi_line: bool = False) -> "Delivery":
+        """Files with any columns, which keep their names and types."""
+        scan = _scan(spark, path, format_of(path), None, multi_line)
+        own = {field.name: field.dataType for field in scan.drop(BROKEN_LINE).schema}
+        types = (own if LINE_NO in own else {LINE_NO: None} | own) | {LINE_NO: LongType()}
+        columns = StructType([StructField(*field) for field in types.items()])
+        return cls(path, format_of(path), multi_line, scan, columns, {LINE_NO: []} | {name: [name] for name in own})
+
+    @classmethod
+    def of_feed(
+        cls, spark: SparkSession, feed: str, path: str, multi_line: bool = False, file_format: str | None = None
+    ) -> "Delivery":
+        """Files that are to get the names and types of a feed's table. JSON records may lack any field."""
+        if feed not in SCHEMAS:
+            raise ValueError(f"Unknown feed {feed!r}: expected one of {', '.join(SCHEMAS)}")
+        table, file_format = StructType.fromDDL(SCHEMAS[feed]), file_format or format_of(path)
+        # Spark cannot declare two names that differ only in case.
+        declared = _json_fields(feed, table)
+        can_declare = file_format == "json" and len({name.lower() for name in declared.names}) == len(declared)
+        scan = _scan(spark, path, file_format, declared if can_declare else None, multi_line)
+        targets = dict(zip(scan.columns, table_columns(feed, scan.columns)))
+        sources = {name: [source for source in targets if targets[source] == name] for name in table.names}
+        if lacking := [name for name in table.names if name != LINE_NO and not sources[name]]:
+            raise ValueError(f"{path} lacks these columns of {feed}: {', '.join(lacking)}")
+        return cls(path, file_format, multi_line, scan, table, sources)
+
+    def raw(self, name: str) -> Column:
+        """A column's cells as they were delivered."""
+        return F.coalesce(*map(column, self.sources[name]), F.lit(None))
+
+    def _delivered_types(self, name: str) -> set[DataType]:
+        return {self.scan.schema[source].dataType for source in self.sources[name]}
+
+    def _converted(self, name: str) -> Column:
+        cell, data_type = self.raw(name), self.columns[name].dataType
+        return _from_text(cell, data_type) if StringType() in self._delivered_types(name) else cell.try_cast(data_type)
+
+    def _typed(self, scan: DataFrame, *extras: Column) -> DataFrame:
+        cells = (self._converted(name).alias(name) for name in self.columns.names)
+        return scan.where(is_record()).select(*cells, *extras)
+
+    def _fault_counts(self) -> dict[str, Column]:
+        counts = {REJECTED_LINES: F.count(BROKEN_LINE)}
+        for name in (field.name for field in self.columns if self._delivered_types(field.name) - {field.dataType}):
+            is_lost = self._converted(name).isNull() & (F.trim(self.raw(name).cast("string")) != "")
+            counts[name] = F.count_if(is_record() & is_lost)
+        return counts
+
+    def _faults(self, counts: Mapping[str, int]) -> Report:
+        misfits = {name: count for name, count in counts.items() if count and name != REJECTED_LINES}
+        report = {REJECTED_LINES: counts[REJECTED_LINES], MISFIT_CELLS: misfits}
+        if any(report.values()):
+            log.warning("%s has faults: %s", self.path, report)
+        return report
+
+    def inspect(self, **totals: Column) -> Report:
+        """Count the broken lines and each column's misfit cells, and take any ``totals`` of the scan in passing."""
+        aggregates = (total.alias(name) for name, total in (self._fault_counts() | totals).items())
+        measured = self.scan.agg(*aggregates).first().asDict()
+        return {name: measured.pop(name) for name in totals} | self._faults(measured)
+
+    def count_delivered(self) -> int:
+        """The number of records, readable or not. Where each is a line, they are counted without being parsed."""
+        spark = self.scan.sparkSession
+        if self.file_format in COLUMNAR_FORMATS or spans_lines(spark, self.path, self.file_format, self.multi_line):
+            return self.scan.count()
+        files = spark.read.text(self.path).where(F.col("value").rlike(r"\S")).groupBy("_metadata.file_path").count()
+        return files.agg(F.sum(F.col("count") - int(self.file_format == "csv"))).first()[0] or 0
+
+    def rows(self) -> DataFrame:
+        """The typed rows, for a job that does not land them first. Faults are logged, and no copy is stored."""
+        if LINE_NO not in self.columns.names:
+            self.inspect()
+            return self._typed(self.scan)
+        if not self.inspect(unnumbered=F.count_if(is_record() & self._converted(LINE_NO).isNull()))["unnumbered"]:
+            return self._typed(self.scan)
+        # An earlier delivery under the same name may still be in the cache.
+        self.scan.sparkSession.catalog.refreshByPath(self.path)
+        return with_line_numbers(self._typed(self.scan, *position_in_files()).persist())
+
+    def land(self, path: str, rejected_path: str, numbered: bool = True) -> Report:
+        """Parse the files once, into a table that ``read_lines`` numbers if asked to, and set broken lines aside."""
+        counted = Totals(self.scan, self._fault_counts())
+        rows = self._typed(counted.rows, *position_in_files()) if numbered else self._typed(counted.rows).drop(LINE_NO)
+        report = write_dataset(rows, path) | self._faults(counted.values())
+        self.set_aside(rejected_path, report)
+        return report
+
+    def set_aside(self, rejected_path: str, report: Report) -> None:
+        """Write the file and raw text of each broken line. If ``report`` counts none, the files are not read."""
+        broken = self.scan.where(~is_record() & F.lit(report[REJECTED_LINES] > 0))
+        write_dataset(broken.select("_metadata.file_path", F.col(BROKEN_LINE).alias("line")), rejected_path)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Any data set, with a ``line_no`` on every row."""
+    if format_of(path) in COLUMNAR_FORMATS or stored_schema(spark, path):
+        rows = read_dataset(spark, path)
+        if READ_ORDER in rows.columns:
+            return with_line_numbers(rows)
+        if LINE_NO in rows.columns:
+            return rows.withColumn(LINE_NO, F.col(LINE_NO).cast("bigint"))
+    return Delivery.open(spark, path).rows()
+
+
+def order_delivery(spark: SparkSession, path: str) -> Delivery:
+    """An order file. JSON from the trading system gets the order table's columns, and any other keeps its own."""
+    return Delivery.of_feed(spark, "trade_orders", path) if _is_raw_json(spark, path) else Delivery.open(spark, path)
+
+
+def _is_raw_json(spark: SparkSession, path: str) -> bool:
+    return format_of(path) == "json" and not stored_schema(spark, path)
+
+
+def read_orders(spark: SparkSession, path: str, declared: bool = True) -> DataFrame:
+    """An order file with a ``line_no`` on every row, under the column names of the order table.
+
+    JSON from the trading system is read with the ``declared`` order schema. Without it, the types are those
+    found in the file, which is what a type check needs to see. A field that no order has is null.
+    """
+    if declared and _is_raw_json(spark, path):
+        return order_delivery(spark, path).rows()
+    table_names = {source_name: name for name, source_name in SOURCE_NAMES["trade_orders"].items()}
+    orders = read_lines(spark, path).withColumnsRenamed(table_names)
+    lacking = (field for field in StructType.fromDDL(SCHEMAS["trade_orders"]) if field.name not in orders.columns)
+    return orders.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
+
+
 def read_feed(spark: SparkSession, feed: str, path: str) -> DataFrame:
-    """A delivery in any format, under the names and types of the feed's table. A cell that does not fit is null."""
-    if feed not in SCHEMAS:
-        raise ValueError(f"Unknown feed {feed!r}: expected one of {', '.join(SCHEMAS)}")
-    table = StructType.fromDDL(SCHEMAS[feed])
-    if any(isinstance(field.dataType, StructType) for field in table):
-        return read_dataset(spark, path, table)
-    rows = read_lines(spark, path) if LINE_NO in table.names else read_dataset(spark, path)
-    rows = rows.toDF(*table_columns(feed, rows.columns))
-    if lacking := [name for name in table.names if name not in rows.columns]:
-        raise ValueError(f"{path} lacks these columns of {feed}: {', '.join(lacking)}")
-    return rows.select(*(F.col(field.name).try_cast(field.dataType) for field in table))
-
-
-def land_feed(spark: SparkSession, feed: str, input_path: str, data_dir: str) -> Report:
-    """Store a delivery of a feed, in any format, as that feed's table in a data folder."""
-    return write_dataset(read_feed(spark, feed, input_path), table_path(data_dir, feed))
+    """A delivery in any format, under the names and types of the feed's table."""
+    return Delivery.of_feed(spark, feed, path).rows()
+
+
+def land_feed(spark: SparkSession, feed: str, input_path: str, data_dir: str, multi_line: bool = False) -> Report:
+    """Store a delivery of a feed, in any format, as that feed's table in a data folder; set broken lines aside."""
+    delivery = Delivery.of_feed(spark, feed, input_path, multi_line)
+    report = write_dataset(delivery.rows(), table_path(data_dir, feed)) | delivery.inspect()
+    delivery.set_aside(table_path(f"{data_dir}/rejected", feed), report)
+    return report

@@ -8,6 +8,7 @@ from typing import Any
 
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # What a job tells about its run: a small document that can be written as JSON.
 Report = dict[str, Any]
@@ -78,24 +79,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, path: str) -> dict[str, Any]:
-    """What tells a file or folder from a later delivery under the same name, without reading it."""
-    files, location = _locate(spark, path)
-    if not files.exists(location):
+    """What tells a file or folder from a later delivery under the same name: its files' sizes and times."""
+    if not exists(spark, path):
         raise FileNotFoundError(path)
-    content = files.getContentSummary(location)
-    return {
-        "path": absolute(spark, path),
-        "files": content.getFileCount(),
-        "bytes": content.getLength(),
-        "modified": files.getFileStatus(location).getModificationTime(),
-    }
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    stamp = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    totals = files.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"), stamp.alias("stamp")).first()
+    return {"path": absolute(spark, path), **totals.asDict()}
 
 
-def write_document(spark: SparkSession, path: str, document: Any) -> None:
-    """Write ``document`` as one JSON file, replacing an earlier one."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small file, replacing an earlier one."""
     files, location = _locate_document(spark, path)
     with closing(files.create(location, True)) as stream:
-        stream.write(json.dumps(document, indent=2, ensure_ascii=False, default=str).encode())
+        stream.write(text.encode())
+
+
+def write_document(spark: SparkSession, path: str, document: Any) -> None:
+    write_text(spark, path, json.dumps(document, indent=2, ensure_ascii=False, default=str))
 
 
 def read_document(spark: SparkSession, path: str) -> Any:

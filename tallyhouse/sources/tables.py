@@ -7,6 +7,10 @@ ORDER_FIELDS = """
     order_price double, execution_price double, executed_quantity int, order_status string,
     exchange_code string, order_time string, execution_time string, trader_id string, volume bigint"""
 
+STATEMENT_FIELDS = """
+    line_no bigint, account_no string, txn_date date, transaction_details string, chq_no string, value_date date,
+    withdrawal_amt double, deposit_amt double, balance_amt double"""
+
 # The columns that a feed's source spells differently from its table, other than in case and underscores.
 SOURCE_NAMES = {
     "trade_orders": {"order_timestamp": "timestamp", "exchange_code": "exchange"},
@@ -30,6 +34,7 @@ SOURCE_NAMES = {
     },
     "audit_findings": {"prob_district": "PROB", "loss_history": "History", "prob_history": "Prob"},
 }
+SOURCE_NAMES["reviewed_transactions"] = SOURCE_NAMES["bank_transactions"]
 
 SCHEMAS = {
     "trade_orders": f"line_no bigint, {ORDER_FIELDS}",
@@ -62,9 +67,8 @@ SCHEMAS = {
         marital_status string, education string, credit_score int, account_balance double,
         credit_default string, housing_loan string, personal_loan string, kyc_status string,
         account_type string, account_opened_date date, last_transaction_date date""",
-    "bank_transactions": """
-        line_no bigint, account_no string, txn_date date, transaction_details string, chq_no string,
-        value_date date, withdrawal_amt double, deposit_amt double, balance_amt double""",
+    "bank_transactions": STATEMENT_FIELDS,
+    "reviewed_transactions": f"{STATEMENT_FIELDS}, is_fraud int",
     "loan_applications": """
         loan_id string, gender string, married string, dependents string, education string,
         self_employed string, applicant_income int, coapplicant_income int, loan_amount double,

@@ -11,7 +11,12 @@ BATCH_BYTES = 256 * 2**30
 
 
 def watch_folder(
-    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """The rows of all files that are or will be at ``path``, as a stream with a declared schema."""
     if is_file(spark, path):
@@ -20,7 +25,7 @@ def watch_folder(
         path = f"{folder}{slash}{{{name}}}"
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
     # By default, a file that is a week older than the newest one would be passed over in silence.
-    options = {"maxFileAge": "36500d", **limit, **READ_OPTIONS[file_format]}
+    options = {"maxFileAge": "36500d", "multiLine": multi_line, **limit, **READ_OPTIONS[file_format]}
     return spark.readStream.load(path, file_format, schema, **options)
 
 

@@ -1,8 +1,10 @@
 """Keeping a warehouse table up to date with a landing folder."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.catalog import create_schema_of, identifier
+from tallyhouse.sources.datasets import BROKEN_LINE, COLUMNAR_FORMATS
+from tallyhouse.sources.deliveries import REJECTED_LINES, is_record
 from tallyhouse.sources.storage import Report
 from tallyhouse.streaming.files import paced, watch_folder
 
@@ -14,15 +16,27 @@ def ingest_new_files(
     table: str,
     checkpoint_folder: str,
     file_format: str = "parquet",
+    multi_line: bool = False,
 ) -> Report:
     """Load the files that no earlier run has loaded, each row exactly once, and end. Run it on any schedule.
 
     ``columns`` declares the files' schema, as in 'id string, amount double'. The table and its catalog schema are
-    created if they are absent, and the checkpoint remembers the loaded files.
+    created if they are absent, and the checkpoint remembers the loaded files. The broken lines of CSV or JSON files go
+    to a second table, whose name ends in ``_rejected``.
     """
+
+    def load(rows: DataFrame, target: str, checkpoint: str) -> int:
+        paced(rows.writeStream, checkpoint, every=None).toTable(identifier(target), format="parquet").awaitTermination()
+        spark.catalog.refreshTable(identifier(target))
+        return spark.table(identifier(target)).count()
+
     create_schema_of(spark, table)
-    arrivals = watch_folder(spark, landing_folder, columns, file_format)
-    run = paced(arrivals.writeStream, checkpoint_folder, every=None).toTable(identifier(table), format="parquet")
-    run.awaitTermination()
-    spark.catalog.refreshTable(identifier(table))
-    return {"table": table, "rowCount": spark.table(identifier(table)).count()}
+    if file_format in COLUMNAR_FORMATS:
+        arrivals = watch_folder(spark, landing_folder, columns, file_format)
+        return {"table": table, "rowCount": load(arrivals, table, checkpoint_folder)}
+    lines = watch_folder(spark, landing_folder, f"{columns}, {BROKEN_LINE} string", file_format, multi_line=multi_line)
+    return {
+        "table": table,
+        "rowCount": load(lines.where(is_record()).drop(BROKEN_LINE), table, checkpoint_folder),
+        REJECTED_LINES: load(lines.where(~is_record()), f"{table}_rejected", f"{checkpoint_folder}/rejected"),
+    }

@@ -67,6 +67,23 @@ def test_a_conversion_that_loses_a_line_is_noticed(spark, bank_files, tmp_path,
         statements.convert_statements(spark, bank_files, f"{tmp_path}/table.parquet")
 
 
+def test_epoch_dates_and_quoted_amounts_are_converted(spark, tmp_path):
+    (tmp_path / "bank.jsonl").write_text('{"DATE": 1767225600000, "DEPOSIT AMT": 100}\n{"DEPOSIT AMT": "900.00"}\n')
+    totals = statements.convert_statements(spark, f"{tmp_path}/bank.jsonl", f"{tmp_path}/table.parquet")
+    converted = read_dataset(spark, f"{tmp_path}/table.parquet").select("line_no", "txn_date", "txn_month")
+    assert totals == {"rows": 2, "deposit_paise": 100_000}
+    assert tuples(converted) == [(1, date(2026, 1, 1), "2026-01"), (2, None, None)]
+
+
+# These lines are spoiled on purpose.
+@pytest.mark.parametrize("line", ['{"DEPOSIT AMT": "9 lakh"}', '{"DEPOSIT AMT": 500, "BAL', '{"DATE": 20260101}'])
+def test_an_unreadable_statement_line_stops_the_conversion(spark, tmp_path, line):
+    (tmp_path / "bank.jsonl").write_text('{"DEPOSIT AMT": 100}\n' + line)
+    with pytest.raises(statements.ControlTotalError):
+        statements.convert_statements(spark, f"{tmp_path}/bank.jsonl", f"{tmp_path}/table.parquet")
+    assert not (tmp_path / "table.parquet").exists()
+
+
 def test_screening_reports_the_size_of_each_group(frame, tmp_path):
     schema = """
         customer_id string, first_name string, kyc_status string, annual_income bigint, credit_score int,
@@ -83,9 +100,9 @@ def test_loan_gaps_are_filled_with_medians_of_distinct_applications(spark, tmp_p
         "LoanAmount,Loan_Amount_Term,Credit_History,Property_Area,Loan_Status\n"
         + "001, Male ,Yes,0,Graduate,No,1000,0,100,360,,Urban,Y\n" * 3
         + "002,,Yes,1,Graduate,No,2001,0,NaN,360,,Urban,N\n"
-        + "003, ,Yes,2,Graduate,No,,0,120.5,360,,Urban,\n"
+        + "003, ,Yes,2,Graduate,No,,0,120.5,360,,Urban,\n004,cut off for the test\n"
     )
-    loans.load_applications(spark, f"{tmp_path}/loans.csv", f"{tmp_path}/loans.parquet")
+    assert loans.load_applications(spark, f"{tmp_path}/loans.csv", f"{tmp_path}/loans.parquet")["rejectedLines"] == 1
     shown = ["loan_id", "gender", "dependents", "applicant_income", "loan_amount", "credit_history"]
     assert tuples(read_dataset(spark, f"{tmp_path}/loans.parquet").select(*shown)) == [
         ("001", "Male", "0", 1000.0, 100.0, 0.0),
@@ -109,3 +126,17 @@ def test_the_audit_archive_takes_each_line_once_and_rewrites_nothing(spark, tiny
     assert [load("overlapping"), load("first")] == [len(findings) - 100, 0]
     assert all(path.read_bytes() == content for path, content in first_files.items())
     assert same_rows(audits.read_archive(spark, str(archive)), load_table(spark, tiny_dir, "audit_findings"))
+
+
+def test_audit_files_without_line_numbers_are_numbered_on_and_archived_once(spark, tiny_dir, tmp_path):
+    findings = pd.read_parquet(table_path(tiny_dir, "audit_findings"), dtype_backend="pyarrow").sort_values("line_no")
+    findings = findings.drop(columns="line_no").rename(columns=SOURCE_NAMES["audit_findings"])
+
+    def load(lines):
+        lines.to_csv(tmp_path / "audits.csv", index=False)
+        return audits.archive_findings(spark, f"{tmp_path}/audits.csv", f"{tmp_path}/archive")["appendedRows"]
+
+    assert [load(findings[:100]), load(findings[100:]), load(findings[:100])] == [100, len(findings) - 100, 0]
+    with pytest.raises(ValueError, match="has faults"):
+        load(findings.assign(risk="high"))
+    assert same_rows(audits.read_archive(spark, f"{tmp_path}/archive"), load_table(spark, tiny_dir, "audit_findings"))

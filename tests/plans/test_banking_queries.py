@@ -14,6 +14,7 @@ EXPECTED = {
     queries.bank_large_transactions: expected.LARGE_TRANSACTIONS,
     queries.bank_transaction_velocity: expected.TRANSACTION_VELOCITY,
     queries.bank_rapid_balance_changes: expected.BALANCE_JUMPS,
+    queries.bank_monthly_cash_flow: expected.MONTHLY_CASH_FLOW,
     queries.kyc_customer_screening: expected.SCREENED_CUSTOMERS,
     queries.kyc_risky_customer_activity: expected.RISKY_CUSTOMER_ACTIVITY,
     queries.kyc_pii_mask: expected.MASKED_CUSTOMERS,

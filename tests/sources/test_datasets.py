@@ -1,4 +1,5 @@
 import gzip
+import os
 
 import pytest
 
@@ -30,7 +31,7 @@ def test_json_may_be_lines_or_an_array_and_compressed(spark, tmp_path, content):
 def test_one_csv_file_is_shared_by_tasks_unless_a_record_spans_lines(spark, set_conf, tmp_path, remark, is_split):
     set_conf("spark.sql.files.maxPartitionBytes", "2000")
     (tmp_path / "rows.csv").write_text("no,remark\n" + "1,plain\n" * 999 + f'2,"{remark}"\n')
-    rows = datasets.read_dataset(spark, f"{tmp_path}/rows.csv", infer_types=True)
+    rows = datasets.read_dataset(spark, f"{tmp_path}/rows.csv", infer_types=True, multi_line=not is_split)
     assert tuples(rows) == [(1, "plain")] * 999 + [(2, remark.replace('""', '"'))]
     assert (rows.rdd.getNumPartitions() > 1) == is_split
 
@@ -59,6 +60,16 @@ def test_a_data_set_is_not_replaced_by_rows_that_are_read_from_it(spark, tmp_pat
     assert datasets.read_dataset(spark, path).count() == 3
 
 
+def test_a_correction_of_the_same_size_changes_a_folders_fingerprint(spark, tmp_path):
+    delivery = tmp_path / "prices.csv"
+    delivery.write_text("close\n1\n")
+    os.utime(delivery, (1, 1))
+    before = storage.fingerprint(spark, str(tmp_path))
+    assert storage.fingerprint(spark, str(tmp_path)) == before
+    delivery.write_text("close\n2\n")
+    assert storage.fingerprint(spark, str(tmp_path)) != before
+
+
 def test_a_half_written_document_counts_as_absent(spark, tmp_path):
     storage.write_document(spark, f"{tmp_path}/whole.json", {"name": "é"})
     (tmp_path / "half.json").write_text('{"name"')

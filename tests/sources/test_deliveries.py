@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 
 from tallyhouse.sources import deliveries
+from tallyhouse.sources.datasets import read_dataset
 from tallyhouse.sources.tables import SOURCE_NAMES, load_table, table_path
 from tests.support.frames import same_rows, tuples
 
@@ -41,3 +42,43 @@ def test_a_delivery_that_lacks_columns_is_refused(spark, tmp_path):
     (tmp_path / "watchlist.csv").write_text("Symbol\nA\n")
     with pytest.raises(ValueError, match="lacks these columns of watchlist: company"):
         deliveries.read_feed(spark, "watchlist", f"{tmp_path}/watchlist.csv")
+
+
+# A made-up line, cut off on purpose.
+CUT_OFF = '{"line_no": 5, "symbol": "A", "quant'
+
+
+def land_orders(spark, folder, lines):
+    (folder / "orders.json").write_text("\n".join(lines))
+    landed, rejected = f"{folder}/landed.parquet", f"{folder}/rejected.parquet"
+    report = deliveries.order_delivery(spark, f"{folder}/orders.json").land(landed, rejected)
+    return report, deliveries.read_orders(spark, landed), tuples(read_dataset(spark, rejected).select("line"))
+
+
+@pytest.mark.parametrize("place", [0, 3])
+@pytest.mark.parametrize("own, numbers", [([9, 7, 3], [9, 7, 3]), ([None] * 3, [1, 2, 3]), ([7, None, 2], [7, 9, 2])])
+def test_a_broken_line_is_set_aside_and_changes_no_line_number(spark, tmp_path, place, own, numbers):
+    lines = [json.dumps({"line_no": line_no, "quantity": quantity}) for quantity, line_no in enumerate(own)]
+    report, orders, rejected = land_orders(spark, tmp_path, [*lines[:place], CUT_OFF, *lines[place:]])
+    assert (report["rows"], report["rejectedLines"], rejected) == (3, 1, [(CUT_OFF,)])
+    assert tuples(orders.select("quantity", "line_no")) == list(enumerate(numbers))
+    assert same_rows(deliveries.read_orders(spark, f"{tmp_path}/orders.json"), orders)
+
+
+def test_numbers_keep_their_value_however_they_are_written_and_misfits_are_counted(spark, tmp_path):
+    cells = ["12.0", '"14"', "1.5e1", '" 16 "', "1.5", '"many"', "3000000000", "null", '""']
+    lines = [f'{{"quantity": {cell}, "order_price": {cell}}}' for cell in cells]
+    report, orders, _ = land_orders(spark, tmp_path, lines)
+    assert [row.quantity for row in orders.orderBy("line_no").collect()] == [12, 14, 15, 16] + [None] * 5
+    assert report["misfitCells"] == {"quantity": 3, "order_price": 1}
+
+
+def test_whole_numbers_with_a_point_land_as_integers(spark, tmp_path):
+    (tmp_path / "loans.csv").write_text(
+        "Loan_ID,Gender,Married,Dependents,Education,Self_Employed,ApplicantIncome,CoapplicantIncome,"
+        "LoanAmount,Loan_Amount_Term,Credit_History,Property_Area,Loan_Status\n"
+        "001,Male,Yes,0,Graduate,No,4583,1508.0,128.0,360.0,1.0,Urban,Y\n002,Male,cut off for the test\n"
+    )
+    report = deliveries.land_feed(spark, "loan_applications", f"{tmp_path}/loans.csv", f"{tmp_path}/data")
+    assert report == {"rows": 1, "rejectedLines": 1, "misfitCells": {}}
+    assert tuples(load_table(spark, f"{tmp_path}/data", "loan_applications"))[0][6:11] == (4583, 1508, 128.0, 360, 1)

@@ -104,3 +104,13 @@ def test_scheduled_runs_load_each_file_once_even_after_a_failed_one(spark, awkwa
     shutil.copy(others[1], landing)
     assert run() == run()
     assert same_rows(spark.table(table), load_table(spark, awkward_dir, "ledger_entries"))
+
+
+def test_a_stray_quote_in_a_landed_csv_file_costs_only_its_own_line(spark, tmp_path, schema_name):
+    lines = [f"{no},plain" for no in range(1000)]
+    lines[10] = '"10,plain'
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/rows.csv").write_text("\n".join(["no,remark", *lines]))
+    columns, table = "no int, remark string", f"{schema_name}.rows"
+    report = ingest.ingest_new_files(spark, f"{tmp_path}/landing", columns, table, f"{tmp_path}/checkpoint", "csv")
+    assert (report["rowCount"], report["rejectedLines"]) == (999, 1)
