@@ -21,7 +21,7 @@ INTEGRITY = "Referential Integrity"
 DISTRIBUTION = "Data Distribution"
 
 ISSUE_WORDING = {
-    COMPLETENESS: "Column '{subject}': {count} missing values",
+    COMPLETENESS: "Column '{subject}': {count} missing values ({percent}%)",
     DATA_TYPES: "Column '{subject}' is not numeric",
     DUPLICATES: "{count} duplicate records by {subject}",
     OUTLIERS: "Column '{subject}': {count} values over 3 standard deviations from the mean",
@@ -51,10 +51,12 @@ class Check:
     def status(self) -> str:
         return "FAIL" if self.failed else "PASS"
 
-    @property
-    def issues(self) -> list[str]:
+    def issues(self, total_records: int) -> list[str]:
         wording = ISSUE_WORDING.get(self.name, RULE_WORDING)
-        return [wording.format(subject=subject, count=count) for subject, count in self.findings.items()]
+        return [
+            wording.format(subject=subject, count=count, percent=percentage(count, total_records, 2))
+            for subject, count in self.findings.items()
+        ]
 
 
 def counted_check(name: str, counted: Tally) -> Check:
@@ -106,7 +108,7 @@ class QualityReport:
                 check.name: {
                     "status": check.status,
                     "issueCount": check.issue_count,
-                    "issues": check.issues,
+                    "issues": check.issues(self.total_records),
                     "findings": check.findings,
                     "examples": list(check.examples),
                 }

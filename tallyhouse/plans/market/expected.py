@@ -118,7 +118,7 @@ def _capped_if_needed(name: str) -> str:
     return f"if((SELECT needed FROM capping), {sql.three_sigma_cap(name, 'split')}, {name}::DOUBLE)"
 
 
-FINAL_BARS = f"""
+REPAIR_STEPS = f"""
     WITH split AS MATERIALIZED (
         SELECT * EXCLUDE ({", ".join(SIGNED)})
                  REPLACE (greatest(high_price, low_price) AS high_price, least(high_price, low_price) AS low_price,
@@ -126,12 +126,36 @@ FINAL_BARS = f"""
                {sql.each(SIGNED, _sign_columns)}
         FROM ({TRANSFORMED_BARS})),
     capping AS MATERIALIZED (
-        SELECT status = 'FAIL' AS needed FROM ({BAR_QUALITY}) WHERE check_name = 'Statistical Outliers')
+        SELECT status = 'FAIL' AS needed FROM ({BAR_QUALITY}) WHERE check_name = 'Statistical Outliers')"""
+
+FINAL_BARS = f"""
+    {REPAIR_STEPS}
     SELECT * REPLACE (make_date(year, month, day) AS trading_date)
     FROM (SELECT {sql.replacing((*VALUES, "intraday_range", *SPLIT_VALUES), _capped_if_needed)} FROM split)
     WHERE year IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY symbol, year, month, day ORDER BY line_no) = 1"""
 
+
+def _fix(fix: str, name: str, condition: str, rows: str = "bars", statistics: str = "NULL, NULL") -> str:
+    return f"SELECT '{fix}', '{name}', count(*) FILTER ({condition}), {statistics} FROM {rows}"
+
+
+def _cap_fix(name: str) -> str:
+    return _fix("cap", name, f"{name} <> {_capped_if_needed(name)}", "split", f"avg({name}), stddev_samp({name})")
+
+
+REPAIR_LOG = f"""
+    {REPAIR_STEPS}, bars AS MATERIALIZED ({TRANSFORMED_BARS})
+    SELECT 'drop_duplicate' AS fix, 'trading_date' AS column_name,
+           count(*) - count(DISTINCT (symbol, year, month, day)) AS row_count, NULL AS mean, NULL AS stddev
+    FROM bars WHERE year IS NOT NULL
+    UNION ALL {_fix("drop_invalid", "trading_date", "year IS NULL")}
+    UNION ALL {_fix("swap", "high_price", "high_price < low_price")}
+    UNION ALL {_fix("clamp", "close_price", "close_price <> list_sort([low_price, close_price, high_price])[2]")}
+    UNION ALL {sql.stacked(SIGNED, lambda name: _fix("split_positive", name, f"{name} >= 0"))}
+    UNION ALL {sql.stacked(SIGNED, lambda name: _fix("split_negative", name, f"{name} < 0"))}
+    UNION ALL {sql.stacked((*VALUES, "intraday_range", *SPLIT_VALUES), _cap_fix)}"""
+
 PRICE_HISTORY = f"""
     SELECT * EXCLUDE (line_no)
     FROM (SELECT line_no, symbol, {DAY} AS trading_date,
@@ -158,6 +182,34 @@ CLOSE_RETURNS = f"""
            close_price / nullif(previous_close, 0) - 1 AS daily_return
     FROM ({PRICE_HISTORY})"""
 
+POSITIVE_CLOSES = f"""
+    SELECT symbol, trading_date, close_price, close_price / lag(close_price) OVER by_date AS growth,
+           max(close_price) OVER by_date AS peak, row_number() OVER by_date AS bar_no
+    FROM ({PRICE_HISTORY}) WHERE close_price > 0 WINDOW by_date AS (PARTITION BY symbol ORDER BY trading_date)"""
+
+SYMBOL_RISKS = f"""
+    SELECT symbol, count(*) AS bar_count, avg(growth - 1) AS mean_return,
+           stddev_samp(growth - 1) * sqrt(252) AS volatility, -quantile_cont(growth - 1, 0.05) AS value_at_risk,
+           max(1 - close_price / peak) AS max_drawdown
+    FROM ({POSITIVE_CLOSES}) GROUP BY symbol"""
+
+TREND_BACKTEST = f"""
+    WITH signals AS (
+        SELECT *, if(bar_no >= 20, avg(close_price) OVER (by_date ROWS 19 PRECEDING), NULL) AS short_average,
+               if(bar_no >= 50, avg(close_price) OVER (by_date ROWS 49 PRECEDING), NULL) AS long_average,
+               (short_average > long_average * (1 + 1e-9)) IS TRUE AS signal
+        FROM ({POSITIVE_CLOSES}) WINDOW by_date AS (PARTITION BY symbol ORDER BY trading_date))
+    SELECT symbol, trading_date, close_price, short_average, long_average, signal,
+           exp(sum(if(is_held, ln(growth), 0)) OVER so_far) AS strategy_value,
+           close_price / first(close_price) OVER so_far AS hold_value
+    FROM (SELECT *, lag(signal) OVER (PARTITION BY symbol ORDER BY trading_date) AS is_held FROM signals)
+    WINDOW so_far AS (PARTITION BY symbol ORDER BY trading_date)"""
+
+SYMBOL_HISTORY = f"""
+    SELECT line_no, symbol, {DAY} AS trading_date, {sql.each(PRICES, lambda name: f"{sql.numeral(name)} AS {name}")},
+           {sql.whole_numeral("volume")} AS volume
+    FROM market_bars WHERE symbol = 'PUGIBA.XN' AND year({DAY}) BETWEEN 2023 AND 2025"""
+
 MONTHLY_INVENTORY = f"""
     SELECT year(dated)::INT AS year, month(dated)::INT AS month, count(*) AS bar_count,
            count(DISTINCT nullif(symbol, '')) AS symbol_count, min(dated) AS start_date, max(dated) AS end_date

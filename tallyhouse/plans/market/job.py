@@ -12,22 +12,31 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.execution import side_by_side, small_frame
 from tallyhouse.operators import checks
 from tallyhouse.operators.checks import QualityReport
-from tallyhouse.operators.counting import Tally
 from tallyhouse.operators.dedupe import drop_repeated_lines, empty_text_as_null
 from tallyhouse.operators.profiling import profile_text
+from tallyhouse.operators.statistics import Bounds
 from tallyhouse.plans import stages
-from tallyhouse.plans.market.quality import CLOSE_OUTSIDE_RANGE, HIGH_BELOW_LOW, check_bars
-from tallyhouse.plans.market.repair import UNDATED, BarRepair, numbers_held_as_text
+from tallyhouse.plans.market import repair
+from tallyhouse.plans.market.quality import check_bars
 from tallyhouse.plans.market.transform import transform_bars
 from tallyhouse.plans.recommendations import steps_for_prices
 from tallyhouse.sources.datasets import parsed_once, read_dataset, write_copies, write_dataset
-from tallyhouse.sources.deliveries import read_lines
+from tallyhouse.sources.deliveries import REJECTED, Delivery, read_lines
 from tallyhouse.sources.storage import Report, read_document, write_document
 
 log = logging.getLogger(__name__)
 
 FINAL_BARS = "final_bars.parquet"
 FINAL_BARS_COPY = "final_bars.json"
+FIX_WORDING = {
+    repair.SWAP: "Swapped high and low in {row_count} bars",
+    repair.CLAMP: "Moved {row_count} closes into the day's range",
+    repair.SPLIT_POSITIVE: "Split off {row_count} values of '{column_name}' that are not negative",
+    repair.SPLIT_NEGATIVE: "Split off {row_count} negative values of '{column_name}'",
+    repair.CAP: "Capped {row_count} values of '{column_name}' to [{0:.2f}, {1:.2f}]",
+    repair.DROP_INVALID: "Removed {row_count} bars without a valid date",
+    repair.DROP_DUPLICATE: "Removed {row_count} repeated bars",
+}
 
 
 def profile_stage(spark: SparkSession, input_path: str, report_path: str, duplicates: bool = True) -> Report:
@@ -72,25 +81,11 @@ def check_stage(spark: SparkSession, input_path: str, report_path: str, zero_is_
         return stages.save_quality(spark, report_path, check_bars(bars, zero_is_missing))
 
 
-def _list_fixes(bars: DataFrame, quality: QualityReport, repair: BarRepair, changes: Tally, kept: int) -> list[str]:
-    broken = quality[checks.BUSINESS_RULES].findings
-    undated = changes.counts[UNDATED]
-    fixes = [f"Converted '{name}' from text to numbers" for name in numbers_held_as_text(bars)]
-    if HIGH_BELOW_LOW in broken:
-        fixes.append(f"Swapped high and low in {broken[HIGH_BELOW_LOW]} bars")
-    if CLOSE_OUTSIDE_RANGE in broken:
-        fixes.append("Moved closes into the day's range")
-    fixes += [f"Split '{name}' into its sign, gains and losses" for name in repair.signed]
-    fixes += [
-        f"Capped {changes.counts[name]} values of '{name}' to [{lower:.2f}, {upper:.2f}]"
-        for name, (lower, upper) in repair.bounds.items()
-        if changes.counts[name]
-    ]
-    if undated:
-        fixes.append(f"Removed {undated} bars without a valid date")
-    if repeats := changes.rows - undated - kept:
-        fixes.append(f"Removed {repeats} repeated bars")
-    return fixes
+def _list_fixes(bars: DataFrame, bounds: dict[str, Bounds], fix_log: list[repair.Fix]) -> list[str]:
+    converted = [f"Converted '{name}' from text to numbers" for name in repair.numbers_held_as_text(bars)]
+    applied = (fix for fix in fix_log if fix.row_count)
+    worded = [FIX_WORDING[fix.fix].format(*bounds.get(fix.column_name, ()), **fix._asdict()) for fix in applied]
+    return converted + worded
 
 
 def repair_stage(spark: SparkSession, report_path: str, input_path: str, output_folder: str) -> Report:
@@ -98,10 +93,11 @@ def repair_stage(spark: SparkSession, report_path: str, input_path: str, output_
     quality = stages.load_quality(spark, report_path)
     targets = [f"{output_folder}/{FINAL_BARS}", f"{output_folder}/{FINAL_BARS_COPY}"]
     with parsed_once(read_lines(spark, input_path), input_path) as bars:
-        repair = BarRepair.plan(bars, cap_outliers=quality[checks.OUTLIERS].failed)
-        written, changes = side_by_side(spark, lambda: write_copies(repair.final_bars(), targets), repair.count_changes)
-    fixes = _list_fixes(bars, quality, repair, changes, written["rows"])
-    return stages.save_fixes(spark, output_folder, quality, fixes, written["rows"], changes.rows - written["rows"])
+        plan = repair.BarRepair.plan(bars, cap_outliers=quality[checks.OUTLIERS].failed)
+        written, changes = side_by_side(spark, lambda: write_copies(plan.final_bars(), targets), plan.count_changes)
+    kept, fix_log = written["rows"], plan.log_of(changes, written["rows"])
+    fixes, entries = _list_fixes(bars, plan.bounds, fix_log), [fix._asdict() for fix in fix_log]
+    return stages.save_fixes(spark, output_folder, quality, fixes, kept, changes.rows - kept, fixLog=entries)
 
 
 def rescore_stage(spark: SparkSession, report_path: str, final_folder: str) -> Report:
@@ -117,13 +113,15 @@ def rescore_stage(spark: SparkSession, report_path: str, final_folder: str) -> R
 
 
 def run_market_job(
-    spark: SparkSession, input_path: str, output_folder: str, stop_after: str | None = None
+    spark: SparkSession, input_path: str, output_folder: str, stop_after: str | None = None, multi_line: bool = False
 ) -> dict[str, Report]:
     """Take a raw price file through all stages, resuming after the last one that an earlier run finished.
 
-    The file is parsed once, into Parquet, which is also what the stages hand to each other.
+    The file is parsed once, into Parquet, which is also what the stages hand to each other. Lines that are no
+    record are counted and set aside.
     """
     landed = f"{output_folder}/0_landed/bars.parquet"
+    rejected = f"{output_folder}/0_landed/{REJECTED}"
     profile = f"{output_folder}/1_profile/{stages.PROFILE_REPORT}"
     distinct = f"{output_folder}/2_dedupe/bars.parquet"
     masked = f"{output_folder}/3_mask/bars.parquet"
@@ -131,7 +129,7 @@ def run_market_job(
     quality = f"{output_folder}/5_check/{stages.QUALITY_REPORT}"
     final = f"{output_folder}/6_repair"
     in_order = {
-        "land": lambda: write_dataset(read_lines(spark, input_path), landed),
+        "land": lambda: Delivery.open(spark, input_path, multi_line).land(landed, rejected),
         "profile": partial(profile_stage, spark, landed, profile),
         "dedupe": partial(dedupe_stage, spark, profile, landed, distinct),
         "mask": partial(mask_stage, spark, profile, distinct, masked),

@@ -71,13 +71,13 @@ def check_bars(bars: DataFrame, zero_is_missing: bool = True) -> QualityReport:
     """
     roles, rules = Roles.of(bars), price_rules(bars)
     key = key_columns(bars) or data_columns(bars)
-    counted, keys, commonest, examples = side_by_side(
+    counted, keys, commonest = side_by_side(
         bars.sparkSession,
         lambda: _count_issues(bars, rules),
         lambda: tally_with_duplicates(bars.select(*map(column, key)), {}),
         lambda: commonest_values(bars, names_containing(data_columns(bars), CATEGORY_KEYWORDS)),
-        lambda: _first_violations(bars, rules),
     )
+    examples = _first_violations(bars, rules) if counted.counts[ANY_RULE] else ()
     missing = {
         name: counted.counts["null", name] + (counted.counts.get(("zero", name), 0) if zero_is_missing else 0)
         for name in data_columns(bars)

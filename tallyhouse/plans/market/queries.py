@@ -1,12 +1,14 @@
 """The market jobs on a data folder. Those that write files do so in a new run folder and return what they wrote."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.execution import small_frame
 from tallyhouse.plans import stages
-from tallyhouse.plans.market import corrections, history, job, quotes
+from tallyhouse.plans.market import corrections, history, job, performance, quotes
 from tallyhouse.sources.datasets import read_dataset
-from tallyhouse.sources.storage import new_run_folder
+from tallyhouse.sources.storage import Report, new_run_folder
 from tallyhouse.sources.tables import load_table, table_path
 
 BARS = "market_bars"
@@ -72,16 +74,27 @@ def market_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.load_quality(spark, report).to_frame(spark)
 
 
-def market_final_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final bars: the transformed ones after the repairs that their quality report calls for."""
-    folder = new_run_folder(spark, "market-repair")
+def _repair_into(folder: str, spark: SparkSession, data_dir: str) -> Report:
     report = f"{folder}/{stages.QUALITY_REPORT}"
     transformed = job.write_transformed_bars(load_table(spark, data_dir, BARS), folder)
     job.check_stage(spark, transformed, report)
-    job.repair_stage(spark, report, transformed, folder)
+    return job.repair_stage(spark, report, transformed, folder)
+
+
+def market_final_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final bars: the transformed ones after the repairs that their quality report calls for."""
+    folder = new_run_folder(spark, "market-repair")
+    _repair_into(folder, spark, data_dir)
     return read_dataset(spark, f"{folder}/{job.FINAL_BARS}")
 
 
+def market_repair_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bars each fix of the repair met, with the statistics behind each cap."""
+    fixes = _repair_into(new_run_folder(spark, "market-repair"), spark, data_dir)["fixLog"]
+    schema = "fix string, column_name string, row_count bigint, mean double, stddev double"
+    return small_frame(spark, (list(fix.values()) for fix in fixes), schema)
+
+
 def market_history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price history after the fetched daily quotes have been merged into it."""
     folder = new_run_folder(spark, "price-history")
@@ -96,6 +109,19 @@ def market_partitioned_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.monthly_inventory(read_dataset(spark, path))
 
 
+def market_symbol_history(
+    spark: SparkSession,
+    data_dir: str,
+    symbol: str = "PUGIBA.XN",
+    start: date = date(2023, 1, 1),
+    end: date = date(2025, 12, 31),
+) -> DataFrame:
+    """One symbol's typed bars for a range of days, read from the price file once it is stored by month."""
+    path = f"{new_run_folder(spark, 'market-store')}/bars.parquet"
+    history.store_by_month(spark, table_path(data_dir, BARS), path)
+    return history.symbol_history(spark, path, symbol, start, end)
+
+
 def market_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw bar that breaks a type, date or price rule."""
     return corrections.rule_violations(load_table(spark, data_dir, BARS))
@@ -113,6 +139,16 @@ def market_close_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.close_returns(load_table(spark, data_dir, BARS))
 
 
+def market_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's volatility, value at risk and deepest drawdown over its whole history."""
+    return performance.risk_summary(load_table(spark, data_dir, BARS))
+
+
+def market_trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a moving-average trend rule would have made of each symbol, day by day, next to buying and holding."""
+    return performance.trend_backtest(load_table(spark, data_dir, BARS))
+
+
 def market_watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much price history each traded symbol has."""
     return history.watchlist_coverage(load_table(spark, data_dir, "watchlist"), load_table(spark, data_dir, BARS))

@@ -1,6 +1,7 @@
 """Repairing transformed bars: consistent ranges, no negative numbers, capped outliers, one dated bar per key."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,13 @@ from tallyhouse.operators.cleaning import as_doubles, as_numbers_or_zero
 from tallyhouse.operators.counting import Tally, tally
 from tallyhouse.operators.dedupe import first_line_per_key
 from tallyhouse.operators.outliers import cap_columns, outlier_conditions, sigma_bounds
-from tallyhouse.operators.statistics import Bounds, summarize
+from tallyhouse.operators.statistics import Bounds, Summary, summarize
 from tallyhouse.plans.market.roles import Roles, day_in, key_columns
 from tallyhouse.plans.market.transform import DATE_PARTS, DERIVED_MEASURES, SIGNED_MEASURES
 
 SIGN_FLAG = "is_positive_"
-UNDATED = ("rows", "undated")
+SWAP, CLAMP, SPLIT_POSITIVE, SPLIT_NEGATIVE = "swap", "clamp", "split_positive", "split_negative"
+CAP, DROP_INVALID, DROP_DUPLICATE = "cap", "drop_invalid", "drop_duplicate"
 
 
 def numbers_held_as_text(bars: DataFrame) -> list[str]:
@@ -67,28 +69,62 @@ def one_dated_bar_per_key(bars: DataFrame) -> DataFrame:
     return first_line_per_key(bars, key_columns(bars))
 
 
+class Fix(NamedTuple):
+    """How many rows a kind of fix met in a column. A cap also gives the statistics that its bounds rest on."""
+
+    fix: str
+    column_name: str | None
+    row_count: int
+    mean: float | None = None
+    stddev: float | None = None
+
+
 @dataclass(frozen=True)
 class BarRepair:
-    """A repair whose statistics have been measured: bars that await the split of ``signed`` and caps at ``bounds``."""
+    """A repair whose statistics have been measured: typed bars that await the split of ``signed`` and the caps."""
 
     bars: DataFrame
     signed: list[str]
+    summaries: dict[str, Summary]
     bounds: dict[str, Bounds]
 
     @classmethod
     def plan(cls, bars: DataFrame, cap_outliers: bool) -> "BarRepair":
-        straight = as_doubles(straighten_ranges(convert_text_numbers(bars)), Roles.of(bars).measures)
-        signed = signed_columns(straight)
-        split = split_by_sign(straight, signed)
+        typed = as_doubles(convert_text_numbers(bars), Roles.of(bars).measures)
+        signed = signed_columns(typed)
+        split = split_by_sign(straighten_ranges(typed), signed)
         amounts = [name for name in numeric_columns(split) if name not in DATE_PARTS and not name.startswith(SIGN_FLAG)]
-        return cls(straight, signed, sigma_bounds(summarize(split, amounts), sample=True) if cap_outliers else {})
+        summaries = summarize(split, amounts)
+        return cls(typed, signed, summaries, sigma_bounds(summaries, sample=True) if cap_outliers else {})
 
     def final_bars(self) -> DataFrame:
-        """The repaired bars. The bounds rest on all bars, but only those that stay need to be split and capped."""
-        return cap_columns(split_by_sign(one_dated_bar_per_key(self.bars), self.signed), self.bounds)
+        """The repaired bars. The bounds rest on all bars, but only those that stay need to be changed."""
+        kept = straighten_ranges(one_dated_bar_per_key(self.bars))
+        return cap_columns(split_by_sign(kept, self.signed), self.bounds)
 
     def count_changes(self) -> Tally:
-        """The values capped in each column, and under ``UNDATED`` the bars dropped for their date."""
-        date = Roles.of(self.bars).date
-        undated = day_in(self.bars, date).isNull() if date else F.lit(False)
-        return tally(split_by_sign(self.bars, self.signed), {UNDATED: undated, **outlier_conditions(self.bounds)})
+        """The rows that each fix meets, by fix and column, apart from the removed repeats."""
+        roles, before = Roles.of(self.bars), {}
+        if roles.high and roles.low:
+            high, low = column(roles.high), column(roles.low)
+            before[SWAP, roles.high] = high < low
+            if roles.close:
+                straight_range = clamp(low, None, high), clamp(high, low, None)
+                before[CLAMP, roles.close] = ~column(roles.close).between(*straight_range)
+        for name in self.signed:
+            before |= {(SPLIT_POSITIVE, name): column(name) >= 0, (SPLIT_NEGATIVE, name): column(name) < 0}
+        marked = self.bars.withColumn("_met", F.array(*before.values()))
+        conditions = {key: F.col("_met")[no] for no, key in enumerate(before)}
+        outside = outlier_conditions(self.bounds)
+        conditions |= {(CAP, name): outside.get(name, F.lit(False)) for name in self.summaries}
+        if roles.date:
+            conditions[DROP_INVALID, roles.date] = day_in(self.bars, roles.date).isNull()
+        return tally(split_by_sign(straighten_ranges(marked), self.signed), conditions)
+
+    def log_of(self, changes: Tally, kept: int) -> list[Fix]:
+        """Every fix, in the order of the repair, given the counted ``changes`` and the number of bars ``kept``."""
+        date, fixes = Roles.of(self.bars).date, []
+        for (fix, name), count in changes.counts.items():
+            statistics = (self.summaries[name].mean, self.summaries[name].sample_stddev) if fix == CAP else ()
+            fixes.append(Fix(fix, name, count, *statistics))
+        return [*fixes, Fix(DROP_DUPLICATE, date, changes.rows - changes.counts.get((DROP_INVALID, date), 0) - kept)]

@@ -57,7 +57,13 @@ def load_quality(spark: SparkSession, report_path: str) -> QualityReport:
 
 
 def save_fixes(
-    spark: SparkSession, folder: str, quality: QualityReport, fixes: Sequence[str], rows: int, rows_removed: int = 0
+    spark: SparkSession,
+    folder: str,
+    quality: QualityReport,
+    fixes: Sequence[str],
+    rows: int,
+    rows_removed: int = 0,
+    **details: object,
 ) -> Report:
     report = {
         "timestamp": _now(),
@@ -66,6 +72,7 @@ def save_fixes(
         "recordsRemoved": rows_removed,
         "fixesApplied": len(fixes),
         "fixes": list(fixes),
+        **details,
         "status": "COMPLETED",
     }
     write_document(spark, f"{folder}/{PROCESSING_REPORT}", report)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.market import corrections, expected, history, job, quotes
 from tallyhouse.plans.market.repair import one_dated_bar_per_key
-from tallyhouse.plans.market.transform import transform_bars
+from tallyhouse.plans.market.transform import common_layout, transform_bars
 from tallyhouse.sources.datasets import read_dataset, write_dataset
 from tallyhouse.sources.tables import load_table, table_path
 from tests.support.compare import assert_matches_sql
@@ -43,11 +43,31 @@ def test_a_vendors_file_goes_through_all_stages(spark, price_file, tmp_path):
     assert reports["dedupe"] == {"originalRows": 6, "removedRows": 1, "finalRows": 5}
     assert reports["check"]["checks"]["Business Rules"]["examples"][0].startswith("Line 3: high below low")
     fixes = json.loads((tmp_path / "out/6_repair/processing_report.json").read_text())
-    assert fixes["recordsRemoved"] == 2
+    assert fixes["recordsRemoved"] == 2 and "Split off 2 negative values of 'price_change'" in fixes["fixes"]
+    assert "Column 'Open': 1 missing values (20.0%)" in reports["check"]["checks"]["Completeness"]["issues"]
     assert (fixes["originalQualityScore"], fixes["finalQualityScore"]) == ("57.1%", "100.0%")
     assert {line.status_after for line in job.job_outcome(spark, reports).collect()} == {"PASS"}
 
 
+def test_a_stray_quote_costs_only_its_own_line(spark, tmp_path):
+    lines = [f"A,2024-01-02,{no}" for no in range(1000)]
+    lines[10] = 'A,"2024-01-02,10'
+    (tmp_path / "prices.csv").write_text("\n".join(["symbol,date,close", *lines]))
+    landed = job.run_market_job(spark, f"{tmp_path}/prices.csv", f"{tmp_path}/out", stop_after="land")["land"]
+    assert (landed["rows"], landed["rejectedLines"]) == (999, 1)
+    assert read_dataset(spark, f"{tmp_path}/out/0_landed/rejected.parquet").first().line == lines[10]
+
+
+def test_different_layouts_give_the_same_columns(frame):
+    schema = "line_no bigint, Date string, Open string, High string, Low string, Close string, Volume string"
+    full = frame(schema, [(1, "2024-1-2", "10", "12.5", "9", "11", "2000000")])
+    minimal = frame("line_no bigint, ticker string, date string, close string", [(2, "A", "2024-02-30", "5")])
+    assert tuples(common_layout(full).unionByName(common_layout(minimal))) == [
+        (1, None, date(2024, 1, 2), 3.5, 1.0, "MEDIUM"),
+        (2, "A", None, None, None, None),
+    ]
+
+
 def test_a_stopped_job_resumes_and_a_new_delivery_starts_over(spark, awkward_dir, tmp_path):
     bars, source, output = load_table(spark, awkward_dir, "market_bars"), f"{tmp_path}/prices.csv", f"{tmp_path}/out"
     write_dataset(bars.limit(5), source)

@@ -17,9 +17,19 @@ EXPECTED = {
     queries.market_date_repair: expected.BARS_WITH_STANDARD_DATES,
     queries.market_close_returns: expected.CLOSE_RETURNS,
     queries.market_watchlist_coverage: expected.WATCHLIST_COVERAGE,
+    queries.market_symbol_history: expected.SYMBOL_HISTORY,
+    queries.market_risk_summary: expected.SYMBOL_RISKS,
+    queries.market_trend_backtest: expected.TREND_BACKTEST,
 }
 
 
 @pytest.mark.parametrize("query", EXPECTED)
 def test_query_matches_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), EXPECTED[query], data_dir)
+
+
+def test_the_repair_log_matches_its_sql(spark, data_dir):
+    """Where huge values cancel, a mean is exact only at the scale of its spread, so it is compared at that scale."""
+    fixes = queries.market_repair_log(spark, data_dir)
+    statement = f"SELECT * REPLACE (mean + stddev AS mean) FROM ({expected.REPAIR_LOG})"
+    assert_matches_sql(fixes.withColumn("mean", fixes["mean"] + fixes["stddev"]), statement, data_dir)
