@@ -6,7 +6,7 @@ per segment and broadcast back. All other keys keep their plain window, and the
 
 In every function, ``order`` must tell the rows of a key apart, and null is a key like any other. ``guide`` is
 a frame with the same key and order columns that is cheaper to read than ``rows``, such as the table before a
-join; it is only used to place the cuts.
+join. It places the cuts, and if there are any, the costlier ``rows`` are computed once into the shared folder.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType, DataType
 from tallyhouse.functions.columns import LINE_NO, column
 from tallyhouse.functions.numbers import holds, or_zero
 from tallyhouse.operators import hot_keys
+from tallyhouse.sources.storage import checkpointed
 
 SEGMENT = "_segment"
 CARRIED = "_carried"
@@ -86,6 +87,8 @@ def _along(
         whole_key = Window.partitionBy(*key_columns).orderBy(*order_columns)
         return rows.withColumns({name: measure.result(whole_key, F.lit(None)) for name, measure in measures.items()})
 
+    if guide is not None:
+        rows = checkpointed(rows)
     address = F.struct(*key_columns, SEGMENT)
     across = Window.partitionBy(*key_columns).orderBy(SEGMENT)
     within = Window.partitionBy(*key_columns, SEGMENT).orderBy(*order_columns)
@@ -121,6 +124,26 @@ def with_previous(
     return _along(rows, {name: _Measure(F.lag(last_value).over, previous)}, keys, order, guide)
 
 
+def with_latest_known(
+    rows: DataFrame, values: Mapping[str, Column], keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Add, under its name, each value's last non-null one among the key's rows up to and including this one."""
+
+    def latest_known(value: Column) -> _Measure:
+        in_segment = F.max_by(value, F.when(value.isNotNull(), F.struct(*map(column, order))))
+
+        def carry(window: WindowSpec) -> Column:
+            return F.last(in_segment, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+        def result(window: WindowSpec, carried: Column) -> Column:
+            so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            return F.coalesce(F.last(value, ignorenulls=True).over(so_far), carried)
+
+        return _Measure(carry, result)
+
+    return _along(rows, {name: latest_known(value) for name, value in values.items()}, keys, order, None)
+
+
 def _earlier_total(per_segment: Column) -> Callable[[WindowSpec], Column]:
     return lambda window: F.sum(per_segment).over(window.rowsBetween(Window.unboundedPreceding, -1))
 

@@ -223,3 +223,15 @@ EXECUTION_QUALITY = f"""
 VOLUME_BY_SYMBOL = f"""
     SELECT symbol, count(*) AS order_count, coalesce(sum(volume), 0)::BIGINT AS total_volume
     FROM ({DISTINCT_ORDERS}) WHERE symbol IS NOT NULL GROUP BY symbol"""
+
+ROUND_TRIPS = f"""
+    WITH trades AS (
+        SELECT *, {sql.valid_time("execution_time")} AS moment, moment::DATE AS day FROM ({DISTINCT_ORDERS})
+        WHERE trader_id <> '' AND symbol <> '' AND side IN ('BUY', 'SELL') AND order_status IN ('FILLED', 'PARTIAL')
+          AND executed_quantity > 0)
+    SELECT trade.line_no, trader_id, symbol, trade.side, opener.line_no AS opener_line_no,
+           date_diff('second', opener.moment, trade.moment) AS gap_seconds,
+           least(trade.executed_quantity, opener.executed_quantity) AS matched_quantity
+    FROM trades trade JOIN trades opener USING (trader_id, symbol, day)
+    WHERE opener.side <> trade.side AND (opener.moment, opener.line_no) < (trade.moment, trade.line_no)
+    QUALIFY row_number() OVER (PARTITION BY trade.line_no ORDER BY opener.moment DESC, opener.line_no DESC) = 1"""

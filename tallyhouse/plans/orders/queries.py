@@ -10,7 +10,7 @@ from tallyhouse.operators.dedupe import repeated_keys
 from tallyhouse.operators.histograms import histograms
 from tallyhouse.operators.profiling import profile_roughly, profile_typed
 from tallyhouse.plans import recommendations, stages
-from tallyhouse.plans.orders import capping, job, trading
+from tallyhouse.plans.orders import capping, job, surveillance, trading
 from tallyhouse.plans.orders.repair import rescore_repair
 from tallyhouse.plans.orders.rules import CATEGORIES, MEASURES
 from tallyhouse.plans.orders.transform import clean_orders
@@ -133,6 +133,11 @@ def trade_execution_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, path)
 
 
+def trade_round_trip_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades by which a trader reverses their own trade in a symbol on the same day."""
+    return surveillance.round_trips(load_table(spark, data_dir, ORDERS))
+
+
 def trade_volume_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traded volume of each symbol."""
     return trading.volume_by_symbol(load_table(spark, data_dir, ORDERS))

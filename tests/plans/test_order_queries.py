@@ -19,6 +19,7 @@ EXPECTED = {
     queries.trade_key_duplicates: expected.REPEATED_KEYS,
     queries.trade_execution_quality: expected.EXECUTION_QUALITY,
     queries.trade_volume_by_symbol: expected.VOLUME_BY_SYMBOL,
+    queries.trade_round_trip_screen: expected.ROUND_TRIPS,
 }
 
 
