@@ -4,6 +4,7 @@ A share is a copy and not a view, so what a policy hides is absent from the file
 """
 
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -63,12 +64,18 @@ def _is_share(spark: SparkSession, table: str) -> bool:
 
 
 def publish(rows: DataFrame, target: str, policy: SharePolicy) -> DataFrame:
-    """Store what ``policy`` allows of ``rows`` as the table ``target``, in place of an earlier share; return it."""
+    """Store what ``policy`` allows of ``rows`` as the table ``target``, in place of an earlier share; return it.
+
+    The new share is written under another name first, so a run that fails leaves the earlier one as it was.
+    """
     spark = rows.sparkSession
     create_schema_of(spark, target)
     if spark.catalog.tableExists(identifier(target)) and not _is_share(spark, target):
         raise ValueError(f"{target} exists and is not a published share, so it is not replaced")
-    policy.apply(rows).write.option(SHARE_MARK, "true").saveAsTable(identifier(target), "parquet", "overwrite")
+    staged = identifier(f"{target}_{uuid.uuid4().hex[:12]}")
+    policy.apply(rows).write.option(SHARE_MARK, "true").saveAsTable(staged, "parquet")
+    spark.sql(f"DROP TABLE IF EXISTS {identifier(target)}")
+    spark.sql(f"ALTER TABLE {staged} RENAME TO {identifier(target)}")
     return spark.table(identifier(target))
 
 

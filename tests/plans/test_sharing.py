@@ -30,6 +30,14 @@ def test_each_publication_replaces_the_last_and_leaves_the_source(spark, source,
     assert tuples(spark.table(source)) == ROWS
 
 
+def test_a_publication_that_fails_leaves_the_earlier_share(spark, source, schema_name):
+    sharing.share_table(spark, source, f"{schema_name}.shared")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        sharing.share_table(spark, source, f"{schema_name}.shared", row_filter="1 / no > 0")
+    assert tuples(spark.table(f"{schema_name}.shared")) == ROWS
+    assert len(spark.catalog.listTables(schema_name)) == 2
+
+
 def test_a_hidden_column_is_absent_from_the_files(spark, source, schema_name):
     sharing.share_table(spark, source, f"{schema_name}.shared", columns=["no", "email"], hidden=["EMAIL", "ssn"])
     assert spark.read.parquet(*spark.table(f"{schema_name}.shared").inputFiles()).columns == ["no"]
