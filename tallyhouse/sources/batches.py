@@ -1,29 +1,37 @@
-"""Parquet folders that grow by numbered batches and stay right when a batch is written twice.
+"""Parquet folders that change by numbered batches and stay right when a batch is written twice.
 
-Batch n lies in ``batch=n``. It counts once its receipt is there, which is written last, and from then on it is
-never touched. A writer that was stopped halfway simply writes the batch again. There is one writer,
-which takes the batches in order.
+Batches are numbered from 0 without gaps, and there is one writer, which takes them in order. A batch counts once its
+receipt is there, which is written last. A writer that was stopped halfway simply takes the batch again. No step of a
+writer lists or reads what grows with the number of earlier batches.
 """
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import Totals, small_frame
-from tallyhouse.sources.storage import Report, find_document, list_names, write_document
+from tallyhouse.execution import Totals, cached, small_frame
+from tallyhouse.sources.storage import Report, exists, find_document, write_document
 
 BATCH = "batch"
+PART = "part"
 RECEIPT = "_receipt.json"
 
 
-class BatchLog:
-    """An append-only folder of batches with the columns of ``schema``."""
+def read_folders(spark: SparkSession, schema: str, base: str, names: Sequence[str]) -> DataFrame:
+    """The rows of some partitions of a Parquet folder, without a look at the others."""
+    if not names:
+        return small_frame(spark, [], schema)
+    return spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/{name}" for name in names))
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+
+class Receipts:
+    """One small document for each finished batch, in the folder ``batch=n``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.schema = schema
 
     def _path(self, batch_no: int) -> str:
         return f"{self.folder}/{BATCH}={batch_no}"
@@ -31,28 +39,38 @@ class BatchLog:
     def receipt(self, batch_no: int) -> Report | None:
         return find_document(self.spark, f"{self._path(batch_no)}/{RECEIPT}")
 
-    def finished(self) -> list[int]:
-        """The numbers of the finished batches, oldest first. Only the newest batch can lack its receipt."""
-        names = list_names(self.spark, self.folder)
-        numbers = sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{BATCH}="))
-        return numbers if numbers and self.receipt(numbers[-1]) else numbers[:-1]
+    def sign(self, batch_no: int, **contents: object) -> Report:
+        receipt = {BATCH: batch_no, **contents}
+        write_document(self.spark, f"{self._path(batch_no)}/{RECEIPT}", receipt)
+        return receipt
+
+    def finished(self) -> range:
+        """The numbers of the finished batches, found by doubling and bisection."""
+        beyond = 1
+        while self.receipt(beyond - 1):
+            beyond *= 2
+        return range(bisect_left(range(beyond - 1), True, beyond // 2, key=lambda no: self.receipt(no) is None))
+
+
+class BatchLog(Receipts):
+    """An append-only folder of batches with the columns of ``schema``."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        super().__init__(spark, folder)
+        self.schema = schema
 
     def append(self, batch_no: int, rows: DataFrame, **totals: Column) -> Report:
         """Write a batch unless it is already finished; return its receipt, which holds the rows' ``totals``."""
-        receipt = self.receipt(batch_no)
-        if receipt is None:
-            written = Totals(rows, {"rows": F.count("*"), **totals})
-            written.rows.write.parquet(self._path(batch_no), mode="overwrite")
-            receipt = {BATCH: batch_no, **written.values()}
-            write_document(self.spark, f"{self._path(batch_no)}/{RECEIPT}", receipt)
-        return receipt
+        if receipt := self.receipt(batch_no):
+            return receipt
+        written = Totals(rows, {"rows": F.count("*"), **totals})
+        written.rows.write.parquet(self._path(batch_no), mode="overwrite")
+        return self.sign(batch_no, **written.values())
 
     def read_batches(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of some batches, each with its ``batch`` number."""
-        schema = f"{self.schema}, {BATCH} bigint"
-        if not numbers:
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*map(self._path, numbers))
+        names = [f"{BATCH}={batch_no}" for batch_no in numbers]
+        return read_folders(self.spark, f"{self.schema}, {BATCH} bigint", self.folder, names)
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
@@ -60,49 +78,56 @@ class BatchLog:
 
 
 class KeyedTable:
-    """A table with one row per key that takes upserts.
+    """A partitioned Parquet folder, ``rows``, that has one row per key and takes upserts.
 
-    ``merge`` reduces the stored rows of each key, which it gets with their ``batch`` number, to the one that
-    counts. An upsert writes only the changed rows, so its cost does not grow with the table. Every
-    ``snapshot_every``-th upsert writes the whole merged table instead, and readers need nothing older than the
-    last such snapshot; those folders may be left to a retention rule.
+    ``part`` computes a row's partition, an integer of bounded range, from its key; keys that change together should
+    share it. ``merge`` reduces the rows of each key, newer ones having a higher ``batch``, to the one that counts.
+    An upsert reads and replaces only the partitions that it touches. It stages them first, so that it can be
+    finished after a stop without merging anything twice.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str,
-        merge: Callable[[DataFrame], DataFrame],
-        snapshot_every: int = 20,
+        self, spark: SparkSession, folder: str, schema: str, part: Column, merge: Callable[[DataFrame], DataFrame]
     ):
-        self.schema = schema
-        self.merge = merge
-        self._log = BatchLog(spark, folder, schema)
-        self._snapshot_every = snapshot_every
-
-    def _current_batches(self) -> list[int]:
-        """The last snapshot and the batches since."""
-        finished = self._log.finished()
-        snapshot = self._log.receipt(finished[-1])["snapshot"] if finished else 0
-        return [batch_no for batch_no in finished if batch_no >= snapshot]
+        self.spark, self.schema, self.part, self.merge = spark, schema, part.cast("int"), merge
+        self._rows, self._staging, self._stored_schema = f"{folder}/rows", f"{folder}/staging", f"{schema}, {PART} int"
+        self._staged, self._applied = Receipts(spark, f"{folder}/staged"), Receipts(spark, f"{folder}/applied")
 
     def next_batch_no(self) -> int:
         """The number for a new upsert; 0 as long as the table has none."""
-        return max(self._log.finished(), default=-1) + 1
+        return len(self._staged.finished())
+
+    def _merged_parts(self, changes: DataFrame) -> DataFrame:
+        touched = (f"{PART}={part}" for (part,) in changes.select(self.part).distinct().collect())
+        present = [name for name in touched if exists(self.spark, f"{self._rows}/{name}")]
+        stored = read_folders(self.spark, self._stored_schema, self._rows, present).drop(PART)
+        both = stored.withColumn(BATCH, F.lit(0)).unionByName(changes.withColumn(BATCH, F.lit(1)))
+        return self.merge(both).drop(BATCH)
+
+    def _replace_parts(self, rows: DataFrame) -> None:
+        writer = rows.withColumn(PART, self.part).hint("rebalance", PART).write.partitionBy(PART)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._rows, mode="overwrite")
+
+    def _apply_if_pending(self, batch_no: int) -> None:
+        if batch_no > 0 and not self._applied.receipt(batch_no):
+            self._replace_parts(self.spark.read.schema(self.schema).parquet(self._staging))
+            self._applied.sign(batch_no)
 
     def upsert(self, batch_no: int, changes: DataFrame) -> None:
         """Merge in ``changes``, which have one row per key. Repeating a batch number changes nothing."""
-        current = self._current_batches()
-        if len(current) < self._snapshot_every:
-            self._log.append(batch_no, changes, snapshot=F.lit(min(current, default=batch_no)))
-        else:
-            stored = self._log.read_batches(current)
-            merged = self.merge(changes.withColumn(BATCH, F.lit(batch_no)).unionByName(stored))
-            self._log.append(batch_no, merged.drop(BATCH), snapshot=F.lit(batch_no))
+        if not self._staged.receipt(batch_no):
+            self._apply_if_pending(batch_no - 1)
+            if batch_no == 0:
+                # There is nothing to merge with yet, so writing this twice does no harm.
+                self._replace_parts(changes)
+            else:
+                with cached(changes):
+                    self._merged_parts(changes).write.parquet(self._staging, mode="overwrite")
+            self._staged.sign(batch_no)
+        self._apply_if_pending(batch_no)
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        current = self._current_batches()
-        stored = self._log.read_batches(current)
-        return (self.merge(stored) if len(current) > 1 else stored).drop(BATCH)
+        """The current row of every key, by a plain scan."""
+        if not exists(self.spark, self._rows):
+            return small_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self._stored_schema).parquet(self._rows).drop(PART)

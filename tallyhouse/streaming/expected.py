@@ -1,5 +1,7 @@
 """What the streams must have written at their end, as DuckDB SQL. It shares no code with the Spark jobs."""
 
+from collections.abc import Callable
+
 from tallyhouse import sql_text as sql
 from tallyhouse.plans.banking.expected import LINE_AMOUNT
 from tallyhouse.plans.orders.expected import OFF_MARKET, OVER_EXECUTED
@@ -16,18 +18,22 @@ def _number(field: str) -> str:
     return f"if({is_number}, {value}, NULL) AS {field}"
 
 
-ACCEPTED_ORDERS = f"""
-    SELECT message_no, received_at, message ->> 'order_id' AS order_id, message ->> 'symbol' AS symbol,
-           message ->> 'timestamp' AS order_timestamp, message ->> 'order_type' AS order_type,
-           message ->> 'side' AS side, {_whole_number("quantity", "INT")}, {_number("order_price")},
-           {_number("execution_price")}, {_whole_number("executed_quantity", "INT")},
-           message ->> 'order_status' AS order_status, message ->> 'exchange' AS exchange_code,
-           message ->> 'order_time' AS order_time, message ->> 'execution_time' AS execution_time,
-           message ->> 'trader_id' AS trader_id, {_whole_number("volume", "BIGINT")}
-    FROM (SELECT DISTINCT message_no, received_at, if(json_valid(payload), payload, NULL) AS message
-          FROM order_messages)
-    WHERE json_type(message, '$.order_id') = 'VARCHAR' AND json_type(message, '$.symbol') = 'VARCHAR'
-      AND order_id <> '' AND symbol <> ''"""
+def _accepted_orders(whole_number: Callable[[str, str], str]) -> str:
+    return f"""
+        SELECT message_no, received_at, message ->> 'order_id' AS order_id, message ->> 'symbol' AS symbol,
+               message ->> 'timestamp' AS order_timestamp, message ->> 'order_type' AS order_type,
+               message ->> 'side' AS side, {whole_number("quantity", "INT")}, {_number("order_price")},
+               {_number("execution_price")}, {whole_number("executed_quantity", "INT")},
+               message ->> 'order_status' AS order_status, message ->> 'exchange' AS exchange_code,
+               message ->> 'order_time' AS order_time, message ->> 'execution_time' AS execution_time,
+               message ->> 'trader_id' AS trader_id, {whole_number("volume", "BIGINT")}
+        FROM (SELECT DISTINCT message_no, received_at, if(json_valid(payload), payload, NULL) AS message
+              FROM order_messages)
+        WHERE json_type(message, '$.order_id') = 'VARCHAR' AND json_type(message, '$.symbol') = 'VARCHAR'
+          AND order_id <> '' AND symbol <> ''"""
+
+
+ACCEPTED_ORDERS = _accepted_orders(_whole_number)
 
 CHECKED_ORDERS = f"""
     SELECT message_no, {sql.half_mask("order_id")} AS order_id, symbol, {sql.half_mask("side")} AS side,
@@ -36,7 +42,7 @@ CHECKED_ORDERS = f"""
            (order_status NOT IN ('FILLED', 'PARTIAL', 'CANCELLED', 'PENDING')
             OR order_type NOT IN ('LIMIT', 'MARKET', 'STOP')) IS TRUE AS bad_code,
            ({OVER_EXECUTED}) IS TRUE AS over_executed, ({OFF_MARKET}) IS TRUE AS off_market
-    FROM ({ACCEPTED_ORDERS})"""
+    FROM ({_accepted_orders(lambda field, _: _number(field))})"""
 
 ORDER_STATES = f"""
     SELECT symbol, order_id, message_no AS last_message_no, count(*) OVER same_order AS message_count, order_status,

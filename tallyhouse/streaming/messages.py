@@ -1,19 +1,13 @@
-"""Decoding the order topic's JSON messages, and letting each message through only once."""
-
-from bisect import bisect_left
+"""Decoding the order topic's JSON messages."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType, VariantType
 
-from tallyhouse.execution import cached
 from tallyhouse.functions.numbers import finite, holds
-from tallyhouse.sources.batches import BatchLog
-from tallyhouse.sources.storage import Report
+from tallyhouse.plans.orders.rules import MEASURES
 from tallyhouse.sources.tables import ORDER_FIELDS, SOURCE_NAMES
 
-MESSAGE_NO = "message_no"
-BELOW_ALL_NUMBERS = -(2**63)
 PAYLOAD_NAMES = SOURCE_NAMES["trade_orders"]
 KEY_FIELDS = ("order_id", "symbol")
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -48,40 +42,20 @@ def _field_value(field: StructField) -> Column:
     return finite(value) if isinstance(field.dataType, DoubleType) else value
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, any_number: bool = False) -> DataFrame:
     """Add the order's fields and whether the message is ``accepted``: one JSON object with an order id and a symbol.
 
-    A field that is absent or does not fit its type is null, and does not affect the others.
+    A field that is absent or does not fit its type is null, and does not affect the others. With ``any_number``,
+    the integer fields are doubles, so that checks also see a fractional or oversized quantity.
     """
     fields = StructType.fromDDL(ORDER_FIELDS)
+    if any_number:
+        fields = StructType([StructField(f.name, DoubleType()) if f.name in MEASURES else f for f in fields])
     # Exploding the one-element array keeps the optimizer from copying the parser into each use of its result.
     parsed = messages.withColumn("_order", F.explode_outer(_parse_payload(fields)))
     decoded = parsed.withColumns({field.name: _field_value(field) for field in fields}).drop("_order")
     return decoded.withColumn("accepted", holds((F.col("order_id") != "") & (F.col("symbol") != "")))
 
 
-def accepted_orders(messages: DataFrame) -> DataFrame:
-    return decode_messages(messages).where("accepted")
-
-
-def log_first_deliveries(log: BatchLog, batch_no: int, rows: DataFrame, **totals: Column) -> Report:
-    """Append one row for each ``message_no`` that no earlier batch had; return the batch's receipt.
-
-    A second delivery may come any time later, which rules out a watermark, and the state of ``dropDuplicates``
-    would grow for ever. The log itself is the memory instead. Each receipt notes the highest number so far, so
-    only the batches that a late message can be in are read.
-    """
-    earlier = log.finished()
-    if batch_no in earlier:
-        return log.receipt(batch_no)
-    distinct = rows.select(*StructType.fromDDL(log.schema).names).distinct()
-    highest = log.receipt(earlier[-1])["highest"] if earlier else BELOW_ALL_NUMBERS
-    totals["highest"] = F.greatest(F.max(MESSAGE_NO), F.lit(highest))
-    if not earlier:
-        return log.append(batch_no, distinct, **totals)
-
-    with cached(distinct):
-        lowest = distinct.agg(F.coalesce(F.min(MESSAGE_NO), F.lit(highest))).first()[0]
-        overlapping = earlier[bisect_left(earlier, lowest, key=lambda no: log.receipt(no)["highest"]) :]
-        seen = log.read_batches(overlapping).where(F.col(MESSAGE_NO) >= lowest).select(MESSAGE_NO)
-        return log.append(batch_no, distinct.join(seen, MESSAGE_NO, "left_anti"), **totals)
+def accepted_orders(messages: DataFrame, any_number: bool = False) -> DataFrame:
+    return decode_messages(messages, any_number).where("accepted")

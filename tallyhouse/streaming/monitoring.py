@@ -11,6 +11,7 @@ from tallyhouse.plans.banking.statements import is_reportable
 from tallyhouse.sources.batches import BATCH, KeyedTable
 from tallyhouse.streaming.files import run_stream
 
+ACCOUNT_PARTS = 64
 ALERT_TYPES = {
     "line_no": "bigint",
     "location_id": "bigint",
@@ -38,7 +39,8 @@ def large_transaction_records(spark: SparkSession, folder: str) -> KeyedTable:
     schema = """
         account_no string, large_count bigint, large_total double, largest_amount double, first_date date,
         last_date date"""
-    return KeyedTable(spark, f"{folder}/accounts", schema, partial(latest_per_key, keys=["account_no"], order=BATCH))
+    newest = partial(latest_per_key, keys=["account_no"], order=BATCH)
+    return KeyedTable(spark, f"{folder}/accounts", schema, F.pmod(F.xxhash64("account_no"), ACCOUNT_PARTS), newest)
 
 
 def watch_large_transactions(lines: DataFrame, output_folder: str, every: str | None = None) -> None:
@@ -64,7 +66,6 @@ def watch_large_transactions(lines: DataFrame, output_folder: str, every: str |
         if batch_no < records.next_batch_no():
             # The stream's state only advances when its batch is computed, even if the output is already stored.
             changed.write.format("noop").mode("append").save()
-        else:
-            records.upsert(batch_no, changed)
+        records.upsert(batch_no, changed)
 
     run_stream(running.writeStream.outputMode("update").foreachBatch(record), output_folder, every)

@@ -1,7 +1,8 @@
 """Jobs on the live order topic.
 
-``messages`` is any stream with ``message_no``, ``received_at`` and ``payload``. Every job logs each message
-once, however often and however late it is delivered, and writes its batches so that a replay changes nothing.
+``messages`` is any stream with ``message_no``, ``received_at`` and ``payload``, and with ``topic_partition`` if
+the numbers count per partition. Every job logs each message once, however often and however late it is delivered,
+and writes its batches so that a replay changes nothing.
 With ``every`` it keeps running at that interval; without, it works off what has arrived and ends.
 """
 
@@ -12,6 +13,7 @@ from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.execution import cached
 from tallyhouse.functions.numbers import holds, or_zero
@@ -21,21 +23,18 @@ from tallyhouse.operators.pii import mask_columns
 from tallyhouse.plans.orders import rules
 from tallyhouse.sources.batches import BatchLog, KeyedTable
 from tallyhouse.sources.tables import ORDER_FIELDS
-from tallyhouse.streaming.files import run_stream
-from tallyhouse.streaming.messages import MESSAGE_NO, accepted_orders, decode_messages, log_first_deliveries
+from tallyhouse.streaming.messages import accepted_orders, decode_messages
+from tallyhouse.streaming.repeats import MESSAGE_NO, MessageBatch, each_batch, identity_of
 
 log = logging.getLogger(__name__)
 
 MASKED_FIELDS = ("order_id", "side", "trader_id")
 VIOLATIONS = ("bad_value", "bad_code", "over_executed", "off_market")
 STATE_FIELDS = "order_status string, quantity int, executed_quantity int, execution_price double"
+NEIGHBOURING_DIGITS, STATE_PARTS = 4, 4096
 MINUTE_COUNTS = ("message_count", "filled_count", "total_volume")
 
 
-def _each_batch(messages: DataFrame, folder: str, every: str | None, handle: Callable[[DataFrame, int], None]) -> None:
-    run_stream(messages.writeStream.foreachBatch(handle), folder, every)
-
-
 def landed_orders(spark: SparkSession, folder: str) -> BatchLog:
     return BatchLog(spark, f"{folder}/orders", f"message_no bigint, received_at timestamp_ntz, {ORDER_FIELDS}")
 
@@ -49,13 +48,14 @@ def consume_orders(messages: DataFrame, output_folder: str, every: str | None =
     orders = landed_orders(messages.sparkSession, output_folder)
     rejects = rejected_messages(messages.sparkSession, output_folder)
 
-    def land(batch: DataFrame, batch_no: int) -> None:
+    def land(batch: MessageBatch) -> None:
         is_rejected = ~F.col("accepted")
-        with cached(decode_messages(batch).withColumn("payload", F.when(is_rejected, F.col("payload")))) as decoded:
-            log_first_deliveries(orders, batch_no, decoded.where("accepted"))
-            log_first_deliveries(rejects, batch_no, decoded.where(is_rejected))
+        decoded = decode_messages(batch.messages).withColumn("payload", F.when(is_rejected, F.col("payload")))
+        with cached(decoded):
+            batch.log(orders, decoded.where("accepted"))
+            batch.log(rejects, decoded.where(is_rejected))
 
-    _each_batch(messages, output_folder, every, land)
+    each_batch(messages, output_folder, every, land)
 
 
 def mask_and_check(orders: DataFrame) -> DataFrame:
@@ -83,25 +83,25 @@ def check_live_orders(messages: DataFrame, output_folder: str, every: str | None
     """Mask, enrich and check each order as it arrives. A batch's receipt counts its violations."""
     checked = checked_orders(messages.sparkSession, output_folder)
 
-    def check(batch: DataFrame, batch_no: int) -> None:
+    def check(batch: MessageBatch) -> None:
         counts = {name: F.count_if(name) for name in VIOLATIONS}
-        receipt = log_first_deliveries(checked, batch_no, mask_and_check(accepted_orders(batch)), **counts)
+        receipt = batch.log(checked, mask_and_check(accepted_orders(batch.messages, any_number=True)), **counts)
         log.info("Checked: %s", receipt)
 
-    _each_batch(messages, output_folder, every, check)
+    each_batch(messages, output_folder, every, check)
 
 
 def _maintain(
     messages: DataFrame, folder: str, every: str | None, table: KeyedTable, to_changes: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Journal the change that each new message makes, then merge each batch's changes into the table."""
-    journal = BatchLog(messages.sparkSession, f"{folder}/journal", f"{MESSAGE_NO} bigint, {table.schema}")
+    """Merge the changes that each batch's new messages make into the table."""
 
-    def upsert(batch: DataFrame, batch_no: int) -> None:
-        log_first_deliveries(journal, batch_no, to_changes(accepted_orders(batch)))
-        table.upsert(batch_no, table.merge(journal.read_batches([batch_no])))
+    def upsert(batch: MessageBatch) -> None:
+        needed = [*identity_of(messages), *StructType.fromDDL(table.schema).names]
+        changes = batch.first_deliveries(to_changes(accepted_orders(batch.messages)).select(*needed))
+        table.upsert(batch.number, table.merge(changes))
 
-    _each_batch(messages, folder, every, upsert)
+    each_batch(messages, folder, every, upsert)
 
 
 def _merge_states(states: DataFrame) -> DataFrame:
@@ -116,7 +116,9 @@ def _merge_states(states: DataFrame) -> DataFrame:
 
 def order_states(spark: SparkSession, folder: str) -> KeyedTable:
     schema = f"symbol string, order_id string, last_message_no bigint, message_count bigint, {STATE_FIELDS}"
-    return KeyedTable(spark, f"{folder}/states", schema, _merge_states)
+    # Order ids count up, so the orders that are still changing share all but their last digits.
+    neighbourhood = F.left("order_id", F.length("order_id") - NEIGHBOURING_DIGITS)
+    return KeyedTable(spark, f"{folder}/states", schema, F.pmod(F.xxhash64(neighbourhood), STATE_PARTS), _merge_states)
 
 
 def track_order_states(messages: DataFrame, output_folder: str, every: str | None = None) -> None:
@@ -134,7 +136,8 @@ def _add_up_minutes(minutes: DataFrame) -> DataFrame:
 
 def _minute_counts(spark: SparkSession, folder: str) -> KeyedTable:
     schema = "symbol string, minute_start timestamp_ntz, message_count bigint, filled_count bigint, total_volume bigint"
-    return KeyedTable(spark, f"{folder}/minutes", schema, _add_up_minutes)
+    day = F.unix_date(F.col("minute_start").cast("date"))
+    return KeyedTable(spark, f"{folder}/minutes", schema, day, _add_up_minutes)
 
 
 def track_minute_stats(messages: DataFrame, output_folder: str, every: str | None = None) -> None:
@@ -144,7 +147,7 @@ def track_minute_stats(messages: DataFrame, output_folder: str, every: str | Non
         placed = parse_time(F.col("order_timestamp"))
         counts = (F.lit(1), holds(F.col("order_status") == "FILLED"), or_zero(F.col("volume")))
         return orders.where(placed.isNotNull()).select(
-            MESSAGE_NO,
+            *identity_of(orders),
             "symbol",
             F.timestamp_add("SECOND", -F.second(placed), placed).alias("minute_start"),
             *(count.cast("bigint").alias(name) for name, count in zip(MINUTE_COUNTS, counts)),
@@ -170,8 +173,9 @@ def score_pending_orders(messages: DataFrame, model_folder: str, output_folder:
     scorer = PriceScorer.load(messages.sparkSession, model_folder)
     predictions = live_predictions(messages.sparkSession, output_folder)
 
-    def score(batch: DataFrame, batch_no: int) -> None:
-        pending = accepted_orders(batch).where(F.col("order_status") == "PENDING")
-        log_first_deliveries(predictions, batch_no, scorer.score(pending, MESSAGE_NO, "order_id", "symbol"))
+    def score(batch: MessageBatch) -> None:
+        pending = accepted_orders(batch.messages).where(F.col("order_status") == "PENDING")
+        partition = set(identity_of(messages)) - {MESSAGE_NO}
+        batch.log(predictions, scorer.score(pending, MESSAGE_NO, *partition, "order_id", "symbol"))
 
-    _each_batch(messages, output_folder, every, score)
+    each_batch(messages, output_folder, every, score)

@@ -1,7 +1,8 @@
+import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.batches import BatchLog, KeyedTable
-from tests.support.frames import tuples
+from tallyhouse.sources.batches import BatchLog, KeyedTable, Receipts
+from tests.support.frames import plan_of, tuples
 
 SCHEMA = "key string, amount bigint"
 
@@ -18,14 +19,53 @@ def test_a_batch_counts_once_it_is_finished_and_is_never_rewritten(spark, frame,
     assert tuples(log.read()) == [("a", 1), ("b", 2)]
 
 
-def test_upserts_add_up_across_snapshots_replays_and_empty_batches(spark, frame, tmp_path):
+@pytest.mark.parametrize("count", [0, 1, 2, 3, 64, 1000])
+def test_the_finished_batches_are_found_with_few_looks(spark, tmp_path, monkeypatch, count):
+    looks = []
+    monkeypatch.setattr(Receipts, "receipt", lambda _, batch_no: looks.append(batch_no) or batch_no < count or None)
+    assert Receipts(spark, str(tmp_path)).finished() == range(count)
+    assert len(looks) <= 2 * count.bit_length() + 1
+
+
+@pytest.fixture
+def table(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
 
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, add_up, snapshot_every=2)
+    return KeyedTable(spark, str(tmp_path), SCHEMA, F.coalesce(F.ascii("key"), F.lit(0)), add_up)
+
+
+def test_upserts_add_up_across_replays_and_empty_batches(frame, table):
+    assert tuples(table.read()) == []
     for batch_no, changes in enumerate([[("a", 1), (None, 1)], [], [("a", 2)], [("b", 4)], [(None, 8)], [("a", 16)]]):
         assert table.next_batch_no() == batch_no
         table.upsert(batch_no, frame(SCHEMA, changes))
         table.upsert(batch_no, frame(SCHEMA, changes))
     assert tuples(table.read()) == [(None, 9), ("a", 19), ("b", 4)]
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=4", "batch=5"}
+    assert "Exchange" not in plan_of(table.read())
+
+
+def test_an_upsert_neither_reads_nor_rewrites_other_partitions(frame, table, tmp_path):
+    table.upsert(0, frame(SCHEMA, [("a", 1), ("b", 1)]))
+    (other,) = (tmp_path / "rows/part=98").glob("part-*")
+    intact = other.read_bytes()
+    other.write_text("corrupted for the test")
+    table.upsert(1, frame(SCHEMA, [("a", 2)]))
+    other.write_bytes(intact)
+    assert tuples(table.read()) == [("a", 3), ("b", 1)] and len(table.read().inputFiles()) == 2
+
+
+@pytest.mark.parametrize("step", ["staged", "applied"])
+def test_an_upsert_that_was_stopped_counts_once(frame, table, monkeypatch, step):
+    def sign_or_crash(receipts, batch_no, sign=Receipts.sign):
+        if receipts.folder.endswith(step):
+            raise OSError("Crash, made up for the test")
+        return sign(receipts, batch_no)
+
+    table.upsert(0, frame(SCHEMA, [("a", 1)]))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Receipts, "sign", sign_or_crash)
+        table.upsert(1, frame(SCHEMA, [("a", 2)]))
+    for batch_no in range(table.next_batch_no(), 3):
+        table.upsert(batch_no, frame(SCHEMA, [("a", 2**batch_no)]))
+    assert tuples(table.read()) == [("a", 7)]

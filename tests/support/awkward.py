@@ -37,8 +37,9 @@ VALUES_OF_TYPE = {
 ORDER = {"order_id": "X1", "symbol": "A", "timestamp": "2026-02-18 09:00:59", "order_status": "PENDING", "volume": 7}
 ODD_FIELDS = [{"order_id": 5}, {"symbol": ""}, {"symbol": None}, {"symbol": ["A"]}, {"Quantity": 3}]
 ODD_FIELDS += [{"order_id": value} for value in ("5", "true", True, "{}", {}, -1.5)]
-ODD_FIELDS += [{"quantity": value} for value in ("12", 1.5, 2**31, True, [1], {"a": 1})]
+ODD_FIELDS += [{"quantity": value} for value in ("12", 1.5, -1.5, 2**31, True, [1], {"a": 1})]
 ODD_FIELDS += [{"order_price": value} for value in (10, "NaN", "1.5", -1e-3)]
+ODD_FIELDS += [{"quantity": 10, "executed_quantity": 3_000_000_000}]
 ODD_FIELDS += [{"volume": 2**63}, {"side": " \U0001d518 "}, {"timestamp": "2026-02-18 9:00:00"}]
 PAYLOADS = [json.dumps({**fields, **ORDER} | fields) for fields in ODD_FIELDS]
 PAYLOADS += [shape % json.dumps(ORDER) for shape in (" %s\n", "[%s]", "%s tail", "%s,{}", "%s]", "%s{}")]
@@ -78,6 +79,7 @@ HOT_KEYS = {
     "accounts": "customer_id",
     "ledger_entries": "account_id",
     "bank_transactions": "account_no",
+    "reviewed_transactions": "account_no",
     "audit_findings": "location_id",
 }
 REDELIVERED = ("order_messages", "ledger_entries", "loan_applications")
