@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.models import attribution, classifiers, segments, training, trials
+from tallyhouse.models import attribution, classifiers, dormancy, segments, training, trials, tuning
 from tallyhouse.models import queries as model_queries
 from tallyhouse.plans.banking import audits, customers, ledger, loans, statements
 from tallyhouse.plans.banking import queries as banking_queries
@@ -15,10 +15,10 @@ from tallyhouse.plans.market import queries as market_queries
 from tallyhouse.plans.orders import capping, trading
 from tallyhouse.plans.orders import job as order_job
 from tallyhouse.plans.orders import queries as order_queries
-from tallyhouse.plans.warehouse import inventory, registration, sharing
+from tallyhouse.plans.warehouse import intake, inventory, registration, sharing
 from tallyhouse.plans.warehouse import queries as warehouse_queries
 from tallyhouse.sources import catalog, datasets, deliveries
-from tallyhouse.streaming import ingest, monitoring
+from tallyhouse.streaming import ingest, monitoring, topic
 from tallyhouse.streaming import orders as live_orders
 from tallyhouse.streaming import queries as stream_queries
 
@@ -52,6 +52,7 @@ JOBS: dict[str, dict[str, Callable]] = {
         "refresh-history": history.refresh_history,
         "store": history.store_by_month,
         "read-store": history.read_stored_bars,
+        "symbol-history": history.symbol_history,
     },
     "orders": {
         "run": order_job.run_order_job,
@@ -76,21 +77,26 @@ JOBS: dict[str, dict[str, Callable]] = {
         "archive-audits": audits.archive_findings,
     },
     "warehouse": {
+        "intake": intake.take_in,
         "register": registration.register_and_verify,
         "drop": catalog.drop_table,
         "ingest": ingest.ingest_new_files,
         "browse": catalog.browse_catalog,
         "inventory": inventory.schema_inventory,
+        "topic-offsets": topic.stored_offsets,
         "share": sharing.share_table,
     },
     "model": {
         "train": training.run_price_model_job,
-        "tune": training.tune_forest,
+        "tune": tuning.tune_forest,
+        "tune-winner": tuning.tune_winner,
         "try": trials.try_saved_models,
         "explain": attribution.explain_saved_model,
         "score": training.score_unpriced_orders,
         "loans": classifiers.model_loan_approval,
         "audits": classifiers.model_audit_risk,
+        "fraud": classifiers.model_fraud,
+        "dormancy": dormancy.model_dormancy,
         "segments": segments.segment_customers,
     },
     STREAMS: {
@@ -99,6 +105,7 @@ JOBS: dict[str, dict[str, Callable]] = {
         "states": live_orders.track_order_states,
         "minutes": live_orders.track_minute_stats,
         "score": live_orders.score_pending_orders,
+        "load-topic": topic.load_topic_files,
         "audit-alerts": monitoring.raise_audit_alerts,
         "aml-watch": monitoring.watch_large_transactions,
     },
@@ -112,6 +119,7 @@ PARAMETER_HELP = {
     "report_path": "the JSON profile report or, from the check stage on, the quality report",
     "model_folder": "folder for the models and all that they need",
     "stop_after": "the last stage to run: land, profile, dedupe, mask, etl, check or repair",
+    "multi_line": "quoted CSV cells may hold line breaks; each file is then read by one task",
     "every": "keep running, with a batch at this interval, such as '10 seconds'",
     "row_filter": "an SQL condition, which may use columns that are not published",
     "column_numbers": "columns by their position from 1, such as '1,4,5', or 'all'",
@@ -126,6 +134,7 @@ FEED_OF_PARAMETER = {
     "entries": "ledger_entries",
     "customers": "kyc_customers",
     "lines": "bank_transactions",
+    "reviewed": "reviewed_transactions",
     "applications": "loan_applications",
     "findings": "audit_findings",
 }

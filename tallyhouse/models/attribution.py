@@ -5,17 +5,17 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import LINE_NO
 from tallyhouse.models import shapley
 from tallyhouse.models.features import TEST, FeatureSet
 from tallyhouse.models.price import FOREST, TREE_MODELS, VALUES, PriceModel
-from tallyhouse.models.regressors import PREDICTED, members_of
+from tallyhouse.models.regressors import PREDICTED
 from tallyhouse.models.shapley import Condition, Leaf
 
-# The only Python that runs in tasks travels with them, so executors need not have this package installed.
+# The Python that runs in tasks travels with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(shapley)
 
 
@@ -36,16 +36,13 @@ def read_leaves(spark: SparkSession, model: PriceModel, model_folder: str) -> li
     """The leaves of a saved tree model, from its table of nodes. The model's settings bound their number."""
     if model.name not in TREE_MODELS:
         raise ValueError(f"Only tree models can be explained, not {model.name!r}")
-    weighted_trees = []
-    for member in members_of(model.regressor):
-        trees = [{} for _ in member.treeWeights]
-        saved_nodes = spark.read.parquet(f"{PriceModel.path_in(model_folder, model.name)}/stages/*{member.uid}/data")
-        for row in saved_nodes.collect():
-            trees[row.treeID][row.nodeData.id] = row.nodeData
-        weighted_trees += zip(trees, member.treeWeights)
+    weights = model.fitted.treeWeights
+    trees = [{} for _ in weights]
+    for row in spark.read.parquet(f"{PriceModel.path_in(model_folder, model.name)}/stages/*/data").collect():
+        trees[row.treeID][row.nodeData.id] = row.nodeData
     # A forest averages its trees, and boosting adds them up.
-    scale = 1 / len(weighted_trees) if model.name == FOREST else 1
-    return [leaf for nodes, weight in weighted_trees for leaf in _leaves_below(nodes, 0, {}, weight * scale)]
+    scale = 1 / len(trees) if model.name == FOREST else 1
+    return [leaf for nodes, weight in zip(trees, weights) for leaf in _leaves_below(nodes, 0, {}, weight * scale)]
 
 
 def explain_predictions(model: PriceModel, model_folder: str, rows: DataFrame) -> DataFrame:
@@ -84,9 +81,11 @@ def explain_saved_model(spark: SparkSession, model_folder: str, model_name: str
 
 
 def attribution_summary(attributions: DataFrame) -> DataFrame:
-    """How much each feature moves the predictions on average, and the range of its contributions."""
-    return attributions.groupBy("model", "feature").agg(
+    """The features ranked by how much they move the predictions on average, ties by name, with each one's range."""
+    features = attributions.groupBy("model", "feature").agg(
         F.avg(F.abs("contribution")).alias("mean_abs_contribution"),
         F.min("contribution").alias("min_contribution"),
         F.max("contribution").alias("max_contribution"),
     )
+    by_effect = Window.partitionBy("model").orderBy(F.desc("mean_abs_contribution"), "feature")
+    return features.withColumn("rank", F.row_number().over(by_effect))

@@ -1,4 +1,4 @@
-"""Logistic models of loan approval and audit risk. The saved pipelines apply to raw rows as they are."""
+"""Logistic models of loan approval, audit risk and fraud. The saved pipelines fill and encode their own inputs."""
 
 import logging
 from collections.abc import Sequence
@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import LINE_NO, data_columns
 from tallyhouse.models import SEED
 from tallyhouse.models.features import SPLIT, TEST, TRAIN
+from tallyhouse.models.fraud import SIGNALS, fraud_scores, party_shares
+from tallyhouse.operators.sequences import with_running_totals
 from tallyhouse.operators.statistics import summarize
 from tallyhouse.plans.banking import loans
-from tallyhouse.sources.datasets import store, write_dataset
-from tallyhouse.sources.storage import Report, write_document
+from tallyhouse.sources.datasets import read_dataset, store, write_dataset
+from tallyhouse.sources.storage import Report, checkpointed, write_document
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +36,7 @@ MODEL_CARD = "model_card.json"
 LOAN_LABELS = (*loans.APPLICANT_LABELS, "credit_history")
 # The raw findings only: the risk columns are computed from them and would give the rating away.
 AUDIT_NUMBERS = ("sector_score", "para_a", "para_b", "numbers", "money_value", "district_loss", "loss_history")
+FRAUD_NUMBERS = (*SIGNALS, "fraud_score", "party_share", "party_lines")
 
 
 def _with_split(rows: DataFrame, label: Column, identity: Sequence[str]) -> DataFrame:
@@ -63,19 +66,36 @@ def _fit(train: DataFrame, numbers: Sequence[str], labels: Sequence[str], penalt
     return Pipeline(stages=steps).fit(train)
 
 
+def fit_and_apply(
+    train: DataFrame, rows: DataFrame, numbers: Sequence[str], labels: Sequence[str], penalty: float, folder: str
+) -> DataFrame:
+    """Fit a model of ``label`` on ``train``, save it in ``folder``, and give ``rows`` their ``probability``."""
+    _fit(train, numbers, labels, penalty).write().overwrite().save(f"{folder}/{MODEL}")
+    # A freshly fitted model holds on to its session, which cannot be sent to executors; the saved copy does not.
+    scored = PipelineModel.load(f"{folder}/{MODEL}").transform(rows)
+    return scored.withColumn("probability", vector_to_array(F.col("class_probabilities"))[1])
+
+
+def area_under_roc(scores: DataFrame, label: str) -> float | None:
+    """The chance that a row labelled 1 has a higher ``probability`` than one labelled 0; ties count half."""
+    ones, zeros = F.col("ones"), F.col("zeros")
+    levels = scores.groupBy("probability").agg(F.sum(label).alias("ones"), F.sum(1.0 - F.col(label)).alias("zeros"))
+    levels = with_running_totals(checkpointed(levels), {"zeros_so_far": zeros}, [], ["probability"])
+    wins = F.sum(ones * (F.col("zeros_so_far") - zeros / 2))
+    return levels.agg(F.try_divide(wins, F.sum(ones) * F.sum(zeros))).first()[0]
+
+
 def _train_and_score(
     rows: DataFrame, key: str, numbers: Sequence[str], labels: Sequence[str], penalty: float, folder: str
 ) -> Report:
-    _fit(rows.where(F.col(SPLIT) == TRAIN), numbers, labels, penalty).write().overwrite().save(f"{folder}/{MODEL}")
-    # A freshly fitted model holds on to its session, which cannot be sent to executors; the saved copy does not.
-    model = PipelineModel.load(f"{folder}/{MODEL}")
-    probability = vector_to_array(F.col("class_probabilities"))[1]
-    scores = model.transform(rows).select(
-        key, "label", SPLIT, probability.alias("probability"), (probability >= 0.5).cast("int").alias("predicted")
+    scores = fit_and_apply(rows.where(F.col(SPLIT) == TRAIN), rows, numbers, labels, penalty, folder).select(
+        key, "label", SPLIT, "probability", (F.col("probability") >= 0.5).cast("int").alias("predicted")
     )
     is_right = F.when(F.col(SPLIT) == TEST, (F.col("predicted") == F.col("label")).cast("int"))
     totals = {"testRows": F.count(is_right), "testAccuracy": F.avg(is_right)}
     report = write_dataset(scores, f"{folder}/{SCORES}", totals=totals)
+    tested = read_dataset(rows.sparkSession, f"{folder}/{SCORES}").where(F.col(SPLIT) == TEST)
+    report["testAreaUnderRoc"] = area_under_roc(tested, "label")
     write_document(rows.sparkSession, f"{folder}/{MODEL_CARD}", report)
     log.info("Trained a classifier: %s", report)
     return report
@@ -95,3 +115,14 @@ def model_audit_risk(findings: DataFrame, model_folder: str) -> Report:
     rating = F.when(F.col("risk").isin(0, 1), F.col("risk"))
     rows = _with_split(findings, rating, data_columns(findings))
     return _train_and_score(rows, LINE_NO, AUDIT_NUMBERS, (), 0.0, model_folder)
+
+
+def model_fraud(reviewed: DataFrame, model_folder: str) -> Report:
+    """Learn from the fraud desk's verdicts how to weigh the signs of fraud; save the model and a score for every line.
+
+    An account's lines all fall into the same split, so the test lines are those of unseen accounts.
+    """
+    verdicts = party_shares(reviewed).select(LINE_NO, "is_fraud", "party_share", "party_lines")
+    signs = store(fraud_scores(reviewed).join(verdicts, LINE_NO), f"{model_folder}/signs.parquet")
+    rows = _with_split(signs, F.when(F.col("is_fraud").isin(0, 1), F.col("is_fraud")), ["account_no"])
+    return _train_and_score(rows, LINE_NO, FRAUD_NUMBERS, (), 0.0, model_folder)

@@ -77,3 +77,10 @@ BASELINE_ERRORS = f"""
 RESIDUAL_CELLS = f"SELECT 'residual' AS column_name, residual AS x FROM ({BASELINE_RESIDUALS}) WHERE x IS NOT NULL"
 
 RESIDUAL_HISTOGRAM = f"SELECT * EXCLUDE (column_name) FROM ({histograms(RESIDUAL_CELLS, 30)})"
+
+ACCOUNT_OUTCOMES = """
+    SELECT account_id, count(*) FILTER (days_after <= 0) AS prior_entries,
+           (count(*) FILTER (days_after BETWEEN 1 AND 90) = 0)::INT AS went_quiet
+    FROM (SELECT DISTINCT entry_id, account_id, posted_timestamp::DATE - DATE '2025-11-22' AS days_after
+          FROM ledger_entries)
+    SEMI JOIN accounts USING (account_id) GROUP BY account_id HAVING prior_entries > 0"""

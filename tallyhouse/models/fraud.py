@@ -1,6 +1,6 @@
 """Scoring statement lines by how unusual they are for their own account.
 
-No line is labelled as fraud, so nothing is trained. Four signals each measure surprise, roughly as the negative
+The score needs no labels, and nothing is trained. Four signals each measure surprise, roughly as the negative
 log of how likely such a line is for the account, and their sum is squeezed into a score from 0 to 1:
 
 - ``unusual_amount``: the amount is far above the account's other amounts, on a log scale;
@@ -137,3 +137,19 @@ def fraud_scores(lines: DataFrame) -> DataFrame:
         needs_review.alias("needs_review"),
         F.when(needs_review, strongest).alias("main_reason"),
     )
+
+
+def party_shares(lines: DataFrame) -> DataFrame:
+    """Add how often a line's account deals with its party: ``party_lines``, and ``party_share`` of all its lines.
+
+    The party is taken to be the last word of the details, after the channel and apart from reference numbers.
+    """
+    words = F.trim(F.regexp_replace("transaction_details", r"\P{L}+", " "))
+    party = F.xxhash64("account_no", F.substring_index(words, " ", -1))
+    keyed = lines.withColumns({"_account": F.xxhash64("account_no"), "_party": party})
+    parties = checkpointed(keyed.groupBy("_account", "_party").agg(F.count("*").alias("party_lines")))
+    accounts = parties.groupBy("_account").agg(F.sum("party_lines").alias("_lines"))
+    shares = salted_join(parties, accounts, ["_account"], spread_by="_party").select(
+        "_party", "party_lines", (F.col("party_lines") / F.col("_lines")).alias("party_share")
+    )
+    return salted_join(keyed, shares, ["_party"], spread_by=LINE_NO).drop("_account", "_party")

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.execution import small_frame
-from tallyhouse.models import classifiers, features, segments, training, trials
+from tallyhouse.models import classifiers, features, segments, training, trials, tuning
 from tallyhouse.models.attribution import attribution_summary, explain_predictions
+from tallyhouse.models.dormancy import model_dormancy
 from tallyhouse.models.errors import error_summary, symbol_mean_errors
 from tallyhouse.models.features import FEATURES, TEST, TRAIN, VALIDATION
 from tallyhouse.models.fraud import fraud_scores
@@ -61,7 +62,7 @@ def price_model_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_model_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated error of each forest setting."""
-    card = training.tune_forest(load_table(spark, data_dir, ORDERS), new_run_folder(spark, "price-tuning"))
+    card = tuning.tune_forest(load_table(spark, data_dir, ORDERS), new_run_folder(spark, "price-tuning"))
     lines = [
         (point["num_trees"], point["max_depth"], card["trainRows"], point["cv_mse"], place == 0)
         for place, point in enumerate(card["grid"])
@@ -69,6 +70,20 @@ def price_model_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, lines, "num_trees int, max_depth int, train_rows bigint, cv_mse double, is_best boolean")
 
 
+def price_model_tune_winner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-validated error of each setting of the winning kind of model, and the best one's test error."""
+    card = tuning.tune_winner(load_table(spark, data_dir, ORDERS), new_run_folder(spark, "price-tuning"))
+    lines = [
+        (card["bestModel"], point["num_trees"], point["max_depth"], point["learning_rate"], card["trainRows"])
+        + (point["cv_mse"], place == 0, card["test"]["rmse"] if place == 0 else None)
+        for place, point in enumerate(card["grid"])
+    ]
+    schema = """
+        model string, num_trees int, max_depth int, learning_rate double, train_rows bigint, cv_mse double,
+        is_best boolean, test_rmse double"""
+    return small_frame(spark, lines, schema)
+
+
 def price_model_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the best price model worsens when its inputs carry 5% noise."""
     trained = training.train_models(load_table(spark, data_dir, ORDERS), new_run_folder(spark, "price-models"))
@@ -110,7 +125,7 @@ def price_prediction_attribution(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def price_attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each feature moves the best tree model's test predictions: on average, and at most either way."""
+    """The features ranked by how far they move the best tree model's test predictions, with each one's extremes."""
     return attribution_summary(price_prediction_attribution(spark, data_dir))
 
 
@@ -140,6 +155,14 @@ def audit_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, f"{folder}/{classifiers.SCORES}")
 
 
+def account_dormancy_model(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 11, 22)) -> DataFrame:
+    """Every account's estimated chance of having no entry in the 90 days after ``cutoff``, and what happened."""
+    folder = new_run_folder(spark, "dormancy-model")
+    accounts, entries = (load_table(spark, data_dir, name) for name in ("accounts", "ledger_entries"))
+    model_dormancy(accounts, entries, folder, cutoff)
+    return read_dataset(spark, f"{folder}/{classifiers.SCORES}")
+
+
 def kyc_customer_segments(spark: SparkSession, data_dir: str, as_of: date = date(2026, 2, 20)) -> DataFrame:
     """Every customer's segment by income, age on ``as_of``, credit score and balance."""
     folder = new_run_folder(spark, "customer-segments")
@@ -150,3 +173,10 @@ def kyc_customer_segments(spark: SparkSession, data_dir: str, as_of: date = date
 def bank_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bank transaction's score for how unusual it is for its account."""
     return fraud_scores(load_table(spark, data_dir, "bank_transactions"))
+
+
+def bank_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every watched statement line's estimated chance of being fraud, learned from the fraud desk's verdicts."""
+    folder = new_run_folder(spark, "fraud-model")
+    classifiers.model_fraud(load_table(spark, data_dir, "reviewed_transactions"), folder)
+    return read_dataset(spark, f"{folder}/{classifiers.SCORES}")

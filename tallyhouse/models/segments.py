@@ -27,7 +27,6 @@ MEMBERS = "segments.parquet"
 SEGMENT_REPORT = "segments.json"
 
 RESTARTS = 8
-RESTART_ROWS = 200_000
 SETTLED_SHIFT = 0.005
 MAX_STEPS = 200
 
@@ -50,20 +49,15 @@ def assign(points: DataFrame, centres: list[Centre]) -> DataFrame:
     return points.withColumn("_squares", F.array(*squares)).withColumns(found).drop("_squares")
 
 
-def _starting_centres(points: DataFrame, total: int) -> list[Centre]:
-    """The best of several k-means runs, which guards against a poor local optimum.
-
-    These runs only choose where to start, so on a large table they look at a sample.
-    """
-    share = min(1.0, RESTART_ROWS / total)
-    vectors = points.sample(share, SEED).select(array_to_vector(F.array(*INPUTS)).alias("features"))
-    with cached(vectors.repartition(RESTARTS)) as starters:
+def _starting_centres(points: DataFrame) -> list[Centre]:
+    """The best of several k-means runs over all points, which guards against a poor local optimum."""
+    with cached(points.select(array_to_vector(F.array(*INPUTS)).alias("features"))) as vectors:
         # Spark's k-means fails unless its start finds as many distinct points as there are segments.
-        distinct = starters.distinct().take(SEGMENT_COUNT + 1)
+        distinct = vectors.distinct().take(SEGMENT_COUNT + 1)
         if len(distinct) <= SEGMENT_COUNT:
             return [tuple(map(float, point.features)) for point in distinct]
         k_means = partial(KMeans, k=SEGMENT_COUNT, initSteps=SEGMENT_COUNT, tol=SETTLED_SHIFT)
-        runs = (partial(k_means(seed=SEED + no).fit, starters) for no in range(RESTARTS))
+        runs = (partial(k_means(seed=SEED + no).fit, vectors) for no in range(RESTARTS))
         models = side_by_side(points.sparkSession, *runs)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [tuple(map(float, centre)) for centre in best.clusterCenters()]
@@ -83,17 +77,16 @@ def _settle(points: DataFrame, centres: list[Centre]) -> list[Centre]:
         if settled:
             return [centres[segment] for segment in means]
         centres = list(means.values())
-    return centres
+    raise RuntimeError(f"The segments have not settled after {MAX_STEPS} steps")
 
 
 def segment_customers(customers: DataFrame, output_folder: str, as_of: date) -> Report:
     """Write every customer's segment and distance from its centre, and report each segment's size and centre."""
-    points = standard_points(customers, as_of)
-    total = points.count()
-    centres = sorted(_settle(points, _starting_centres(points, total))) if total else [(0.0,) * len(INPUTS)]
-    members = assign(points, centres).select("customer_id", "segment", "distance")
-    counts = {str(segment): F.count_if(F.col("segment") == segment) for segment in range(len(centres))}
-    sizes = write_dataset(members, f"{output_folder}/{MEMBERS}", totals=counts)
+    with cached(standard_points(customers, as_of)) as points:
+        centres = sorted(_settle(points, _starting_centres(points))) if points.count() else [(0.0,) * len(INPUTS)]
+        members = assign(points, centres).select("customer_id", "segment", "distance")
+        counts = {str(segment): F.count_if(F.col("segment") == segment) for segment in range(len(centres))}
+        sizes = write_dataset(members, f"{output_folder}/{MEMBERS}", totals=counts)
     report = {
         "segments": [
             {"segment": segment, "size": sizes[str(segment)], "centre": dict(zip(INPUTS, centre))}

@@ -3,6 +3,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tallyhouse.models import classifiers, queries
+from tallyhouse.models.fraud import fraud_scores
 from tallyhouse.sources.datasets import read_dataset
 from tallyhouse.sources.tables import load_table
 
@@ -50,8 +51,22 @@ def test_audit_risk_is_learned_as_well_as_by_a_plain_logistic_regression(spark,
     assert report["testAccuracy"] >= plain_logistic_accuracy(train, test) - 0.03 > 0.6
 
 
+def test_learned_fraud_scores_beat_the_unlearned_ones_on_unseen_accounts(spark, sample_dir, tmp_path):
+    reviewed = load_table(spark, sample_dir, "reviewed_transactions")
+    report, rows = scored(classifiers.model_fraud, reviewed, tmp_path)
+    assert rows[rows.label.notna()].groupby("account_no").split.nunique().max() == 1
+    tested = read_dataset(spark, f"{tmp_path}/{classifiers.SCORES}").where("split = 'test'").select("line_no", "label")
+    unlearned = fraud_scores(reviewed).withColumnRenamed("fraud_score", "probability").join(tested, "line_no")
+    assert report["testAreaUnderRoc"] > classifiers.area_under_roc(unlearned, "label") > 0.8
+
+
 @pytest.mark.parametrize(
-    "query, feed", [(queries.loan_approval_model, "loan_applications"), (queries.audit_risk_model, "audit_findings")]
+    "query, feed",
+    [
+        (queries.loan_approval_model, "loan_applications"),
+        (queries.audit_risk_model, "audit_findings"),
+        (queries.bank_fraud_model, "reviewed_transactions"),
+    ],
 )
 def test_every_awkward_row_is_scored_once(spark, awkward_dir, query, feed):
     table = load_table(spark, awkward_dir, feed)
@@ -59,4 +74,4 @@ def test_every_awkward_row_is_scored_once(spark, awkward_dir, query, feed):
     assert rows[table.columns[0]].is_unique and rows.probability.between(0, 1).all()
     assert (rows.predicted == (rows.probability >= 0.5)).all()
     assert ((rows.split == "unlabelled") == rows.label.isna()).all()
-    assert rows.groupby(table.drop("line_no").columns).split.nunique().max() == 1
+    assert rows.groupby(table.drop("line_no").columns, dropna=False).split.nunique().max() == 1

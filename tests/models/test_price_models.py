@@ -1,4 +1,5 @@
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -6,9 +7,20 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from tallyhouse.models import attribution, queries, regressors, training, trials
+from tallyhouse.models import attribution, queries, training, trials, tuning
 from tallyhouse.models.features import FEATURES, SYMBOL_CODE, TARGET, TEST, TRAIN, VALIDATION, FeatureSet
-from tallyhouse.models.price import BOOSTED, LINEAR, MODEL_CARD, MODELS, TREE_MODELS, PriceModel, PriceScorer, TrainSet
+from tallyhouse.models.price import (
+    BOOSTED,
+    FOREST,
+    LINEAR,
+    MODEL_CARD,
+    MODELS,
+    TREE_MODELS,
+    ModelInputs,
+    PriceModel,
+    PriceScorer,
+    TrainSet,
+)
 from tallyhouse.sources.datasets import read_dataset, write_dataset
 from tallyhouse.sources.storage import read_document
 from tallyhouse.sources.tables import SCHEMAS, load_table, table_path
@@ -21,12 +33,10 @@ from tests.support.frames import same_rows, tuples
 
 @pytest.fixture(scope="module")
 def folder(spark, sample_dir, tmp_path_factory):
-    """A folder with all models, trained from a CSV extract for want of a table, and on two shares of the rows."""
+    """A folder with all models, trained from a CSV extract for want of a table."""
     folder = str(tmp_path_factory.mktemp("price-models"))
     write_dataset(load_table(spark, sample_dir, "trade_orders"), f"{folder}/orders.csv")
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(regressors, "MIN_SHARE_ROWS", 3000)
-        report = training.run_price_model_job(spark, "no_such.orders", folder, f"{folder}/orders.csv")
+    report = training.run_price_model_job(spark, "no_such.orders", folder, f"{folder}/orders.csv")
     assert (report["source"]["columnCount"], len(report["source"]["sampleRows"])) == (16, 10)
     return folder
 
@@ -90,31 +100,56 @@ def test_the_linear_model_is_the_least_squares_fit(features, models):
 
 
 @pytest.mark.parametrize("name", TREE_MODELS)
-def test_the_shares_grow_a_hundred_trees_that_beat_the_linear_model(features, models, name):
-    assert [member.getNumTrees for member in regressors.members_of(models[name].regressor)] == [50, 50]
+def test_a_hundred_trees_beat_the_linear_model(features, models, name):
+    assert models[name].fitted.getNumTrees == 100
     baseline, challenger = trials.compare_arms(models[LINEAR], models[name], features.split(TEST))
     assert baseline.improvement_pct == 0
     assert challenger.improvement_pct == pytest.approx(100 - 100 * challenger.rmse / baseline.rmse)
     assert challenger.improvement_pct > 80
 
 
+@pytest.mark.parametrize("name", TREE_MODELS)
 @pytest.mark.parametrize("symbol_count", [40, 400])
-def test_a_rare_and_very_expensive_symbol_gets_its_own_price(spark, tmp_path, symbol_count):
+def test_a_rare_and_very_expensive_symbol_gets_its_own_price(spark, tmp_path, symbol_count, name):
     rows = spark.range(20_000).selectExpr(
         "id AS line_no",
         f"int(if(id < 30, -1, id % {symbol_count})) AS {SYMBOL_CODE}",
         f"if({SYMBOL_CODE} < 0, 130000D, 100 + 3000D * {SYMBOL_CODE} / {symbol_count}) AS {TARGET}",
     )
-    model = TrainSet.prepare(rows.where("line_no % 3 > 0"), [SYMBOL_CODE], str(tmp_path)).fit(BOOSTED, trees=5)
+    model = TrainSet.prepare(rows.where("line_no % 3 > 0"), [SYMBOL_CODE], str(tmp_path)).fit(name, num_trees=5)
     assert model.evaluate(rows.where("line_no % 3 = 0")).r2 > 0.99
 
 
-def test_every_train_row_is_in_exactly_one_share(spark, tmp_path):
-    train = spark.range(100_000).selectExpr("id AS line_no", "id AS features", "id AS label")
-    shares = regressors.deal_into_shares(train, 100_000, f"{tmp_path}/shares.parquet")
-    labels = [share.toArrow()["label"].to_numpy() for share in shares]
-    assert sorted(np.concatenate(labels)) == list(range(100_000))
-    assert list(map(len, labels)) == pytest.approx([25_000] * 4, rel=0.05)
+@pytest.mark.parametrize("name, later_weight", [(FOREST, 1.0), (BOOSTED, 0.3)])
+def test_every_tree_of_a_large_train_set_is_grown_on_all_rows(spark, tmp_path, name, later_weight):
+    rows = spark.range(0, 60_000, 1, 2).selectExpr(
+        "id AS line_no", f"int(id % 7) AS {SYMBOL_CODE}", f"1D + id % 14 AS {TARGET}"
+    )
+    model = TrainSet.prepare(rows, [SYMBOL_CODE], str(tmp_path)).fit(name, max_depth=1)
+    assert model.fitted.treeWeights == [1.0] + [later_weight] * 99
+    model.save(str(tmp_path))
+    roots = spark.read.parquet(f"{PriceModel.path_in(tmp_path, name)}/stages/*/data").where("nodeData.id = 0")
+    assert [root.nodeData.rawCount for root in roots.collect()] == pytest.approx([60_000] * 100, rel=0.02)
+
+
+def test_one_more_symbol_does_not_change_the_others_prices(spark, tmp_path):
+    rows = spark.range(128).selectExpr(f"int(id) AS {SYMBOL_CODE}", f"100D + 20 * id AS {TARGET}")
+    fewer, more = (
+        set(tuples(ModelInputs.fit(train, [SYMBOL_CODE], f"{tmp_path}/{no}").symbol_prices.rows))
+        for no, train in enumerate([rows.where(f"{SYMBOL_CODE} != 60"), rows])
+    )
+    assert fewer < more
+
+
+def test_the_registry_lists_every_feature_with_its_type_and_version(spark, folder):
+    entries = read_document(spark, f"{folder}/feature_registry.json")["features"]
+    types = {entry["name"]: entry["type"] for entry in entries}
+    assert len(entries) == len(types) == 20 and {entry["version"] for entry in entries} == {"1.0"}
+    assert {name: kind for name, kind in types.items() if kind != "int"} == {
+        "volume": "bigint",
+        **dict.fromkeys(["quantity_minmax", "executed_quantity_minmax", "volume_minmax"], "double"),
+    }
+    assert {"order_time_hour", "execution_time_month", "side_encoded"} < set(types) and "order_price" not in types
 
 
 def test_the_trees_rely_on_the_symbol(ask):
@@ -122,8 +157,14 @@ def test_the_trees_rely_on_the_symbol(ask):
     assert {line.feature for line in ranking} == set(FEATURES)
     assert sum(line.importance for line in ranking) == pytest.approx(1)
     assert (ranking[0].feature, ranking[0].rank) == (SYMBOL_CODE, 1) and ranking[0].importance > 0.9
-    strongest = max(ask(queries.price_attribution_summary), key=lambda line: line.mean_abs_contribution)
-    assert strongest.feature == SYMBOL_CODE
+    summary = sorted(ask(queries.price_attribution_summary), key=lambda line: line.rank)
+    assert summary[0].feature == SYMBOL_CODE and [line.rank for line in summary] == list(range(1, len(FEATURES) + 1))
+
+
+def test_features_are_ranked_by_their_mean_absolute_contribution_then_by_name(frame):
+    contributions = [("m", "b", -3.0), ("m", "b", 1.0), ("m", "a", 2.0), ("m", "c", -5.0)]
+    summary = attribution.attribution_summary(frame("model string, feature string, contribution double", contributions))
+    assert tuples(summary) == [("m", "a", 2, 2, 2, 2), ("m", "b", 2, -3, 1, 3), ("m", "c", 5, -5, -5, 1)]
 
 
 @pytest.mark.parametrize("name", TREE_MODELS)
@@ -147,13 +188,19 @@ def test_noise_is_normal_independent_and_repeatable(spark, models):
     assert draws.equals(again)
 
 
-def test_the_best_model_is_tried_against_noise_and_the_baseline(spark, ask, folder, features):
-    report = trials.try_saved_models(spark, folder)
-    robustness = report["robustness"]
-    assert robustness["test_rows"] == features.sizes[TEST]
-    assert robustness["noisy_rmse"] > robustness["clean_rmse"] == pytest.approx(report["arms"][1]["rmse"])
-    assert [line.asDict() for line in ask(queries.price_model_robustness)] == [pytest.approx(robustness)]
-    assert [line.asDict() for line in ask(queries.price_model_ab_test)] == list(map(pytest.approx, report["arms"]))
+def test_the_best_model_is_tried_against_noise_and_the_baseline(spark, ask, folder, features, models):
+    def rmse(model, rows):
+        predictions = model.predict(rows).select(TARGET, "predicted").toPandas()
+        return math.sqrt(((predictions[TARGET] - predictions.predicted) ** 2).mean())
+
+    best, rows, size = PriceModel.load(spark, folder), features.split(TEST), features.sizes[TEST]
+    linear, clean = rmse(models[LINEAR], rows), rmse(best, rows)
+    noisy = rmse(best, trials.with_noise(rows, best.inputs))
+    robustness = pytest.approx((best.name, size, clean, noisy, 100 * noisy / clean - 100))
+    arms = [("A", LINEAR, size, linear, 0), ("B", best.name, size, clean, 100 - 100 * clean / linear)]
+    assert noisy > clean and list(map(tuple, ask(queries.price_model_robustness))) == [robustness]
+    assert list(map(tuple, ask(queries.price_model_ab_test))) == list(map(pytest.approx, arms))
+    assert tuple(trials.try_saved_models(spark, folder)["robustness"].values()) == robustness
 
 
 def test_awkward_orders_get_finite_prices_that_ignore_the_order_price(spark, folder, awkward_dir, tmp_path):
@@ -201,5 +248,28 @@ def test_tuning_saves_the_setting_with_the_lowest_held_out_error(spark, tiny_dir
     assert {(point.num_trees, point.max_depth) for point in grid} == {(50, 5), (50, 10), (100, 5), (100, 10)}
     (best,) = (point for point in grid if point.is_best)
     assert best.cv_mse == min(point.cv_mse for point in grid)
-    (saved,) = regressors.members_of(PriceModel.load(spark, str(tmp_path)).regressor)
+    saved = PriceModel.load(spark, str(tmp_path)).fitted
     assert (saved.getNumTrees, saved.getMaxDepth()) == (best.num_trees, best.max_depth)
+
+
+@pytest.mark.parametrize("winner, tuned, settings", [(BOOSTED, BOOSTED, 8), (LINEAR, FOREST, 4)])
+def test_the_winning_kind_is_tuned_and_tested(spark, tiny_dir, tmp_path, monkeypatch, winner, tuned, settings):
+    monkeypatch.setattr(queries, "new_run_folder", lambda session, job: str(tmp_path))
+    monkeypatch.setattr(tuning, "train_models", partial(training.train_models, names=[winner]))
+    monkeypatch.setattr(tuning, "TREE_COUNTS", (1, 3))
+    grid = queries.price_model_tune_winner(spark, tiny_dir).collect()
+    (best,) = (point for point in grid if point.is_best or point.test_rmse is not None)
+    assert len(set(grid)) == settings and {point.model for point in grid} == {tuned}
+    assert best.cv_mse == min(point.cv_mse for point in grid)
+
+    saved, features = PriceModel.load(spark, str(tmp_path)), FeatureSet.load(spark, str(tmp_path))
+    assert (saved.name, saved.fitted.getNumTrees, saved.fitted.getMaxDepth()) == best[:3]
+    assert best.test_rmse == pytest.approx(saved.evaluate(features.split(TEST)).rmse)
+
+    smallest, errors = min(grid, key=lambda point: point[1:4]), []
+    for fold in range(3):
+        train, is_held_out = features.split(TRAIN), F.expr(f"pmod(xxhash64(line_no, 42), 3) = {fold}")
+        rest = TrainSet.prepare(train.where(~is_held_out), list(saved.inputs.fills), f"{tmp_path}/again/{fold}")
+        model = rest.fit(tuned, num_trees=1, max_depth=smallest.max_depth)
+        errors.append(model.evaluate(train.where(is_held_out)).rmse)
+    assert smallest.cv_mse == pytest.approx(np.mean(np.square(errors)))

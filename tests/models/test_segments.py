@@ -57,3 +57,9 @@ def test_fewer_distinct_customers_than_segments(spark, frame, tmp_path):
     segments.segment_customers(customers, str(tmp_path), AS_OF)
     members = read_dataset(spark, f"{tmp_path}/{segments.MEMBERS}")
     assert tuples(members) == [("a", 1, 0.0), ("b", 0, 0.0), ("c", 1, 0.0)]
+
+
+def test_centres_that_do_not_settle_are_an_error(frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_STEPS", 0)
+    with pytest.raises(RuntimeError, match="not settled"):
+        segments.segment_customers(frame(CUSTOMERS, [("a", 1, None, None, None)]), str(tmp_path), AS_OF)
