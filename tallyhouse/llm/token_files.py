@@ -5,7 +5,6 @@ gets its name only when it is complete, and the manifest that lists the files is
 repeated task leaves nothing that a reader would use.
 """
 
-import json
 import os
 import uuid
 from collections.abc import Iterable, Iterator
@@ -21,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.arrays import Words, joined_bytes, portions, split_bytes, text_portions
+from tallyhouse.llm.arrays import portions, split_bytes, text_portions
 from tallyhouse.llm.frames import identified, utf8_text
 from tallyhouse.llm.token_format import Layout, TokenReader, TokenWriter
+from tallyhouse.llm.word_encoder import WordEncoder
 from tallyhouse.operators.sequences import with_running_totals
 from tallyhouse.sources.storage import absolute, list_names
 
@@ -32,62 +32,6 @@ MANIFEST = "manifest.parquet"
 MANIFEST_SCHEMA = "shard bigint, file string, n_docs bigint, n_tokens bigint, n_bytes bigint"
 TEXT_BYTES_AT_ONCE = 4 * 2**20
 IDS_AT_ONCE = 2**20
-WORDS_AT_ONCE = 4096
-CACHED_WORDS = 600_000
-
-
-class _Encoder:
-    """Gives the ids that the tokenizer gives for whole texts, but asks it only once for each distinct word.
-
-    A byte-level tokenizer never joins anything across the gap before a space that a visible character follows, so
-    texts may be cut there. The texts of any other kind of tokenizer stay whole.
-    """
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        self.starts_word = self._word_starts(json.loads(definition))
-        self.known: dict[bytes, bytes] = {}
-
-    @staticmethod
-    def _word_starts(definition: dict) -> np.ndarray:
-        """For each byte, whether a cut is safe before a space and that byte."""
-        splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-        is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        takes_space = any(token["rstrip"] or " " in token["content"] for token in added)
-        safe = np.zeros(256, bool)
-        if is_byte_level and not (definition["normalizer"] or splitter["add_prefix_space"] or takes_space):
-            safe[0x21:] = True
-            # The first bytes of white space beyond ASCII, and those of the added tokens.
-            safe[[0xC2, 0xE1, 0xE2, 0xE3, *(token["content"].encode()[0] for token in added)]] = False
-        return safe
-
-    def _words(self, texts: pa.Array) -> Words:
-        data, offsets = joined_bytes(texts)
-        spaces = np.flatnonzero(data == ord(" "))
-        spaces = spaces[~np.isin(spaces + 1, offsets, kind="table")]
-        return Words.cut(data, offsets, spaces[self.starts_word[data[spaces + 1]]])
-
-    def _learn(self, words: list[bytes]) -> None:
-        encodings = self.tokenizer.encode_batch_fast(
-            [word.decode(errors="replace") for word in words], add_special_tokens=False
-        )
-        ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-        packed = split_bytes(ids.values.to_numpy(), 4 * ids.offsets.to_numpy().astype(np.int64))
-        self.known.update(zip(words, packed.to_numpy(zero_copy_only=False)))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the offsets of the texts in them."""
-        words = self._words(texts)
-        distinct = words.distinct.to_numpy(zero_copy_only=False)
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        unknown = [word for word in distinct if word not in self.known]
-        for start in range(0, len(unknown), WORDS_AT_ONCE):
-            self._learn(unknown[start : start + WORDS_AT_ONCE])
-        data, offsets = joined_bytes(pa.array(map(self.known.get, distinct), pa.large_binary()).take(words.codes))
-        return data.view(np.uint32), offsets[words.offsets] // 4
 
 
 def _open_folder(uri: str) -> tuple[FileSystem, str]:
@@ -125,7 +69,7 @@ def write_token_files(
             return
         # Spark runs a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        shard, (files, path), encoder = TaskContext.get().partitionId(), _open_folder(uri), _Encoder(definition)
+        shard, (files, path), encoder = TaskContext.get().partitionId(), _open_folder(uri), WordEncoder(definition)
         name, unfinished = f"shard-{shard:07d}.tok", f"{path}/.unfinished-{uuid.uuid4().hex}"
         files.create_dir(path)
         with files.open_output_stream(unfinished) as stream:

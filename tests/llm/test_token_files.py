@@ -1,6 +1,7 @@
 import os
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ import pytest
 import zstandard
 from tokenizers import Tokenizer
 
-from tallyhouse.llm import queries, token_files
+from tallyhouse.llm import queries, token_files, word_encoder
 from tallyhouse.llm.token_format import Layout, TokenReader, TokenWriter
 from tests.llm.support import TEXTS, prose, with_clashing_columns
 from tests.support.frames import tuples
@@ -71,9 +72,9 @@ def test_damage_is_noticed():
 def test_odd_rows_over_several_files(spark, frame, set_conf, monkeypatch, tmp_path, name, end_id, plane_bits):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr(token_files, "TEXT_BYTES_AT_ONCE", 500)
-    monkeypatch.setattr(token_files, "CACHED_WORDS", 50)
+    monkeypatch.setattr(word_encoder, "CACHED_WORDS", 50)
     draw = random.Random(0)
-    parts = [*"    \n\n\t\xa0\u2003\u3000\x85\x1c\x00aé中1.'<😀", "'s", "word", "<|endoftext|>"]
+    parts = [*"    \n\n\t\xa0\u2003\u3000\x85\x1c\x00aé中1.,_'<|>²😀", "'s", "'ll", "word", "<|endoftext|>"]
     mixed = ["".join(draw.choices(parts, k=draw.randint(1, 30))) for _ in range(2000)]
     texts = dict(enumerate([None, "", " ", prose(0, 100_000), "x" * 50_000, *mixed], start=-3))
     rows = with_clashing_columns(frame(TEXTS, [*texts.items(), (-1, " "), (None, "no id")]), "ids", "start", "shard")
@@ -83,6 +84,12 @@ def test_odd_rows_over_several_files(spark, frame, set_conf, monkeypatch, tmp_pa
     assert tuples(token_files.read_token_files(spark, folder)) == list(plain_rows(texts, tokenizer_path(name), end_id))
 
 
+def test_every_letter_is_encoded_as_the_tokenizer_does():
+    text = "".join(f" a{sign}" for sign in map(chr, range(0x110000)) if sign.isalpha())
+    ids, _ = word_encoder.WordEncoder(Path(tokenizer_path()).read_text("utf-8")).encode(pa.array([text.encode()]))
+    assert ids.tolist() == Tokenizer.from_file(tokenizer_path()).encode(text, add_special_tokens=False).ids
+
+
 def test_an_empty_table_and_a_folder_that_is_not_empty(spark, frame, tmp_path):
     assert token_files.write_token_files(frame(TEXTS, []), str(tmp_path)).collect() == []
     assert token_files.read_token_files(spark, str(tmp_path)).collect() == []
