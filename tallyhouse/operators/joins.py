@@ -1,12 +1,12 @@
 """Joining a large table, in which one key may hold much of the rows, to a table with one row per key."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import small_frame
 from tallyhouse.functions.columns import column, text_columns
 from tallyhouse.operators import hot_keys
 
@@ -45,7 +45,9 @@ def salted_join(
     if not hot:
         return facts.join(lookup, list(keys), how)
 
-    slice_counts = F.broadcast(small_frame(facts.sparkSession, hot, "_key_hash bigint, _slices bigint"))
+    listed = F.lit(json.dumps([{"_key_hash": key_hash, "_slices": slices} for key_hash, slices in hot]))
+    listed = F.inline(F.from_json(listed, "array<struct<_key_hash: bigint, _slices: bigint>>"))
+    slice_counts = F.broadcast(facts.sparkSession.range(1, numPartitions=1).select(listed))
     is_listed = F.xxhash64(*key_columns) == F.col("_key_hash")
     slices = F.coalesce("_slices", F.lit(1))
     dealt = facts.join(slice_counts, is_listed, "left").select(

@@ -71,6 +71,10 @@ def stored_schema(spark: SparkSession, path: str) -> StructType | None:
     return StructType.fromJson(document) if document else None
 
 
+def store_schema(spark: SparkSession, path: str, schema: StructType) -> None:
+    write_document(spark, f"{path}/{SCHEMA_FILE}", schema.jsonValue())
+
+
 def _is_json_array(spark: SparkSession, path: str) -> bool:
     lines = spark.read.text(path).where(F.col("value").rlike(r"[^\s\uFEFF]"))
     return lines.select(F.col("value").rlike(r"^[\s\uFEFF]*\[\s*([{\]]|$)")).take(1) == [(True,)]
@@ -150,7 +154,7 @@ def write_dataset(
     written = Totals(rows, {"rows": F.count("*"), **(totals or {})})
     writer = written.rows.write.format(file_format).options(**WRITE_OPTIONS[file_format])
     writer.save(path, mode="overwrite", partitionBy=list(partition_by) or None, partitionOverwriteMode="static")
-    write_document(rows.sparkSession, f"{path}/{SCHEMA_FILE}", rows.schema.jsonValue())
+    store_schema(rows.sparkSession, path, rows.schema)
     return written.values()
 
 

@@ -8,7 +8,7 @@ import logging
 import string
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ from tallyhouse.sources.datasets import (
     format_of,
     read_dataset,
     spans_lines,
+    store_schema,
     stored_schema,
     write_dataset,
 )
@@ -46,6 +47,7 @@ log = logging.getLogger(__name__)
 NON_FINITE = ("NaN", "Infinity", "-Infinity")
 REJECTED = "rejected.parquet"
 REJECTED_LINES, MISFIT_CELLS = "rejectedLines", "misfitCells"
+UNNUMBERED = "unnumberedLines"
 
 
 class ControlTotalError(RuntimeError):
@@ -96,7 +98,7 @@ def _json_fields(feed: str, table: StructType) -> StructType:
     return StructType([StructField(*field) for field in types.items()])
 
 
-@dataclass(frozen=True)
+@dataclass
 class Delivery:
     """A scan of delivered files, the ``columns`` to be made of it, and the scanned ``sources`` of each.
 
@@ -109,6 +111,7 @@ class Delivery:
     scan: DataFrame
     columns: StructType
     sources: dict[str, list[str]]
+    _counts: Mapping[str, int] | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, multi_line: bool = False) -> "Delivery":
@@ -144,33 +147,43 @@ class Delivery:
     def _delivered_types(self, name: str) -> set[DataType]:
         return {self.scan.schema[source].dataType for source in self.sources[name]}
 
-    def _converted(self, name: str) -> Column:
-        cell, data_type = self.raw(name), self.columns[name].dataType
-        return _from_text(cell, data_type) if StringType() in self._delivered_types(name) else cell.try_cast(data_type)
+    @cached_property
+    def _converted(self) -> dict[str, Column]:
+        def convert(name: str, data_type: DataType) -> Column:
+            is_text = StringType() in self._delivered_types(name)
+            return _from_text(self.raw(name), data_type) if is_text else self.raw(name).try_cast(data_type)
+
+        return {field.name: convert(field.name, field.dataType) for field in self.columns}
 
     def _typed(self, scan: DataFrame, *extras: Column) -> DataFrame:
-        cells = (self._converted(name).alias(name) for name in self.columns.names)
+        cells = (cell.alias(name) for name, cell in self._converted.items())
         return scan.where(is_record()).select(*cells, *extras)
 
-    def _fault_counts(self) -> dict[str, Column]:
-        counts = {REJECTED_LINES: F.count(BROKEN_LINE)}
+    def _counters(self) -> dict[str, Column]:
+        """Aggregates over the scan: broken lines, records without a number, and each column's misfit cells."""
+        counters = {REJECTED_LINES: F.count(BROKEN_LINE)}
+        if LINE_NO in self.sources:
+            counters[UNNUMBERED] = F.count_if(is_record() & self._converted[LINE_NO].isNull())
         for name in (field.name for field in self.columns if self._delivered_types(field.name) - {field.dataType}):
-            is_lost = self._converted(name).isNull() & (F.trim(self.raw(name).cast("string")) != "")
-            counts[name] = F.count_if(is_record() & is_lost)
-        return counts
+            is_lost = self._converted[name].isNull() & (F.trim(self.raw(name).cast("string")) != "")
+            counters[name] = F.count_if(is_record() & is_lost)
+        return counters
+
+    def _faults(self) -> Report:
+        misfits = {name: self._counts[name] for name in self.sources if self._counts.get(name)}
+        return {REJECTED_LINES: self._counts[REJECTED_LINES], MISFIT_CELLS: misfits}
 
-    def _faults(self, counts: Mapping[str, int]) -> Report:
-        misfits = {name: count for name, count in counts.items() if count and name != REJECTED_LINES}
-        report = {REJECTED_LINES: counts[REJECTED_LINES], MISFIT_CELLS: misfits}
-        if any(report.values()):
-            log.warning("%s has faults: %s", self.path, report)
-        return report
+    def _note(self, counts: Mapping[str, int]) -> None:
+        self._counts = counts
+        if any(self._faults().values()):
+            log.warning("%s has faults: %s", self.path, self._faults())
 
     def inspect(self, **totals: Column) -> Report:
-        """Count the broken lines and each column's misfit cells, and take any ``totals`` of the scan in passing."""
-        aggregates = (total.alias(name) for name, total in (self._fault_counts() | totals).items())
-        measured = self.scan.agg(*aggregates).first().asDict()
-        return {name: measured.pop(name) for name in totals} | self._faults(measured)
+        """The broken lines and each column's misfit cells, counted once, and any ``totals`` of the scan in passing."""
+        if totals or self._counts is None:
+            aggregates = (total.alias(name) for name, total in (self._counters() | totals).items())
+            self._note(self.scan.agg(*aggregates).first().asDict())
+        return {name: self._counts[name] for name in totals} | self._faults()
 
     def count_delivered(self) -> int:
         """The number of records, readable or not. Where each is a line, they are counted without being parsed."""
@@ -182,10 +195,8 @@ class Delivery:
 
     def rows(self) -> DataFrame:
         """The typed rows, for a job that does not land them first. Faults are logged, and no copy is stored."""
-        if LINE_NO not in self.columns.names:
-            self.inspect()
-            return self._typed(self.scan)
-        if not self.inspect(unnumbered=F.count_if(is_record() & self._converted(LINE_NO).isNull()))["unnumbered"]:
+        self.inspect()
+        if not self._counts.get(UNNUMBERED):
             return self._typed(self.scan)
         # An earlier delivery under the same name may still be in the cache.
         self.scan.sparkSession.catalog.refreshByPath(self.path)
@@ -193,15 +204,18 @@ class Delivery:
 
     def land(self, path: str, rejected_path: str, numbered: bool = True) -> Report:
         """Parse the files once, into a table that ``read_lines`` numbers if asked to, and set broken lines aside."""
-        counted = Totals(self.scan, self._fault_counts())
+        counted = Totals(self.scan, self._counters())
         rows = self._typed(counted.rows, *position_in_files()) if numbered else self._typed(counted.rows).drop(LINE_NO)
-        report = write_dataset(rows, path) | self._faults(counted.values())
-        self.set_aside(rejected_path, report)
-        return report
-
-    def set_aside(self, rejected_path: str, report: Report) -> None:
-        """Write the file and raw text of each broken line. If ``report`` counts none, the files are not read."""
-        broken = self.scan.where(~is_record() & F.lit(report[REJECTED_LINES] > 0))
+        written = write_dataset(rows, path)
+        self._note(counted.values())
+        if numbered and not self._counts.get(UNNUMBERED):
+            store_schema(rows.sparkSession, path, self.columns)
+        self.set_aside(rejected_path)
+        return written | self._faults()
+
+    def set_aside(self, rejected_path: str) -> None:
+        """Write the file and raw text of each broken line. If none was counted, the files are not read again."""
+        broken = self.scan.where(~is_record() & F.lit(self.inspect()[REJECTED_LINES] > 0))
         write_dataset(broken.select("_metadata.file_path", F.col(BROKEN_LINE).alias("line")), rejected_path)
 
 
@@ -248,5 +262,5 @@ def land_feed(spark: SparkSession, feed: str, input_path: str, data_dir: str, mu
     """Store a delivery of a feed, in any format, as that feed's table in a data folder; set broken lines aside."""
     delivery = Delivery.of_feed(spark, feed, input_path, multi_line)
     report = write_dataset(delivery.rows(), table_path(data_dir, feed)) | delivery.inspect()
-    delivery.set_aside(table_path(f"{data_dir}/rejected", feed), report)
+    delivery.set_aside(table_path(f"{data_dir}/rejected", feed))
     return report

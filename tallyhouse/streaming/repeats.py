@@ -5,15 +5,17 @@ for ever. Instead, the numbers seen are filed in one folder per range of numbers
 highest number so far is new. Only the ranges of the others are looked up, so a batch costs what it holds.
 """
 
+import math
 from collections.abc import Callable
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.execution import cached, small_frame
+from tallyhouse.execution import side_by_side
 from tallyhouse.sources.batches import BATCH, BatchLog, Receipts, read_folders
-from tallyhouse.sources.storage import Report
+from tallyhouse.sources.storage import Report, exists
 from tallyhouse.streaming.files import run_stream
 
 MESSAGE_NO = "message_no"
@@ -28,36 +30,39 @@ def identity_of(messages: DataFrame) -> list[str]:
     return [name for name in (TOPIC_PARTITION, MESSAGE_NO) if name in messages.columns]
 
 
-def _file_numbers(receipts: Receipts, batch: DataFrame, batch_no: int) -> Report:
-    """File a batch's numbers. Its receipt holds each partition's highest so far, and the ranges of the late ones."""
-    highest = dict(receipts.receipt(batch_no - 1)["highest"]) if batch_no else {}
-    partition = F.col(TOPIC_PARTITION) if TOPIC_PARTITION in batch.columns else F.lit(0)
-    numbers = batch.select(
-        partition.cast("int").alias(TOPIC_PARTITION),
-        MESSAGE_NO,
-        F.lit(batch_no).cast("bigint").alias(BATCH),
-        F.shiftright(MESSAGE_NO, RANGE_BITS).alias("range"),
-    )
-    with cached(numbers):
-        numbers.hint("rebalance", "range").write.parquet(f"{receipts.folder}/numbers", "append", partitionBy="range")
-        tops = numbers.groupBy(TOPIC_PARTITION).agg(F.max(MESSAGE_NO)).collect()
-        earlier = small_frame(batch.sparkSession, highest.items(), f"{TOPIC_PARTITION} int, highest bigint")
-        late = numbers.join(F.broadcast(earlier), TOPIC_PARTITION).where(F.col(MESSAGE_NO) <= F.col("highest"))
-        late_ranges = [row.range for row in late.select("range").distinct().collect()]
-    highest |= {partition: max(top, highest.get(partition, top)) for partition, top in tops}
-    return receipts.sign(batch_no, highest=list(highest.items()), lateRanges=late_ranges)
-
-
 class MessageBatch:
     """A micro-batch of ``messages``, with the numbers ``seen`` earlier among which any of them may be."""
 
     def __init__(self, folder: str, messages: DataFrame, number: int):
-        self.messages, self.number = messages, number
-        receipts = Receipts(messages.sparkSession, f"{folder}/seen")
-        receipt = receipts.receipt(number) or _file_numbers(receipts, messages, number)
-        ranges = [f"range={late}" for late in receipt["lateRanges"]]
-        filed = read_folders(messages.sparkSession, SEEN_SCHEMA, f"{receipts.folder}/numbers", ranges)
-        self.seen = filed.where(F.col(BATCH) < number)
+        spark, self.messages, self.number = messages.sparkSession, messages, number
+        self._receipts, self._ranges = Receipts(spark, f"{folder}/seen"), f"{folder}/seen/numbers"
+        partition = F.col(TOPIC_PARTITION) if TOPIC_PARTITION in messages.columns else F.lit(0)
+        self._numbers = messages.select(
+            partition.cast("int").alias(TOPIC_PARTITION),
+            MESSAGE_NO,
+            F.lit(number).cast("bigint").alias(BATCH),
+            F.shiftright(MESSAGE_NO, RANGE_BITS).alias("range"),
+        )
+        self._highest = dict(self._receipts.receipt(number - 1)["highest"]) if number else {}
+        self.seen = read_folders(spark, SEEN_SCHEMA, self._ranges, self._late_ranges()).where(F.col(BATCH) < number)
+
+    @cached_property
+    def _spans(self) -> list[Row]:
+        """The lowest and highest number in each partition and range that the batch touches."""
+        return self._numbers.groupBy(TOPIC_PARTITION, "range").agg(F.min(MESSAGE_NO), F.max(MESSAGE_NO)).collect()
+
+    def _late_ranges(self) -> list[str]:
+        spans = self._spans if self._highest else ()
+        late = {f"range={no}" for partition, no, low, _ in spans if low <= self._highest.get(partition, -math.inf)}
+        return [name for name in late if exists(self.messages.sparkSession, f"{self._ranges}/{name}")]
+
+    def file_numbers(self) -> None:
+        """File the batch's numbers, under a receipt with each partition's highest so far. Doubles do no harm."""
+        if self._receipts.receipt(self.number):
+            return
+        self._numbers.hint("rebalance", "range").write.parquet(self._ranges, "append", partitionBy="range")
+        tops = [*self._highest.items(), *((partition, top) for partition, _, _, top in self._spans)]
+        self._receipts.sign(self.number, highest=list(dict(sorted(tops)).items()))
 
     def first_deliveries(self, rows: DataFrame) -> DataFrame:
         """Of ``rows``, which are made from the messages one by one, a single row for each new message."""
@@ -71,5 +76,9 @@ class MessageBatch:
 
 def each_batch(messages: DataFrame, folder: str, every: str | None, handle: Callable[[MessageBatch], None]) -> None:
     """Run a stream of messages, with its checkpoint and its filed numbers inside ``folder``."""
-    writer = messages.writeStream.foreachBatch(lambda batch, number: handle(MessageBatch(folder, batch, number)))
-    run_stream(writer, folder, every)
+
+    def take(rows: DataFrame, number: int) -> None:
+        batch = MessageBatch(folder, rows, number)
+        side_by_side(rows.sparkSession, partial(handle, batch), batch.file_numbers)
+
+    run_stream(messages.writeStream.foreachBatch(take), folder, every)

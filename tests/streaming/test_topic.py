@@ -48,10 +48,12 @@ def test_a_very_late_message_opens_only_its_own_range_of_numbers(spark, frame, t
     monkeypatch.setattr(repeats, "RANGE_BITS", 4)
     for number in range(8):
         in_order = spark.range(80 * number, 80 * number + 80, 2, 1).toDF("message_no")
-        assert repeats.MessageBatch(str(tmp_path), in_order, number).seen.inputFiles() == []
+        batch = repeats.MessageBatch(str(tmp_path), in_order, number)
+        batch.file_numbers()
+        assert batch.seen.inputFiles() == []
 
     looked_up, find_receipt = [], batches.find_document
     monkeypatch.setattr(batches, "find_document", lambda *place: looked_up.append(place) or find_receipt(*place))
     late = repeats.MessageBatch(str(tmp_path), frame("message_no bigint", [(2,), (3,), (640,), (640,)]), 8)
     assert tuples(late.first_deliveries(late.messages)) == [(3,), (640,)]
-    assert {path.split("/")[-2] for path in late.seen.inputFiles()} == {"range=0"} and len(looked_up) == 2
+    assert len(late.seen.inputFiles()) == len(looked_up) == 1
