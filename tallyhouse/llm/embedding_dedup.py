@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import padded_matrix
 from tallyhouse.llm.components import LINK_SCHEMA, Links, connected_components, spanning_links
 from tallyhouse.llm.frames import identified, materialized
-from tallyhouse.llm.tiles import Strips, bucket_sizes, compare_in_tiles
+from tallyhouse.llm.tiles import TILING, Strips, bucket_tilings, compare_in_tiles
 from tallyhouse.operators.joins import salted_join
 
 # A table has 2 ** SPARE_BITS buckets per vector or more, so that unrelated vectors rarely meet.
@@ -97,14 +97,14 @@ class HashTables:
         yield counts.filter(partners > 0)
 
 
-def _bucket_members(distinct: DataFrame, vectors: DataFrame, slice_rows: int) -> DataFrame:
+def _bucket_members(distinct: DataFrame, vectors: DataFrame, tile_size: int) -> DataFrame:
     """The distinct vectors, once for each bucket that they share with another."""
-    entries = distinct.select("node", F.posexplode("buckets").alias("table", "bucket"))
-    shared = materialized(bucket_sizes(entries, slice_rows).where(F.col("size") > 1).drop("size"), "shared-buckets")
+    entries = distinct.select("node", F.lit(True).alias("is_probe"), F.posexplode("buckets").alias("table", "bucket"))
+    shared = materialized(bucket_tilings(entries, tile_size).where(F.col("size") > 1).drop("size"), "shared-buckets")
     visits = (
         salted_join(entries, shared, ["bucket"], "node")
         .groupBy("node")
-        .agg(F.collect_list(F.struct("table", "bucket", "slices")).alias("visits"))
+        .agg(F.collect_list(F.struct("table", "bucket", "is_probe", *TILING)).alias("visits"))
     )
     return (
         visits.join(distinct, "node")
@@ -116,14 +116,14 @@ def _bucket_members(distinct: DataFrame, vectors: DataFrame, slice_rows: int) ->
 
 
 def embedding_near_duplicates(
-    vectors: DataFrame, threshold: float = 0.95, recall: float = 0.995, seed: int = 0, slice_rows: int = 4096
+    vectors: DataFrame, threshold: float = 0.95, recall: float = 0.995, seed: int = 0, tile_size: int = 4096
 ) -> DataFrame:
     """Group the rows of ``vec_id`` and ``embedding`` that are connected by cosines of ``threshold`` or more.
 
     Returns one row per vector: ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the group's
     smallest id) and ``kept`` (whether that is its own). No pair below the threshold links. At every table size, a
     pair right at the threshold is found with chance ``recall``, closer pairs more surely, and copies always. A bucket
-    of more than ``slice_rows`` vectors is split among tasks.
+    of more than ``tile_size`` vectors is split among tasks.
 
     Vectors that are null, empty, zero, or hold a null or non-finite component link with nothing. A shorter vector is
     filled up with zeros. Rows without an id are left out, and rows that share an id count once, with the greatest
@@ -138,7 +138,7 @@ def embedding_near_duplicates(
     )
     distinct = materialized(distinct, "distinct-vectors")
 
-    members = _bucket_members(distinct, vectors, slice_rows)
+    members = _bucket_members(distinct, vectors, tile_size)
     found = materialized(compare_in_tiles(members, tables.verify, f"{LINK_SCHEMA}, partners bigint"), "verified-links")
     classes = (
         distinct.join(found.groupBy("node").agg(F.sum("partners").alias("partners")), "node", "left")

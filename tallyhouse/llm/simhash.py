@@ -19,11 +19,13 @@ from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.components import LINK_SCHEMA, Links, connected_components, spanning_links
 from tallyhouse.llm.frames import identified, materialized, utf8_text
-from tallyhouse.llm.tiles import Strips, bucket_sizes, compare_in_tiles
+from tallyhouse.llm.tiles import TILING, Strips, bucket_tilings, compare_in_tiles
 from tallyhouse.operators.joins import salted_join
 
 BITS = 64
 HASH_SEED = 42
+# Among more points than this, it is cheaper to visit cells two steps away in fewer, finer grids than one step away.
+FAR_REACH_POINTS = 500_000_000
 # A long text is read in passages of this size, each extended to the end of a word.
 PASSAGE = re.compile(rb".{1,1000000}\S*", re.DOTALL)
 
@@ -91,7 +93,7 @@ class _RangeJoin:
         return segments.sum(axis=2, dtype=np.int8)
 
     def cells(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Put each point into its home cell and the neighbouring ones. Of two opposite moves, one is enough."""
+        """Each point probes its home cell and visits the neighbouring ones. Of two opposite moves, one is enough."""
         for batch in batches:
             for grid, points in enumerate(np.array_split(self._points(batch), self.grids, axis=1)):
                 axes, reach = points.shape[1], (self.distance + 1 + grid) // self.grids - 1
@@ -100,17 +102,15 @@ class _RangeJoin:
                     moved = points + np.array(step, np.int8)
                     inside = ((moved >= 0) & (moved <= self.segment_bits)).all(axis=1)
                     placed = batch.append_column("bucket", pa.array(moved @ strides * self.grids + grid))
-                    yield placed.append_column("at_home", pa.repeat(not any(step), len(batch))).filter(inside)
+                    yield placed.append_column("is_probe", pa.repeat(not any(step), len(batch))).filter(inside)
 
     def _verified(self, batch: pa.RecordBatch, strips: Strips) -> Iterator[Links]:
         nodes, prints = batch["node"].to_numpy(), batch["fingerprint"].to_numpy().view(np.uint64)
-        at_home = batch["at_home"].to_numpy(zero_copy_only=False)
         # With each coordinate written in unary, the Manhattan distance of two points is one XOR and one bit count.
         points = np.packbits(self._points(batch)[:, :, None] > np.arange(self.segment_bits)).view(np.uint64)
         for rows, others in strips:
-            residents = rows.start + at_home[rows].nonzero()[0]
-            left, right = (np.bitwise_count(points[residents, None] ^ points[others]) <= self.distance).nonzero()
-            left, right = residents[left], others.start + right
+            left, right = (np.bitwise_count(points[rows, None] ^ points[others]) <= self.distance).nonzero()
+            left, right = rows.start + left, others.start + right
             linked = (np.bitwise_count(prints[left] ^ prints[right]) <= self.distance) & (left != right)
             if linked.any():
                 yield nodes[left[linked]], nodes[right[linked]]
@@ -120,23 +120,24 @@ class _RangeJoin:
 
 
 def fingerprint_components(
-    prints: DataFrame, max_distance: int = 4, segment_bits: int = 2, grids: int = 3, slice_rows: int = 32_768
+    prints: DataFrame, max_distance: int = 4, segment_bits: int = 2, grids: int | None = None, tile_size: int = 32_768
 ) -> DataFrame:
     """Add ``component_id`` to a stored table of unique ``doc_id`` and ``fingerprint``.
 
-    Fingerprints link if at most ``max_distance`` bits differ. The other parameters change only the cost: narrower
-    segments and fewer grids mean more visits to neighbouring cells and fewer comparisons in them. Equal fingerprints
-    are searched once, and a cell of more than ``slice_rows`` points is split among tasks.
+    Fingerprints link if at most ``max_distance`` bits differ. The other parameters change the cost and never the
+    result: narrower segments and fewer grids mean more visits to neighbouring cells and fewer comparisons in them.
+    Equal fingerprints are searched once, and a cell of more than ``tile_size`` points is split among tasks.
     """
     if max_distance < 0 or BITS % segment_bits:
         raise ValueError(f"max_distance must not be negative, and segment_bits must divide {BITS}")
-    join = _RangeJoin(max_distance, segment_bits, min(grids, max_distance + 1, BITS // segment_bits))
     distinct = materialized(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
+    grids = grids or max_distance // (3 if distinct.count() > FAR_REACH_POINTS else 2) + 1
+    join = _RangeJoin(max_distance, segment_bits, min(grids, max_distance + 1, BITS // segment_bits))
 
-    members = distinct.mapInArrow(join.cells, "fingerprint bigint, node bigint, bucket bigint, at_home boolean")
-    crowded = bucket_sizes(members, slice_rows).where(F.col("slices") > 1).drop("size")
+    members = distinct.mapInArrow(join.cells, "fingerprint bigint, node bigint, bucket bigint, is_probe boolean")
+    crowded = bucket_tilings(members, tile_size).where(F.col("size") > tile_size).drop("size")
     members = salted_join(members, materialized(crowded, "crowded-cells"), ["bucket"], "node", keep_unmatched=True)
-    components = connected_components(compare_in_tiles(members.fillna({"slices": 1}), join.links, LINK_SCHEMA))
+    components = connected_components(compare_in_tiles(members.fillna(1, TILING), join.links, LINK_SCHEMA))
 
     classes = distinct.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component_id", "node").alias("component_id")
@@ -144,17 +145,15 @@ def fingerprint_components(
     return salted_join(prints, classes, ["fingerprint"], "doc_id").select("doc_id", "fingerprint", "component_id")
 
 
-def simhash_near_duplicates(
-    documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, grids: int = 3
-) -> DataFrame:
+def simhash_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Group documents whose fingerprints are connected by links of at most ``max_distance`` bits.
 
     Returns one row per document: ``doc_id``, ``fingerprint``, ``component_id`` (the group's smallest id) and
-    ``kept`` (whether that is the document's own). From about a billion documents on, two grids are faster than three.
+    ``kept`` (whether that is the document's own).
 
     Null, empty and blank texts have fingerprint 0 and link like any other. Long texts count in full. Rows without
     an id are left out, and rows that share an id count once, with the greatest text.
     """
     prints = materialized(fingerprints(identified(documents, "doc_id", "text"), shingle_words), "fingerprints")
-    components = fingerprint_components(prints, max_distance, grids=grids)
+    components = fingerprint_components(prints, max_distance)
     return components.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -1,7 +1,7 @@
-"""Comparing the members of each bucket with each other, however large a bucket is.
+"""Comparing some members of each bucket, the probes, with all of its members, however large a bucket is.
 
-A large bucket is dealt into slices, and every pair of slices is a tile that goes to a task of its own. Pairs of
-members exist only as cells of a matrix inside that task; they never become rows.
+A large bucket's probes are dealt into rows and its members into columns, and each crossing is a tile that goes to a
+task of its own. Pairs exist only as cells of a matrix inside that task; they never become rows of a DataFrame.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -12,14 +12,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MATRIX_CELLS = 1_000_000
+TILING = ("tile_rows", "tile_columns")
+# A member's part in a tile. In this order, both the probes and those probed are a range of rows.
+PROBING, BOTH, PROBED = range(3)
 
 Strips = Iterator[tuple[slice, slice]]
 
 
-def bucket_sizes(members: DataFrame, slice_rows: int) -> DataFrame:
-    """Each ``bucket`` with its ``size`` and the number of ``slices`` of about ``slice_rows`` that it needs."""
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
-    return sizes.withColumn("slices", F.ceil(F.col("size") / slice_rows))
+def bucket_tilings(members: DataFrame, tile_size: int) -> DataFrame:
+    """Each ``bucket`` with its ``size``, and the ``TILING`` that gives its tiles sides of about ``tile_size``."""
+    probes, size = F.greatest(F.count_if("is_probe"), F.lit(1)), F.count("*")
+    sides = (F.ceil(count / tile_size).alias(name) for name, count in zip(TILING, (probes, size)))
+    return members.groupBy("bucket").agg(size.alias("size"), *sides)
+
+
+def _dealt_to_tiles(members: DataFrame) -> DataFrame:
+    """A copy of each member for every tile in its column, and of each probe for the other tiles in its row."""
+    rows, columns, copy, is_probe = map(F.col, (*TILING, "copy", "is_probe"))
+    own_row, own_column = (F.pmod(F.xxhash64("node"), count) for count in (rows, columns))
+    row = F.when(copy < rows, copy).otherwise(own_row)
+    column = (own_column + F.greatest(copy - rows + 1, F.lit(0))) % columns
+    part = F.when(copy >= rows, PROBING).when(is_probe & (copy == own_row), BOTH).otherwise(PROBED)
+    return (
+        members.withColumn("copy", F.explode(F.sequence(F.lit(0), rows - 1 + is_probe.cast("int") * (columns - 1))))
+        .withColumns({"tile": row * columns + column, "part": part.cast("byte")})
+        .drop(*TILING, "copy", "is_probe")
+    )
 
 
 def _tile_starts(batch: pa.RecordBatch) -> np.ndarray:
@@ -40,39 +58,29 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _strips(batch: pa.RecordBatch) -> Strips:
-    starts = _tile_starts(batch)
+    starts, parts = _tile_starts(batch), batch["part"].to_numpy()
     ends = np.append(starts[1:], len(batch))
-    side = batch["side"].to_numpy()
-    middles = starts + np.add.reduceat(side < 0, starts, dtype=np.int64)
-    for start, middle, end in np.column_stack([starts, middles, ends])[ends - starts > 1].tolist():
-        blocks = [(start, middle, slice(middle, end)), (middle, end, slice(start, middle))]
-        for first, last, others in blocks if side[start] else [(start, end, slice(start, end))]:
-            step = max(1, MATRIX_CELLS // (end - start))
-            for row in range(first, last, step):
-                yield slice(row, min(row + step, last)), others
+    probes, probed = (np.add.reduceat(parts != other, starts, dtype=np.int64) for other in (PROBED, PROBING))
+    tiles = np.column_stack([starts, starts + probes, ends - probed, ends])
+    for start, probes_end, probed_start, end in tiles[(probes * probed > 0) & (ends - starts > 1)].tolist():
+        step = max(1, MATRIX_CELLS // (end - probed_start))
+        for row in range(start, probes_end, step):
+            yield slice(row, min(row + step, probes_end)), slice(probed_start, end)
 
 
 def compare_in_tiles(
     members: DataFrame, compare: Callable[[pa.RecordBatch, Strips], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """Run ``compare`` on ``members``, which hold ``bucket``, its number of ``slices``, ``node`` and any payload.
+    """Run ``compare`` on ``members``, which hold ``bucket``, its ``TILING``, ``node``, ``is_probe`` and any payload.
 
-    ``compare`` gets a batch of members and pairs of row ranges in it. Over all calls, every ordered pair of two of a
-    bucket's members lies in exactly one pair of ranges; a member may also meet itself. Rows come in a fixed order, so
-    a repeated task gives the same output.
+    ``compare`` gets a batch of members and pairs of row ranges in it. Over all calls, every probe meets every other
+    member of its bucket in exactly one pair of ranges; it may also meet itself. Rows come in a fixed order, so a
+    repeated task gives the same output.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_tiles(batches):
             yield from compare(batch, _strips(batch))
 
-    own, other, slices = F.pmod(F.xxhash64("node"), F.col("slices")), F.col("other"), F.col("slices")
-    place = {"tile": F.least(own, other) * slices + F.greatest(own, other), "side": F.sign(own - other).cast("byte")}
-    return (
-        members.withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .withColumns(place)
-        .drop("other", "slices")
-        .repartition("bucket", "tile")
-        .sortWithinPartitions("bucket", "tile", "side", "node")
-        .mapInArrow(run, schema)
-    )
+    tiles = _dealt_to_tiles(members).repartition("bucket", "tile")
+    return tiles.sortWithinPartitions("bucket", "tile", "part", "node").mapInArrow(run, schema)

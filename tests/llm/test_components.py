@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import pairwise, product
+from itertools import pairwise, permutations, product
 
 import pyarrow as pa
 
@@ -11,9 +11,9 @@ from tests.support.frames import tuples
 
 
 def test_a_long_path_and_a_hub_are_joined_up_from_few_links_at_a_time(frame, as_if_large, set_conf, monkeypatch):
-    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "12")
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
     monkeypatch.setattr(components, "LINKS_AT_ONCE", 1)
-    path = random.Random(0).sample(range(-30, 30), 60)
+    path = random.Random(0).sample(range(-12, 12), 24)
     links = [*pairwise(path), *((999, leaf) for leaf in range(100, 200)), (500, 501), (501, 500), (600, 600)]
     rows = frame(components.LINK_SCHEMA, [*links, (700, None)])
     found = dict(components.connected_components(rows).collect())
@@ -21,10 +21,10 @@ def test_a_long_path_and_a_hub_are_joined_up_from_few_links_at_a_time(frame, as_
     assert found == {node: root for node, root in expected.items() if node != root}
 
 
-def test_tiles_hold_every_ordered_pair_of_a_bucket_once_and_stay_small(frame, set_conf, monkeypatch):
+def test_every_probe_meets_every_member_of_its_bucket_once_in_small_tiles(frame, set_conf, monkeypatch):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     monkeypatch.setattr(tiles, "MATRIX_CELLS", 50)
-    buckets = {0: range(60), 1: range(58, 63), 2: range(70, 72)}
+    buckets = {0: range(60), 1: range(58, 63), 2: range(70, 72), 3: (73, 75)}
     members = frame("bucket bigint, node bigint", [(bucket, node) for bucket in buckets for node in buckets[bucket]])
 
     def list_pairs(batch, strips):
@@ -33,9 +33,10 @@ def test_tiles_hold_every_ordered_pair_of_a_bucket_once_and_stay_small(frame, se
             for left, right in product(nodes[rows], nodes[others]):
                 yield pa.record_batch({"left": [left], "right": [right], "width": [len(nodes[others])]})
 
-    members = members.join(tiles.bucket_sizes(members, slice_rows=10), "bucket")
+    members = members.withColumn("is_probe", members.node % 2 == 0)
+    members = members.join(tiles.bucket_tilings(members, tile_size=10), "bucket")
     found = tiles.compare_in_tiles(members, list_pairs, "left bigint, right bigint, width bigint").collect()
-    expected = Counter(pair for nodes in buckets.values() for pair in product(nodes, nodes) if pair[0] != pair[1])
+    expected = Counter(pair for nodes in buckets.values() for pair in permutations(nodes, 2) if pair[0] % 2 == 0)
     assert Counter((left, right) for left, right, _ in found if left != right) == expected
     assert max(row.width for row in found) < 20
 

@@ -28,7 +28,7 @@ def test_links_and_groups_match_brute_force_with_a_hot_group_in_split_buckets(fr
     vectors = draw.permutation(np.vstack([bases, step, turned(step, 0.97, draw), hot, hot[:5], hot[:2], 3 * bases[:9]]))
     linked = (unit(vectors) @ unit(vectors).T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
     groups = plain_components(range(len(vectors)), np.argwhere(linked).tolist())
-    found = embedding_near_duplicates(frame(VECTORS, enumerate(vectors.tolist())), recall=0.9999, slice_rows=10)
+    found = embedding_near_duplicates(frame(VECTORS, enumerate(vectors.tolist())), recall=0.9999, tile_size=10)
     assert tuples(found) == [(row, linked[row].sum(), group, row == group) for row, group in groups.items()]
 
 

@@ -31,7 +31,7 @@ def test_the_query_matches_brute_force(spark, sample_dir):
     assert by_id(queries.simhash_groups(spark, sample_dir)) == expected
 
 
-@pytest.mark.parametrize("distance, segment_bits, grids", [(4, 2, 3), (4, 8, 2), (7, 4, 5)])
+@pytest.mark.parametrize("distance, segment_bits, grids", [(4, 2, 3), (4, 2, 2), (7, 8, 5)])
 def test_the_range_join_misses_no_link_even_in_split_cells(frame, as_if_large, distance, segment_bits, grids):
     draw = random.Random(distance)
     centres = [draw.getrandbits(64) for _ in range(300)]
@@ -41,13 +41,14 @@ def test_the_range_join_misses_no_link_even_in_split_cells(frame, as_if_large, d
     ]
     prints = dict(enumerate(value - 2**63 for value in draw.sample(centres + near + [0, 2**64 - 1], 704)))
     rows = frame("doc_id bigint, fingerprint bigint", prints.items())
-    found = simhash.fingerprint_components(rows, distance, segment_bits, grids, slice_rows=16)
+    found = simhash.fingerprint_components(rows, distance, segment_bits, grids, tile_size=4)
     assert {row.doc_id: row.component_id for row in found.collect()} == plain_groups(prints, distance)
 
 
 def test_odd_rows(frame):
     long = prose(1, 300_000)
-    texts = {1: None, 2: "", 3: " \t\n", 4: "One", 5: "oNE\x0b", 6: "a b c d", 7: "É\xa0b\x1cc", 8: long, 9: long + " x"}
+    texts = {1: None, 2: "", 3: " \t\n", 4: "One", 5: "oNE\x0b", 6: "a b c d", 7: "É\xa0b\x1cc"}
+    texts |= {8: long, 9: f"{long} x"}
     rows = frame(TEXTS, [*texts.items(), (6, "a b c d"), (6, None), (None, "no id")])
     found = by_id(simhash.simhash_near_duplicates(with_clashing_columns(rows, "fingerprint", "node", "kept", "count")))
     assert {doc: row.fingerprint % 2**64 for doc, row in found.items() if doc != 9} == {
