@@ -87,7 +87,8 @@ class Vocabulary:
             going = np.flatnonzero((nodes > 0) & (remaining[starts] > length))
             starts, nodes = starts[going], nodes[going]
         starts = np.flatnonzero(needs_byte)
-        return np.concatenate([*reversed(found), [starts, np.ones_like(starts), self.byte_pieces[data[starts]]]], axis=1)
+        fallbacks = [starts, np.ones_like(starts), self.byte_pieces[data[starts]]]
+        return np.concatenate([*reversed(found), fallbacks], axis=1)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids spells. Null and foreign ids spell nothing."""

@@ -1,4 +1,4 @@
-"""Schemas, made-up prose and plain reference algorithms for the corpus tests."""
+"""Schemas, made-up prose and plain algorithms for the corpus tests."""
 
 import random
 from collections.abc import Iterable

@@ -81,5 +81,6 @@ def test_an_empty_table(frame):
 
 def test_the_query_places_every_document_and_keeps_balanced_sources_whole(spark, sample_dir):
     found = by_id(queries.source_mix(spark, sample_dir)).values()
-    assert len({(row.slot, row.place) for row in found}) == spark.read.parquet(f"{sample_dir}/documents.parquet").count()
+    documents = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    assert len({(row.slot, row.place) for row in found}) == documents.count()
     assert all(row.selected for row in found)

@@ -1,4 +1,5 @@
 import math
+import os
 import zlib
 from collections import Counter
 
@@ -53,8 +54,8 @@ def test_evidence_and_votes_match_brute_force(frame):
         assert found[no].vote == pytest.approx(votes @ [toxic[other] for other in nearest] / (votes.sum() + 0.5))
 
 
-def test_held_out_documents_are_judged_well_and_scores_are_calibrated(spark, tiny_dir):
-    data_dir = tiny_dir.removesuffix("sf0.001") + "sf0.1"
+def test_held_out_documents_are_judged_well_and_scores_are_calibrated(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scores = queries.toxicity_scores(spark, data_dir).drop("evidence").toPandas()
     assert list(scores.held_out) == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in scores.doc_id]
     assert scores.score.between(0, 1).all() and (scores.predicted == (scores.score >= 0.5)).all()
