@@ -7,7 +7,6 @@ where it has company. Equal vectors are searched once.
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from hashlib import blake2b
 
 import numpy as np
@@ -33,30 +32,31 @@ def _directions(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-@dataclass(frozen=True)
 class HashTables:
-    """``tables`` hash tables of ``bits`` hyperplanes each, for finding pairs with a cosine of ``threshold`` or more."""
+    """Tables with enough ``bits`` for ``rows`` vectors, so many that a pair at the threshold is found by ``recall``."""
 
-    threshold: float
-    bits: int
-    tables: int
-    seed: int
-
-    @classmethod
-    def sized_for(cls, rows: int, threshold: float, recall: float, seed: int) -> "HashTables":
-        """Enough bits for ``rows`` vectors, and enough tables to find a pair at the threshold with chance ``recall``."""
+    def __init__(self, rows: int, threshold: float, recall: float, seed: int):
         if not (0 < threshold < 1 and 0 < recall < 1):
             raise ValueError("threshold and recall must lie between 0 and 1")
-        bits = rows.bit_length() + SPARE_BITS
-        same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(threshold, bits, math.ceil(math.log1p(-recall) / math.log1p(-same_bucket)), seed)
+        self.threshold, self.seed, self.bits = threshold, seed, rows.bit_length() + SPARE_BITS
+        same_bucket = (1 - math.acos(threshold) / math.pi) ** self.bits
+        self.tables = math.ceil(math.log1p(-recall) / math.log1p(-same_bucket))
+        self._drawn = np.zeros((0, self.tables * self.bits))
+
+    def _planes(self, dimensions: int) -> np.ndarray:
+        """The planes are drawn one dimension after the other, so they agree between vectors of different length."""
+        if len(self._drawn) < dimensions:
+            self._drawn = np.random.default_rng(self.seed).standard_normal((dimensions, self.tables * self.bits))
+        return self._drawn[:dimensions]
+
+    def _buckets(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's bucket in each table. A bucket's number modulo ``tables`` is its table."""
+        sides = (vectors @ self._planes(vectors.shape[1]) > 0).reshape(len(vectors), self.tables, self.bits)
+        return sides @ 2 ** np.arange(self.bits) * self.tables + np.arange(self.tables)
 
     def _signed(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         vectors = _directions(batch["embedding"])
-        # The planes are drawn one dimension after the other, so they agree between batches of different width.
-        planes = np.random.default_rng(self.seed).standard_normal((vectors.shape[1], self.tables * self.bits))
-        sides = (vectors @ planes > 0).reshape(len(batch), self.tables, self.bits)
-        buckets = sides @ 2 ** np.arange(self.bits) * self.tables + np.arange(self.tables)
+        buckets = self._buckets(vectors)
         columns = {
             "vec_id": batch["vec_id"],
             "digest": [blake2b(vector.tobytes().rstrip(b"\0"), digest_size=16).digest() for vector in vectors],
@@ -73,19 +73,22 @@ class HashTables:
     def verify(self, batch: pa.RecordBatch, strips: Strips) -> Iterator[pa.RecordBatch]:
         """Links that span the verified pairs, followed by a row without parent for each node's count of partners."""
         nodes, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
-        vectors, buckets = _directions(batch["embedding"]), padded_matrix(batch["earlier_buckets"], np.int64)
+        vectors = _directions(batch["embedding"])
         norms, tables = np.linalg.norm(vectors, axis=1), batch["bucket"].to_numpy() % self.tables
         partners = np.zeros(len(batch), np.int64)
 
         def pairs() -> Iterator[Links]:
+            signed, probed = None, None
             for rows, others in strips:
                 cosines = vectors[rows] @ vectors[others].T / (norms[rows, None] * norms[others])
                 linked = (cosines >= self.threshold) & (nodes[rows, None] > nodes[others])
                 if not linked.any():
                     continue
                 # A pair counts in the first table that brings it together.
-                for table in range(tables[rows.start]):
-                    linked &= buckets[rows, table, None] != buckets[others, table]
+                if others != signed:
+                    signed, probed = others, self._buckets(vectors[others])
+                for own, other in zip(self._buckets(vectors[rows]).T[: tables[rows.start]], probed.T):
+                    linked &= own[:, None] != other
                 partners[rows] += linked @ copies[others]
                 partners[others] += copies[rows] @ linked
                 left, right = linked.nonzero()
@@ -99,20 +102,14 @@ class HashTables:
 
 def _bucket_members(distinct: DataFrame, vectors: DataFrame, tile_size: int) -> DataFrame:
     """The distinct vectors, once for each bucket that they share with another."""
-    entries = distinct.select("node", F.lit(True).alias("is_probe"), F.posexplode("buckets").alias("table", "bucket"))
+    entries = distinct.select("node", "copies", F.lit(True).alias("is_probe"), F.explode("buckets").alias("bucket"))
     shared = materialized(bucket_tilings(entries, tile_size).where(F.col("size") > 1).drop("size"), "shared-buckets")
     visits = (
         salted_join(entries, shared, ["bucket"], "node")
         .groupBy("node")
-        .agg(F.collect_list(F.struct("table", "bucket", "is_probe", *TILING)).alias("visits"))
-    )
-    return (
-        visits.join(distinct, "node")
-        .join(vectors.withColumnRenamed("vec_id", "node"), "node")
-        .select("node", "copies", "embedding", "buckets", F.inline("visits"))
-        .withColumn("earlier_buckets", F.slice("buckets", 1, F.col("table")))
-        .drop("buckets", "table")
+        .agg(F.collect_list(F.struct("copies", "is_probe", "bucket", *TILING)).alias("visits"))
     )
+    return visits.join(vectors.toDF("node", "embedding"), "node").select("node", "embedding", F.inline("visits"))
 
 
 def embedding_near_duplicates(
@@ -130,7 +127,7 @@ def embedding_near_duplicates(
     vector.
     """
     vectors = identified(vectors, "vec_id", "embedding")
-    tables = HashTables.sized_for(vectors.count(), threshold, recall, seed)
+    tables = HashTables(vectors.count(), threshold, recall, seed)
     signed = vectors.mapInArrow(tables.sign, "vec_id bigint, digest binary, buckets array<bigint>")
     signed = materialized(signed, "signatures")
     distinct = signed.groupBy("digest").agg(

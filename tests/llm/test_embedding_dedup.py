@@ -43,7 +43,7 @@ def test_pairs_just_above_the_threshold_are_found_and_none_just_below(frame):
 
 @pytest.mark.parametrize("rows", [0, 10**3, 10**9])
 def test_the_tables_promise_the_same_recall_at_every_size(rows):
-    tables = HashTables.sized_for(rows, threshold=0.95, recall=0.995, seed=0)
+    tables = HashTables(rows, threshold=0.95, recall=0.995, seed=0)
     assert 2**tables.bits > rows
     assert (1 - (1 - math.acos(0.95) / math.pi) ** tables.bits) ** tables.tables <= 0.005
 
