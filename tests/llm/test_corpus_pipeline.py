@@ -13,7 +13,7 @@ LABELS = "doc_id bigint, toxic int"
 def test_every_stage_catches_what_is_planted_and_leaves_the_rest(spark, frame, tmp_path):
     toxic = set(range(0, 300, 5))
     texts = {no: insulting(no) if no in toxic else prose(no, 60, per_line=15) for no in range(300)}
-    long = prose(1000, 50_000)
+    long = prose(1000, 50_000, per_line=50_000)
     texts |= {300: texts[1], 301: f"{prose(301)}\n{texts[2]}", 302: long, 303: f"{long} w1", 304: None, 305: ""}
     rows = [(no, text, None, "hot" if no < 220 else ("a", None)[no % 2], len(text or "")) for no, text in texts.items()]
     documents = frame(DOCUMENTS, [*rows, rows[3], (None, "no id", "en", "a", 5)])
