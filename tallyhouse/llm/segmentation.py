@@ -25,7 +25,7 @@ from tallyhouse.llm.lattice import END, Lattice, Vocabulary
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # The bytes of text, times the samples of each, that a task works on at once.
-SAMPLE_BYTES_AT_ONCE = 3 * 2**20
+SAMPLE_BYTES_AT_ONCE = 2**20
 SAMPLE_SCHEMA = """
     doc_id bigint, sample_no int, ids array<int>, n_tokens bigint, log_prob double, perturbed_score double,
     log_inclusion double, round_trip boolean"""
