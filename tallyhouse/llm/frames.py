@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import Lookup
 from tallyhouse.sources.storage import new_run_folder
 from tallyhouse.sources.tables import table_path
 
@@ -23,12 +24,22 @@ def identified(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     """The integer ``key`` and the given columns, with one row per key.
 
     Rows without a key are left out. Of rows that share a key, the greatest by ``columns`` stays, so a value beats a
-    null. Only the key column is shuffled unless a key does repeat.
+    null. Only the key column and the rows of repeated keys are shuffled, unless those keys are too many to broadcast.
     """
+
+    def greatest(rivals: DataFrame) -> DataFrame:
+        return rivals.groupBy(key).agg(F.max(F.struct(*columns)).alias("chosen")).select(key, "chosen.*")
+
     rows = rows.select(F.col(key).cast("bigint").alias(key), *columns).where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where(F.col("count") > 1).isEmpty():
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
+    if repeated.isEmpty():
         return rows
-    return rows.groupBy(key).agg(F.max(F.struct(*columns)).alias("chosen")).select(key, "chosen.*")
+    repeated = Lookup.measured(materialized(repeated, "repeated-keys"))
+    if not repeated.is_small:
+        return greatest(rows)
+    keys = F.broadcast(repeated.rows)
+    settled = materialized(greatest(rows.join(keys, key, "left_semi")), "settled-rows")
+    return rows.join(keys, key, "left_anti").unionByName(settled)
 
 
 def utf8_text() -> Column:

@@ -1,6 +1,7 @@
 """Schemas, made-up prose and plain algorithms for the corpus tests."""
 
 import random
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -29,6 +30,10 @@ def by_id(rows: DataFrame) -> dict:
     return {row[0]: row for row in collected}
 
 
+def shuffles(rows: DataFrame) -> int:
+    return len(re.findall(r"\bExchange\b", rows._jdf.queryExecution().executedPlan().toString()))
+
+
 def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
     return rows.selectExpr("*", *(f"'clash' AS `{name}`" for name in names))
 
