@@ -18,7 +18,7 @@ from tallyhouse.llm.mixing import damped_quotas, mix_sources
 from tallyhouse.llm.queries import training_labels
 from tallyhouse.llm.segmentation import sample_segmentations
 from tallyhouse.llm.simhash import simhash_near_duplicates
-from tallyhouse.llm.toxicity import score_toxicity
+from tallyhouse.llm.toxicity import ToxicityModel
 from tallyhouse.session import build_session
 from tallyhouse.sources.storage import new_run_folder
 
@@ -27,8 +27,8 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are predicted to be toxic. Without labels, all stay."""
-    rejected = score_toxicity(docs, training_labels(spark, sf_dir)).where(F.col("predicted") == 1)
-    return identified(docs, *DOCUMENT_COLUMNS).join(rejected, "doc_id", "left_anti")
+    docs = identified(docs, *DOCUMENT_COLUMNS)
+    return docs.where(ToxicityModel(docs, training_labels(spark, sf_dir)).judge("text").predicted == 0)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,11 +4,15 @@ Over all words, a text's nearest examples are those on the same topic, and a few
 the terms are the words that are significantly more frequent in toxic examples, plus the commonest words, which stand
 for the harmless rest of a text. Neighbours vote by closeness, and a logistic curve, fitted to the examples'
 leave-one-out votes, turns a vote into a probability.
+
+Fitting reads the corpus for its document frequencies. After that, a text is judged where it lies, so scoring or
+filtering a table of any size shuffles nothing.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +34,9 @@ BENEFIT_OF_DOUBT = 0.5
 # The curve's intercept and slope without any example, which cross one half at half the votes, and how firmly they hold.
 DEFAULT_CURVE = (-4.0, 8.0)
 CURVE_STIFFNESS = 0.05
-EVIDENCE_TYPE = "array<struct<doc_id: bigint, cosine: double, toxic: double>>"
+COUNTS_TYPE = "array<struct<term: bigint, count: bigint>>"
+JUDGEMENT_TYPE = """
+    score double, predicted int, vote double, evidence array<struct<doc_id: bigint, cosine: double, toxic: double>>"""
 
 
 @dataclass(frozen=True)
@@ -50,8 +56,8 @@ class ToxicitySettings:
     significance: float = 3.0
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
+def _words(text: Column | str = "text") -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
 
 
 def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -90,23 +96,25 @@ def _choose_terms(examples: DataFrame, settings: ToxicitySettings) -> list[str]:
     return sorted({row.word for row in markers.union(common).collect()})
 
 
-def _term_counts(documents: DataFrame, terms: list[str]) -> DataFrame:
-    """Every document's ``counts`` of the terms, which are named by their number."""
-    numbered = small_frame(documents.sparkSession, enumerate(terms), "term int, word string")
-    entry = F.when(F.col("term").isNotNull(), F.struct("term", "count"))
-    return (
-        documents.select("doc_id", F.explode_outer(_words()).alias("word"))
-        .join(F.broadcast(numbered), "word", "left")
-        .groupBy("doc_id", "term")
-        .count()
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(entry)).alias("counts"))
-    )
+def _inverse_document_frequencies(documents: DataFrame, terms: list[str]) -> np.ndarray:
+    wanted = small_frame(documents.sparkSession, zip(terms), "word string")
+    words = documents.select(F.explode(F.array_distinct(_words())).alias("word"))
+    frequencies = dict(words.join(F.broadcast(wanted), "word").groupBy("word").count().collect())
+    return np.log((1 + documents.count()) / np.array([frequencies[term] for term in terms], np.float64))
+
 
+def _term_counts(words: pa.ListArray, terms: list[str]) -> pa.ListArray:
+    """For each list of words, how often it holds each of the terms, which are named by their number."""
+    numbers = pc.index_in(words.flatten(), pa.array(terms, pa.string())).fill_null(-1).to_numpy()
+    rows = np.repeat(np.arange(len(words)), pc.list_value_length(words).to_numpy())
+    cells, counts = np.unique((rows * len(terms) + numbers)[numbers >= 0], return_counts=True)
+    rows, numbers = np.divmod(cells, len(terms))
+    entries = pa.record_batch({"term": numbers, "count": counts}).to_struct_array()
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(words))), entries)
 
-def _inverse_document_frequencies(counts: DataFrame, term_count: int) -> np.ndarray:
-    frequencies = dict(counts.select(F.explode("counts.term").alias("term")).groupBy("term").count().collect())
-    return np.log((1 + counts.count()) / np.array([frequencies[term] for term in range(term_count)], np.float64))
+
+def _portions(rows: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatch]:
+    return (rows.slice(start, QUERIES_AT_ONCE) for start in range(0, len(rows), QUERIES_AT_ONCE))
 
 
 class _Voters:
@@ -124,28 +132,25 @@ class _Voters:
         offsets = offsets_of(pc.list_value_length(counts).to_numpy())
         return TermVectors(offsets, terms, (1 + np.log(frequencies)) * self.idf[terms]).normalized()
 
-    def _votes(self, batch: pa.RecordBatch, leave_own_out: bool) -> pa.RecordBatch:
+    def vote(self, counts: pa.ListArray, own_ids: np.ndarray | None = None) -> tuple[np.ndarray, pa.ListArray]:
+        """Each text's vote and evidence. Examples that come with their ``own_ids`` do not vote on themselves."""
         wanted = self.settings.neighbours
-        examples, cosines, _ = self.index.search(self._vectors(batch["counts"]), wanted + leave_own_out)
+        examples, cosines, _ = self.index.search(self._vectors(counts), wanted + (own_ids is not None))
         counted = cosines > 0
-        if leave_own_out:
-            counted &= self.ids[examples] != batch["doc_id"].to_numpy()[:, None]
+        if own_ids is not None:
+            counted &= self.ids[examples] != own_ids[:, None]
         places = counted.cumsum(axis=1)
         weights = np.where(counted & (places <= wanted), cosines / (1 - cosines + DISTANCE_FLOOR), 0)
         votes = (weights * self.toxic[examples]).sum(axis=1) / (weights.sum(axis=1) + BENEFIT_OF_DOUBT)
 
         shown = counted & (places <= self.settings.evidence)
         fields = {"doc_id": self.ids[examples[shown]], "cosine": cosines[shown], "toxic": self.toxic[examples[shown]]}
-        evidence = pa.ListArray.from_arrays(offsets_of(shown.sum(axis=1)), pa.record_batch(fields).to_struct_array())
-        return pa.record_batch({"doc_id": batch["doc_id"], "vote": votes, "evidence": evidence})
-
-    def vote_on(self, counts: DataFrame, leave_own_out: bool = False) -> DataFrame:
-        def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, len(batch), QUERIES_AT_ONCE):
-                    yield self._votes(batch.slice(start, QUERIES_AT_ONCE), leave_own_out)
+        return votes, pa.ListArray.from_arrays(offsets_of(shown.sum(axis=1)), pa.record_batch(fields).to_struct_array())
 
-        return counts.mapInArrow(vote, f"doc_id bigint, vote double, evidence {EVIDENCE_TYPE}")
+    def vote_on_examples(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for examples in chain.from_iterable(map(_portions, batches)):
+            votes, _ = self.vote(examples["counts"], examples["doc_id"].to_numpy())
+            yield pa.record_batch({"doc_id": examples["doc_id"], "toxic": examples["toxic"], "vote": votes})
 
 
 def _fit_curve(votes: np.ndarray, toxic: np.ndarray) -> list[float]:
@@ -160,6 +165,42 @@ def _fit_curve(votes: np.ndarray, toxic: np.ndarray) -> list[float]:
     return curve.round(6).tolist()
 
 
+class ToxicityModel:
+    """A classifier fitted to ``documents``, whose ``doc_id`` is unique, and to ``labels`` as in ``score_toxicity``."""
+
+    def __init__(self, documents: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()):
+        if not 0 < settings.max_examples <= MAX_EXAMPLES:
+            raise ValueError(f"max_examples must be from 1 to {MAX_EXAMPLES}")
+        examples = _examples(documents, labels, settings.max_examples)
+        self.terms = terms = _choose_terms(examples, settings)
+
+        @F.arrow_udf(COUNTS_TYPE)
+        def count_terms(words: pa.Array) -> pa.Array:
+            return pa.concat_arrays([_term_counts(portion, terms) for portion in _portions(words)])
+
+        examples = materialized(examples.withColumn("counts", count_terms(_words())).drop("text"), "term-counts")
+        idf = _inverse_document_frequencies(documents, terms)
+        self._voters = _Voters(examples.toArrow().sort_by("digest"), idf, settings)
+        trial = examples.mapInArrow(self._voters.vote_on_examples, "doc_id bigint, toxic double, vote double")
+        trial = trial.toArrow().sort_by("doc_id")
+        self.intercept, self.slope = _fit_curve(trial["vote"].to_numpy(), trial["toxic"].to_numpy())
+
+    def _judgements(self, words: pa.ListArray) -> pa.StructArray:
+        votes, evidence = self._voters.vote(_term_counts(words, self.terms))
+        scores = 1 / (1 + np.exp(-self.intercept - self.slope * votes))
+        fields = {"score": scores, "predicted": (scores >= 0.5).astype(np.int32), "vote": votes, "evidence": evidence}
+        return pa.record_batch(fields).to_struct_array()
+
+    def judge(self, text: Column | str) -> Column:
+        """A struct of ``score``, ``predicted``, ``vote`` and ``evidence``, for the texts of any table or stream."""
+
+        @F.arrow_udf(JUDGEMENT_TYPE)
+        def judge_words(words: pa.Array) -> pa.Array:
+            return pa.concat_arrays([self._judgements(portion) for portion in _portions(words)])
+
+        return judge_words(_words(text))
+
+
 def score_toxicity(
     documents: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
 ) -> DataFrame:
@@ -174,19 +215,6 @@ def score_toxicity(
     and equally near examples are ordered by a hash of their text. Rows without an id are left out, and rows that
     share an id count once, with the greatest text or label.
     """
-    if not 0 < settings.max_examples <= MAX_EXAMPLES:
-        raise ValueError(f"max_examples must be from 1 to {MAX_EXAMPLES}")
     documents = identified(documents, "doc_id", "text")
-    examples = _examples(documents, labels, settings.max_examples)
-    terms = _choose_terms(examples, settings)
-    counts = materialized(_term_counts(documents, terms), "term-counts")
-
-    labelled = counts.join(F.broadcast(examples.drop("text")), "doc_id")
-    known = labelled.toArrow().sort_by("digest")
-    voters = _Voters(known, _inverse_document_frequencies(counts, len(terms)), settings)
-    trial = voters.vote_on(labelled, leave_own_out=True).drop("evidence").toArrow().sort_by("doc_id")
-    intercept, slope = _fit_curve(trial["vote"].to_numpy(), known.sort_by("doc_id")["toxic"].to_numpy())
-
-    score = 1 / (1 + F.exp(-intercept - slope * F.col("vote")))
-    predicted = (score >= 0.5).cast("int").alias("predicted")
-    return voters.vote_on(counts).select("doc_id", score.alias("score"), predicted, "vote", "evidence")
+    judgement = ToxicityModel(documents, labels, settings).judge("text")
+    return documents.select("doc_id", judgement.alias("judgement")).select("doc_id", "judgement.*")

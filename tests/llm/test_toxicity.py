@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import queries
 from tallyhouse.llm.arrays import offsets_of
 from tallyhouse.llm.block_max import BlockMaxIndex, TermVectors
-from tallyhouse.llm.toxicity import ToxicitySettings, score_toxicity
-from tests.llm.support import INSULTS, TEXTS, by_id, insulting, prose, with_clashing_columns
+from tallyhouse.llm.toxicity import ToxicityModel, ToxicitySettings, score_toxicity
+from tests.llm.support import INSULTS, TEXTS, by_id, insulting, prose, shuffles, with_clashing_columns
 from tests.support.frames import same_rows
 
 LABELS = "doc_id bigint, toxic int"
@@ -72,6 +72,16 @@ def test_held_out_labels_have_no_influence(spark, tiny_dir, tmp_path):
     assert same_rows(queries.toxicity_scores(spark, tiny_dir), queries.toxicity_scores(spark, str(tmp_path)))
 
 
+def test_a_fitted_model_filters_new_texts_without_a_shuffle(frame):
+    examples = frame(TEXTS, [(no, insulting(no) if no % 3 == 0 else prose(no)) for no in range(150)])
+    model = ToxicityModel(examples, frame(LABELS, [(no, int(no % 3 == 0)) for no in range(150)]))
+    posts = frame("no int, body string", [(no, insulting(no) if no % 2 else prose(no)) for no in range(1000, 2500)])
+    clean = posts.coalesce(1).where(model.judge("body").predicted == 0)
+    assert not shuffles(clean)
+    kept = Counter("toxic" if no % 2 else "clean" for no in by_id(clean))
+    assert kept["clean"] == 750 and kept["toxic"] < 0.01 * 750
+
+
 def test_odd_rows(frame):
     examples = {no: insulting(no) if no % 3 == 0 else prose(no) for no in range(150)}
     long = " ".join(f"filler{no}" for no in range(200_000))
