@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import padded_matrix
 from tallyhouse.llm.components import LINK_SCHEMA, Links, connected_components, spanning_links
 from tallyhouse.llm.frames import identified, materialized
-from tallyhouse.llm.tiles import TILING, Strips, bucket_tilings, compare_in_tiles
+from tallyhouse.llm.tiles import Strips, compare_in_tiles
 from tallyhouse.operators.joins import salted_join
 
 # A table has 2 ** SPARE_BITS buckets per vector or more, so that unrelated vectors rarely meet.
@@ -75,13 +75,13 @@ class HashTables:
         nodes, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
         vectors = _directions(batch["embedding"])
         norms, tables = np.linalg.norm(vectors, axis=1), batch["bucket"].to_numpy() % self.tables
-        partners = np.zeros(len(batch), np.int64)
+        places, partners = np.arange(len(batch)), np.zeros(len(batch), np.int64)
 
         def pairs() -> Iterator[Links]:
             signed, probed = None, None
             for rows, others in strips:
                 cosines = vectors[rows] @ vectors[others].T / (norms[rows, None] * norms[others])
-                linked = (cosines >= self.threshold) & (nodes[rows, None] > nodes[others])
+                linked = (cosines >= self.threshold) & (places[rows, None] < places[others])
                 if not linked.any():
                     continue
                 # A pair counts in the first table that brings it together.
@@ -102,12 +102,13 @@ class HashTables:
 
 def _bucket_members(distinct: DataFrame, vectors: DataFrame, tile_size: int) -> DataFrame:
     """The distinct vectors, once for each bucket that they share with another."""
-    entries = distinct.select("node", "copies", F.lit(True).alias("is_probe"), F.explode("buckets").alias("bucket"))
-    shared = materialized(bucket_tilings(entries, tile_size).where(F.col("size") > 1).drop("size"), "shared-buckets")
+    entries = distinct.select("node", "copies", F.explode("buckets").alias("bucket"))
+    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
+    shared = shared.select("bucket", F.ceil(F.col("count") / tile_size).alias("bands"))
     visits = (
-        salted_join(entries, shared, ["bucket"], "node")
+        salted_join(entries, materialized(shared, "shared-buckets"), ["bucket"], "node")
         .groupBy("node")
-        .agg(F.collect_list(F.struct("copies", "is_probe", "bucket", *TILING)).alias("visits"))
+        .agg(F.collect_list(F.struct("copies", "bucket", "bands")).alias("visits"))
     )
     return visits.join(vectors.toDF("node", "embedding"), "node").select("node", "embedding", F.inline("visits"))
 

@@ -2,30 +2,37 @@
 
 A fingerprint is cut into segments, and the numbers of set bits in them are the coordinates of a point. One flipped
 bit moves one coordinate by one, so the Manhattan distance of two points is a lower bound of their bit distance.
-Points in the same or in neighbouring grid cells are held against that bound, and the survivors are verified on the
-fingerprints themselves. No link is missed.
+Points that share a cell in one of several grids are held against that bound, and the survivors are verified on the
+fingerprints themselves.
+
+Think of a wall between any two neighbouring values of a coordinate: the Manhattan distance of two points is the number
+of walls between them. Each grid keeps about half of the walls, chosen so that any few walls are all absent from one of
+the grids (Pagh, "Locality-sensitive Hashing without False Negatives", 2016). So no link is missed.
 """
 
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.components import LINK_SCHEMA, Links, connected_components, spanning_links
 from tallyhouse.llm.frames import identified, materialized, utf8_text
-from tallyhouse.llm.tiles import TILING, Strips, bucket_tilings, compare_in_tiles
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.llm.tiles import Strips, compare_in_tiles
+from tallyhouse.operators.joins import Lookup, salted_join
 
 BITS = 64
 HASH_SEED = 42
-# Among more points than this, it is cheaper to visit cells two steps away in fewer, finer grids than one step away.
-FAR_REACH_POINTS = 500_000_000
+SEGMENT_WIDTHS = (1, 2, 4, 8, 16, 32)
+# Each further step of distance doubles the number of grids, so a longer distance is shared among parts of the walls.
+MAX_REACH = 4
+# Crowded cells are sized from a sample in which this many points stand for a full tile.
+SAMPLES_PER_TILE = 64
 # A long text is read in passages of this size, each extended to the end of a word.
 PASSAGE = re.compile(rb".{1,1000000}\S*", re.DOTALL)
 
@@ -69,75 +76,82 @@ def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
     return documents.select("doc_id", utf8_text()).mapInArrow(compute, "doc_id bigint, fingerprint bigint")
 
 
-def _steps(axes: int, reach: int) -> list[tuple[int, ...]]:
-    """All moves on a grid whose Manhattan length is at most ``reach``."""
-    if axes == 0:
-        return [()]
-    return [(step, *rest) for step in range(-reach, reach + 1) for rest in _steps(axes - 1, reach - abs(step))]
+def _point(fingerprint: Column, segment_bits: int) -> Column:
+    """The bit counts of the segments, each written in unary: one bit per wall, set if the point lies beyond it."""
+    one, coordinates = F.lit(1).cast("bigint"), []
+    for start in range(0, BITS, segment_bits):
+        count = F.bit_count(F.shiftrightunsigned(fingerprint, start).bitwiseAND(2**segment_bits - 1))
+        coordinates.append(F.shiftleft(F.call_function("shiftleft", one, count) - 1, start))
+    return reduce(lambda point, coordinate: point.bitwiseOR(coordinate), coordinates)
 
 
-@dataclass(frozen=True)
-class _RangeJoin:
-    """The range join of the points, in ``grids`` grids that each span a part of the coordinates.
+def grid_walls(distance: int) -> list[int]:
+    """For each grid, the mask of the walls that it keeps. Any ``distance`` walls are all absent from some grid.
 
-    A single grid over all coordinates would give a cell too many neighbours. The reaches of the parts are chosen so
-    that two points that are out of reach in every part are more than ``distance`` apart.
+    Some part of the walls holds at most ``reach`` of them. Walls and grids are numbered with ``reach + 1`` bits, and a
+    grid keeps a wall if their numbers share an odd count of set bits. Lacking ``reach`` walls is thus a system of
+    linear equations with more unknowns than equations, and that has a solution other than zero.
     """
+    parts = distance // (MAX_REACH + 1) + 1
+    grids = 2 ** (distance // parts + 1) - 1
+    return [
+        sum(1 << wall for no, wall in enumerate(range(part, BITS, parts)) if ((no % grids + 1) & grid).bit_count() % 2)
+        for part in range(parts)
+        for grid in range(1, grids + 1)
+    ]
 
-    distance: int
-    segment_bits: int
-    grids: int
 
-    def _points(self, batch: pa.RecordBatch) -> np.ndarray:
-        segments = _bits(batch["fingerprint"].to_numpy()).reshape(len(batch), -1, self.segment_bits)
-        return segments.sum(axis=2, dtype=np.int8)
+def _in_cells(points: DataFrame, distance: int) -> DataFrame:
+    """Every point once for each grid, with its cell there as ``bucket``."""
+    masks = np.array(grid_walls(distance), np.uint64).view(np.int64).tolist()
+    cells = [F.xxhash64(F.lit(grid), F.col("point").bitwiseAND(walls)) for grid, walls in enumerate(masks)]
+    return points.withColumn("bucket", F.explode(F.array(*cells)))
 
-    def cells(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each point probes its home cell and visits the neighbouring ones. Of two opposite moves, one is enough."""
-        for batch in batches:
-            for grid, points in enumerate(np.array_split(self._points(batch), self.grids, axis=1)):
-                axes, reach = points.shape[1], (self.distance + 1 + grid) // self.grids - 1
-                strides = (self.segment_bits + 1) ** np.arange(axes)
-                for step in (step for step in _steps(axes, reach) if step >= (0,) * axes):
-                    moved = points + np.array(step, np.int8)
-                    inside = ((moved >= 0) & (moved <= self.segment_bits)).all(axis=1)
-                    placed = batch.append_column("bucket", pa.array(moved @ strides * self.grids + grid))
-                    yield placed.append_column("is_probe", pa.repeat(not any(step), len(batch))).filter(inside)
-
-    def _verified(self, batch: pa.RecordBatch, strips: Strips) -> Iterator[Links]:
-        nodes, prints = batch["node"].to_numpy(), batch["fingerprint"].to_numpy().view(np.uint64)
-        # With each coordinate written in unary, the Manhattan distance of two points is one XOR and one bit count.
-        points = np.packbits(self._points(batch)[:, :, None] > np.arange(self.segment_bits)).view(np.uint64)
-        for rows, others in strips:
-            left, right = (np.bitwise_count(points[rows, None] ^ points[others]) <= self.distance).nonzero()
-            left, right = rows.start + left, others.start + right
-            linked = (np.bitwise_count(prints[left] ^ prints[right]) <= self.distance) & (left != right)
-            if linked.any():
-                yield nodes[left[linked]], nodes[right[linked]]
-
-    def links(self, batch: pa.RecordBatch, strips: Strips) -> Iterator[pa.RecordBatch]:
-        return spanning_links(self._verified(batch, strips))
+
+def _crowded_cells(points: DataFrame, distance: int, tile_size: int) -> Lookup:
+    """The cells that need several ``bands``. Their sizes are estimated, which changes only how work is divided."""
+    share = min(1.0, SAMPLES_PER_TILE / tile_size)
+    cells = _in_cells(points.sample(share, seed=0), distance).groupBy("bucket")
+    cells = cells.agg(F.ceil(F.count("*") / (share * tile_size)).alias("bands"))
+    return Lookup.measured(materialized(cells.where(F.col("bands") > 1), "crowded-cells"))
+
+
+def _verified(batch: pa.RecordBatch, strips: Strips, distance: int) -> Iterator[Links]:
+    nodes = batch["node"].to_numpy()
+    points, prints = (batch[name].to_numpy().view(np.uint64) for name in ("point", "fingerprint"))
+    for rows, others in strips:
+        manhattan = np.bitwise_count(points[rows, None] ^ points[others])
+        left, right = (manhattan <= distance).nonzero()
+        left, right = rows.start + left, others.start + right
+        linked = (left < right) & (np.bitwise_count(prints[left] ^ prints[right]) <= distance)
+        if linked.any():
+            yield nodes[left[linked]], nodes[right[linked]]
+
+
+def _range_join(points: DataFrame, distance: int, tile_size: int) -> DataFrame:
+    """Links that connect the ``node`` of all fingerprints that differ in at most ``distance`` bits."""
+
+    def links(batch: pa.RecordBatch, strips: Strips) -> Iterator[pa.RecordBatch]:
+        return spanning_links(_verified(batch, strips, distance))
+
+    members = _crowded_cells(points, distance, tile_size).attach(_in_cells(points, distance), ["bucket"], "node")
+    return compare_in_tiles(members.fillna({"bands": 1}), links, LINK_SCHEMA)
 
 
 def fingerprint_components(
-    prints: DataFrame, max_distance: int = 4, segment_bits: int = 2, grids: int | None = None, tile_size: int = 32_768
+    prints: DataFrame, max_distance: int = 4, segment_bits: int = 2, tile_size: int = 32_768
 ) -> DataFrame:
     """Add ``component_id`` to a stored table of unique ``doc_id`` and ``fingerprint``.
 
     Fingerprints link if at most ``max_distance`` bits differ. The other parameters change the cost and never the
-    result: narrower segments and fewer grids mean more visits to neighbouring cells and fewer comparisons in them.
-    Equal fingerprints are searched once, and a cell of more than ``tile_size`` points is split among tasks.
+    result: wider segments mean fuller cells, and a cell of more than about ``tile_size`` points is split among tasks.
+    Equal fingerprints are searched once.
     """
-    if max_distance < 0 or BITS % segment_bits:
-        raise ValueError(f"max_distance must not be negative, and segment_bits must divide {BITS}")
-    distinct = materialized(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    grids = grids or max_distance // (3 if distinct.count() > FAR_REACH_POINTS else 2) + 1
-    join = _RangeJoin(max_distance, segment_bits, min(grids, max_distance + 1, BITS // segment_bits))
-
-    members = distinct.mapInArrow(join.cells, "fingerprint bigint, node bigint, bucket bigint, is_probe boolean")
-    crowded = bucket_tilings(members, tile_size).where(F.col("size") > tile_size).drop("size")
-    members = salted_join(members, materialized(crowded, "crowded-cells"), ["bucket"], "node", keep_unmatched=True)
-    components = connected_components(compare_in_tiles(members.fillna(1, TILING), join.links, LINK_SCHEMA))
+    if max_distance < 0 or segment_bits not in SEGMENT_WIDTHS:
+        raise ValueError(f"max_distance must not be negative, and segment_bits must be one of {SEGMENT_WIDTHS}")
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    distinct = materialized(distinct.withColumn("point", _point(F.col("fingerprint"), segment_bits)), "simhash-points")
+    components = connected_components(_range_join(distinct, max_distance, tile_size))
 
     classes = distinct.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component_id", "node").alias("component_id")

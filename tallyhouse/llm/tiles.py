@@ -1,7 +1,7 @@
-"""Comparing some members of each bucket, the probes, with all of its members, however large a bucket is.
+"""Comparing the members of each bucket with one another, however large a bucket is.
 
-A large bucket's probes are dealt into rows and its members into columns, and each crossing is a tile that goes to a
-task of its own. Pairs exist only as cells of a matrix inside that task; they never become rows of a DataFrame.
+A large bucket's members are dealt into bands. Any two bands, or a band and itself, make a tile that goes to a task of
+its own. Pairs exist only as cells of a matrix inside that task; they never become rows of a DataFrame.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -12,31 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MATRIX_CELLS = 1_000_000
-TILING = ("tile_rows", "tile_columns")
-# A member's part in a tile. In this order, both the probes and those probed are a range of rows.
-PROBING, BOTH, PROBED = range(3)
+# The side of a tile on which a member stands: in the lower or the higher of two bands, or in the only one.
+LOWER, BOTH, HIGHER = range(3)
 
 Strips = Iterator[tuple[slice, slice]]
 
 
-def bucket_tilings(members: DataFrame, tile_size: int) -> DataFrame:
-    """Each ``bucket`` with its ``size``, and the ``TILING`` that gives its tiles sides of about ``tile_size``."""
-    probes, size = F.greatest(F.count_if("is_probe"), F.lit(1)), F.count("*")
-    sides = (F.ceil(count / tile_size).alias(name) for name, count in zip(TILING, (probes, size)))
-    return members.groupBy("bucket").agg(size.alias("size"), *sides)
-
-
 def _dealt_to_tiles(members: DataFrame) -> DataFrame:
-    """A copy of each member for every tile in its column, and of each probe for the other tiles in its row."""
-    rows, columns, copy, is_probe = map(F.col, (*TILING, "copy", "is_probe"))
-    own_row, own_column = (F.pmod(F.xxhash64("node"), count) for count in (rows, columns))
-    row = F.when(copy < rows, copy).otherwise(own_row)
-    column = (own_column + F.greatest(copy - rows + 1, F.lit(0))) % columns
-    part = F.when(copy >= rows, PROBING).when(is_probe & (copy == own_row), BOTH).otherwise(PROBED)
+    """A copy of each member for every band that its own is to meet."""
+    bands, other = F.col("bands"), F.col("other_band")
+    own = F.pmod(F.xxhash64("node"), bands)
+    side = F.when(own < other, LOWER).when(own > other, HIGHER).otherwise(BOTH)
     return (
-        members.withColumn("copy", F.explode(F.sequence(F.lit(0), rows - 1 + is_probe.cast("int") * (columns - 1))))
-        .withColumns({"tile": row * columns + column, "part": part.cast("byte")})
-        .drop(*TILING, "copy", "is_probe")
+        members.withColumn("other_band", F.explode(F.sequence(F.lit(0), bands - 1)))
+        .withColumns({"tile": F.least(own, other) * bands + F.greatest(own, other), "side": side.cast("byte")})
+        .drop("bands", "other_band")
     )
 
 
@@ -58,24 +48,24 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _strips(batch: pa.RecordBatch) -> Strips:
-    starts, parts = _tile_starts(batch), batch["part"].to_numpy()
+    starts, sides = _tile_starts(batch), batch["side"].to_numpy()
     ends = np.append(starts[1:], len(batch))
-    probes, probed = (np.add.reduceat(parts != other, starts, dtype=np.int64) for other in (PROBED, PROBING))
-    tiles = np.column_stack([starts, starts + probes, ends - probed, ends])
-    for start, probes_end, probed_start, end in tiles[(probes * probed > 0) & (ends - starts > 1)].tolist():
-        step = max(1, MATRIX_CELLS // (end - probed_start))
-        for row in range(start, probes_end, step):
-            yield slice(row, min(row + step, probes_end)), slice(probed_start, end)
+    heights, widths = (np.add.reduceat(sides != other, starts, dtype=np.int64) for other in (HIGHER, LOWER))
+    tiles = np.column_stack([starts, starts + heights, ends - widths, ends])
+    for start, rows_end, others_start, end in tiles[(heights * widths > 0) & (ends - starts > 1)].tolist():
+        step = max(1, MATRIX_CELLS // (end - others_start))
+        for row in range(start, rows_end, step):
+            yield slice(row, min(row + step, rows_end)), slice(others_start, end)
 
 
 def compare_in_tiles(
     members: DataFrame, compare: Callable[[pa.RecordBatch, Strips], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """Run ``compare`` on ``members``, which hold ``bucket``, its ``TILING``, ``node``, ``is_probe`` and any payload.
+    """Run ``compare`` on ``members``, which hold ``bucket``, its number of ``bands``, ``node`` and any payload.
 
-    ``compare`` gets a batch of members and pairs of row ranges in it. Over all calls, every probe meets every other
-    member of its bucket in exactly one pair of ranges; it may also meet itself. Rows come in a fixed order, so a
-    repeated task gives the same output.
+    ``compare`` gets a batch of members and pairs of row ranges in it, and is to compare each row of the first range
+    with those of the second that come after it. Over all calls, any two members of a bucket then meet exactly once.
+    Rows come in a fixed order, so a repeated task gives the same output.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,4 +73,4 @@ def compare_in_tiles(
             yield from compare(batch, _strips(batch))
 
     tiles = _dealt_to_tiles(members).repartition("bucket", "tile")
-    return tiles.sortWithinPartitions("bucket", "tile", "part", "node").mapInArrow(run, schema)
+    return tiles.sortWithinPartitions("bucket", "tile", "side", "node").mapInArrow(run, schema)

@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import pairwise, permutations, product
+from itertools import combinations, pairwise, product
 
 import pyarrow as pa
 
@@ -21,23 +21,23 @@ def test_a_long_path_and_a_hub_are_joined_up_from_few_links_at_a_time(frame, as_
     assert found == {node: root for node, root in expected.items() if node != root}
 
 
-def test_every_probe_meets_every_member_of_its_bucket_once_in_small_tiles(frame, set_conf, monkeypatch):
+def test_any_two_members_of_a_bucket_meet_once_in_small_tiles(frame, set_conf, monkeypatch):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     monkeypatch.setattr(tiles, "MATRIX_CELLS", 50)
-    buckets = {0: range(60), 1: range(58, 63), 2: range(70, 72), 3: (73, 75)}
-    members = frame("bucket bigint, node bigint", [(bucket, node) for bucket in buckets for node in buckets[bucket]])
+    buckets, bands = [range(60), range(58, 63), range(70, 72), (73, 75), (80,)], [6, 1, 1, 5, 2]
+    rows = [(bucket, bands[bucket], node) for bucket, nodes in enumerate(buckets) for node in nodes]
 
     def list_pairs(batch, strips):
-        nodes = batch["node"].to_pylist()
+        nodes, places = batch["node"].to_pylist(), range(len(batch))
         for rows, others in strips:
-            for left, right in product(nodes[rows], nodes[others]):
-                yield pa.record_batch({"left": [left], "right": [right], "width": [len(nodes[others])]})
-
-    members = members.withColumn("is_probe", members.node % 2 == 0)
-    members = members.join(tiles.bucket_tilings(members, tile_size=10), "bucket")
-    found = tiles.compare_in_tiles(members, list_pairs, "left bigint, right bigint, width bigint").collect()
-    expected = Counter(pair for nodes in buckets.values() for pair in permutations(nodes, 2) if pair[0] % 2 == 0)
-    assert Counter((left, right) for left, right, _ in found if left != right) == expected
+            for left, right in product(places[rows], places[others]):
+                if left < right:
+                    yield pa.record_batch({"a": [nodes[left]], "b": [nodes[right]], "width": [len(nodes[others])]})
+
+    members = frame("bucket bigint, bands bigint, node bigint", rows)
+    found = tiles.compare_in_tiles(members, list_pairs, "a bigint, b bigint, width bigint").collect()
+    expected = Counter(pair for nodes in buckets for pair in combinations(nodes, 2))
+    assert Counter((min(a, b), max(a, b)) for a, b, _ in found) == expected
     assert max(row.width for row in found) < 20
 
 

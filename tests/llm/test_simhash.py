@@ -3,8 +3,10 @@ import re
 import string
 from itertools import combinations
 
+import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm import queries, simhash
@@ -31,8 +33,30 @@ def test_the_query_matches_brute_force(spark, sample_dir):
     assert by_id(queries.simhash_groups(spark, sample_dir)) == expected
 
 
-@pytest.mark.parametrize("distance, segment_bits, grids", [(4, 2, 3), (4, 2, 2), (7, 8, 5)])
-def test_the_range_join_misses_no_link_even_in_split_cells(frame, as_if_large, distance, segment_bits, grids):
+def test_any_four_walls_are_absent_from_some_grid():
+    crossed = np.bitwise_or.reduce(np.uint64(1) << np.array(list(combinations(range(64), 4)), np.uint64), axis=1)
+    grids = np.array(simhash.grid_walls(4), np.uint64)
+    assert len(grids) == 31 and ((crossed[:, None] & grids) == 0).any(axis=1).all()
+
+
+@pytest.mark.parametrize("distance", [0, 1, 3, 5, 9, 10, 20, 64])
+def test_the_grids_cover_other_distances_too(distance):
+    draw, grids = random.Random(distance), simhash.grid_walls(distance)
+    for _ in range(2000):
+        crossed = sum(1 << wall for wall in draw.sample(range(64), distance))
+        assert any(not crossed & walls for walls in grids)
+
+
+def test_unrelated_fingerprints_rarely_share_a_cell(spark):
+    count = 20_000
+    points = spark.range(count).select(simhash._point(F.xxhash64("id"), segment_bits=2).alias("point"))
+    cells = simhash._in_cells(points, distance=4).groupBy("bucket").count()
+    meetings = cells.agg(F.sum(F.col("count") * (F.col("count") - 1))).first()[0]
+    assert meetings / count**2 < 1 / 150_000
+
+
+@pytest.mark.parametrize("distance, segment_bits, tile_size", [(4, 2, 4), (4, 32, 80), (7, 8, 4)])
+def test_the_range_join_misses_no_link_even_in_split_cells(frame, as_if_large, distance, segment_bits, tile_size):
     draw = random.Random(distance)
     centres = [draw.getrandbits(64) for _ in range(300)]
     near = [
@@ -41,7 +65,7 @@ def test_the_range_join_misses_no_link_even_in_split_cells(frame, as_if_large, d
     ]
     prints = dict(enumerate(value - 2**63 for value in draw.sample(centres + near + [0, 2**64 - 1], 704)))
     rows = frame("doc_id bigint, fingerprint bigint", prints.items())
-    found = simhash.fingerprint_components(rows, distance, segment_bits, grids, tile_size=4)
+    found = simhash.fingerprint_components(rows, distance, segment_bits, tile_size)
     assert {row.doc_id: row.component_id for row in found.collect()} == plain_groups(prints, distance)
 
 
