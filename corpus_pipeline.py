@@ -48,8 +48,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in the order of the mix, and leave out what large sources have beyond their weight."""
-    quotas = damped_quotas(docs)
-    places = mix_sources(docs, quotas, slots=sum(quotas.values())).where("selected").select("doc_id", "slot", "place")
+    places = mix_sources(docs, damped_quotas(docs)).where("selected").select("doc_id", "slot", "place")
     return identified(docs, *DOCUMENT_COLUMNS).join(places, "doc_id").orderBy("slot", "place").select(*DOCUMENT_COLUMNS)
 
 

@@ -19,13 +19,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.execution import small_frame
-from tallyhouse.llm.frames import identified
+from tallyhouse.llm.frames import identified, materialized
+from tallyhouse.operators.joins import Lookup
+from tallyhouse.operators.sequences import with_row_number
 
 BLOCK_ROWS = 8
 # Weights that would need a longer period are rounded to multiples of one part in this many.
 MAX_PERIOD = 100_000
 # A source is numbered in this many parts per shuffle partition, so that no task gets a whole source.
 PARTS_PER_TASK = 8
+QUOTAS = "source string, quota bigint"
+TURNS = "lane bigint, turn bigint, release bigint, deadline bigint, slot bigint"
 
 
 class Turn(NamedTuple):
@@ -69,18 +73,34 @@ def _ranked(rows: DataFrame, seed: int) -> DataFrame:
     up_to_part = F.sum("count").over(Window.partitionBy("lane").orderBy("part"))
     earlier = rows.groupBy("lane", "part").count().select("lane", "part", (up_to_part - F.col("count")).alias("before"))
     in_part = F.row_number().over(Window.partitionBy("lane", "part").orderBy(order, "doc_id"))
-    return rows.join(earlier, ["lane", "part"]).withColumn("rank", F.col("before") + in_part - 1)
+    # Were the rows broadcast instead, they would follow the counts, which lie in one task per lane.
+    return rows.join(earlier.hint("merge"), ["lane", "part"]).withColumn("rank", F.col("before") + in_part - 1)
 
 
-def _first_empty_slot(rows: DataFrame, shares: Sequence[int], turns: Sequence[Turn], block_rows: int) -> int:
-    blocks = dict(rows.groupBy("lane").agg(F.ceil(F.count("*") / block_rows)).collect())
-    ends = [divmod(blocks.get(lane, 0), share or 1) for lane, share in enumerate(shares)]
-    return min((ends[at.lane][0] * len(turns) + at.slot for at in turns if at.turn == ends[at.lane][1]), default=0)
+def _lanes(quotas: DataFrame) -> DataFrame:
+    """Each source's ``share`` and ``lane``. Lanes count from 0 by name, and the last is always the null source's."""
+    quotas = quotas.select("source", "quota").union(small_frame(quotas.sparkSession, [(None, 0)], QUOTAS))
+    shares = quotas.groupBy("source").agg(F.sum("quota").alias("share")).withColumn("is_last", F.isnull("source"))
+    lanes = with_row_number(shares, "number", [], ["is_last", "source"])
+    return materialized(lanes.select("source", "share", (F.col("number") - 1).alias("lane")), "mix-lanes")
+
+
+def _timed(blocks: DataFrame, turns: Lookup, period: int) -> DataFrame:
+    """Add ``release``, ``deadline`` and ``slot`` to rows of ``lane``, ``share`` and ``block``."""
+    period_start = F.expr("block div nullif(share, 0)") * period
+    blocks = turns.attach(blocks.withColumn("turn", F.try_mod("block", "share")), ["lane", "turn"], "block")
+    return blocks.withColumns({time: period_start + F.col(time) for time in ("release", "deadline", "slot")})
+
+
+def _first_empty_slot(rows: DataFrame, lanes: DataFrame, turns: Lookup, period: int, block_rows: int) -> int:
+    ends = rows.groupBy("lane").agg(F.ceil(F.count("*") / block_rows).alias("block"))
+    ends = lanes.join(ends, "lane", "left").fillna({"block": 0})
+    return _timed(ends, turns, period).agg(F.min("slot")).first()[0] or 0
 
 
 def mix_sources(
     documents: DataFrame,
-    weights: Mapping[str | None, float],
+    weights: Mapping[str | None, float] | DataFrame,
     slots: int | None = None,
     block_rows: int = BLOCK_ROWS,
     seed: int = 0,
@@ -89,7 +109,8 @@ def mix_sources(
 
     The weight of ``None`` is for the null source and all unlisted ones together, and defaults to 0. The mix is
     ``slots`` blocks long. By default it ends at the first slot whose source has run out; in a longer mix such slots
-    stay empty, as no document is used twice.
+    stay empty, as no document is used twice. ``weights`` may also be a table of ``source`` and ``quota``, a whole
+    number of blocks. The mix is then by default as long as all quotas together.
 
     Returns one row per document: ``doc_id``, ``source``, its ``weight`` as a fraction, the ``block`` within the
     source and the ``place`` within the block, the block's ``release``, ``deadline`` and ``slot``, and ``selected``
@@ -99,47 +120,38 @@ def mix_sources(
     and rows that share an id count once, with the greatest source.
     """
     spark = documents.sparkSession
-    names = sorted(name for name in weights if name is not None)
-    shares = whole_shares([weights.get(name, 0) for name in [*names, None]])
-    turns = list(pfair_period(shares))
-    lanes = small_frame(spark, enumerate(names), "lane int, source string")
-    share_table = small_frame(spark, enumerate(shares), "lane int, share bigint")
-    turn_table = small_frame(spark, turns, "lane int, turn bigint, release bigint, deadline bigint, slot bigint")
-
-    rows = identified(documents, "doc_id", "source").join(F.broadcast(lanes), "source", "left")
-    rows = rows.fillna({"lane": len(names)})
+    has_quotas = isinstance(weights, DataFrame)
+    quotas = dict(weights.select("source", "quota").collect()) if has_quotas else weights
+    lanes = _lanes(small_frame(spark, zip(quotas, whole_shares(list(quotas.values()))), QUOTAS))
+    shares = [row.share for row in lanes.orderBy("lane").collect()]
+    period, rest = sum(shares), lanes.where(F.isnull("source")).first()
+    turns = Lookup.measured(small_frame(spark, pfair_period(shares), TURNS))
+
+    rows = Lookup.measured(lanes).attach(identified(documents, "doc_id", "source"), ["source"], "doc_id")
+    rows = rows.fillna({"lane": rest.lane, "share": rest.share})
     if slots is None:
-        slots = _first_empty_slot(rows, shares, turns, block_rows)
-    period_start = F.expr("block div nullif(share, 0)") * len(turns)
-    return (
-        _ranked(rows, seed)
-        .join(F.broadcast(share_table), "lane")
-        .withColumn("block", F.expr(f"rank div {block_rows:d}"))
-        .withColumn("turn", F.try_mod("block", "share"))
-        .join(F.broadcast(turn_table), ["lane", "turn"], "left")
-        .select(
-            "doc_id",
-            "source",
-            (F.col("share") / max(1, len(turns))).alias("weight"),
-            "block",
-            (F.col("rank") % block_rows).cast("int").alias("place"),
-            *((period_start + F.col(time)).alias(time) for time in ("release", "deadline", "slot")),
-        )
-        .withColumn("selected", F.coalesce(F.col("slot") < slots, F.lit(False)))
+        slots = sum(quotas.values()) if has_quotas else _first_empty_slot(rows, lanes, turns, period, block_rows)
+    blocks = _ranked(rows, seed).withColumn("block", F.expr(f"rank div {block_rows:d}"))
+    return _timed(blocks, turns, period).select(
+        "doc_id",
+        "source",
+        (F.col("share") / max(1, period)).alias("weight"),
+        "block",
+        (F.col("rank") % block_rows).cast("int").alias("place"),
+        "release",
+        "deadline",
+        "slot",
+        F.coalesce(F.col("slot") < slots, F.lit(False)).alias("selected"),
     )
 
 
-def damped_quotas(
-    documents: DataFrame, exponent: float = 0.5, block_rows: int = BLOCK_ROWS, min_share: float = 0.001
-) -> dict[str | None, int]:
-    """Target weights, in blocks, that keep a large source from dominating and ask no source for more than it has.
+def damped_quotas(documents: DataFrame, exponent: float = 0.5, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Each ``source`` with a ``quota`` of blocks that keeps it from dominating and asks for no more than it has.
 
     A source of up to the mean size gives all its documents, and one of ``x`` times the mean gives ``x ** exponent``
-    times the mean. Sources under ``min_share`` of the corpus count as one, ``None``, together with the null source;
-    that bounds the number of weights.
+    times the mean. Every source counts by itself, however small, and so does the null source.
     """
-    sources = identified(documents, "doc_id", "source")
-    name = F.when(F.col("count") >= min_share * sources.count(), F.col("source"))
-    sizes = dict(sources.groupBy("source").count().groupBy(name).agg(F.sum("count")).collect())
-    mean = sum(sizes.values()) / max(1, len(sizes))
-    return {name: math.ceil(min(size, mean * (size / mean) ** exponent) / block_rows) for name, size in sizes.items()}
+    sizes = materialized(identified(documents, "doc_id", "source").groupBy("source").count(), "source-sizes")
+    size, mean = F.col("count"), sizes.agg(F.avg("count")).first()[0] or 1.0
+    damped = F.least(size, mean * (size / mean) ** exponent)
+    return sizes.select("source", F.ceil(damped / block_rows).alias("quota"))

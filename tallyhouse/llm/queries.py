@@ -65,8 +65,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in a mix that damps the large sources."""
     documents = load_corpus_table(spark, data_dir, "documents")
-    quotas = damped_quotas(documents)
-    return mix_sources(documents, quotas, slots=sum(quotas.values()))
+    return mix_sources(documents, damped_quotas(documents))
 
 
 def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from tallyhouse.llm import mixing, queries
 from tests.llm.support import by_id, with_clashing_columns
 from tests.support.frames import largest_task_share, same_rows
@@ -60,9 +61,29 @@ def test_a_hot_source_is_spread_over_tasks_without_changing_the_result(frame, se
     assert not same_rows(before, mixing.mix_sources(documents, weights, seed=1))
 
 
-def test_quotas_damp_large_sources_and_pool_tiny_ones(frame):
+def test_quotas_damp_large_sources_and_count_tiny_ones_singly(frame):
     documents = documents_of(frame, {"hot": 3600, "a": 390, "b": 390, "c": 116, "tiny": 3, None: 1})
-    assert mixing.damped_quotas(documents, block_rows=10) == {"hot": 180, "a": 39, "b": 39, "c": 12, None: 1}
+    quotas = dict(mixing.damped_quotas(documents, block_rows=10).collect())
+    assert quotas == {"hot": 165, "a": 39, "b": 39, "c": 12, "tiny": 1, None: 1}
+
+
+def test_a_long_tail_of_small_sources_is_kept_whole(spark, frame, tmp_path, as_if_large):
+    tail = {f"site{no}": 9 for no in range(1500)} | {None: 9}
+    documents = documents_of(frame, {"hot": 6000, **tail})
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    # The mean size is 12.99, so the hot source gives the square root of 12.99 * 6000, or 35 blocks.
+    kept, slots = {"hot": 35 * 8, **tail}, 35 + 2 * len(tail)
+
+    rows = queries.source_mix(spark, str(tmp_path)).where("selected").collect()
+    assert Counter(row.source for row in rows) == kept
+    assert {row.slot for row in rows} == set(range(slots))
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    assert {row.weight for row in rows if row.source != "hot"} == {2 / slots}
+    first_slots = {row.source: row.slot for row in rows if row.block == 0}
+    assert sorted(tail, key=first_slots.get) == [*sorted(tail.keys() - {None}), None]
+
+    texts = documents.selectExpr("*", "'' AS text", "'en' AS lang", "0L AS n_chars")
+    assert Counter(row.source for row in corpus_pipeline.mix(spark, texts, str(tmp_path)).collect()) == kept
 
 
 def test_odd_rows(frame):
