@@ -5,16 +5,20 @@ source with weight ``w`` is released at slot ``floor(j / w)`` and due before slo
 goes to the released block with the earliest deadline. After any ``t`` slots, each source has then had ``w * t``
 blocks, give or take less than one.
 
-That order repeats with a period that depends on the weights alone. One period is a small table, and every block
-finds its slot by a join with it.
+That order repeats with a period that depends on the weights alone. Tasks work out spans of one period side by side,
+and every block finds its slot by a join with that table.
 """
 
 import heapq
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
+from itertools import batched, islice, pairwise
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +28,10 @@ from tallyhouse.operators.joins import Lookup
 from tallyhouse.operators.sequences import with_row_number
 
 BLOCK_ROWS = 8
-# Weights that would need a longer period are rounded to multiples of one part in this many.
+# A mapping of weights that would need a longer period is rounded to one part in this many. Quotas never are.
 MAX_PERIOD = 100_000
+# A task holds this many slots of the period at once.
+BATCH_SLOTS = 65_536
 # A source is numbered in this many parts per shuffle partition, so that no task gets a whole source.
 PARTS_PER_TASK = 8
 QUOTAS = "source string, quota bigint"
@@ -42,11 +48,48 @@ class Turn(NamedTuple):
     slot: int
 
 
-def pfair_period(shares: Sequence[int]) -> Iterator[Turn]:
-    """One period, in which source ``i`` gets ``shares[i]`` slots. Equal deadlines go to the earlier source."""
-    period = sum(shares)
-    waiting, released = [(0, lane, 0) for lane, share in enumerate(shares) if share], []
-    for slot in range(period):
+def _least_backlog(shares: np.ndarray, sources: np.ndarray, period: int, start: int, stop: int) -> int:
+    """The fewest released blocks left waiting after a slot of this range, with so many ``sources`` per share."""
+    # Products with a slot number can exceed 64 bits, so they are taken in Python's integers.
+    exact = shares.astype(object)
+    before, through = ((-(-exact * slot // period)).astype(np.int64) for slot in (start, stop))
+    offsets, new = (-exact * start % period).astype(np.int64), through - before
+    turns = np.arange(new.sum()) - (new.cumsum() - new).repeat(new)
+    releases = (offsets.repeat(new) + turns * period) // shares.repeat(new)
+    arrivals = np.bincount(releases, sources.repeat(new), stop - start)
+    return int(before @ sources - start + (arrivals - 1).cumsum().min())
+
+
+def _blocks_before(shares: Sequence[int], slot: int) -> list[int]:
+    """How many blocks each source has had before ``slot``, found without scheduling them.
+
+    All blocks that are due by then have had their turn. A source has at most one more that is released. Such a block
+    gets a slot only when no due block waits, that is, when such blocks would otherwise outnumber the backlog.
+    """
+    period = sum(shares) or 1
+    had = [share * slot // period for share in shares]
+    not_due = defaultdict(list)
+    for lane, share in enumerate(shares):
+        if share * slot % period:
+            not_due[had[lane] * period // share].append((-(-(had[lane] + 1) * period // share), lane))
+    distinct, sources = np.unique(shares, return_counts=True)
+    released = []
+    for release, next_release in pairwise([*sorted(not_due), slot]):
+        for block in not_due.pop(release):
+            heapq.heappush(released, block)
+        spans = pairwise([*range(release, next_release, BATCH_SLOTS), next_release])
+        backlog = min(_least_backlog(distinct, sources, period, *span) for span in spans)
+        while len(released) > backlog:
+            had[heapq.heappop(released)[1]] += 1
+    return had
+
+
+def pfair_period(shares: Sequence[int], start: int = 0) -> Iterator[Turn]:
+    """One period from slot ``start`` on. Source ``i`` has ``shares[i]`` of its slots; ties go to the earlier source."""
+    period, had = sum(shares), _blocks_before(shares, start)
+    waiting = sorted((had[lane] * period // share, lane, had[lane]) for lane, share in enumerate(shares) if share)
+    released = []
+    for slot in range(start, period):
         while waiting and waiting[0][0] <= slot:
             release, lane, turn = heapq.heappop(waiting)
             heapq.heappush(released, (-(-(turn + 1) * period // shares[lane]), lane, turn, release))
@@ -85,6 +128,21 @@ def _lanes(quotas: DataFrame) -> DataFrame:
     return materialized(lanes.select("source", "share", (F.col("number") - 1).alias("lane")), "mix-lanes")
 
 
+def _turns(lanes: DataFrame, period: int) -> DataFrame:
+    """The table of one period. Each task gets the shares of all lanes and schedules one span of the slots."""
+    tasks = min(int(lanes.sparkSession.conf.get("spark.sql.shuffle.partitions")), period // BATCH_SLOTS + 1)
+    span = -(-period // tasks)
+
+    def schedule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for task in (row for batch in batches for row in batch.to_pylist()):
+            for turns in batched(islice(pfair_period(task["shares"], task["id"] * span), span), BATCH_SLOTS):
+                yield pa.record_batch([pa.array(values, pa.int64()) for values in zip(*turns)], list(Turn._fields))
+
+    shares = lanes.agg(F.sort_array(F.collect_list(F.struct("lane", "share")))["share"].alias("shares"))
+    spans = lanes.sparkSession.range(tasks, numPartitions=tasks).crossJoin(F.broadcast(shares))
+    return materialized(spans.mapInArrow(schedule, TURNS), "mix-turns")
+
+
 def _timed(blocks: DataFrame, turns: Lookup, period: int) -> DataFrame:
     """Add ``release``, ``deadline`` and ``slot`` to rows of ``lane``, ``share`` and ``block``."""
     period_start = F.expr("block div nullif(share, 0)") * period
@@ -109,8 +167,10 @@ def mix_sources(
 
     The weight of ``None`` is for the null source and all unlisted ones together, and defaults to 0. The mix is
     ``slots`` blocks long. By default it ends at the first slot whose source has run out; in a longer mix such slots
-    stay empty, as no document is used twice. ``weights`` may also be a table of ``source`` and ``quota``, a whole
-    number of blocks. The mix is then by default as long as all quotas together.
+    stay empty, as no document is used twice. A mapping's ratios count to one part in ``MAX_PERIOD``.
+
+    ``weights`` may also be a table of ``source`` and ``quota``, a whole number of blocks. Quotas are exact at any
+    size, and the mix is then by default as long as all of them together, so each source gives just its quota.
 
     Returns one row per document: ``doc_id``, ``source``, its ``weight`` as a fraction, the ``block`` within the
     source and the ``place`` within the block, the block's ``release``, ``deadline`` and ``slot``, and ``selected``
@@ -119,18 +179,19 @@ def mix_sources(
     Equal deadlines go to the source whose name sorts first. Texts play no part. Rows without an id are left out,
     and rows that share an id count once, with the greatest source.
     """
-    spark = documents.sparkSession
     has_quotas = isinstance(weights, DataFrame)
-    quotas = dict(weights.select("source", "quota").collect()) if has_quotas else weights
-    lanes = _lanes(small_frame(spark, zip(quotas, whole_shares(list(quotas.values()))), QUOTAS))
-    shares = [row.share for row in lanes.orderBy("lane").collect()]
-    period, rest = sum(shares), lanes.where(F.isnull("source")).first()
-    turns = Lookup.measured(small_frame(spark, pfair_period(shares), TURNS))
+    if not has_quotas:
+        weights = small_frame(documents.sparkSession, zip(weights, whole_shares(list(weights.values()))), QUOTAS)
+    lanes = _lanes(weights)
+    period, least, rest = lanes.agg(F.sum("share"), F.min("share"), F.max(F.struct("lane", "share"))).first()
+    if least < 0:
+        raise ValueError("Quotas must not be negative")
+    turns = Lookup.measured(_turns(lanes, period))
 
     rows = Lookup.measured(lanes).attach(identified(documents, "doc_id", "source"), ["source"], "doc_id")
     rows = rows.fillna({"lane": rest.lane, "share": rest.share})
     if slots is None:
-        slots = sum(quotas.values()) if has_quotas else _first_empty_slot(rows, lanes, turns, period, block_rows)
+        slots = period if has_quotas else _first_empty_slot(rows, lanes, turns, period, block_rows)
     blocks = _ranked(rows, seed).withColumn("block", F.expr(f"rank div {block_rows:d}"))
     return _timed(blocks, turns, period).select(
         "doc_id",

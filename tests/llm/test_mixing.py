@@ -27,6 +27,26 @@ def test_no_source_is_ever_a_whole_block_off_its_weight(shares):
     assert had == shares
 
 
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.lists(st.integers(0, 30), max_size=12))
+def test_a_period_can_be_entered_at_any_slot(shares):
+    whole = list(mixing.pfair_period(shares))
+    for start in range(len(whole) + 2):
+        assert list(mixing.pfair_period(shares, start)) == whole[start:]
+
+
+def test_quotas_stay_exact_in_a_long_mix(frame, as_if_large):
+    sizes = {"a": 70_001, "b": 50_021, "c": 30_011, "d": 5, "e": 2}
+    period, names = sum(sizes.values()), list(sizes)
+    assert period > max(mixing.MAX_PERIOD, 2 * mixing.BATCH_SLOTS)
+    mixed = mixing.mix_sources(documents_of(frame, sizes), frame(mixing.QUOTAS, sizes.items()), block_rows=1)
+    rows = mixed.where("selected").orderBy("slot").collect()
+    assert Counter(row.source for row in rows) == sizes
+    assert {(row.source, row.weight) for row in rows} == {(name, size / period) for name, size in sizes.items()}
+    found = [(names.index(row.source), row.block, row.release, row.deadline, row.slot) for row in rows]
+    assert found == list(mixing.pfair_period(list(sizes.values())))
+
+
 def test_weights_become_small_whole_numbers():
     assert mixing.whole_shares([0.5, 0.3, 0.2, 0]) == [5, 3, 2, 0]
     assert mixing.whole_shares([1, 1e-12]) == [mixing.MAX_PERIOD, 1]
