@@ -1,6 +1,6 @@
 """Judging URLs by hand-kept rules and by a tree of path templates per host. Built-in functions only.
 
-The tree is grown one level at a time, on counts per distinct path shape:
+The tree is grown from fork to fork until every path has ended, on counts per distinct path shape:
 
 1. Segments that vary from page to page become wildcards: numbers and hexadecimal ids by their look, and any other
    segment because it is rare under its parent.
@@ -12,6 +12,7 @@ import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,15 +42,15 @@ class TreeSettings:
     """How templates are formed and judged.
 
     A segment seen on fewer than ``min_pages`` pages under its parent is a wildcard. Branches with at least
-    ``min_labels`` labels merge unless a two-proportion test tells them apart by ``critical_z``. The last of
-    ``levels`` takes the whole rest of a path as one segment. Purity is the share of bad labels after adding
-    ``smoothing`` labels of each kind, and a template is rejected from ``reject_purity`` on.
+    ``min_labels`` labels merge unless a two-proportion test tells them apart by ``critical_z``. The tree is as deep
+    as the paths; if ``levels`` is set, the last takes the whole rest of a path as one segment. Purity is the share of
+    bad labels after adding ``smoothing`` labels of each kind, and a template is rejected from ``reject_purity`` on.
     """
 
     min_pages: int = 5
     min_labels: int = 10
     critical_z: float = 1.96
-    levels: int = 6
+    levels: int | None = None
     smoothing: float = 1.0
     reject_purity: float = 0.8
 
@@ -106,9 +107,38 @@ def _merged_names(branches: DataFrame, critical_z: float) -> DataFrame:
     return bins.select(*PARENT, "bin", name.alias("name"))
 
 
-def _grown(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Extend every shape's ``template`` by its segment at ``level``."""
-    shapes = shapes.withColumn("segment", F.get("segments", level))
+def _segments_after(count: Column | int) -> Column:
+    return F.slice("segments", count + 1, F.size("segments"))
+
+
+def _up_to_fork(shapes: DataFrame, min_pages: int) -> DataFrame:
+    """Move ``segments`` into the ``template`` for as many levels as its parent has just one branch.
+
+    Nothing can merge there, so a stem of any length is taken in one pass.
+    """
+    # A digest stands for the parent, whose template would otherwise be repeated for every segment.
+    shapes = shapes.withColumn("parent", F.unhex(F.sha2(F.concat(*PARENT), 256)))
+    step = F.when(F.col("pages") >= min_pages, F.col("segment")).otherwise("*")
+    levels = (
+        shapes.select("parent", "pages", F.posexplode("segments").alias("level", "segment"))
+        .groupBy("parent", "level", "segment")
+        .agg(*_sums("pages"))
+        .groupBy("parent", "level")
+        .agg(F.min(step).alias("step"), (F.min(step) != F.max(step)).alias("forks"))
+    )
+    steps = F.sort_array(F.collect_list(F.struct("level", "step")))["step"]
+    length = F.coalesce(F.min(F.when(F.col("forks"), F.col("level"))), F.max("level") + 1)
+    stems = levels.groupBy("parent").agg(F.slice(steps, 1, length).alias("stem"))
+
+    template = F.concat_ws("/", "template", F.slice("stem", 1, F.size("segments")))
+    moved = salted_join(shapes, stems, ["parent"], "shape")
+    moved = moved.withColumns({"template": template, "segments": _segments_after(F.size("stem"))})
+    return materialized(moved.drop("parent", "stem"), "url-shapes")
+
+
+def _grown(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Move the first of every shape's ``segments`` into its ``template``."""
+    shapes = shapes.withColumns({"segment": F.get("segments", 0), "segments": _segments_after(1)})
     rate_bin = F.floor(F.try_divide(RATE_BINS * F.col("bad"), "labelled"))
     branches = (
         shapes.where(F.col("segment").isNotNull())
@@ -133,10 +163,14 @@ def _templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
     shapes = urls.groupBy("host", "shape").agg(
         F.count("*").alias("pages"), F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad")
     )
-    shapes = shapes.withColumns({"segments": F.split("shape", "/", settings.levels), "template": F.lit("")})
+    shapes = shapes.withColumns({"segments": F.split("shape", "/", settings.levels or -1), "template": F.lit("")})
     shapes = materialized(shapes, "url-shapes")
-    for level in range(shapes.agg(F.max(F.size("segments"))).first()[0] or 0):
-        shapes = _grown(shapes, level, settings)
+    goes_on = F.size("segments") > 0
+    ended = []
+    while not shapes.where(goes_on).isEmpty():
+        ended.append(shapes.where(~goes_on))
+        shapes = _grown(_up_to_fork(shapes.where(goes_on), settings.min_pages), settings)
+    shapes = reduce(DataFrame.unionByName, ended, shapes)
     purity = (F.sum("bad") + settings.smoothing) / F.nullifzero(F.sum("labelled") + 2 * settings.smoothing)
     purities = materialized(shapes.groupBy(*PARENT).agg(purity.alias("purity")), "url-templates")
     return salted_join(shapes.select(*PARENT, "shape"), purities, PARENT, "shape")

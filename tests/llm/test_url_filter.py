@@ -1,3 +1,6 @@
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +47,29 @@ def test_templates_generalise_merge_and_judge_unlabelled_pages(frame, as_if_larg
     assert not any(word in plan_of(result) for word in ("Python", "Pandas", "InArrow"))
 
 
+@pytest.mark.parametrize("stem", ["/a/b/c/d/e", "/x" * 20_000], ids=["deep", "very deep"])
+def test_branches_are_told_apart_at_any_depth(frame, stem):
+    urls = [f"http://a.test{stem}/{section}/{slug}" for section in ("promo", "news") for slug in "ghijklmnopqr"]
+    labels = frame(LABELS, [(no, no < 12) for no in range(24) if no % 12])
+    found = by_id(filter_urls(frame(PAGES, enumerate(urls)), labels=labels))
+    assert [found[no].verdict for no in range(24)] == [BLOCK] * 12 + [ALLOW] * 12
+    assert (found[0].template, found[12].template) == (f"{stem}/promo/*", f"{stem}/news/*")
+
+
+def test_templates_are_those_of_a_tree_grown_level_by_level(frame, as_if_large):
+    rng = random.Random(0)
+    choices = ["a", "bc", "d", "ghijklmnopqrstuvwxyz", "e", "f", "ggggh", "ijklmnopqrstuvwxyz", "k", "lm"]
+    paths = [[rng.choice(letters) for letters in choices[: rng.randint(1, 14)]] for _ in range(120)]
+    templates = [""] * len(paths)
+    for level in range(len(choices)):
+        branches = {no: (templates[no], path[level]) for no, path in enumerate(paths) if level < len(path)}
+        pages = Counter(branches.values())
+        for no, branch in branches.items():
+            templates[no] += "/" + (branch[1] if pages[branch] >= TreeSettings().min_pages else "*")
+    found = by_id(filter_urls(frame(PAGES, enumerate("http://a.test/" + "/".join(path) for path in paths))))
+    assert [found[no].template for no in range(len(paths))] == templates
+
+
 def test_odd_rows(frame):
     urls = {
         None: ("", "", None),
