@@ -53,7 +53,7 @@ def trade_step_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders without repeated lines."""
     folder, raw = new_run_folder(spark, "order-dedupe"), table_path(data_dir, ORDERS)
-    report, distinct = f"{folder}/{stages.PROFILE_REPORT}", f"{folder}/distinct.json"
+    report, distinct = f"{folder}/{stages.PROFILE_REPORT}", f"{folder}/distinct.json.gz"
     job.profile_stage(spark, raw, report, quartiles=False, outliers=False)
     job.dedupe_stage(spark, report, raw, distinct)
     return read_dataset(spark, distinct)
@@ -62,7 +62,7 @@ def trade_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_pii_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders with the second half of every personal value hidden."""
     folder, raw = new_run_folder(spark, "order-mask"), table_path(data_dir, ORDERS)
-    report, masked = f"{folder}/{stages.PROFILE_REPORT}", f"{folder}/masked.json"
+    report, masked = f"{folder}/{stages.PROFILE_REPORT}", f"{folder}/masked.json.gz"
     job.profile_stage(spark, raw, report, duplicates=False, quartiles=False, outliers=False)
     job.mask_stage(spark, report, raw, masked)
     return read_dataset(spark, masked)
@@ -78,7 +78,7 @@ def trade_etl_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_etl_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line's standard scores, 0-to-1 scalings, size classes and running number."""
     folder, raw = new_run_folder(spark, "order-transform"), table_path(data_dir, ORDERS)
-    report, enriched = f"{folder}/{stages.PROFILE_REPORT}", f"{folder}/enriched.json"
+    report, enriched = f"{folder}/{stages.PROFILE_REPORT}", f"{folder}/enriched.json.gz"
     job.profile_stage(spark, raw, report, duplicates=False, quartiles=False, outliers=False)
     job.etl_stage(spark, report, raw, enriched, steps=[recommendations.TRANSFORM])
     return read_dataset(spark, enriched).drop(*data_columns(load_table(spark, data_dir, ORDERS)))

@@ -2,7 +2,7 @@ import json
 
 import pytest
 
-from tallyhouse.plans.orders import capping, expected, job, trading
+from tallyhouse.plans.orders import capping, expected, job, queries, trading
 from tallyhouse.sources.datasets import read_dataset
 from tallyhouse.sources.deliveries import read_orders
 from tallyhouse.sources.tables import load_table
@@ -108,3 +108,9 @@ def test_capped_orders_are_all_written_and_keep_their_gaps(spark, awkward_dir, t
     before = dict(orders.select("line_no", "volume").collect())
     after = dict(read_dataset(spark, f"{tmp_path}/capped.parquet").select("line_no", "volume").collect())
     assert after == {no: volume and min(volume, highest) for no, volume in before.items()}
+
+
+@pytest.mark.parametrize("query", [queries.trade_dedupe, queries.trade_pii_mask, queries.trade_etl_transform])
+def test_a_stage_on_its_own_keeps_its_orders_as_compressed_json(spark, tiny_dir, query):
+    files = query(spark, tiny_dir).inputFiles()
+    assert files and all(name.endswith(".json.gz") for name in files)

@@ -16,6 +16,14 @@ def test_awkward_values_survive_every_format(spark, awkward_dir, tmp_path, suffi
     assert same_rows(datasets.read_dataset(spark, path), empty_text_as_null(entries) if suffix == ".csv" else entries)
 
 
+@pytest.mark.parametrize("suffix", [".json.gz", ".json.bz2", ".csv.gz"])
+def test_text_is_compressed_as_its_path_says(spark, tmp_path, suffix):
+    rows, path = spark.range(0, 1000, 1, 1).selectExpr("id", "repeat('x', 100) AS remark"), tmp_path / f"rows{suffix}"
+    assert same_rows(datasets.store(rows, str(path)), rows)
+    (part,) = path.glob("part-*")
+    assert part.name.endswith(suffix) and part.stat().st_size < 10_000
+
+
 def test_an_unknown_suffix_is_refused(spark):
     with pytest.raises(ValueError, match="must end in one of .csv"):
         datasets.read_dataset(spark, "orders.xlsx")
