@@ -1,6 +1,7 @@
 """Explaining a tree model's predictions, feature by feature."""
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,9 @@ from tallyhouse.models.shapley import Condition, Leaf
 # The Python that runs in tasks travels with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(shapley)
 
+# Each leaf's payoffs are worked out once for this many of Arrow's batches.
+BATCHES_AT_ONCE = 3
+
 
 def _leaves_below(nodes: dict[int, Row], node_id: int, path: dict[int, Condition], weight: float) -> Iterator[Leaf]:
     node = nodes[node_id]
@@ -51,7 +55,8 @@ def explain_predictions(model: PriceModel, model_folder: str, rows: DataFrame) -
     names = list(model.inputs.fills)
 
     def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for few in batched(batches, BATCHES_AT_ONCE):
+            batch = pd.concat(few, ignore_index=True)
             inputs = np.stack(batch.pop(VALUES).to_numpy())
             yield batch.assign(contributions=list(shapley.contributions(leaves, inputs)))
 

@@ -7,6 +7,7 @@ integral of a polynomial (Owen, "Multilinear extensions of games", 1972), which
 """
 
 from collections.abc import Iterable
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -47,11 +48,21 @@ def contributions(leaves: list[Leaf], rows: np.ndarray) -> np.ndarray:
     points, weights = (points + 1) / 2, weights / 2
     columns = np.ascontiguousarray(rows.T)
     totals = np.zeros_like(columns)
+
+    @cache
+    def exceeds(feature: int, threshold: float) -> np.ndarray:
+        """All trees split at the edges of the same few bins, so each comparison is made once."""
+        return columns[feature] > threshold
+
+    pattern_type, gathered = np.min_scalar_type(2**longest_path - 1), np.empty(len(rows))
     for value, conditions in leaves:
-        pattern = np.zeros(len(rows), dtype=np.intp)
-        for bit, (feature, condition) in enumerate(conditions.items()):
-            pattern += ((columns[feature] > condition.above) & (columns[feature] <= condition.up_to)) * (1 << bit)
+        # Narrow patterns are built many rows to an instruction, and widened only once for the lookups.
+        pattern = np.zeros(len(rows), dtype=pattern_type)
+        for feature, (above, up_to, _) in reversed(conditions.items()):
+            pattern += pattern
+            pattern += (exceeds(feature, above) > exceeds(feature, up_to)).view(np.uint8)
+        pattern = pattern.astype(np.intp)
         shares = np.array([condition.share for condition in conditions.values()])
         for feature, payoff in zip(conditions, value * _payoffs(shares, points, weights)):
-            totals[feature] += payoff[pattern]
+            totals[feature] += payoff.take(pattern, out=gathered, mode="clip")
     return totals.T

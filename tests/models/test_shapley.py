@@ -36,3 +36,18 @@ def test_contributions_equal_the_mean_gain_over_all_orders_of_the_features():
             gains[list(order)] += np.diff([expectation(leaves, row, order[:size]) for size in range(len(order) + 1)])
         assert found == pytest.approx(gains / math.factorial(FEATURE_COUNT))
         assert base_value(leaves) == pytest.approx(expectation(leaves, row, ()))
+
+
+def test_rows_are_compared_once_with_a_threshold_that_many_leaves_share():
+    comparisons = []
+
+    class Threshold(float):
+        __array_ufunc__ = None
+
+        def __lt__(self, values):
+            comparisons.append(self)
+            return values > float(self)
+
+    leaves = [Leaf(1.0, {0: Condition(above=Threshold(0.5), share=0.25)})] * 10
+    assert contributions(leaves, np.array([[0.0], [1.0]])).ravel() == pytest.approx([-2.5, 7.5])
+    assert len(comparisons) == 1
