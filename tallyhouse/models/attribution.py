@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import LINE_NO
 from tallyhouse.models import shapley
 from tallyhouse.models.features import TEST, FeatureSet
-from tallyhouse.models.price import FOREST, TREE_MODELS, VALUES, PriceModel
-from tallyhouse.models.regressors import PREDICTED
+from tallyhouse.models.price import FOREST, TREE_MODELS, PriceModel
+from tallyhouse.models.regressors import PREDICTED, VALUES
 from tallyhouse.models.shapley import Condition, Leaf
 
 # The Python that runs in tasks travels with them, so executors need not have this package installed.
