@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from itertools import batched
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from tallyhouse.models.shapley import Condition, Leaf
 # The Python that runs in tasks travels with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(shapley)
 
-# Each leaf's payoffs are worked out once for this many of Arrow's batches.
+# Each table of payoffs is read once for this many of Arrow's batches.
 BATCHES_AT_ONCE = 3
 
 
@@ -53,19 +53,22 @@ def explain_predictions(model: PriceModel, model_folder: str, rows: DataFrame) -
     """One row per feature row and feature; an order's contributions and ``base_value`` add up to ``predicted``."""
     leaves = read_leaves(rows.sparkSession, model, model_folder)
     names = list(model.inputs.fills)
+    tables = rows.sparkSession.sparkContext.broadcast(shapley.tabulate(leaves))
 
-    def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for few in batched(batches, BATCHES_AT_ONCE):
-            batch = pd.concat(few, ignore_index=True)
-            inputs = np.stack(batch.pop(VALUES).to_numpy())
-            yield batch.assign(contributions=list(shapley.contributions(leaves, inputs)))
+            batch = pa.Table.from_batches(few)
+            inputs = batch[VALUES].combine_chunks().flatten().to_numpy().reshape(-1, len(names))
+            starts = np.arange(len(batch) + 1, dtype=np.int32) * len(names)
+            found = pa.ListArray.from_arrays(starts, shapley.look_up(tables.value, inputs).ravel())
+            yield from batch.drop_columns(VALUES).combine_chunks().append_column("contributions", found).to_batches()
 
     feature_values = F.array(*(F.col(name).cast("double") for name in names)).alias("feature_values")
     schema = "line_no bigint, predicted double, feature_values array<double>, contributions array<double>"
     explained = (
         model.predict(rows)
         .select(LINE_NO, PREDICTED, feature_values, VALUES)
-        .mapInPandas(explain, schema)
+        .mapInArrow(explain, schema)
         .select("*", F.posexplode("contributions").alias("position", "contribution"))
     )
     return explained.select(

@@ -4,14 +4,26 @@ An unknown feature is averaged out by following both branches in proportion to t
 Lundberg, Erion and Lee, "Consistent individualized feature attribution for tree ensembles" (2018). Each leaf is
 then a game whose payoff is a product over the features on its path, and the Shapley value of such a game is the
 integral of a polynomial (Owen, "Multilinear extensions of games", 1972), which quadrature gives exactly.
+
+The games of leaves with the same features are added up beforehand, so that a row is looked up once for all of them.
 """
 
-from collections.abc import Iterable
+import math
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 
+# Leaves share a table while it stays in the processor's cache, and while all tables together grow only with the model.
+TABLE_CELLS, CELLS_PER_GAME = 8192, 128
+
+# A path's ``above`` and ``up_to`` for each of its features, and the payoffs of all the leaves that have that path.
+Game = tuple[tuple[tuple[float, float], ...], np.ndarray]
+# Features, their thresholds, and some leaves' Shapley values by feature and by cell of the grid that these span.
+Table = tuple[tuple[int, ...], list[list[float]], np.ndarray]
+
 
 class Condition(NamedTuple):
     """A path's demand ``above < value <= up_to`` on one feature, and the ``share`` of rows that its splits let by."""
@@ -41,28 +53,62 @@ def _payoffs(shares: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.
     return gains * np.tensordot(weights, factors.prod(axis=1, keepdims=True) / factors, axes=1)
 
 
-def contributions(leaves: list[Leaf], rows: np.ndarray) -> np.ndarray:
-    """Each feature's contribution to each row's prediction; with the base value, they add up to it."""
+def _tables(features: tuple[int, ...], games: Sequence[Game]) -> Iterator[Table]:
+    """One table for the games, or as many as keep each grid small."""
+    ranges_by_feature = zip(*(ranges for ranges, _ in games))
+    thresholds = [sorted(set().union(*ranges) - {-np.inf, np.inf}, key=float) for ranges in ranges_by_feature]
+    cells = math.prod(len(own) + 1 for own in thresholds)
+    if len(games) > 1 and cells > min(TABLE_CELLS, CELLS_PER_GAME * len(games)):
+        yield from _tables(features, games[: len(games) // 2])
+        yield from _tables(features, games[len(games) // 2 :])
+        return
+    cell_tops, sums = np.ix_(*([*own, np.inf] for own in thresholds)), np.zeros((len(features), cells))
+    for ranges, payoffs in games:
+        met = ((above < tops) & (tops <= up_to) for tops, (above, up_to) in zip(cell_tops, np.array(ranges)))
+        sums += payoffs.take(sum(each << bit for bit, each in enumerate(met)).ravel(), axis=1)
+    yield features, thresholds, sums
+
+
+def tabulate(leaves: Sequence[Leaf]) -> list[Table]:
+    """The leaves' Shapley values for any row. Their size depends on the model alone."""
     longest_path = max(len(leaf.conditions) for leaf in leaves)
     points, weights = np.polynomial.legendre.leggauss(longest_path // 2 + 1)
     points, weights = (points + 1) / 2, weights / 2
+    # Sorted by the most used feature first, neighbouring games have most of their thresholds in common.
+    uses = Counter(feature for leaf in leaves for feature in leaf.conditions)
+    games = defaultdict(lambda: defaultdict(float))
+    for value, conditions in leaves:
+        if features := tuple(sorted(conditions, key=lambda feature: (-uses[feature], feature))):
+            above, up_to, shares = zip(*(conditions[feature] for feature in features))
+            games[features][tuple(zip(above, up_to))] += value * _payoffs(np.array(shares), points, weights)
+    return [table for features, alike in games.items() for table in _tables(features, sorted(alike.items()))]
+
+
+def look_up(tables: Iterable[Table], rows: np.ndarray) -> np.ndarray:
+    """Each feature's contribution to each row's prediction; with the base value, they add up to it."""
     columns = np.ascontiguousarray(rows.T)
-    totals = np.zeros_like(columns)
+    totals, gathered = np.zeros_like(columns), np.empty(len(rows))
 
     @cache
     def exceeds(feature: int, threshold: float) -> np.ndarray:
         """All trees split at the edges of the same few bins, so each comparison is made once."""
-        return columns[feature] > threshold
-
-    pattern_type, gathered = np.min_scalar_type(2**longest_path - 1), np.empty(len(rows))
-    for value, conditions in leaves:
-        # Narrow patterns are built many rows to an instruction, and widened only once for the lookups.
-        pattern = np.zeros(len(rows), dtype=pattern_type)
-        for feature, (above, up_to, _) in reversed(conditions.items()):
-            pattern += pattern
-            pattern += (exceeds(feature, above) > exceeds(feature, up_to)).view(np.uint8)
-        pattern = pattern.astype(np.intp)
-        shares = np.array([condition.share for condition in conditions.values()])
-        for feature, payoff in zip(conditions, value * _payoffs(shares, points, weights)):
-            totals[feature] += payoff.take(pattern, out=gathered, mode="clip")
+        return (columns[feature] > threshold).view(np.uint8)
+
+    for features, thresholds, payoffs in tables:
+        # Narrow cell numbers are built many rows to an instruction, and widened only once for the lookups.
+        cells = np.zeros(len(rows), np.min_scalar_type(payoffs.shape[1]))
+        for feature, own in zip(features, thresholds):
+            passed = np.zeros(len(rows), np.min_scalar_type(len(own)))
+            for threshold in own:
+                passed += exceeds(feature, threshold)
+            cells *= len(own) + 1
+            cells += passed
+        cells = cells.astype(np.intp)
+        for feature, payoff in zip(features, payoffs):
+            totals[feature] += payoff.take(cells, out=gathered, mode="clip")
     return totals.T
+
+
+def contributions(leaves: Sequence[Leaf], rows: np.ndarray) -> np.ndarray:
+    """``look_up`` for a single batch of rows. For several, ``tabulate`` the leaves once."""
+    return look_up(tabulate(leaves), rows)

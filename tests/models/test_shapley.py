@@ -4,6 +4,7 @@ from itertools import permutations
 import numpy as np
 import pytest
 
+from tallyhouse.models import shapley
 from tallyhouse.models.shapley import Condition, Leaf, base_value, contributions
 
 FEATURE_COUNT = 5
@@ -51,3 +52,26 @@ def test_rows_are_compared_once_with_a_threshold_that_many_leaves_share():
     leaves = [Leaf(1.0, {0: Condition(above=Threshold(0.5), share=0.25)})] * 10
     assert contributions(leaves, np.array([[0.0], [1.0]])).ravel() == pytest.approx([-2.5, 7.5])
     assert len(comparisons) == 1
+
+
+def test_leaves_with_the_same_features_take_one_lookup():
+    leaves = [
+        Leaf(1.0 + low * top, {3: Condition(low, low + 2, 0.2), 1: Condition(up_to=top, share=0.1 + top / 10)})
+        for low in range(8)
+        for top in range(8)
+    ]
+    rows = np.random.default_rng(2).integers(-1, 11, (200, FEATURE_COUNT)).astype(float)
+    tables = shapley.tabulate(leaves * 2)
+    found = shapley.look_up(tables, rows) / 2
+    assert len(tables) == 1
+    assert found == pytest.approx(sum(contributions([leaf], rows) for leaf in leaves))
+    assert found.sum(axis=1) + base_value(leaves) == pytest.approx([expectation(leaves, row, (1, 3)) for row in rows])
+
+
+def test_leaves_with_many_thresholds_are_spread_over_small_tables():
+    chance = np.random.default_rng(3)
+    leaves = [leaf for _ in range(20) for leaf in random_leaves(chance, 5, {})]
+    rows, tables = chance.random((50, FEATURE_COUNT)), shapley.tabulate(leaves)
+    cells = [payoffs.shape[1] for _, _, payoffs in tables]
+    assert max(cells) <= shapley.TABLE_CELLS and sum(cells) <= shapley.CELLS_PER_GAME * len(leaves)
+    assert shapley.look_up(tables, rows) == pytest.approx(sum(contributions([leaf], rows) for leaf in leaves))
