@@ -23,10 +23,15 @@ class Tally:
     counts: dict[Hashable, int]
 
 
-def tally(rows: DataFrame, conditions: Mapping[Hashable, Column]) -> Tally:
-    """Count the rows, and those that meet each condition, in one scan without a shuffle of rows."""
-    total, *counts = rows.agg(F.count("*"), *map(F.count_if, conditions.values())).first()
-    return Tally(total, None, dict(zip(conditions, counts)))
+def tally(rows: DataFrame, conditions: Mapping[Hashable, Column], copies: str | None = None) -> Tally:
+    """Count the rows, and those that meet each condition, in one scan without a shuffle of rows.
+
+    If each row stands for a group of equal ones, ``copies`` names the column that holds their number.
+    """
+    weight = F.col(copies) if copies else F.lit(1)
+    measured = rows.agg(F.count("*"), F.sum(weight), *(F.sum(F.when(met, weight)) for met in conditions.values()))
+    groups, total, *counts = (count or 0 for count in measured.first())
+    return Tally(total, total - groups if copies else None, dict(zip(conditions, counts)))
 
 
 def tally_with_duplicates(rows: DataFrame, conditions: Mapping[Hashable, Column]) -> Tally:
@@ -40,9 +45,7 @@ def tally_with_duplicates(rows: DataFrame, conditions: Mapping[Hashable, Column]
         words[word] = F.when(condition, bit).otherwise(0).bitwiseOR(words.get(word, 0))
         is_met.append(F.col(word).bitwiseAND(bit) != 0)
     groups = distinct_lines(rows, *(flags.alias(word) for word, flags in words.items()))
-    measured = groups.agg(F.count("*"), F.sum(COPIES), *(F.sum(F.when(met, F.col(COPIES))) for met in is_met))
-    distinct, total, *counts = (count or 0 for count in measured.first())
-    return Tally(total, total - distinct, dict(zip(conditions, counts)))
+    return tally(groups, dict(zip(conditions, is_met)), COPIES)
 
 
 def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:

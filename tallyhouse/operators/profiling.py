@@ -188,23 +188,20 @@ def is_missing(rows: DataFrame, name: str, infinite_too: bool = True) -> Column:
 def profile_typed(rows: DataFrame, duplicates: bool = True, quartiles: bool = True, outliers: bool = True) -> Profile:
     """Profile a table whose columns have types; every cell counts.
 
-    A column is personal by its name, or if any cell reads as free text. The three flags choose the parts that
-    cost extra: ``duplicates`` a shuffle of fingerprints, the others a pass over the numeric columns each.
+    A column is personal by its name, or if any cell reads as free text. The three flags choose the optional parts.
+    ``duplicates`` cost a shuffle of fingerprints and ``quartiles`` a pass over the numeric columns, while
+    ``outliers`` are counted along with the missing cells.
     """
     names = data_columns(rows)
+    summaries = summarize(rows, numeric_columns(rows), quartiles)
     conditions = {("free_text", name): condition for name, condition in free_text_conditions(rows).items()}
     conditions |= {("null", name): column(name).isNull() for name in names}
     conditions |= {("missing", name): is_missing(rows, name) for name in names}
-
-    def measure_numbers() -> tuple[dict[str, Summary], dict[str, int]]:
-        summaries = summarize(rows, numeric_columns(rows), quartiles)
-        probes = outlier_conditions(sigma_bounds(summaries, sample=False)) if outliers else {}
-        return summaries, tally(rows, probes).counts if probes else {}
-
+    if outliers:
+        probes = outlier_conditions(sigma_bounds(summaries, sample=False))
+        conditions |= {("outlier", name): condition for name, condition in probes.items()}
     count = tally_with_duplicates if duplicates else tally
-    counted, (summaries, outlier_counts) = side_by_side(
-        rows.sparkSession, lambda: count(rows, conditions), measure_numbers
-    )
+    counted = count(rows, conditions)
 
     def profile_of(name: str) -> ColumnProfile:
         value_type = _type_name(rows.schema[name].dataType)
@@ -215,7 +212,7 @@ def profile_typed(rows: DataFrame, duplicates: bool = True, quartiles: bool = Tr
             null_count=counted.counts["missing", name],
             is_pii=is_pii_name(name, WIDE_PII_KEYWORDS) or counted.counts.get(("free_text", name), 0) > 0,
             numbers=summaries.get(name, Summary()),
-            outlier_count=outlier_counts.get(name),
+            outlier_count=counted.counts.get(("outlier", name)),
         )
 
     return Profile(counted.rows, counted.duplicates, tuple(map(profile_of, names)))

@@ -178,9 +178,25 @@ def with_row_number(
     return _along(rows, {name: _Measure(_earlier_total(F.count("*")), row_number)}, keys, order, guide)
 
 
-def with_line_rank(rows: DataFrame, name: str) -> DataFrame:
-    """Number the rows from 1 in the order of their unique ``line_no``. Lines without gaps need no shuffle."""
-    count, first, last = rows.agg(F.count("*"), F.min(LINE_NO), F.max(LINE_NO)).first()
+class LineSpan(NamedTuple):
+    """A table's number of rows, and its lowest and highest ``line_no``."""
+
+    rows: int
+    first: int | None
+    last: int | None
+
+
+def line_span() -> Column:
+    """Aggregate: the fields of a ``LineSpan`` as a struct."""
+    return F.struct(F.count("*").alias("rows"), F.min(LINE_NO).alias("first"), F.max(LINE_NO).alias("last"))
+
+
+def with_line_rank(rows: DataFrame, name: str, lines: LineSpan | None = None) -> DataFrame:
+    """Number the rows from 1 in the order of their unique ``line_no``. Lines without gaps need no shuffle.
+
+    The span of the ``lines`` is measured unless it is given.
+    """
+    count, first, last = lines or rows.agg(line_span()).first()[0]
     if count and last - first + 1 == count:
         return rows.withColumn(name, F.col(LINE_NO).cast("bigint") - first + 1)
     return with_row_number(rows, name, [], [LINE_NO])

@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.execution import side_by_side, small_frame
 from tallyhouse.functions.columns import numeric_columns
-from tallyhouse.functions.numbers import percentage
+from tallyhouse.functions.numbers import number_in, percentage
 from tallyhouse.operators.cells import finite_cells
 from tallyhouse.operators.quantiles import exact_quantiles, extent, magnitude_bucket
 
@@ -79,6 +79,13 @@ def moments() -> list[Column]:
     return [*extent(), F.avg("value").alias("mean"), F.var_pop("value").alias("variance")]
 
 
+def column_moments(rows: DataFrame, name: str) -> Column:
+    """Aggregate: the ``moments`` of one column's finite values as a struct, for rows that are not in long form."""
+    value = number_in(rows, name)
+    measures = {"size": F.count, "low": F.min, "high": F.max, "mean": F.avg, "variance": F.var_pop}
+    return F.struct(*(measure(value).alias(label) for label, measure in measures.items()))
+
+
 def estimated_quartiles(value: Column) -> Column:
     """Aggregate: three of the doubles that are close in rank to the quartiles, from a sketch of bounded size."""
     sketch = F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE)
@@ -101,6 +108,15 @@ def summarize(rows: DataFrame, names: Sequence[str], quartiles: bool = False) ->
     return dict(zip(names, summaries))
 
 
+def complete_summaries(
+    rows: DataFrame, names: Sequence[str], known: Mapping[str, Summary] | None = None
+) -> dict[str, Summary]:
+    """Like ``summarize``, but only the columns whose summaries are not ``known`` yet are read."""
+    summaries = dict(known or {})
+    summaries |= summarize(rows, [name for name in names if name not in summaries])
+    return {name: summaries[name] for name in names}
+
+
 def summarize_roughly(rows: DataFrame, names: Sequence[str]) -> dict[str, Summary]:
     """Like ``summarize`` with quartiles, but these are estimated, so that one pass always suffices."""
     sketch = estimated_quartiles(F.col("value")).alias("quartiles")

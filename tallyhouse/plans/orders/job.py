@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import parse_time, year_month
 from tallyhouse.operators.profiling import profile_typed
 from tallyhouse.plans import recommendations, stages
-from tallyhouse.plans.orders.quality import check_orders
+from tallyhouse.plans.orders.quality import check_orders, numeric_measures
 from tallyhouse.plans.orders.repair import repair_orders
 from tallyhouse.plans.orders.transform import clean_orders, enrich_orders
 from tallyhouse.sources.datasets import format_of, parsed_once, read_dataset, write_dataset
 from tallyhouse.sources.deliveries import REJECTED, order_delivery, read_orders
+from tallyhouse.sources.statistics import stored_statistics, write_with_statistics
 from tallyhouse.sources.storage import Report
 
-ETL_STEPS = {recommendations.CLEAN: clean_orders, recommendations.TRANSFORM: enrich_orders}
-
 FINAL_FOLDER = "6_repair"
 FINAL_ORDERS = "final_orders.parquet"
 ORDER_MONTH = "order_month"
@@ -58,14 +57,20 @@ def etl_stage(
 ) -> Report:
     """Run ETL_CLEAN and ETL_TRANSFORM on orders as far as their profile recommends it, or just the given steps."""
     profile = stages.load_profile(spark, report_path)
-    steps = steps or [step.process for step in recommendations.steps_for_orders(profile) if step.process in ETL_STEPS]
+    etl_steps = {
+        recommendations.CLEAN: clean_orders,
+        # No step adds or drops an order, so the input's line span holds throughout.
+        recommendations.TRANSFORM: partial(enrich_orders, lines=stored_statistics(spark, input_path).lines),
+    }
+    steps = steps or [step.process for step in recommendations.steps_for_orders(profile) if step.process in etl_steps]
     if not profile.row_count:
         # An empty delivery has no recommendations, but its readers still expect the derived columns.
         steps = [recommendations.TRANSFORM]
     with parsed_once(read_orders(spark, input_path), input_path) as orders:
         for step in steps:
-            orders = ETL_STEPS[step](orders, profile)
-        return {"steps": list(steps), "rowsWritten": write_dataset(orders, output_path)["rows"]}
+            orders = etl_steps[step](orders, profile)
+        written = write_with_statistics(orders, output_path, numeric_measures(orders))
+    return {"steps": list(steps), "rowsWritten": written["rows"]}
 
 
 def _open_with_own_types(spark: SparkSession, path: str) -> AbstractContextManager[DataFrame]:
@@ -77,7 +82,8 @@ def _open_with_own_types(spark: SparkSession, path: str) -> AbstractContextManag
 def check_stage(spark: SparkSession, input_path: str, report_path: str) -> Report:
     """Run the eight quality checks on a JSON or Parquet order file and write the scored report."""
     with _open_with_own_types(spark, input_path) as orders:
-        return stages.save_quality(spark, report_path, check_orders(orders))
+        quality = check_orders(orders, stored_statistics(spark, input_path).summaries)
+    return stages.save_quality(spark, report_path, quality)
 
 
 def repair_stage(
@@ -86,7 +92,7 @@ def repair_stage(
     """Repair orders by their quality report; store them as Parquet, optionally by month, with a report of the fixes."""
     quality = stages.load_quality(spark, report_path)
     with _open_with_own_types(spark, input_path) as orders:
-        repaired, fixes = repair_orders(orders, quality)
+        repaired, fixes = repair_orders(orders, quality, stored_statistics(spark, input_path).summaries)
         if by_month:
             repaired = repaired.withColumn(ORDER_MONTH, year_month(parse_time(F.col("order_timestamp"))))
         # Numbering left the orders in ranges of lines, and each range spans few months.

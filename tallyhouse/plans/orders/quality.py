@@ -1,5 +1,7 @@
 """The eight quality checks on orders."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.execution import side_by_side
@@ -9,13 +11,18 @@ from tallyhouse.operators import checks
 from tallyhouse.operators.checks import Check, QualityReport
 from tallyhouse.operators.counting import Tally, commonest_values, tally_with_duplicates
 from tallyhouse.operators.outliers import outlier_conditions, sigma_bounds
-from tallyhouse.operators.statistics import summarize
+from tallyhouse.operators.statistics import Summary, complete_summaries
 from tallyhouse.plans.orders import rules
 
 
-def _count_issues(orders: DataFrame) -> Tally:
+def numeric_measures(orders: DataFrame) -> list[str]:
+    """The measures that are stored as numbers, and so are checked for outliers."""
+    return [name for name in rules.MEASURES if name in numeric_columns(orders)]
+
+
+def _count_issues(orders: DataFrame, known: Mapping[str, Summary] | None) -> Tally:
     names, numeric = data_columns(orders), numeric_columns(orders)
-    summaries = summarize(orders, [name for name in rules.MEASURES if name in numeric])
+    summaries = complete_summaries(orders, numeric_measures(orders), known)
     conditions_of = {
         checks.COMPLETENESS: {
             name: (number_in(orders, name) if name in numeric else column(name)).isNull() for name in names
@@ -29,10 +36,13 @@ def _count_issues(orders: DataFrame) -> Tally:
     return tally_with_duplicates(orders, conditions)
 
 
-def check_orders(orders: DataFrame) -> QualityReport:
-    """Run all eight checks over every order; only one of the passes reads whole rows."""
+def check_orders(orders: DataFrame, known: Mapping[str, Summary] | None = None) -> QualityReport:
+    """Run all eight checks over every order; only one of the passes reads whole rows.
+
+    Summaries that are ``known`` for these very orders are not measured again.
+    """
     counted, commonest = side_by_side(
-        orders.sparkSession, lambda: _count_issues(orders), lambda: commonest_values(orders, ["order_status"])
+        orders.sparkSession, lambda: _count_issues(orders, known), lambda: commonest_values(orders, ["order_status"])
     )
     results = (
         checks.counted_check(checks.COMPLETENESS, counted),

@@ -1,5 +1,7 @@
 """Repairing orders by their quality report. No order is dropped, and no missing value is made up."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tallyhouse.operators import checks
 from tallyhouse.operators.checks import QualityReport
 from tallyhouse.operators.cleaning import as_doubles
 from tallyhouse.operators.outliers import cap_columns, sigma_bounds
-from tallyhouse.operators.statistics import summarize
+from tallyhouse.operators.statistics import Summary, complete_summaries
 from tallyhouse.plans.orders import rules
 from tallyhouse.plans.orders.quality import check_orders
 
@@ -24,18 +26,22 @@ def limit_execution_price(orders: DataFrame) -> DataFrame:
     return orders.withColumn("execution_price", in_band)
 
 
-def repair_orders(orders: DataFrame, quality: QualityReport) -> tuple[DataFrame, list[str]]:
+def repair_orders(
+    orders: DataFrame, quality: QualityReport, known: Mapping[str, Summary] | None = None
+) -> tuple[DataFrame, list[str]]:
     """Apply the repairs that the failed checks call for; return the orders and a description of each fix.
 
     The measures become doubles. Outliers are capped once, at three sample standard deviations, before the
-    executions are brought in line with their orders, so that the cap cannot undo that.
+    executions are brought in line with their orders, so that the cap cannot undo that. Summaries that are
+    ``known`` for these very orders are not measured again.
     """
     converted = list(quality[checks.DATA_TYPES].findings)
     fixes = [f"Converted '{name}' to numbers" for name in converted]
     orders = as_doubles(orders, rules.MEASURES)
 
     # The outlier check could not look into the columns that were text.
-    bounds = sigma_bounds(summarize(orders, [*quality[checks.OUTLIERS].findings, *converted]), sample=True)
+    summaries = complete_summaries(orders, [*quality[checks.OUTLIERS].findings, *converted], known)
+    bounds = sigma_bounds(summaries, sample=True)
     fixes += [f"Capped '{name}' to [{lower:.2f}, {upper:.2f}]" for name, (lower, upper) in bounds.items()]
     orders = cap_columns(orders, bounds)
 

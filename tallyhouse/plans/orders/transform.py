@@ -7,7 +7,7 @@ from tallyhouse.operators.cleaning import fill_with_medians, tidy_text
 from tallyhouse.operators.outliers import cap_columns, quartile_fences
 from tallyhouse.operators.profiling import Profile
 from tallyhouse.operators.scaling import with_scaled_columns
-from tallyhouse.operators.sequences import with_line_rank
+from tallyhouse.operators.sequences import LineSpan, with_line_rank
 from tallyhouse.operators.statistics import Summary
 
 ROW_ID = "row_id"
@@ -29,8 +29,11 @@ def clean_orders(orders: DataFrame, profile: Profile) -> DataFrame:
     return cap_columns(fill_with_medians(tidy_text(orders, text), measures), quartile_fences(measures))
 
 
-def enrich_orders(orders: DataFrame, profile: Profile) -> DataFrame:
-    """Add each measure's standard score, 0-to-1 scaling and size class, and a ``row_id`` in line order."""
+def enrich_orders(orders: DataFrame, profile: Profile, lines: LineSpan | None = None) -> DataFrame:
+    """Add each measure's standard score, 0-to-1 scaling and size class, and a ``row_id`` in line order.
+
+    Giving the span of the orders' ``lines`` spares a pass.
+    """
     # Numbering may shuffle the rows, so it comes before they are widened.
-    enriched = with_scaled_columns(with_line_rank(orders, ROW_ID), _measures(orders, profile))
+    enriched = with_scaled_columns(with_line_rank(orders, ROW_ID, lines), _measures(orders, profile))
     return enriched.select(*(column(name) for name in enriched.columns if name != ROW_ID), ROW_ID)

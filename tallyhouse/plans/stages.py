@@ -13,6 +13,7 @@ from tallyhouse.operators.pii import mask_columns
 from tallyhouse.operators.profiling import Profile
 from tallyhouse.plans.recommendations import Step
 from tallyhouse.sources.datasets import format_of, write_dataset
+from tallyhouse.sources.statistics import write_with_statistics
 from tallyhouse.sources.storage import Report, find_document, fingerprint, read_document, write_document
 
 log = logging.getLogger(__name__)
@@ -91,7 +92,8 @@ def write_deduplicated(rows: DataFrame, profile: Profile, output_path: str) -> R
 def write_masked(rows: DataFrame, profile: Profile, output_path: str) -> Report:
     """Write the rows with the profile's personal columns masked; without any, the rows pass through."""
     names = [name for name in profile.pii_columns if name in rows.columns]
-    report = {"rowsProcessed": write_dataset(mask_columns(rows, names), output_path)["rows"], "columnsMasked": names}
+    written = write_with_statistics(mask_columns(rows, names), output_path)
+    report = {"rowsProcessed": written["rows"], "columnsMasked": names}
     log.info("Masked: %s", report)
     return report
 

@@ -4,6 +4,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.execution import small_frame
 from tallyhouse.operators import hot_keys, joins
@@ -53,6 +54,26 @@ def as_if_large(monkeypatch, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def passes_over(spark, monkeypatch):
+    """Tells how many counts, collects and writes of the test have read from a folder."""
+    inputs = []
+
+    def record(owner, name, rows_of):
+        action = getattr(owner, name)
+
+        def recorded(self, *args, **kwargs):
+            inputs.append(rows_of(self).inputFiles())
+            return action(self, *args, **kwargs)
+
+        monkeypatch.setattr(owner, name, recorded)
+
+    for name in ("count", "collect"):
+        record(type(spark.range(0)), name, lambda rows: rows)
+    record(DataFrameWriter, "save", lambda writer: writer._df)
+    return lambda folder: sum(any(f"{folder}/" in name for name in files) for files in inputs)
+
+
 @pytest.fixture
 def schema_name():
     return f"test_{uuid.uuid4().hex[:12]}"

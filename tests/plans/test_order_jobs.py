@@ -1,4 +1,5 @@
 import json
+from statistics import mean, stdev
 
 import pytest
 
@@ -65,6 +66,29 @@ def test_complete_orders_skip_cleaning_and_those_alike_only_when_masked_stay(spa
     assert "TRD9551" not in json.dumps(reports)
 
 
+def test_outliers_are_counted_in_the_pass_for_gaps_and_repeats(spark, order_file, tmp_path, passes_over):
+    usual = [{"order_id": f"ORD{no}"} for no in range(40)]
+    source = order_file(*usual, {"volume": 90_000}, {"volume": 90_000}, dict.fromkeys(ORDER))
+    job.run_order_job(spark, source, str(tmp_path), stop_after="land")
+    landed = f"{tmp_path}/0_landed/orders.parquet"
+    before = passes_over(landed)
+    profile = job.profile_stage(spark, landed, f"{tmp_path}/with.json")["dataProfile"]
+    with_outliers = passes_over(landed) - before
+    job.profile_stage(spark, landed, f"{tmp_path}/without.json", outliers=False)
+    assert passes_over(landed) - before == 2 * with_outliers
+    assert (profile["outlierCounts"]["volume"], profile["nullCounts"]["volume"], profile["duplicateCount"]) == (2, 1, 1)
+
+
+def test_stages_do_not_measure_again_what_an_earlier_write_measured(spark, order_file, tmp_path, passes_over):
+    volumes = [*range(500, 530), 90_000]
+    reports = job.run_order_job(spark, order_file(*({"volume": volume} for volume in volumes)), str(tmp_path))
+    assert passes_over(f"{tmp_path}/3_mask") == 1
+    assert passes_over(f"{tmp_path}/4_etl") == 3
+    assert reports["check"]["checks"]["Statistical Outliers"]["findings"] == {"volume": 1}
+    last = tuples(job.final_orders(spark, str(tmp_path)).select("row_id", "volume"))[-1]
+    assert last == pytest.approx((31, mean(volumes) + 3 * stdev(volumes)), rel=1e-12)
+
+
 def test_only_the_repairs_of_failed_checks_are_made(spark, order_file, tmp_path):
     excused = [{"order_status": "CANCELLED", "executed_quantity": 12}, {"execution_price": 50.0}]
     assert repair(spark, order_file(*excused), tmp_path) == ([(1, 12.0, 101.0), (2, 10.0, 50.0)], [])
