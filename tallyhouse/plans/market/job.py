@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.execution import side_by_side, small_frame
+from tallyhouse.functions.columns import numeric_columns
 from tallyhouse.operators import checks
 from tallyhouse.operators.checks import QualityReport
 from tallyhouse.operators.dedupe import drop_repeated_lines, empty_text_as_null
@@ -20,8 +21,9 @@ from tallyhouse.plans.market import repair
 from tallyhouse.plans.market.quality import check_bars
 from tallyhouse.plans.market.transform import transform_bars
 from tallyhouse.plans.recommendations import steps_for_prices
-from tallyhouse.sources.datasets import parsed_once, read_dataset, write_copies, write_dataset
+from tallyhouse.sources.datasets import parsed_once, read_dataset, write_dataset
 from tallyhouse.sources.deliveries import REJECTED, Delivery, read_lines
+from tallyhouse.sources.statistics import stored_statistics, write_with_statistics
 from tallyhouse.sources.storage import Report, read_document, write_document
 
 log = logging.getLogger(__name__)
@@ -61,9 +63,11 @@ def etl_stage(spark: SparkSession, report_path: str, input_path: str, output_pat
     """Type the bars, with any further columns that were profiled as numbers, and derive the analysis columns."""
     profile = stages.load_profile(spark, report_path)
     other_numbers = [name for name in profile.summaries if name not in profile.pii_columns]
+    lines = stored_statistics(spark, input_path).lines
     with parsed_once(read_lines(spark, input_path), input_path) as bars:
-        written = write_dataset(transform_bars(bars, other_numbers), output_path)
-        report = {"rowsRead": bars.count(), "rowsWritten": written["rows"]}
+        transformed = transform_bars(bars, other_numbers)
+        written = write_with_statistics(transformed, output_path, numeric_columns(transformed))
+        report = {"rowsRead": lines.rows if lines else bars.count(), "rowsWritten": written["rows"]}
     log.info("Transformed: %s", report)
     return report
 
@@ -78,7 +82,8 @@ def write_transformed_bars(raw_bars: DataFrame, folder: str) -> str:
 def check_stage(spark: SparkSession, input_path: str, report_path: str, zero_is_missing: bool = True) -> Report:
     """Run the seven quality checks on transformed bars and write the scored report."""
     with parsed_once(read_lines(spark, input_path), input_path) as bars:
-        return stages.save_quality(spark, report_path, check_bars(bars, zero_is_missing))
+        quality = check_bars(bars, zero_is_missing, stored_statistics(spark, input_path).summaries)
+    return stages.save_quality(spark, report_path, quality)
 
 
 def _list_fixes(bars: DataFrame, bounds: dict[str, Bounds], fix_log: list[repair.Fix]) -> list[str]:
@@ -88,13 +93,20 @@ def _list_fixes(bars: DataFrame, bounds: dict[str, Bounds], fix_log: list[repair
     return converted + worded
 
 
-def repair_stage(spark: SparkSession, report_path: str, input_path: str, output_folder: str) -> Report:
-    """Repair bars by their quality report; store them as Parquet with a JSON copy and a report of the fixes."""
+def repair_stage(
+    spark: SparkSession, report_path: str, input_path: str, output_folder: str, for_rescore: bool = False
+) -> Report:
+    """Repair bars by their quality report; store them as Parquet with a JSON copy and a report of the fixes.
+
+    With ``for_rescore``, the final bars are summarised as they are written, which spares their check a pass.
+    """
     quality = stages.load_quality(spark, report_path)
-    targets = [f"{output_folder}/{FINAL_BARS}", f"{output_folder}/{FINAL_BARS_COPY}"]
+    target, copy = f"{output_folder}/{FINAL_BARS}", f"{output_folder}/{FINAL_BARS_COPY}"
     with parsed_once(read_lines(spark, input_path), input_path) as bars:
         plan = repair.BarRepair.plan(bars, cap_outliers=quality[checks.OUTLIERS].failed)
-        written, changes = side_by_side(spark, lambda: write_copies(plan.final_bars(), targets), plan.count_changes)
+        final = plan.final_bars()
+        write = partial(write_with_statistics, final, target, numeric_columns(final) if for_rescore else [], [copy])
+        written, changes = side_by_side(spark, write, plan.count_changes)
     kept, fix_log = written["rows"], plan.log_of(changes, written["rows"])
     fixes, entries = _list_fixes(bars, plan.bounds, fix_log), [fix._asdict() for fix in fix_log]
     return stages.save_fixes(spark, output_folder, quality, fixes, kept, changes.rows - kept, fixLog=entries)
@@ -102,8 +114,8 @@ def repair_stage(spark: SparkSession, report_path: str, input_path: str, output_
 
 def rescore_stage(spark: SparkSession, report_path: str, final_folder: str) -> Report:
     """Check the final bars again, and add the new score and the improvement to the report of the fixes."""
-    before = stages.load_quality(spark, report_path)
-    after = check_bars(read_dataset(spark, f"{final_folder}/{FINAL_BARS}"), zero_is_missing=False)
+    before, path = stages.load_quality(spark, report_path), f"{final_folder}/{FINAL_BARS}"
+    after = check_bars(read_dataset(spark, path), zero_is_missing=False, known=stored_statistics(spark, path).summaries)
     report = stages.save_quality(spark, f"{final_folder}/{stages.QUALITY_REPORT}", after)
     outcome = {name: report[name] for name in ("checksPerformed", "checksPassed", "checksFailed")}
     outcome |= {"finalQualityScore": report["qualityScore"], "improvement": f"{after.score - before.score:.1f}%"}
@@ -135,7 +147,7 @@ def run_market_job(
         "mask": partial(mask_stage, spark, profile, distinct, masked),
         "etl": partial(etl_stage, spark, profile, masked, transformed),
         "check": partial(check_stage, spark, transformed, quality),
-        "repair": partial(repair_stage, spark, quality, transformed, final),
+        "repair": partial(repair_stage, spark, quality, transformed, final, for_rescore=True),
         "rescore": partial(rescore_stage, spark, quality, final),
     }
     return stages.run_stages(spark, input_path, output_folder, in_order, stop_after)

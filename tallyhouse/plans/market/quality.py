@@ -1,5 +1,6 @@
 """The seven quality checks on transformed bars."""
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
@@ -13,12 +14,14 @@ from tallyhouse.operators import checks
 from tallyhouse.operators.checks import Check, QualityReport
 from tallyhouse.operators.counting import Tally, commonest_values, tally, tally_with_duplicates
 from tallyhouse.operators.outliers import outlier_conditions, sigma_bounds
-from tallyhouse.operators.statistics import summarize
+from tallyhouse.operators.statistics import Summary, complete_summaries, summarize
 from tallyhouse.plans.market.roles import Roles, day_in, key_columns
 
 # Name parts of the columns that no single value should dominate.
 CATEGORY_KEYWORDS = ("symbol", "ticker", "status", "type", "category")
 EXAMPLE_COUNT = 5
+# Violations are also counted up to each of these lines, which tells how far the search for examples has to read.
+EARLY_LINES = (100, 1_000, 10_000, 100_000, 1_000_000)
 
 HIGH_BELOW_LOW = "high below low"
 CLOSE_OUTSIDE_RANGE = "close outside the day's range"
@@ -44,40 +47,49 @@ def _any_of(rules: dict[str, Column]) -> Column:
     return reduce(or_, rules.values(), F.lit(False))
 
 
-def _first_violations(bars: DataFrame, rules: dict[str, Column]) -> tuple[str, ...]:
+def _first_violations(bars: DataFrame, rules: dict[str, Column], counted: Tally) -> tuple[str, ...]:
+    wanted = min(EXAMPLE_COUNT, counted.counts[ANY_RULE])
+    if far_enough := [line for line in EARLY_LINES if counted.counts["up_to", line] >= wanted]:
+        # This filter reaches the Parquet scan, which then skips the pages that hold only later lines.
+        bars = bars.where(F.col(LINE_NO).isNull() | (F.col(LINE_NO) <= min(far_enough)))
     broken = F.concat_ws(", ", *(F.when(condition, rule) for rule, condition in rules.items()))
     firsts = bars.where(_any_of(rules)).orderBy(LINE_NO).limit(EXAMPLE_COUNT).select(LINE_NO, broken.alias("broken"))
     return tuple(f"Line {line_no}: {names}" for line_no, names in firsts.collect())
 
 
-def _count_issues(bars: DataFrame, rules: dict[str, Column]) -> Tally:
+def _count_issues(bars: DataFrame, rules: dict[str, Column], known: Mapping[str, Summary] | None) -> Tally:
     roles, numeric = Roles.of(bars), numeric_columns(bars)
     conditions = {ANY_RULE: _any_of(rules)}
+    if LINE_NO in bars.columns:
+        conditions |= {("up_to", line): (F.col(LINE_NO) <= line) & conditions[ANY_RULE] for line in EARLY_LINES}
     conditions |= {(checks.BUSINESS_RULES, rule): condition for rule, condition in rules.items()}
     conditions |= {("null", name): column(name).isNull() for name in data_columns(bars)}
     conditions |= {("zero", name): column(name) == 0 for name in numeric}
     if roles.date:
         conditions[checks.CONSISTENCY, "no valid date"] = day_in(bars, roles.date).isNull()
-    outliers = outlier_conditions(sigma_bounds(summarize(bars, numeric), sample=False))
+    outliers = outlier_conditions(sigma_bounds(complete_summaries(bars, numeric, known), sample=False))
     conditions |= {(checks.OUTLIERS, name): condition for name, condition in outliers.items()}
     return tally(bars, conditions)
 
 
-def check_bars(bars: DataFrame, zero_is_missing: bool = True) -> QualityReport:
+def check_bars(
+    bars: DataFrame, zero_is_missing: bool = True, known: Mapping[str, Summary] | None = None
+) -> QualityReport:
     """Run all seven checks over every bar.
 
     Typing writes 0 for an unreadable number, which is why a zero counts as missing by default. In repaired
-    bars, zeros are the unused side of a split column and should not count.
+    bars, zeros are the unused side of a split column and should not count. Summaries that are ``known`` for these
+    very bars are not measured again.
     """
     roles, rules = Roles.of(bars), price_rules(bars)
     key = key_columns(bars) or data_columns(bars)
     counted, keys, commonest = side_by_side(
         bars.sparkSession,
-        lambda: _count_issues(bars, rules),
+        lambda: _count_issues(bars, rules, known),
         lambda: tally_with_duplicates(bars.select(*map(column, key)), {}),
         lambda: commonest_values(bars, names_containing(data_columns(bars), CATEGORY_KEYWORDS)),
     )
-    examples = _first_violations(bars, rules) if counted.counts[ANY_RULE] else ()
+    examples = _first_violations(bars, rules, counted) if counted.counts[ANY_RULE] else ()
     missing = {
         name: counted.counts["null", name] + (counted.counts.get(("zero", name), 0) if zero_is_missing else 0)
         for name in data_columns(bars)

@@ -1,16 +1,18 @@
 import json
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.market import corrections, expected, history, job, quotes
+from tallyhouse.plans.market.quality import check_bars
 from tallyhouse.plans.market.repair import one_dated_bar_per_key
 from tallyhouse.plans.market.transform import common_layout, transform_bars
 from tallyhouse.sources.datasets import read_dataset, write_dataset
 from tallyhouse.sources.tables import load_table, table_path
 from tests.support.compare import assert_matches_sql
-from tests.support.frames import same_rows, tuples
+from tests.support.frames import plan_of, same_rows, tuples
 
 # Made up, with one fault per line: a repeat, swapped high and low, a correction, an impossible day, a bad number.
 PRICE_FILE = """\
@@ -49,6 +51,42 @@ def test_a_vendors_file_goes_through_all_stages(spark, price_file, tmp_path):
     assert {line.status_after for line in job.job_outcome(spark, reports).collect()} == {"PASS"}
 
 
+def test_stages_do_not_measure_again_what_an_earlier_write_measured(spark, tmp_path, passes_over):
+    # Made up: ordinary bars, a bar without a ticker and with an outlying volume, and twice a line of empty cells.
+    usual = [f"C,2024-01-{day:02},10,12,9,11,500,Jo" for day in range(1, 29)]
+    odd = [",2024-01-02,10,12,9,11,900000000000,Jo", ",,,,,,,", ",,,,,,,"]
+    (tmp_path / "prices.csv").write_text(PRICE_FILE + "\n".join(usual + odd))
+    reports = job.run_market_job(spark, f"{tmp_path}/prices.csv", f"{tmp_path}/out")
+    transformed, final = f"{tmp_path}/out/4_etl/bars.parquet", f"{tmp_path}/out/6_repair/{job.FINAL_BARS}"
+    assert [passes_over(folder) for folder in (f"{tmp_path}/out/3_mask", transformed, final)] == [2, 7, 4]
+    assert reports["etl"] == {"rowsRead": 35, "rowsWritten": 35}
+    for stage, path in (("check", transformed), ("rescore", final)):
+        afresh = check_bars(read_dataset(spark, path), zero_is_missing=stage == "check")
+        assert afresh["Statistical Outliers"].findings["Volume"] == 1
+        assert reports[stage]["checks"] == afresh.to_document()["checks"]
+
+
+@pytest.mark.parametrize(
+    "broken_lines, read_up_to",
+    [
+        ([None, -3, 7, 7, 99, 100, 101], 100),
+        ([1, 2, 3, 4, 101, 10**7], 1_000),
+        ([5, 20_000], 100_000),
+        ([None, 5, 10**12], None),
+    ],
+)
+def test_examples_are_sought_only_as_far_as_they_lie(spark, frame, tmp_path, monkeypatch, broken_lines, read_up_to):
+    rows = [*((no, 1.0) for no in range(10, 30)), (30, None), *((no, -1.0) for no in reversed(broken_lines))]
+    write_dataset(frame("line_no bigint, close double", rows), f"{tmp_path}/bars.parquet")
+    bars, plans = read_dataset(spark, f"{tmp_path}/bars.parquet"), []
+    collect = type(bars).collect
+    monkeypatch.setattr(type(bars), "collect", lambda result: plans.append(plan_of(result)) or collect(result))
+    examples = check_bars(bars)["Business Rules"].examples
+    assert examples == tuple(f"Line {no}: negative close" for no in broken_lines[:5])
+    pushed = re.findall(r"PushedFilters: .*LessThanOrEqual\(line_no,(\d+)\)", "".join(plans))
+    assert pushed == ([str(read_up_to)] if read_up_to else [])
+
+
 def test_a_stray_quote_costs_only_its_own_line(spark, tmp_path):
     lines = [f"A,2024-01-02,{no}" for no in range(1000)]
     lines[10] = 'A,"2024-01-02,10'
