@@ -16,12 +16,13 @@ MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 32
 
 
-def key_sample(keys: DataFrame, however_small: bool = False) -> DataFrame | None:
+def key_sample(keys: DataFrame, however_small: bool = False, row_count: int | None = None) -> DataFrame | None:
     """A sample in which ``SAMPLES_PER_SLICE`` rows stand for one slice, a fraction of a task's fair share.
 
     A key with more sampled rows than that is hot. None stands for a table too small to have such a key.
+    The rows are counted unless their ``row_count`` is given.
     """
-    total = keys.count()
+    total = keys.count() if row_count is None else row_count
     if total == 0 or (total <= SMALL_TABLE_ROWS and not however_small):
         return None
     spark = keys.sparkSession

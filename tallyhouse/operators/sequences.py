@@ -7,6 +7,7 @@ per segment and broadcast back. All other keys keep their plain window, and the
 In every function, ``order`` must tell the rows of a key apart, and null is a key like any other. ``guide`` is
 a frame with the same key and order columns that is cheaper to read than ``rows``, such as the table before a
 join. It places the cuts, and if there are any, the costlier ``rows`` are computed once into the shared folder.
+A known ``row_count`` of the guide, or else of ``rows``, spares the pass that counts them to place the cuts.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -36,10 +37,10 @@ class _Cuts:
     places: list[str]
 
     @classmethod
-    def find(cls, guide: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "_Cuts | None":
+    def find(cls, guide: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None) -> "_Cuts | None":
         """None if no key needs cutting."""
         names = [*keys, *order]
-        sample = hot_keys.key_sample(guide.select(*map(column, names)), however_small=not keys)
+        sample = hot_keys.key_sample(guide.select(*map(column, names)), however_small=not keys, row_count=row_count)
         if sample is None:
             return None
         key_hash = F.xxhash64(F.lit(0), *map(column, keys))
@@ -80,9 +81,10 @@ def _along(
     keys: Sequence[str],
     order: Sequence[str],
     guide: DataFrame | None,
+    row_count: int | None = None,
 ) -> DataFrame:
     key_columns, order_columns = [column(key) for key in keys], [column(part) for part in order]
-    cuts = _Cuts.find(rows if guide is None else guide, keys, order)
+    cuts = _Cuts.find(rows if guide is None else guide, keys, order, row_count)
     if cuts is None:
         whole_key = Window.partitionBy(*key_columns).orderBy(*order_columns)
         return rows.withColumns({name: measure.result(whole_key, F.lit(None)) for name, measure in measures.items()})
@@ -168,14 +170,19 @@ def with_running_totals(
 
 
 def with_row_number(
-    rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str], guide: DataFrame | None = None
+    rows: DataFrame,
+    name: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+    guide: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Number each key's rows from 1 without gaps; without keys, the whole table."""
 
     def row_number(window: WindowSpec, carried: Column) -> Column:
         return or_zero(carried) + F.row_number().over(window).cast("bigint")
 
-    return _along(rows, {name: _Measure(_earlier_total(F.count("*")), row_number)}, keys, order, guide)
+    return _along(rows, {name: _Measure(_earlier_total(F.count("*")), row_number)}, keys, order, guide, row_count)
 
 
 class LineSpan(NamedTuple):
@@ -199,4 +206,4 @@ def with_line_rank(rows: DataFrame, name: str, lines: LineSpan | None = None) ->
     count, first, last = lines or rows.agg(line_span()).first()[0]
     if count and last - first + 1 == count:
         return rows.withColumn(name, F.col(LINE_NO).cast("bigint") - first + 1)
-    return with_row_number(rows, name, [], [LINE_NO])
+    return with_row_number(rows, name, [], [LINE_NO], row_count=count)

@@ -65,6 +65,13 @@ def test_lines_are_ranked_by_many_tasks(spark, eight_tasks, step):
     assert ("Exchange" in plan_of(ranked)) == (step > 1)
 
 
+@pytest.mark.parametrize("line_numbers", [[], [None, None, -4, 7, 7, *range(10, 900, 3), 10**15]])
+def test_missing_repeated_and_far_line_numbers_are_all_ranked(frame, eight_tasks, line_numbers):
+    lines = frame("line_no bigint", [(line_no,) for line_no in reversed(line_numbers)])
+    ranked = sequences.with_line_rank(lines, "rank")
+    assert tuples(ranked) == [(line_no, rank) for rank, line_no in enumerate(line_numbers, start=1)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one(frame, eight_tasks, how):
     facts = frame(SCHEMA, skewed_rows("hot"))

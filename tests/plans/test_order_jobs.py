@@ -89,6 +89,14 @@ def test_stages_do_not_measure_again_what_an_earlier_write_measured(spark, order
     assert last == pytest.approx((31, mean(volumes) + 3 * stdev(volumes)), rel=1e-12)
 
 
+def test_orders_are_not_counted_again_to_number_them(spark, order_file, tmp_path, passes_over):
+    source = order_file({}, {}, dict.fromkeys(ORDER), dict.fromkeys(ORDER), {"order_id": "ORD2"})
+    job.run_order_job(spark, source, str(tmp_path), stop_after="etl")
+    assert passes_over(f"{tmp_path}/3_mask") == 2
+    numbered = read_dataset(spark, f"{tmp_path}/4_etl/orders.parquet")
+    assert tuples(numbered.select("line_no", "row_id")) == [(1, 1), (3, 2), (5, 3)]
+
+
 def test_only_the_repairs_of_failed_checks_are_made(spark, order_file, tmp_path):
     excused = [{"order_status": "CANCELLED", "executed_quantity": 12}, {"execution_price": 50.0}]
     assert repair(spark, order_file(*excused), tmp_path) == ([(1, 12.0, 101.0), (2, 10.0, 50.0)], [])
