@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.execution import side_by_side, small_frame
+from tallyhouse.execution import small_frame
 from tallyhouse.functions.columns import numeric_columns
 from tallyhouse.operators import checks
 from tallyhouse.operators.checks import QualityReport
@@ -59,15 +59,20 @@ def mask_stage(spark: SparkSession, report_path: str, input_path: str, output_pa
     return stages.write_masked(read_lines(spark, input_path), stages.load_profile(spark, report_path), output_path)
 
 
+def _row_count(bars: DataFrame, path: str) -> int:
+    lines = stored_statistics(bars.sparkSession, path).lines
+    return lines.rows if lines else bars.count()
+
+
 def etl_stage(spark: SparkSession, report_path: str, input_path: str, output_path: str) -> Report:
     """Type the bars, with any further columns that were profiled as numbers, and derive the analysis columns."""
     profile = stages.load_profile(spark, report_path)
     other_numbers = [name for name in profile.summaries if name not in profile.pii_columns]
-    lines = stored_statistics(spark, input_path).lines
     with parsed_once(read_lines(spark, input_path), input_path) as bars:
-        transformed = transform_bars(bars, other_numbers)
+        row_count = _row_count(bars, input_path)
+        transformed = transform_bars(bars, other_numbers, row_count=row_count)
         written = write_with_statistics(transformed, output_path, numeric_columns(transformed))
-        report = {"rowsRead": lines.rows if lines else bars.count(), "rowsWritten": written["rows"]}
+        report = {"rowsRead": row_count, "rowsWritten": written["rows"]}
     log.info("Transformed: %s", report)
     return report
 
@@ -104,10 +109,11 @@ def repair_stage(
     target, copy = f"{output_folder}/{FINAL_BARS}", f"{output_folder}/{FINAL_BARS_COPY}"
     with parsed_once(read_lines(spark, input_path), input_path) as bars:
         plan = repair.BarRepair.plan(bars, cap_outliers=quality[checks.OUTLIERS].failed)
-        final = plan.final_bars()
-        write = partial(write_with_statistics, final, target, numeric_columns(final) if for_rescore else [], [copy])
-        written, changes = side_by_side(spark, write, plan.count_changes)
-    kept, fix_log = written["rows"], plan.log_of(changes, written["rows"])
+        counted = plan.count_changes()
+        final = plan.final_bars(counted)
+        kept = write_with_statistics(final, target, numeric_columns(final) if for_rescore else [], [copy])["rows"]
+        changes = counted.result(_row_count(bars, input_path)) if kept else counted.recount()
+    fix_log = plan.log_of(changes, kept)
     fixes, entries = _list_fixes(bars, plan.bounds, fix_log), [fix._asdict() for fix in fix_log]
     return stages.save_fixes(spark, output_folder, quality, fixes, kept, changes.rows - kept, fixLog=entries)
 

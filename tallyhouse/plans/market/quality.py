@@ -1,6 +1,7 @@
 """The seven quality checks on transformed bars."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import reduce
 from operator import or_
 
@@ -12,7 +13,7 @@ from tallyhouse.functions.columns import LINE_NO, column, data_columns, names_co
 from tallyhouse.functions.numbers import number_in
 from tallyhouse.operators import checks
 from tallyhouse.operators.checks import Check, QualityReport
-from tallyhouse.operators.counting import Tally, commonest_values, tally, tally_with_duplicates
+from tallyhouse.operators.counting import PassingTally, Tally, commonest_values, tally_with_duplicates
 from tallyhouse.operators.outliers import outlier_conditions, sigma_bounds
 from tallyhouse.operators.statistics import Summary, complete_summaries, summarize
 from tallyhouse.plans.market.roles import Roles, day_in, key_columns
@@ -57,7 +58,10 @@ def _first_violations(bars: DataFrame, rules: dict[str, Column], counted: Tally)
     return tuple(f"Line {line_no}: {names}" for line_no, names in firsts.collect())
 
 
-def _count_issues(bars: DataFrame, rules: dict[str, Column], known: Mapping[str, Summary] | None) -> Tally:
+def _count_issues(
+    bars: DataFrame, rules: dict[str, Column], key: list[str], known: Mapping[str, Summary] | None
+) -> Tally:
+    """The issues of single bars and the bars that repeat a ``key``, from one scan."""
     roles, numeric = Roles.of(bars), numeric_columns(bars)
     conditions = {ANY_RULE: _any_of(rules)}
     if LINE_NO in bars.columns:
@@ -69,7 +73,9 @@ def _count_issues(bars: DataFrame, rules: dict[str, Column], known: Mapping[str,
         conditions[checks.CONSISTENCY, "no valid date"] = day_in(bars, roles.date).isNull()
     outliers = outlier_conditions(sigma_bounds(complete_summaries(bars, numeric, known), sample=False))
     conditions |= {(checks.OUTLIERS, name): condition for name, condition in outliers.items()}
-    return tally(bars, conditions)
+    issues = PassingTally(bars, conditions)
+    keys = tally_with_duplicates(issues.rows.select(*map(column, key)), {})
+    return replace(issues.result(keys.rows), duplicates=keys.duplicates)
 
 
 def check_bars(
@@ -83,10 +89,9 @@ def check_bars(
     """
     roles, rules = Roles.of(bars), price_rules(bars)
     key = key_columns(bars) or data_columns(bars)
-    counted, keys, commonest = side_by_side(
+    counted, commonest = side_by_side(
         bars.sparkSession,
-        lambda: _count_issues(bars, rules, known),
-        lambda: tally_with_duplicates(bars.select(*map(column, key)), {}),
+        lambda: _count_issues(bars, rules, key, known),
         lambda: commonest_values(bars, names_containing(data_columns(bars), CATEGORY_KEYWORDS)),
     )
     examples = _first_violations(bars, rules, counted) if counted.counts[ANY_RULE] else ()
@@ -99,7 +104,7 @@ def check_bars(
         Check.of(checks.COMPLETENESS, missing),
         checks.type_check(bars, roles.measures),
         Check(checks.BUSINESS_RULES, counted.counts[ANY_RULE], broken_rules, examples),
-        Check.of(checks.DUPLICATES, {", ".join(key): keys.duplicates}),
+        Check.of(checks.DUPLICATES, {", ".join(key): counted.duplicates}),
         checks.counted_check(checks.CONSISTENCY, counted),
         checks.counted_check(checks.OUTLIERS, counted),
         checks.distribution_check(commonest, counted.rows),

@@ -3,13 +3,13 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column, numeric_columns, text_columns
 from tallyhouse.functions.numbers import clamp
 from tallyhouse.operators.cleaning import as_doubles, as_numbers_or_zero
-from tallyhouse.operators.counting import Tally, tally
+from tallyhouse.operators.counting import PassingTally, Tally
 from tallyhouse.operators.dedupe import first_line_per_key
 from tallyhouse.operators.outliers import cap_columns, outlier_conditions, sigma_bounds
 from tallyhouse.operators.statistics import Bounds, Summary, summarize
@@ -17,6 +17,7 @@ from tallyhouse.plans.market.roles import Roles, day_in, key_columns
 from tallyhouse.plans.market.transform import DATE_PARTS, DERIVED_MEASURES, SIGNED_MEASURES
 
 SIGN_FLAG = "is_positive_"
+UNCAPPED = "_uncapped_"
 SWAP, CLAMP, SPLIT_POSITIVE, SPLIT_NEGATIVE = "swap", "clamp", "split_positive", "split_negative"
 CAP, DROP_INVALID, DROP_DUPLICATE = "cap", "drop_invalid", "drop_duplicate"
 
@@ -33,14 +34,20 @@ def convert_text_numbers(bars: DataFrame) -> DataFrame:
     return measures.withColumns({name: column(name).try_cast("int") for name in names if name in DATE_PARTS})
 
 
+def _straight_prices(roles: Roles) -> dict[str, Column]:
+    if not (roles.high and roles.low):
+        return {}
+    prices = {name: column(name) for name in roles.prices}
+    high, low = prices[roles.high], prices[roles.low]
+    prices |= {roles.high: clamp(high, low, None), roles.low: clamp(low, None, high)}
+    if roles.close:
+        prices[roles.close] = clamp(prices[roles.close], prices[roles.low], prices[roles.high])
+    return prices
+
+
 def straighten_ranges(bars: DataFrame) -> DataFrame:
     """Swap high and low where they are the wrong way about, then move the close between them."""
-    roles = Roles.of(bars)
-    if not (roles.high and roles.low):
-        return bars
-    high, low = column(roles.high), column(roles.low)
-    swapped = bars.withColumns({roles.high: clamp(high, low, None), roles.low: clamp(low, None, high)})
-    return swapped.withColumn(roles.close, clamp(column(roles.close), low, high)) if roles.close else swapped
+    return bars.withColumns(_straight_prices(Roles.of(bars)))
 
 
 def signed_columns(bars: DataFrame) -> list[str]:
@@ -51,15 +58,19 @@ def signed_columns(bars: DataFrame) -> list[str]:
     return [name for name in SIGNED_MEASURES if name in bars.columns] + negative_extras
 
 
-def split_by_sign(rows: DataFrame, names: list[str]) -> DataFrame:
-    """Replace each X by ``is_positive_X``, ``positive_value_X`` and ``neg_value_X``, none of them negative."""
+def _sign_parts(names: list[str]) -> dict[str, Column]:
     parts = {}
     for name in names:
         value = column(name).cast("double")
         parts[f"{SIGN_FLAG}{name}"] = F.when(value >= 0, 1).otherwise(0)
         parts[f"positive_value_{name}"] = F.when(value > 0, value).otherwise(0.0)
         parts[f"neg_value_{name}"] = F.when(value < 0, -value).otherwise(0.0)
-    return rows.withColumns(parts).drop(*names)
+    return parts
+
+
+def split_by_sign(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Replace each X by ``is_positive_X``, ``positive_value_X`` and ``neg_value_X``, none of them negative."""
+    return rows.withColumns(_sign_parts(names)).drop(*names)
 
 
 def one_dated_bar_per_key(bars: DataFrame) -> DataFrame:
@@ -97,29 +108,31 @@ class BarRepair:
         summaries = summarize(split, amounts)
         return cls(typed, signed, summaries, sigma_bounds(summaries, sample=True) if cap_outliers else {})
 
-    def final_bars(self) -> DataFrame:
-        """The repaired bars. The bounds rest on all bars, but only those that stay need to be changed."""
-        kept = straighten_ranges(one_dated_bar_per_key(self.bars))
+    def final_bars(self, changes: PassingTally | None = None) -> DataFrame:
+        """The repaired bars. The bounds rest on all bars, but only those that stay need to be changed.
+
+        Writing them also takes the tally of ``changes``, if one is given.
+        """
+        bars = changes.rows.select(*map(column, self.bars.columns)) if changes else self.bars
+        kept = straighten_ranges(one_dated_bar_per_key(bars))
         return cap_columns(split_by_sign(kept, self.signed), self.bounds)
 
-    def count_changes(self) -> Tally:
+    def count_changes(self) -> PassingTally:
         """The rows that each fix meets, by fix and column, apart from the removed repeats."""
-        roles, before = Roles.of(self.bars), {}
+        roles, conditions = Roles.of(self.bars), {}
+        repaired = _straight_prices(roles) | _sign_parts(self.signed)
         if roles.high and roles.low:
-            high, low = column(roles.high), column(roles.low)
-            before[SWAP, roles.high] = high < low
+            conditions[SWAP, roles.high] = column(roles.high) < column(roles.low)
             if roles.close:
-                straight_range = clamp(low, None, high), clamp(high, low, None)
-                before[CLAMP, roles.close] = ~column(roles.close).between(*straight_range)
+                conditions[CLAMP, roles.close] = ~column(roles.close).between(repaired[roles.low], repaired[roles.high])
         for name in self.signed:
-            before |= {(SPLIT_POSITIVE, name): column(name) >= 0, (SPLIT_NEGATIVE, name): column(name) < 0}
-        marked = self.bars.withColumn("_met", F.array(*before.values()))
-        conditions = {key: F.col("_met")[no] for no, key in enumerate(before)}
-        outside = outlier_conditions(self.bounds)
-        conditions |= {(CAP, name): outside.get(name, F.lit(False)) for name in self.summaries}
+            conditions |= {(SPLIT_POSITIVE, name): column(name) >= 0, (SPLIT_NEGATIVE, name): column(name) < 0}
+        uncapped = {UNCAPPED + name: repaired.get(name, column(name)) for name in self.bounds}
+        outside = outlier_conditions({UNCAPPED + name: limits for name, limits in self.bounds.items()})
+        conditions |= {(CAP, name): outside.get(UNCAPPED + name, F.lit(False)) for name in self.summaries}
         if roles.date:
             conditions[DROP_INVALID, roles.date] = day_in(self.bars, roles.date).isNull()
-        return tally(split_by_sign(straighten_ranges(marked), self.signed), conditions)
+        return PassingTally(self.bars.withColumns(uncapped), conditions)
 
     def log_of(self, changes: Tally, kept: int) -> list[Fix]:
         """Every fix, in the order of the repair, given the counted ``changes`` and the number of bars ``kept``."""

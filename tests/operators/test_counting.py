@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import counting
 from tallyhouse.operators.counting import Tally
+from tallyhouse.sources.datasets import store
 from tests.support.frames import tuples
 
 
@@ -16,6 +17,24 @@ def test_any_number_of_conditions_is_counted_with_or_without_duplicates(frame, v
     assert counting.tally_with_duplicates(rows, conditions) == Tally(len(values), duplicates, counts)
 
 
+@pytest.mark.parametrize("values", [[], [None, None, 1, 1, 5]], ids=["empty", "odd"])
+def test_a_tally_in_passing_needs_no_scan_of_its_own(frame, tmp_path, passes_over, values):
+    rows = store(frame("line_no bigint, x int", enumerate(values)), f"{tmp_path}/rows.parquet")
+    conditions = {"small": F.col("x") < 3, ("null", "x"): F.col("x").isNull(), "never": F.lit(False)}
+    passing = counting.PassingTally(rows, conditions)
+    assert passing.rows.select("x").distinct().count() == len(set(values))
+    counted = passing.result(len(values))
+    assert passes_over(f"{tmp_path}/rows.parquet") == (1 if values else 2)
+    assert counted == counting.tally(rows, conditions)
+
+
+def test_rows_that_pass_twice_are_counted_once(spark):
+    passing = counting.PassingTally(spark.range(0, 100, 1, 4), {"small": F.col("id") < 30})
+    # A sort reads its input twice, first to find its ranges.
+    passing.rows.orderBy(F.col("id") % 7).collect()
+    assert passing.result(100) == Tally(100, None, {"small": 30})
+
+
 def test_a_value_dominates_only_above_80_percent(frame):
     rows = frame("a string, b string", [("x", None)] * 8 + [("", None), (None, "y")])
     assert tuples(counting.value_shares(rows, ["a", "b"])) == [

@@ -58,7 +58,7 @@ def test_stages_do_not_measure_again_what_an_earlier_write_measured(spark, tmp_p
     (tmp_path / "prices.csv").write_text(PRICE_FILE + "\n".join(usual + odd))
     reports = job.run_market_job(spark, f"{tmp_path}/prices.csv", f"{tmp_path}/out")
     transformed, final = f"{tmp_path}/out/4_etl/bars.parquet", f"{tmp_path}/out/6_repair/{job.FINAL_BARS}"
-    assert [passes_over(folder) for folder in (f"{tmp_path}/out/3_mask", transformed, final)] == [2, 7, 4]
+    assert [passes_over(folder) for folder in (f"{tmp_path}/out/3_mask", transformed, final)] == [1, 5, 3]
     assert reports["etl"] == {"rowsRead": 35, "rowsWritten": 35}
     for stage, path in (("check", transformed), ("rescore", final)):
         afresh = check_bars(read_dataset(spark, path), zero_is_missing=stage == "check")
@@ -66,6 +66,32 @@ def test_stages_do_not_measure_again_what_an_earlier_write_measured(spark, tmp_p
         assert reports[stage]["checks"] == afresh.to_document()["checks"]
 
 
+@pytest.mark.parametrize("day, invalid, repeated", [("2024-01-02", 2, 30), ("2024-02-30", 34, 0)])
+def test_fixes_are_counted_in_removed_bars_too(spark, frame, tmp_path, day, invalid, repeated):
+    usual = [(symbol, day, 12.0, 9.0, 11.0, 1.0) for symbol in ["A", None] * 15]
+    faulty = [("A", day, 9.0, 12.0, 20.0, 1.0), ("A", day, 12.0, 9.0, 11.0, -1.0), ("A", None, 9.0, 900.0, 11.0, 0.0)]
+    rows = [(no, *row) for no, row in enumerate([*usual, *faulty, (None,) * 6])]
+    schema = "line_no bigint, symbol string, date string, high double, low double, close double, price_change double"
+    path, quality = f"{tmp_path}/bars.parquet", f"{tmp_path}/quality.json"
+    write_dataset(frame(schema, rows), path)
+    assert job.check_stage(spark, path, quality)["checks"]["Duplicates"]["issueCount"] == 30
+    report = job.repair_stage(spark, quality, path, str(tmp_path))
+    assert report["recordsRemoved"] == invalid + repeated
+    assert [(fix["fix"], fix["column_name"], fix["row_count"]) for fix in report["fixLog"]] == [
+        ("swap", "high", 2),
+        ("clamp", "close", 1),
+        ("split_positive", "price_change", 32),
+        ("split_negative", "price_change", 1),
+        ("cap", "high", 1),
+        ("cap", "low", 0),
+        ("cap", "close", 1),
+        ("cap", "positive_value_price_change", 3),
+        ("cap", "neg_value_price_change", 1),
+        ("drop_invalid", "date", invalid),
+        ("drop_duplicate", "date", repeated),
+    ]
+
+
 @pytest.mark.parametrize(
     "broken_lines, read_up_to",
     [
