@@ -117,6 +117,7 @@ PARAMETER_HELP = {
     "output_path": "folder to write; its suffix names the format",
     "output_folder": "folder for everything that the job writes",
     "report_path": "the JSON profile report or, from the check stage on, the quality report",
+    "summary_path": "folder for an order table's counts and mean prices by status; its suffix names the format",
     "model_folder": "folder for the models and all that they need",
     "stop_after": "the last stage to run: land, profile, dedupe, mask, etl, check or repair",
     "multi_line": "quoted CSV cells may hold line breaks; each file is then read by one task",

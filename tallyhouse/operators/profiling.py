warehouse_register_orders: count rows in the summary's scan

Symptom: Each registered table was read in full twice, once for its row count and once for its status summary.
Evidence: On 1.2 million orders the query read 11,026,289 rows and 1,514 MB. The counts alone parsed all JSON and CSV files a second time.
Fix: register_and_verify takes an optional summary_path. It writes the status summary there and adds up the group counts as the row count, so nothing that grows is collected or cached.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 503 -> 431 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 16.41 -> 9.73 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 101 -> 34 MB; at 6 GB of input CPU 1980 -> 1608 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 98.82 -> 58.49 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 101 -> 34 MB; with hot keys, at 1 GB of input CPU 533 -> 417 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 16.39 -> 9.71 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 101 -> 34 MB.

@@ -112,10 +112,10 @@ class Profile:
         return cls(document["rowCount"], document["duplicateCount"], columns)
 
 
-def overview(rows: DataFrame, sample_rows: int) -> dict[str, Any]:
-    """The size of a table and a few of its rows, for a person to look over."""
+def overview(rows: DataFrame, sample_rows: int, row_count: int | None = None) -> dict[str, Any]:
+    """The size of a table and a few of its rows, for a person to look over. A known ``row_count`` spares a pass."""
     return {
-        "rowCount": rows.count(),
+        "rowCount": rows.count() if row_count is None else row_count,
         "columnCount": len(rows.columns),
         "sampleRows": [row.asDict() for row in rows.take(sample_rows)],
     }

@@ -5,10 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import number_in
+from tallyhouse.functions.numbers import number_in, or_zero
 from tallyhouse.functions.text import empty_to_null
 from tallyhouse.operators.profiling import overview
 from tallyhouse.sources.catalog import identifier, register_table
+from tallyhouse.sources.datasets import write_dataset
 from tallyhouse.sources.storage import Report
 
 log = logging.getLogger(__name__)
@@ -23,10 +24,16 @@ def register_and_verify(
     name: str | None = None,
     file_format: str | None = None,
     replace: bool = False,
+    summary_path: str | None = None,
 ) -> Report:
-    """Register a folder in place as an external table, then count its rows and fetch five of them."""
+    """Register a folder in place as an external table, then count its rows and fetch five of them.
+
+    A table of orders can have its status summary written to ``summary_path``; the same scan then gives the count.
+    """
     table = register_table(spark, path, schema, name, file_format, replace)
-    report = {"table": table, **overview(spark.table(identifier(table)), SAMPLE_ROWS)}
+    rows = spark.table(identifier(table))
+    row_count = _write_status_summary(rows, summary_path) if summary_path else None
+    report = {"table": table, **overview(rows, SAMPLE_ROWS, row_count)}
     log.info("%s holds %d rows", table, report["rowCount"])
     return report
 
@@ -37,3 +44,9 @@ def order_status_summary(orders: DataFrame) -> DataFrame:
     return orders.groupBy(status.alias("order_status")).agg(
         F.count("*").alias("order_count"), F.round(F.avg(number_in(orders, "order_price")), 2).alias("avg_price")
     )
+
+
+def _write_status_summary(orders: DataFrame, path: str) -> int:
+    """Write the summary and return the number of orders, each of which is in exactly one of its groups."""
+    totals = {"orders": or_zero(F.sum("order_count"))}
+    return write_dataset(order_status_summary(orders), path, totals=totals)["orders"]
